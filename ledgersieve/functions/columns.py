@@ -24,6 +24,11 @@ def packed(fields: Iterable[StructField]) -> Column:
     return F.expr(f"struct({', '.join(quoted(field.name) for field in fields)})")
 
 
+def as_json(name: str) -> Column:
+    """A struct column as an indented JSON document in which nulls are spelled out."""
+    return F.to_json(column(name), {"ignoreNullFields": "false", "pretty": "true"}).alias(name)
+
+
 def _holds_map(data_type: DataType) -> bool:
     if isinstance(data_type, StructType):
         return any(_holds_map(field.dataType) for field in data_type)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column
-from ledgersieve.operators.skew import FOLLOWED, PREVIOUS, heavy_keys, link_previous, lookup
+from ledgersieve.operators.skew import FOLLOWED, PREVIOUS, link_previous, lookup
 from ledgersieve.operators.versions import current_rows
 
 MICROS = 1_000_000
@@ -77,7 +77,7 @@ def reconcile_payments(payments: DataFrame, entries: DataFrame, feed: Feed) -> D
         .when((F.col("amount") == amount) & (F.col("currency") == currency), "matched")
         .otherwise("differs")
     )
-    return lookup(claims, booked, feed.key, claim, heavy_keys(payments, feed.key)).select(
+    return lookup(claims, booked, feed.key, claim, weighed_on=payments).select(
         *claim,
         "payment_rows",
         amount.alias("ledger_amount"),

@@ -8,74 +8,70 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column, packed, same_value
-from ledgersieve.functions.paths import FILENAME
+from ledgersieve.functions.paths import FILENAME, SOURCE_DATE
 from ledgersieve.operators.duplicates import keyed
 from ledgersieve.operators.skew import with_key_aggregates
 
 
-def _beside_original(rows: DataFrame, feed: Feed, heavy: DataFrame | None) -> DataFrame:
-    """Each keyed row as ``_row``, next to its key's ``_original``; both hold place and payload."""
-    version = F.struct(
-        F.struct(*feed.locator).alias("place"), packed(feed.payload(rows)).alias("payload")
-    )
-    versions = keyed(rows, feed.key).select(
-        column(feed.key), version.alias("_row"), feed.seniority().alias("_seniority")
-    )
-    original = {"_original": F.min_by("_row", "_seniority")}
-    return with_key_aggregates(versions, feed.key, original, ["_seniority"], heavy)
-
+def compare_to_original(rows: DataFrame, feed: Feed, **per_key: Column) -> DataFrame:
+    """Set each row beside its key's original, with null as one key, in a single shuffle.
 
-def _changed_names(payload: StructType) -> Column:
-    mine, original = F.col("_row.payload"), F.col("_original.payload")
-    names = [
-        F.when(~same_value(mine[field.name], original[field.name], field.dataType), field.name)
+    Returns the key, ``source_date``, the row's place, the ``_original`` place, ``_is_original``,
+    the names of the ``_changed`` columns, and any further aggregates ``per_key``.
+    """
+    line = feed.require_line()
+    payload = feed.payload(rows)
+    versions = rows.select(
+        column(feed.key),
+        SOURCE_DATE,
+        feed.seniority().alias("_place"),
+        packed(payload).alias("_payload"),
+    )
+    original = {"_original": F.min("_place"), "_first": F.min_by("_payload", "_place")}
+    mine, first, place = F.col("_payload"), F.col("_first"), F.col("_place")
+    differing = [
+        F.when(~same_value(mine[field.name], first[field.name], field.dataType), field.name)
         for field in payload
     ]
-    return F.array(*names).cast("array<string>")
+    changed = F.when(same_value(mine, first, payload), F.array()).otherwise(
+        F.array_except(F.array(*differing), F.array(F.lit(None)))
+    )
+    return with_key_aggregates(versions, feed.key, original | per_key, [place]).select(
+        column(feed.key),
+        SOURCE_DATE,
+        place[FILENAME].alias(FILENAME),
+        place[line].alias(line),
+        "_original",
+        (place == F.col("_original")).alias("_is_original"),
+        changed.cast("array<string>").alias("_changed"),
+        *per_key,
+    )
 
 
 def classify_copies(rows: DataFrame, feed: Feed) -> DataFrame:
     """One row per copy: where it and its original lie, and which columns differ."""
-    line = feed.require_line()
-    payload = feed.payload(rows)
-    origin = F.col("_original.place")
+    places = (FILENAME, feed.require_line())
     return (
-        _beside_original(rows, feed, None)
-        .where(F.col("_row.place") != origin)
+        compare_to_original(keyed(rows, feed.key), feed)
+        .where(~F.col("_is_original"))
         .select(
-            "_row.place.*",
+            *feed.locator,
             column(feed.key),
-            origin[FILENAME].alias(f"original_{FILENAME}"),
-            origin[line].alias(f"original_{line}"),
-            same_value(F.col("_row.payload"), F.col("_original.payload"), payload).alias("is_exact"),
-            F.array_join(_changed_names(payload), ",").alias("changed_columns"),
+            *(F.col("_original")[name].alias(f"original_{name}") for name in places),
+            (F.size("_changed") == 0).alias("is_exact"),
+            F.array_join("_changed", ",").alias("changed_columns"),
         )
     )
 
 
-def change_patterns(rows: DataFrame, feed: Feed, heavy: DataFrame | None = None) -> DataFrame:
-    """Each set of ``columns`` in which copies differ from their original, with its ``copies``.
-
-    ``heavy`` may pass in the heavy keys, if they are known from a tally.
-    """
-    payload = feed.payload(rows)
-    return (
-        _beside_original(rows, feed, heavy)
-        .where(~same_value(F.col("_row.payload"), F.col("_original.payload"), payload))
-        .groupBy(_changed_names(payload).alias("columns"))
-        .agg(F.count("*").alias("copies"))
-        .withColumn("columns", F.array_compact("columns"))
-    )
-
-
-def changed_columns(patterns: DataFrame) -> DataFrame:
-    """From :func:`change_patterns`, the changed copies of each column that ever changes."""
+def changed_columns(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Each column that ever differs from the original, with the number of copies in which it does."""
     return (
-        patterns.select(F.explode("columns").alias("column_name"), "copies")
+        compare_to_original(keyed(rows, feed.key), feed)
+        .select(F.explode("_changed").alias("column_name"))
         .groupBy("column_name")
-        .agg(F.sum("copies").alias("changed_copies"))
+        .agg(F.count("*").alias("changed_copies"))
     )

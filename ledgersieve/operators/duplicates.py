@@ -20,7 +20,7 @@ from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column
 from ledgersieve.functions.counting import TALLIED_ROWS, all_dates, count_rows, or_zero
 from ledgersieve.functions.paths import SOURCE_DATE, delivery_date
-from ledgersieve.operators.skew import heavy_keys, join_heavy
+from ledgersieve.operators.skew import heavy_keys
 
 # How many keys and how many lags the duplicate report lists, and its word for "no date affected".
 TOP_IDS = 10
@@ -85,17 +85,22 @@ def top_duplicate_ids(rows: DataFrame, key: str, count: int = TOP_IDS) -> DataFr
 def duplicate_rows(rows: DataFrame, key: str) -> DataFrame:
     """Every row, the first included, of each non-null key that occurs more than once.
 
-    A heavy key is repeated by definition, so its rows pass without being shuffled.
+    Ordinary keys are counted in a window. The few heavy ones are counted apart and broadcast, so
+    that their rows are not shuffled at all.
     """
     candidates = keyed(rows, key)
     heavy = heavy_keys(candidates, key)
     repeated = (
-        join_heavy(candidates, key, heavy, "left_anti")
+        candidates.where(~heavy.include(key))
         .withColumn("_appearances", F.count("*").over(Window.partitionBy(column(key))))
         .where(F.col("_appearances") > 1)
         .drop("_appearances")
     )
-    return repeated.union(join_heavy(candidates, key, heavy, "left_semi"))
+    if not heavy:
+        return repeated
+    flood = candidates.where(heavy.include(key))
+    flooding = key_counts(flood, key).where(F.col("appearances") > 1)
+    return repeated.unionByName(flood.join(F.broadcast(flooding), [key], "left_semi"))
 
 
 def duplicates_per_date(rows: DataFrame, key: str) -> DataFrame:

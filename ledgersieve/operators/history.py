@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,7 +15,7 @@ from ledgersieve.functions.columns import column, fingerprint, packed, same_valu
 from ledgersieve.functions.counting import all_dates
 from ledgersieve.functions.paths import FILENAME, delivery_date
 from ledgersieve.operators.duplicates import keyed
-from ledgersieve.operators.skew import HEAVY_ROWS, heavy_keys, join_heavy, slice_rows
+from ledgersieve.operators.skew import heavy_keys, slice_rows
 from ledgersieve.operators.versions import first_per_group, newest_first
 
 
@@ -147,15 +148,15 @@ def _seams(runs: DataFrame, payload: StructType) -> DataFrame:
     )
 
 
-def _chunked_runs(sends: DataFrame, payload: StructType) -> DataFrame:
+def _chunked_runs(sends: DataFrame, payload: StructType, most_rows: int) -> DataFrame:
     """:func:`_runs` for heavy keys: found within chunks of a file's lines, then stitched together.
 
-    A chunk spans about the square root of the key's rows, which bounds the rows in a chunk and
-    the number of chunks alike.
+    A chunk spans about the square root of the heaviest key's rows, which bounds the rows in a
+    chunk and the number of chunks alike.
     """
-    width = F.greatest(F.ceil(F.sqrt(HEAVY_ROWS)), F.lit(slice_rows(sends.sparkSession)))
+    width = max(math.isqrt(most_rows), slice_rows(sends.sparkSession))
     chunk = F.struct("valid_from", FILENAME, F.floor(F.col("_line") / width).alias("part"))
-    runs = _runs(sends.withColumn("_chunk", chunk).drop(HEAVY_ROWS), ["_key", "_chunk"], payload)
+    runs = _runs(sends.withColumn("_chunk", chunk), ["_key", "_chunk"], payload)
     is_last = F.col("version_no") == F.col("_runs")
     stitched = {
         "version_no": F.col("version_no") + F.col("_offset"),
@@ -186,9 +187,10 @@ def version_history(rows: DataFrame, feed: Feed) -> DataFrame:
         packed(payload).alias("_payload"),
     )
     heavy = heavy_keys(keyed(rows, feed.key), feed.key)
-    versions = _runs(join_heavy(sends, "_key", heavy, "left_anti"), ["_key"], payload).unionByName(
-        _chunked_runs(join_heavy(sends, "_key", heavy, "inner"), payload)
-    )
+    versions = _runs(sends.where(~heavy.include("_key")), ["_key"], payload)
+    if heavy:
+        flood = sends.where(heavy.include("_key"))
+        versions = versions.unionByName(_chunked_runs(flood, payload, heavy.most_rows))
     return versions.select(
         F.col("_key").alias(feed.key),
         "version_no",

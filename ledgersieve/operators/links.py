@@ -9,11 +9,12 @@ from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column
 from ledgersieve.operators.components import connected_components
 from ledgersieve.operators.duplicates import keyed
-from ledgersieve.operators.skew import lookup, with_key_aggregates
+from ledgersieve.operators.skew import fits_broadcast, lookup, with_key_aggregates
 from ledgersieve.operators.versions import current_rows
 from ledgersieve.storage import materialize, materialize_observing
 
-JUMPS_PER_PASS = 3
+# While the chains can be broadcast, a jump needs no shuffle, and several fit into one pass.
+BROADCAST_JUMPS = 3
 
 
 def _first_links(rows: DataFrame, feed: Feed, link: str) -> DataFrame:
@@ -34,13 +35,13 @@ def _first_links(rows: DataFrame, feed: Feed, link: str) -> DataFrame:
 
 
 def _jump(chains: DataFrame) -> DataFrame:
-    """Extend every open chain by its target's chain, ``JUMPS_PER_PASS`` times over."""
+    """Extend every open chain by its target's chain, which at least doubles its length."""
     is_open = F.col("outcome").isNull()
     onward = chains.select(
         F.col("node").alias("via"), F.struct("target", "depth", "outcome").alias("onward")
     )
     extended = chains.where(is_open)
-    for _ in range(JUMPS_PER_PASS):
+    for _ in range(BROADCAST_JUMPS if fits_broadcast(onward) else 1):
         asking = extended.withColumn("via", F.when(is_open, F.col("target")))
         extended = lookup(asking, onward, "via", ["node"]).selectExpr(
             "node",

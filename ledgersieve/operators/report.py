@@ -1,8 +1,10 @@
-"""The duplicate report: twelve fields on how often, how late and how changed keys come again."""
+"""The duplicate report: twelve fields on how often, how late and how changed keys come again.
 
-from __future__ import annotations
+Each field equals the operator of the same name in ``duplicates`` or ``copies``. Running those one
+by one would scan the deliveries a dozen times, so here they share one shuffle of the rows.
+"""
 
-from functools import reduce
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +13,25 @@ from pyspark.sql.types import StructType
 from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column, quoted
 from ledgersieve.functions.counting import or_zero
-from ledgersieve.functions.paths import SOURCE_DATE
-from ledgersieve.operators import copies, duplicates
-from ledgersieve.operators.skew import heavy_keys
+from ledgersieve.functions.paths import SOURCE_DATE, delivery_date
+from ledgersieve.operators.copies import compare_to_original
+from ledgersieve.operators.duplicates import TOP_IDS, TOP_LAGS, top_duplicate_ids
+
+# What the report counts: per measure, the rows that it covers and what it lists them by. A key is
+# counted by counting its original.
+MEASURES = {
+    "rows": ("true", SOURCE_DATE),
+    "ids": ("_is_original AND has_key", "NULL"),
+    "appearances": ("_is_original", "_sends"),
+    "repeated": ("has_key AND _sends > 1", SOURCE_DATE),
+    "lags": ("_is_original AND has_key AND _sends > 1 AND lag IS NOT NULL", "lag"),
+    "exact": ("has_key AND NOT _is_original AND size(_changed) = 0", "NULL"),
+    "changed": ("has_key AND size(_changed) > 0", "NULL"),
+}
 
 
 def report_schema(key: str) -> StructType:
-    """The report's fields in the order in which they are written, with keys taken as text."""
+    """The schema by which a written report is read back, with its keys as text."""
     return StructType.fromDDL(
         f"""
         total_rows bigint,
@@ -36,64 +50,89 @@ def report_schema(key: str) -> StructType:
     )
 
 
-def _records(table: DataFrame, *order: Column | str) -> Column:
-    ranked = F.struct(F.struct(*order), F.struct(*map(column, table.columns)).alias("record"))
-    return F.sort_array(F.collect_list(ranked))["record"]
+def _measure(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The count ``n`` of each ``measure`` and ``item``, and of each changed column as ``columns``."""
+    compared = compare_to_original(
+        rows, feed, _sends=F.count("*"), _from=F.min(delivery_date()), _to=F.max(delivery_date())
+    )
+    kinds_of_row = compared.groupBy(
+        SOURCE_DATE,
+        "_sends",
+        "_is_original",
+        "_changed",
+        column(feed.key).isNotNull().alias("has_key"),
+        F.datediff("_to", "_from").alias("lag"),
+    ).count()
+    listed = ", ".join(
+        f"'{name}', IF({covers}, array(string({item})), NULL)"
+        for name, (covers, item) in MEASURES.items()
+    )
+    return (
+        kinds_of_row.selectExpr("count", f"explode(map({listed}, 'columns', IF(has_key, _changed, NULL)))")
+        .selectExpr("count", "key AS measure", "explode(value) AS item")
+        .groupBy("measure", "item")
+        .agg(F.sum("count").alias("n"))
+    )
 
 
-def _as_list(name: str, table: DataFrame, *order: Column | str) -> DataFrame:
-    return table.agg(_records(table, *order).alias(name))
+def _total(measure: str, of: str = "n") -> Column:
+    return F.expr(f"coalesce(sum(IF(measure = '{measure}', {of}, NULL)), 0)")
 
 
-def _as_map(name: str, table: DataFrame, *order: Column | str) -> DataFrame:
-    entries = F.map_from_entries(_records(table, *order))
-    return table.agg(entries.cast("map<string,bigint>").alias(name))
+def _listing(measure: str, order: str, record: str) -> Column:
+    ranked = f"struct(struct({order}), {record} AS record)"
+    return F.expr(f"sort_array(collect_list(IF(measure = '{measure}', {ranked}, NULL))).record")
 
 
-def duplicate_report(rows: DataFrame, feed: Feed, tally: DataFrame | None = None) -> DataFrame:
-    """The report as one nested row.
+def analyse_duplicates(
+    rows: DataFrame, feed: Feed, top_ids: int = TOP_IDS, top_lags: int = TOP_LAGS
+) -> DataFrame:
+    """One row with the nested ``report`` and the number of ``date_folders``.
 
-    Only the comparison of copies reads payloads. Everything else comes from ``tally``, which a job
-    can persist so that the keys are scanned once. The lists stay small whatever the input: they
-    have an item per date, per column, per distinct number of appearances, or are top lists.
+    The report's lists stay small whatever the input: they have an item per date, per column or per
+    distinct number of appearances, or are top lists. Rates and means are rounded half to even.
     """
-    key = feed.key
-    counts = rows if tally is None else tally
-    patterns = copies.change_patterns(rows, feed, heavy_keys(counts, key))
-    sections = [
-        duplicates.duplicate_summary(counts, key),
-        duplicates.average_lag(counts, key),
-        patterns.agg(or_zero(F.sum("copies")).alias("copies_with_changes")),
-        _as_list(
-            "appearances_distribution",
-            duplicates.appearances_distribution(counts, key),
-            "appearances",
-        ),
-        _as_list(
-            "top_duplicate_ids",
-            duplicates.top_duplicate_ids(counts, key),
-            -F.col("appearances"),
-            column(key).isNull(),
+    commonest = top_duplicate_ids(rows, feed.key, top_ids).selectExpr(
+        "'top' AS measure",
+        "appearances AS n",
+        f"{quoted(feed.key)} IS NULL AS unnamed",
+        "struct(*) AS top",
+    )
+    number = "try_cast(item AS BIGINT)"
+    surplus = _total("rows") - _total("ids")
+    mean_lag = F.try_divide(_total("lags", f"n * {number}"), _total("lags"))
+    lags = _listing("lags", f"-n, {number}", "struct(item, n)")
+    fields = {
+        "total_rows": _total("rows"),
+        "unique_ids": _total("ids"),
+        "duplicate_rows": surplus,
+        "duplicate_rate_pct": F.bround(or_zero(F.try_divide(surplus * 100, _total("rows"))), 2),
+        "appearances_distribution": _listing(
+            "appearances", number, f"struct({number} AS appearances, n AS number_of_ids)"
         ),
-        _as_list(
-            "duplicates_per_date",
-            duplicates.duplicates_per_date(counts, key),
-            -F.col("duplicate_rows"),
-            SOURCE_DATE,
+        "top_duplicate_ids": _listing("top", "-n, unnamed", "top"),
+        "duplicates_per_date": _listing(
+            "repeated", "-n, item", f"struct(item AS {SOURCE_DATE}, n AS duplicate_rows)"
         ),
-        _as_map("lag_distribution", duplicates.lag_distribution(counts, key), -F.col("count_ids")),
-        _as_map("columns_that_changed", copies.changed_columns(patterns), -F.col("changed_copies")),
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
-    merged = stacked.agg(*(F.any_value(name, True).alias(name) for name in stacked.columns))
-    all_copies = F.col("duplicate_rows") - F.col("null_key_rows")
-    return merged.withColumns(
-        {
-            "duplicate_rate_pct": F.bround("duplicate_rate_pct", 2),
-            "average_lag_days": F.bround("average_lag_days", 1),
-            "exact_copies": all_copies - F.col("copies_with_changes"),
-        }
-    ).select(*report_schema(key).names)
+        "average_lag_days": F.bround(or_zero(mean_lag), 1),
+        "lag_distribution": F.map_from_entries(F.slice(lags, 1, top_lags)),
+        "exact_copies": _total("exact"),
+        "copies_with_changes": _total("changed"),
+        "columns_that_changed": F.map_from_entries(_listing("columns", "-n", "struct(item, n)")),
+    }
+    return (
+        _measure(rows, feed)
+        .unionByName(commonest, allowMissingColumns=True)
+        .agg(
+            F.struct(*(value.alias(name) for name, value in fields.items())).alias("report"),
+            _total("rows", "1").alias("date_folders"),
+        )
+    )
+
+
+def duplicate_report(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The report as one row of twelve columns."""
+    return analyse_duplicates(rows, feed).select("report.*")
 
 
 def flatten_report(report: DataFrame) -> DataFrame:
@@ -101,11 +140,11 @@ def flatten_report(report: DataFrame) -> DataFrame:
     sections = []
     for name, kind in report.dtypes:
         if kind.startswith("map"):
-            items = F.map_entries(name)
+            items = f"map_entries({name})"
         elif kind.startswith("array"):
-            items = F.col(name)
+            items = name
         else:
-            items = F.array(F.struct(F.lit(None), name))
-        typed = items.cast("array<struct<item:string,value:double>>")
-        sections.append(F.struct(F.lit(name).alias("field"), typed.alias("items")))
-    return report.select(F.inline(F.array(*sections))).select("field", F.inline("items"))
+            items = f"array(struct(NULL, {name}))"
+        sections.append(f"'{name}', CAST({items} AS array<struct<item: string, value: double>>)")
+    fields = report.selectExpr(f"explode(map({', '.join(sections)})) AS (field, items)")
+    return fields.select("field", F.inline("items"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -16,15 +15,12 @@ from ledgersieve.functions.columns import column
 from ledgersieve.functions.counting import all_dates
 from ledgersieve.functions.paths import SOURCE_DATE
 from ledgersieve.operators.duplicates import keyed
-from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.skew import frequent_values, lookup
 
 # 2**16 registers: 64 KB per date, for a standard error of 0.4%.
 DISTINCT_SKETCH_BITS = 16
 # A rank error of about 0.14% at 99% confidence.
 QUANTILE_SKETCH_SIZE = 2048
-# A frequent-items sketch that tracks M keys overcounts by at most 3.5 / M of the rows.
-TRACKED_KEYS_PER_SHARE = 10
-SKETCHES_PER_MERGE = 1024
 # Blocks of eight 64-bit words for 32 keys each: two bytes a key, for about 0.1% false positives.
 FILTER_WORDS = 8
 KEYS_PER_FILTER_BLOCK = 32
@@ -54,27 +50,10 @@ def unique_id_estimates(sketches: DataFrame) -> DataFrame:
 def flooding_keys(rows: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
     """The repeated keys that hold ``min_share`` of the rows, as text, with estimated appearances.
 
-    None is missed, and an estimate is too high by about a third of ``min_share`` at most. Each task
-    keeps one sketch of fixed size; these are merged in two stages, and no key is shuffled.
+    None is missed, and an estimate is too high by a fifth of ``min_share`` of the rows at most.
     """
-    tracked = math.ceil(TRACKED_KEYS_PER_SHARE / min_share)
-    partial = (
-        rows.select(column(key).cast("string").alias("key"), F.spark_partition_id().alias("task"))
-        .groupBy(F.floor(F.col("task") / SKETCHES_PER_MERGE))
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"),
-        )
-    )
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})")
-    appearances = F.col("appearances")
-    return (
-        partial.agg(F.sum("rows").alias("rows"), top.alias("top"))
-        .select("rows", F.inline("top").alias("key_value", "appearances"))
-        .where(F.col("key_value").isNotNull())
-        .where((appearances > 1) & (appearances / F.col("rows") >= min_share))
-        .drop("rows")
-    )
+    frequent = frequent_values(rows, column(key).cast("string"), min_share)
+    return frequent.where("item IS NOT NULL AND count > 1").toDF("key_value", "appearances")
 
 
 def size_quantiles(

@@ -1,26 +1,30 @@
 """Joins and windows that stay balanced when one key holds a large share of the rows.
 
 Plain aggregates need none of this, since Spark combines a hot key before the shuffle. Joins and
-windows move every row, so here the heaviest keys are found first and their rows are spread out.
-Whether a key counts as heavy only decides which way its rows travel, never the result.
+windows move every row, so here a quick pass over the key column first finds the heavy keys, and
+their rows are then spread out. That pass runs when an operator is called. Whether a key counts as
+heavy only decides which way its rows travel, never the result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.columns import column, quoted
-from ledgersieve.functions.counting import count_rows
 
-# Bounds every broadcast made here. A key that misses the list has under a thousandth of the rows.
-MAX_HEAVY_KEYS = 1000
+# A heavy key holds at least this share of the rows, so there are about a thousand at most.
+HEAVY_SHARE = 0.001
 SLICE_ROWS_SETTING = "spark.ledgersieve.sliceRows"
+# A frequent-items sketch that tracks M values overcounts by about 3 / M of the rows it has seen.
+TRACKED_PER_SHARE = 16
+SKETCH_SHARDS = 32
+MIN_TRACKED = 100
 
-HEAVY_KEY = "_heavy_key"
-HEAVY_ROWS = "_heavy_rows"
 PREVIOUS = "_previous"
 FOLLOWED = "_followed"
 
@@ -30,59 +34,77 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, "1000"))
 
 
-def heavy_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys worth spreading, null included, with their row counts."""
+def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
+    """Each ``item`` that holds ``min_share`` of the rows, null included, with its ``count``.
+
+    None is missed, and a count is too high by a fifth of ``min_share`` of the rows at most. No row
+    is shuffled: tasks keep sketches of fixed size, sharded by value so that merging is parallel too.
+    """
+    tracked = max(math.ceil(TRACKED_PER_SHARE / min_share / SKETCH_SHARDS), MIN_TRACKED)
     return (
-        rows.groupBy(column(key).alias(HEAVY_KEY))
-        .agg(count_rows(rows).alias(HEAVY_ROWS))
-        .where(F.col(HEAVY_ROWS) > slice_rows(rows.sparkSession))
-        .orderBy(F.desc(HEAVY_ROWS), HEAVY_KEY)
-        .limit(MAX_HEAVY_KEYS)
+        rows.select(value.alias("item"))
+        .groupBy(F.expr(f"pmod(xxhash64(item), {SKETCH_SHARDS})"))
+        .agg(F.expr("count(*) AS rows"), F.expr(f"approx_top_k(item, {tracked}, {tracked}) AS top"))
+        .selectExpr("sum(rows) AS rows", "flatten(collect_list(top)) AS top")
+        .selectExpr(f"inline(filter(top, found -> found.count / rows >= {min_share}))")
     )
 
 
-def join_heavy(rows: DataFrame, key: str, heavy: DataFrame, how: str) -> DataFrame:
-    """Join, without a shuffle, to a table that has one row for each of :func:`heavy_keys`."""
-    matches = column(key).eqNullSafe(F.col(HEAVY_KEY))
-    return rows.join(F.broadcast(heavy), matches, how).drop(HEAVY_KEY)
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The hashes of the keys worth spreading, and about how many rows the heaviest has."""
+
+    hashes: tuple[int, ...]
+    most_rows: int
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def include(self, key: str) -> Column:
+        """Whether a row's key, which may be null, is one of them."""
+        listed = ", ".join(f"{number}L" for number in self.hashes)
+        return F.expr(f"xxhash64({quoted(key)}) IN ({listed})" if listed else "false")
+
+
+def heavy_keys(rows: DataFrame, key: str) -> HeavyKeys:
+    """Find the keys with too many rows for one task."""
+    frequent = frequent_values(rows, F.xxhash64(column(key)), HEAVY_SHARE)
+    counts = dict(frequent.where(F.col("count") > slice_rows(rows.sparkSession)).collect())
+    return HeavyKeys(tuple(sorted(counts)), max(counts.values(), default=0))
 
 
 def with_key_aggregates(
-    rows: DataFrame,
-    key: str,
-    aggregates: Mapping[str, Column],
-    spread_by: Sequence[Column | str],
-    heavy: DataFrame | None = None,
+    rows: DataFrame, key: str, aggregates: Mapping[str, Column], spread_by: Sequence[Column | str]
 ) -> DataFrame:
     """Add aggregates over all rows of the same key, as a window would; null is one key.
 
     Ordinary keys do take a window. The rows of heavy keys are scattered by ``spread_by``, and get
-    their values from a separate aggregate that is broadcast.
+    their values from a separate aggregate, which has a row per heavy key and so can be broadcast.
     """
-    heavy = heavy_keys(rows, key) if heavy is None else heavy
-    heavy_values = (
-        join_heavy(rows, key, heavy, "left_semi")
-        .groupBy(column(key).alias(HEAVY_KEY))
-        .agg(F.struct(*(value.alias(name) for name, value in aggregates.items())).alias("_whole"))
-    )
-    is_heavy = F.col(HEAVY_ROWS).isNotNull()
-    group = Window.partitionBy(column(key), F.col("_scatter"))
+    heavy = heavy_keys(rows, key)
+    is_heavy = heavy.include(key)
+    group = Window.partitionBy(column(key), "_scatter")
     windowed = (
-        join_heavy(rows, key, heavy, "left")
-        .withColumn("_scatter", F.when(is_heavy, F.hash(*spread_by)))
+        rows.withColumn("_scatter", F.when(is_heavy, F.hash(*spread_by)))
         .withColumns({name: value.over(group) for name, value in aggregates.items()})
+        .drop("_scatter")
     )
-    whole = {
-        name: F.when(is_heavy, F.col("_whole")[name]).otherwise(F.col(name)) for name in aggregates
-    }
+    if not heavy:
+        return windowed
+    heavy_values = (
+        rows.where(is_heavy)
+        .groupBy(column(key).alias("_heavy_key"))
+        .agg(F.struct(*(value.alias(name) for name, value in aggregates.items())).alias("_whole"))
+    )
+    whole = F.col("_whole")
     return (
-        join_heavy(windowed, key, heavy_values, "left")
-        .withColumns(whole)
-        .drop(HEAVY_ROWS, "_scatter", "_whole")
+        windowed.join(F.broadcast(heavy_values), column(key).eqNullSafe(F.col("_heavy_key")), "left")
+        .withColumns({name: F.nvl2(whole, whole[name], F.col(name)) for name in aggregates})
+        .drop("_heavy_key", "_whole")
     )
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is under the session's threshold for broadcasting."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
@@ -93,29 +115,25 @@ def lookup(
     table: DataFrame,
     key: str,
     spread_by: Sequence[Column | str],
-    heavy: DataFrame | None = None,
+    weighed_on: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that has at most one row per key.
 
     A small table is left to Spark's broadcast join. Otherwise the rows of each heavy key, null
     included, are cut into slices by ``spread_by``, and the table's row is repeated for each slice.
+    Heavy keys are looked for in ``weighed_on``, if that is cheaper to read than ``rows``.
     """
     in_order = [quoted(name) for name in dict.fromkeys([*rows.columns, *table.columns])]
-    if _fits_broadcast(table):
+    weighed_on = rows if weighed_on is None else weighed_on
+    if fits_broadcast(table) or not (heavy := heavy_keys(weighed_on, key)):
         return rows.join(table, [key], "left").selectExpr(*in_order)
     spark = rows.sparkSession
-    heavy = heavy_keys(rows, key) if heavy is None else heavy
     most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = F.coalesce(F.ceil(F.col(HEAVY_ROWS) / slice_rows(spark)), F.lit(1))
-    slices = F.least(wanted, F.lit(most_slices))
-    sliced = join_heavy(rows, key, heavy, "left").withColumn(
-        "_slice", F.pmod(F.xxhash64(*spread_by), slices)
-    )
-    repeated = join_heavy(table, key, heavy, "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    joined = sliced.drop(HEAVY_ROWS).join(repeated.drop(HEAVY_ROWS), [key, "_slice"], "left")
-    return joined.selectExpr(*in_order)
+    wanted = math.ceil(heavy.most_rows / slice_rows(spark))
+    slices = F.when(heavy.include(key), min(wanted, most_slices)).otherwise(1)
+    sliced = rows.withColumn("_slice", F.pmod(F.hash(*spread_by), slices))
+    repeated = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return sliced.join(repeated, [key, "_slice"], "left").selectExpr(*in_order)
 
 
 def inside_block() -> Column:

@@ -5,6 +5,7 @@ Findings warn and never stop a run. Only unusable input does: no files, or no ke
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,17 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgersieve.feed import DEFAULT_KEY, FALLBACK_KEYS, Feed, resolve_key
-from ledgersieve.functions.columns import column
+from ledgersieve.functions.columns import as_json
 from ledgersieve.functions.paths import SOURCE_DATE
 from ledgersieve.operators import volume
-from ledgersieve.operators.duplicates import NO_DATE, tally
-from ledgersieve.operators.report import duplicate_report, report_schema
+from ledgersieve.operators.duplicates import NO_DATE
+from ledgersieve.operators.report import analyse_duplicates, report_schema
 from ledgersieve.operators.validation import MANDATORY_COLUMNS, mandatory_nulls
 from ledgersieve.operators.versions import NullKeys, keep_latest
 from ledgersieve.plans.detection import note_duplicates
 from ledgersieve.plans.findings import FINDINGS_SCHEMA, Findings
 from ledgersieve.plans.ingest import EXPORT_NAME, ingest, output_folder
-from ledgersieve.sinks.export import export_parquet, write_report
+from ledgersieve.sinks.export import export_parquet
 from ledgersieve.sources.deliveries import ROW_INDEX, DeliveryFolder
 from ledgersieve.storage import Location, literal_path
 
@@ -92,15 +93,11 @@ def _load(
 
 
 def _analyse(rows: DataFrame, feed: Feed, output: Location, findings: Findings) -> RunResult:
-    # Kept split by key, the tally gives every per-key figure without another scan or shuffle.
-    counts = tally(rows, feed.key).repartition(column(feed.key)).persist()
-    try:
-        for name, value in volume.ingest_summary(counts).first().asDict().items():
-            findings.note(name, value)
-        report = write_report(duplicate_report(rows, feed, counts), (output / REPORT_NAME).path)
-    finally:
-        counts.unpersist()
-
+    [analysis] = analyse_duplicates(rows, feed).select(as_json("report"), "date_folders").collect()
+    (output / REPORT_NAME).write_text(analysis.report + "\n")
+    report = json.loads(analysis.report)
+    findings.note("total_rows", report["total_rows"])
+    findings.note("date_folders", analysis.date_folders)
     per_date = {day[SOURCE_DATE]: day["duplicate_rows"] for day in report["duplicates_per_date"]}
     note_duplicates(findings, report, per_date)
     result = RunResult(feed.key, report, findings)

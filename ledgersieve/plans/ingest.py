@@ -70,7 +70,7 @@ def ingest(
     merge_schema: bool = False,
 ) -> Ingested:
     """Compare every file's columns with the first file's, then read all files as one table."""
-    footers = materialize(read_footers(folder, feed=""), "footers")
+    footers = materialize(read_footers(folder, feed="").hint("rebalance"), "footers")
     combined = combine(folder, footers, schema, merge_schema, numbered=True)
     checked = export_parquet(schema_drift(footers).drop("feed"), (output / SCHEMA_CHECK_NAME).path)
     _report_odd_files(checked.rows, findings)

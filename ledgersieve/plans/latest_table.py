@@ -9,8 +9,8 @@ from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column
 from ledgersieve.functions.paths import SOURCE_DATE
 from ledgersieve.operators.versions import keep_latest
-from ledgersieve.sinks.dated_table import DatedTable, dates_in
-from ledgersieve.storage import materialize
+from ledgersieve.sinks.dated_table import DatedTable
+from ledgersieve.storage import materialize_observing
 
 # Stored with each row: the drop that last wrote it, and whether it was new to the table then.
 MERGED_BY = "merged_by"
@@ -54,25 +54,28 @@ class LatestTable:
             self._table.create(incoming.withColumn(INSERTED, F.lit(True)))
             return
         self._table.recover()
-        winners = materialize(self._winners(incoming, whole_files), "merge")
-        touched = F.explode(F.array_compact(F.array(SOURCE_DATE, "_vacated_date")))
-        dates = dates_in(winners.select(touched.alias(SOURCE_DATE)))
+        stored = self._table.read()
+        winners, dates = materialize_observing(
+            self._winners(incoming, stored, whole_files),
+            "merge",
+            F.array_union(F.collect_set(SOURCE_DATE), F.collect_set("_vacated_date")),
+        )
         if not dates:
             return
         key = column(self._feed.key)
-        staying = self._table.read(dates).join(
+        staying = stored.where(F.col(SOURCE_DATE).isin(dates)).join(
             winners.select(key.alias("_key")), key.eqNullSafe(F.col("_key")), "left_anti"
         )
         self._table.replace_dates(dates, staying.unionByName(winners.drop("_vacated_date")))
 
-    def _winners(self, incoming: DataFrame, whole_files: bool) -> DataFrame:
+    def _winners(self, incoming: DataFrame, table: DataFrame, whole_files: bool) -> DataFrame:
         """The incoming rows that enter the table, each with the date whose row it displaces."""
         feed = self._feed
         order = Feed(feed.key, None if whole_files else feed.line, feed.tie_break)
         recency = F.struct(*order.recency())
         key, stored = column(feed.key), F.col("_stored")
         summary = F.struct(recency.alias("recency"), SOURCE_DATE, MERGED_BY, INSERTED)
-        index = self._table.read().select(key.alias("_key"), summary.alias("_stored"))
+        index = table.select(key.alias("_key"), summary.alias("_stored"))
         inserted_before = (stored[MERGED_BY] == F.col(MERGED_BY)) & stored[INSERTED]
         return (
             incoming.join(index, key.eqNullSafe(F.col("_key")), "left")

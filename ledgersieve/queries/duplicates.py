@@ -151,7 +151,7 @@ WHERE l.filename <> o.filename OR l.line_no <> o.line_no
 
 def changed_columns(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per column, the number of re-sent rows in which it differs from the original."""
-    return copies.changed_columns(copies.change_patterns(ledger(spark, warehouse), LEDGER))
+    return copies.changed_columns(ledger(spark, warehouse), LEDGER)
 
 
 CHANGED_COLUMNS_SQL = f"""

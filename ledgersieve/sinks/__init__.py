@@ -1 +1 @@
-"""Writers for exports, reports and tables that are kept up to date."""
+"""Writers for exports, and for tables that are kept up to date."""

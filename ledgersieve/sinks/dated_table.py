@@ -6,7 +6,7 @@ import json
 from collections.abc import Collection
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,9 +60,11 @@ class DatedTable:
 
     def replace_dates(self, dates: Collection[str], rows: DataFrame) -> None:
         """Make ``rows``, which may derive from this table, the whole content of ``dates``."""
-        staged = scratch_folder(self._spark, "staged_dates")
-        rows.to(self._schema()).write.parquet(staged)
-        self._pending_file.write_text(json.dumps({"staged": staged, "dates": sorted(dates)}))
+        staged, seen = scratch_folder(self._spark, "staged_dates"), Observation()
+        filled = F.collect_set(SOURCE_DATE).alias("dates")
+        rows.to(self._schema()).observe(seen, filled).write.parquet(staged)
+        emptied = sorted(set(dates) - set(seen.get["dates"]))
+        self._pending_file.write_text(json.dumps({"staged": staged, "emptied": emptied}))
         self.recover()
 
     def recover(self) -> None:
@@ -72,7 +74,7 @@ class DatedTable:
             return
         rows = self._spark.read.schema(self._schema()).parquet(literal_path(pending["staged"]))
         self._write(rows, "dynamic")
-        for emptied in set(pending["dates"]) - set(dates_in(rows)):
+        for emptied in pending["emptied"]:
             partition = self._folder / f"{SOURCE_DATE}={quote(emptied, '') or UNDATED_PARTITION}"
             rows.drop(SOURCE_DATE).limit(0).write.parquet(partition.path, mode="overwrite")
         self._pending_file.write_text("{}")

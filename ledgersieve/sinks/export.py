@@ -1,14 +1,13 @@
-"""Parquet exports and JSON reports that replace their predecessor whole."""
+"""Parquet exports that replace their predecessor whole."""
 
 from __future__ import annotations
 
-import json
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgersieve.storage import Location, literal_path
+from ledgersieve.storage import literal_path
 
 COMPRESSION = "snappy"
 
@@ -30,11 +29,3 @@ def export_parquet(rows: DataFrame, path: str, single_file: bool = False) -> Wri
     counted.write.parquet(path, mode="overwrite", compression=COMPRESSION)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
     return Written(stored, seen.get["n"])
-
-
-def write_report(report: DataFrame, path: str) -> dict[str, Any]:
-    """Write a one-row report as a single JSON document, and return its content."""
-    document = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"})
-    [[text]] = report.select(document).collect()
-    Location(report.sparkSession, path).write_text(text + "\n")
-    return json.loads(text)

@@ -82,10 +82,12 @@ class DeliveryFolder:
         if not self.location.exists():
             raise FileNotFoundError(f"There is no folder {self.root}")
         listing = self.spark.read.format("binaryFile").options(**EVERY_PARQUET_FILE)
-        return listing.load(literal_path(self.root)).select(
+        files = listing.load(literal_path(self.root)).select(
             self._filename().alias(FILENAME),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         )
+        # Spark plans tasks by file size although no content is read; that would be a task per file.
+        return files.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def schema_of(self, filename: str) -> StructType:
         """The schema of one file, as Spark reads it."""
