@@ -52,7 +52,7 @@ def forecast_volume(
     )
     expected = _poisson_median(F.col("share") * F.col("typical_total")).cast("double")
     return (
-        shares.withColumn("calendar_date", each_day(first_day, F.lit(calendar_span(calendar)[1])))
+        shares.withColumn("calendar_date", each_day(first_day, calendar_span(calendar)[1]))
         .join(_typical_totals(totals, calendar, first_day), "calendar_date")
         .join(counts, [source, "calendar_date"], "left")
         .select(

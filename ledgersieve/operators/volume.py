@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column
-from ledgersieve.functions.counting import all_dates, count_rows
+from ledgersieve.functions.counting import all_dates, count_rows, or_zero
 from ledgersieve.functions.paths import SOURCE_DATE, delivery_date
 from ledgersieve.operators.versions import original_rows
 
@@ -86,10 +84,11 @@ def volume_anomalies(
     )
 
 
-def calendar_span(calendar: DataFrame) -> tuple[date, date]:
-    """The calendar's first and last day; for an empty calendar, a span that holds no day."""
-    first, last = calendar.agg(F.min("calendar_date"), F.max("calendar_date")).first()
-    return (first, last) if first else (date.max, date.min)
+def calendar_span(calendar: DataFrame) -> tuple[Column, Column]:
+    """The calendar's first and last day as constants; if it is empty, a span that holds no day."""
+    day = F.unix_date("calendar_date")
+    first, last = calendar.agg(F.coalesce(F.min(day), F.lit(1)), or_zero(F.max(day))).first()
+    return F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last))
 
 
 def each_day(first: Column, last: Column) -> Column:
@@ -113,8 +112,8 @@ def missing_deliveries(rows: DataFrame, calendar: DataFrame, source: str) -> Dat
     )
     pauses = delivered.where(column(source).isNotNull()).withColumns(
         {
-            "_from": F.greatest(F.date_add("last_delivered", 1), F.lit(first_due)),
-            "_to": F.least(F.date_sub(resumed, 1), F.lit(last_due)),
+            "_from": F.greatest(F.date_add("last_delivered", 1), first_due),
+            "_to": F.least(F.date_sub(resumed, 1), last_due),
         }
     )
     active_days = delivered.select(

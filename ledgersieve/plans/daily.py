@@ -24,7 +24,7 @@ from ledgersieve.operators.validation import MANDATORY_COLUMNS, mandatory_nulls
 from ledgersieve.operators.versions import NullKeys, keep_latest
 from ledgersieve.plans.detection import note_duplicates
 from ledgersieve.plans.findings import FINDINGS_SCHEMA, Findings
-from ledgersieve.plans.ingest import EXPORT_NAME, ingest, output_folder
+from ledgersieve.plans.ingest import EXPORT_NAME, ingest
 from ledgersieve.sinks.export import export_parquet
 from ledgersieve.sources.deliveries import ROW_INDEX, DeliveryFolder
 from ledgersieve.storage import Location, literal_path
@@ -124,7 +124,7 @@ def _validate(rows: DataFrame, settings: Settings, findings: Findings) -> None:
 
 def run_analysis(folder: DeliveryFolder, output: str, settings: Settings = Settings()) -> RunResult:
     """Write the duplicate report on the deliveries, and no export."""
-    target, findings = output_folder(folder, output), Findings()
+    target, findings = folder.safe_output(output), Findings()
     rows, feed = _load(folder, target, settings, findings)
     return _analyse(rows, feed, target, findings)
 
@@ -142,7 +142,7 @@ def run_daily(
     again; the findings file stays empty until a run has finished. ``on_step`` is called as each of
     ``ingest``, ``analyse``, ``export`` and ``validate`` begins.
     """
-    target, findings = output_folder(folder, output), Findings()
+    target, findings = folder.safe_output(output), Findings()
 
     on_step("ingest")
     rows, feed = _load(folder, target, settings, findings)

@@ -32,14 +32,6 @@ class Ingested(NamedTuple):
     schema_check: DataFrame
 
 
-def output_folder(folder: DeliveryFolder, output: str) -> Location:
-    """The place for a job's outputs, which must not put the deliveries at risk."""
-    target = Location(folder.spark, output)
-    if target.overlaps(folder.location):
-        raise ValueError(f"The output folder {output} overlaps the input {folder.root}")
-    return target
-
-
 def _report_odd_files(schema_check: DataFrame, findings: Findings) -> None:
     """Warn of every odd file, streaming them so that their number does not matter."""
     mismatching = 0
@@ -90,7 +82,7 @@ def run_combine(
 
     Returns the export as read back, and the findings.
     """
-    target, findings = output_folder(folder, output), Findings()
+    target, findings = folder.safe_output(output), Findings()
     rows, schema_check = ingest(folder, target, findings, schema, merge_schema)
     marked = lookup(rows, schema_check.select(FILENAME, "names_match"), FILENAME, [ROW_INDEX])
     export = export_parquet(marked.drop(ROW_INDEX), (target / EXPORT_NAME).path)

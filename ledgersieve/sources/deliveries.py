@@ -52,6 +52,13 @@ class DeliveryFolder:
     def location(self) -> Location:
         return Location(self.spark, self.root)
 
+    def safe_output(self, path: str) -> Location:
+        """A place for a job's outputs, refused if writing there could touch the deliveries."""
+        output = Location(self.spark, path)
+        if output.overlaps(self.location):
+            raise ValueError(f"The output folder {path} overlaps the input {self.root}")
+        return output
+
     @cached_property
     def _prefix(self) -> str:
         """The root as it appears in a file's decoded URI, without the scheme."""

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from ledgersieve.functions.paths import with_source_date
 from ledgersieve.operators.skew import SLICE_ROWS_SETTING
 
 # Makes a handful of rows take the paths meant for large data: no automatic broadcasts, every key
@@ -78,3 +83,42 @@ def write_file(path: Path, columns: Mapping[str, object] | pa.Table, **options)
 
 def read_rows(warehouse: str, name: str) -> list[dict]:
     return pq.read_table(f"{warehouse}/{name}.parquet").to_pylist()
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    struct = StructType.fromDDL(schema)
+    records = pa.array(list(rows), pa.struct(to_arrow_schema(struct)))
+    return spark.createDataFrame(pa.Table.from_struct_array(records), struct)
+
+
+def delivered(spark: SparkSession, schema: str, files: Mapping[str, Iterable[tuple]]) -> DataFrame:
+    """Delivered rows, from the rows of one file per folder."""
+    rows = [
+        (*row, line_no, f"{folder}/part.parquet")
+        for folder, lines in files.items()
+        for line_no, row in enumerate(lines, 1)
+    ]
+    return with_source_date(frame(spark, f"{schema}, line_no bigint, filename string", rows))
+
+
+def source_date_of(row: dict) -> str:
+    found = re.search("[0-9]{4}-[0-9]{2}-[0-9]{2}", row["filename"])
+    return found.group() if found else ""
+
+
+def date_of(row: dict) -> date | None:
+    try:
+        return date.fromisoformat(source_date_of(row))
+    except ValueError:
+        return None
+
+
+def grouped(rows: Iterable, key: Callable) -> dict:
+    groups = {}
+    for row in rows:
+        groups.setdefault(key(row), []).append(row)
+    return groups
+
+
+def file_contents(folder: str | Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
