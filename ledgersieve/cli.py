@@ -5,30 +5,38 @@ from __future__ import annotations
 import argparse
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from ledgersieve.feed import resolve_key
 from ledgersieve.functions.paths import DATE_PATTERN
 from ledgersieve.plans.daily import Settings, run_analysis, run_daily
 from ledgersieve.plans.ingest import run_combine
+from ledgersieve.plans.latest_table import LatestTable
+from ledgersieve.plans.quarantine import run_quarantine
 from ledgersieve.plans.verification import run_verification
 from ledgersieve.queries.catalog import available_queries
 from ledgersieve.session import build_session
+from ledgersieve.sources.combined import combine, read_deliveries
 from ledgersieve.sources.deliveries import DeliveryFolder
-from ledgersieve.streaming.exports import batch_reports, start_export
+from ledgersieve.sources.footers import read_footers
+from ledgersieve.storage import materialize
+from ledgersieve.streaming import exports, monitors
 
 log = logging.getLogger(__name__)
 
+LATEST_NAME = "latest"
+
+# Exit codes.
 OUT_OF_DATE = 1
 UNUSABLE_INPUT = 2
 
 
 def _folder(spark: SparkSession, args: argparse.Namespace) -> DeliveryFolder:
-    return DeliveryFolder(spark, args.input, args.date_pattern, args.date_in_root, dict(args.rename))
+    rename = dict(args.rename)
+    return DeliveryFolder(spark, args.input, args.date_pattern, args.date_in_root, rename)
 
 
 def _settings(args: argparse.Namespace) -> Settings:
@@ -59,15 +67,45 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
     return OUT_OF_DATE if outdated else 0
 
 
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the rows that pass the key, date and layout checks, and hold back the others."""
+    settings, folder = _settings(args), _folder(spark, args)
+    output = folder.safe_output(args.output).path
+    footers = materialize(read_footers(folder, feed=""), "footers")
+    rows = combine(folder, footers, settings.schema, settings.merge_schema).rows
+    run_quarantine(rows, footers, settings.feed(rows.columns).key, output)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge one drop into the output, a table with the latest version of each record."""
+    settings, folder = _settings(args), _folder(spark, args)
+    output = folder.safe_output(args.output).path
+    drop = read_deliveries(folder, settings.schema)
+    LatestTable(spark, output, settings.feed(drop.columns)).merge(drop, args.name)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the files that have landed since the last call to an export, each exactly once."""
+    """Bring an output up to date with the files that have landed since the last call."""
     settings, folder = _settings(args), _folder(spark, args)
     if settings.schema is None:
         raise ValueError("A stream needs its columns declared with --schema.")
-    key = resolve_key(settings.schema.names, settings.key)
+    output = folder.safe_output(args.output).path
     rows = folder.stream(settings.schema, args.files_per_batch)
-    export = start_export(rows, key, folder.safe_output(args.output).path, args.interval)
-    log.info("%s rows were added.", sum(report.rows for report in batch_reports(export)))
+    feed = settings.feed(rows.columns)
+    match args.keep:
+        case "latest":
+            table = LatestTable(spark, f"{output}/{LATEST_NAME}", feed)
+            exports.start_latest_table(rows, table, output, args.interval).awaitTermination()
+        case "distinct":
+            exports.start_copy_filter(rows, feed, output, args.interval).awaitTermination()
+        case "timeline":
+            monitors.start_timeline(rows, feed.key, output, args.interval).awaitTermination()
+        case "health":
+            monitors.start_delivery_health(rows, feed.key, output, args.interval).awaitTermination()
+        case "all":
+            export = exports.start_export(rows, feed.key, output, args.interval)
+            added = sum(report.rows for report in exports.batch_reports(export))
+            log.info("%s rows were added.", added)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,36 +144,54 @@ def _add_folder_options(command: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_key_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--key", help="key column (default: transaction_id, else entry_id)")
+    command.add_argument("--line", help="column of line numbers (default: line_no, if present)")
+    command.add_argument("--tie-break", nargs="+", help="columns that order one day's versions")
+
+
+def _add_drift_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--merge-schema", action="store_true", help="keep all files' columns")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgersieve", description=__doc__)
     parser.add_argument("--cores", type=int, help="run on this machine, with so many cores")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, handler) -> argparse.ArgumentParser:
+    def add(name: str, handler: Callable, *option_sets: Callable) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
+        for add_options in option_sets:
+            add_options(command)
         return command
 
-    run, analyse, combine = add("run", _run), add("analyse", _analyse), add("combine", _combine)
-    verify, watch, query = add("verify", _verify), add("watch", _watch), add("query", _query)
-    for command in (run, analyse, combine, verify, watch):
-        _add_folder_options(command)
-    for command in (run, analyse, combine, verify):
-        command.add_argument("--merge-schema", action="store_true", help="keep all files' columns")
-    for command in (run, analyse, watch):
-        command.add_argument("--key", help="key column (default: transaction_id, else entry_id)")
-    for command in (run, analyse):
-        command.add_argument("--line", help="column of line numbers (default: line_no, if present)")
-        command.add_argument("--tie-break", nargs="+", help="columns that order one day's versions")
-
+    run = add("run", _run, _add_folder_options, _add_drift_options, _add_key_options)
     run.add_argument("--remove-duplicates", action="store_true", help="keep each key's latest row")
     run.add_argument("--null-keys", choices=["collapse", "keep"], help="rows without a key")
     run.add_argument("--mandatory", nargs="+", help="columns to check for nulls")
     run.add_argument("--low-ratio", type=float, help="warn below this share of the median volume")
     run.add_argument("--single-file", action="store_true", help="write one part; for small feeds")
+
+    add("analyse", _analyse, _add_folder_options, _add_drift_options, _add_key_options)
+    add("combine", _combine, _add_folder_options, _add_drift_options)
+    add("verify", _verify, _add_folder_options, _add_drift_options)
+    add("quarantine", _quarantine, _add_folder_options, _add_drift_options, _add_key_options)
+
+    merge = add("merge", _merge, _add_folder_options, _add_key_options)
+    merge.add_argument("--name", required=True, help="recorded with the rows this drop writes")
+
+    watch = add("watch", _watch, _add_folder_options, _add_key_options)
+    watch.add_argument(
+        "--keep",
+        choices=["all", "distinct", "latest", "timeline", "health"],
+        default="all",
+        help="all rows, all but exact copies, latest versions, repeated keys, or checks per date",
+    )
     watch.add_argument("--interval", help="keep running, and look for files as in '5 minutes'")
     watch.add_argument("--files-per-batch", type=int, help="the most files to take at once")
 
+    query = add("query", _query)
     listed = available_queries()
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in listed.items())
@@ -152,6 +208,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgersieve").setLevel(logging.INFO)
     try:
         return args.handler(build_session(args.cores), args) or 0
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileExistsError, FileNotFoundError, ValueError) as problem:
         log.error("%s", problem)
         return UNUSABLE_INPUT

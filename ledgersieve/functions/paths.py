@@ -23,8 +23,8 @@ def with_source_date(rows: DataFrame) -> DataFrame:
 
 def delivery_date() -> Column:
     """``source_date`` as a date; null for undated rows, whose text is no calendar date."""
-    # The guard rules out year 0, and spares each empty text the exception inside a failed cast.
-    return F.expr(f"IF({SOURCE_DATE} >= '0001', try_cast({SOURCE_DATE} AS DATE), NULL)")
+    # Spark would accept a year 0, which the calendar does not have.
+    return F.expr(f"try_to_date(replace({SOURCE_DATE}, '0000-', '?'))")
 
 
 def path_order(path: Column | str = FILENAME) -> Column:

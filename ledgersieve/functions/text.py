@@ -25,5 +25,6 @@ def nfkc(text: Column) -> Column:
 
 
 def trimmed_upper(text: Column) -> Column:
-    """The text without padding at either end, and with a to z, but no other letter, in upper case."""
-    return F.translate(F.btrim(text, F.lit(PADDING)), string.ascii_lowercase, string.ascii_uppercase)
+    """The text without padding at its ends, and with a to z, but no other letter, in upper case."""
+    trimmed = F.btrim(text, F.lit(PADDING))
+    return F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase)

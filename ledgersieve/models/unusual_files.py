@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,9 @@ UNUSUAL_FROM = 4.0
 
 def _measure(name: str | Column, value: Column, noise: Column | float) -> Column:
     return F.struct(
-        F.lit(name).alias("measure"), value.cast("double").alias("value"), F.lit(noise).alias("noise")
+        F.lit(name).alias("measure"),
+        value.cast("double").alias("value"),
+        F.lit(noise).alias("noise"),
     )
 
 
@@ -61,9 +63,10 @@ def _duplicate_measures(rows: DataFrame, feed: Feed) -> DataFrame:
     """The share of rows that repeat a key within the file, and of keys known from other files."""
     first_file = F.min_by(FILENAME, Feed(feed.key).seniority())
     ids, keyed_rows = F.count("*"), F.sum(TALLIED_ROWS)
+    known_ids = F.count_if(F.col("_first") != F.col(FILENAME))
     measures = F.array(
         _sampled("keys repeated within the file", 1 - ids / keyed_rows, keyed_rows),
-        _sampled("keys delivered before", F.count_if(F.col("_first") != F.col(FILENAME)) / ids, ids),
+        _sampled("keys delivered before", known_ids / ids, ids),
     )
     return (
         file_tally(keyed(rows, feed.key), feed.key)
@@ -74,11 +77,11 @@ def _duplicate_measures(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _mix_measures(rows: DataFrame, categories: Mapping[str, Column]) -> DataFrame:
+def _mix_measures(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Per category, the total variation distance between a file's mix of values and the feed's."""
     values = [
-        F.struct(F.lit(name).alias("category"), value.cast("string").alias("value"))
-        for name, value in categories.items()
+        F.struct(F.lit(name).alias("category"), F.col(name).cast("string").alias("value"))
+        for name in categories
     ]
     size = F.sum("count").over(Window.partitionBy(FILENAME, "category"))
     overall = F.sum("count").over(Window.partitionBy("category", "value")) / max(rows.count(), 1)
@@ -118,9 +121,7 @@ def score_files(
     measures = materialize(
         _shape_measures(rows, footers, feed, amount)
         .unionByName(_duplicate_measures(rows, feed), allowMissingColumns=True)
-        .unionByName(
-            _mix_measures(rows, {name: F.col(name) for name in categories}), allowMissingColumns=True
-        )
+        .unionByName(_mix_measures(rows, categories), allowMissingColumns=True)
         .where(F.col("value").isNotNull()),
         "file_measures",
     )

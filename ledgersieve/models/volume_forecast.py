@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.columns import column
 from ledgersieve.functions.counting import all_dates, or_zero
 from ledgersieve.operators.volume import LOW_RATIO, calendar_span, daily_counts, each_day
+from ledgersieve.storage import materialize
 
 
 def _poisson_median(mean: Column) -> Column:
@@ -39,7 +40,8 @@ def forecast_volume(
     since its first delivery. Medians keep missed and doubled deliveries out of what is typical.
     """
     day, first_day = F.col("calendar_date"), F.lit(start)
-    counts = daily_counts(rows, source).withColumnRenamed("delivery_date", "calendar_date")
+    counts = materialize(daily_counts(rows, source), "daily_counts")
+    counts = counts.withColumnRenamed("delivery_date", "calendar_date")
     history = counts.where(day < first_day)
     totals = history.groupBy(day).agg(F.sum("row_count").alias("total"))
     since = totals.select(day, F.sum("total").over(all_dates().orderBy(day.desc())).alias("since"))

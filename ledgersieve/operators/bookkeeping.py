@@ -27,35 +27,38 @@ def double_postings(entries: DataFrame, feed: Feed, within_seconds: int = 600) -
     numeric key. Neighbours are linked within an instant, then within a period of some hours, then
     across periods, so neither a busy account nor a batch posted at one instant fills a task.
     """
-    posting = ["account_id", "amount", "currency"]
-    key, time, previous = column(feed.key), F.col("_time"), F.col(PREVIOUS)
+    alike = ["account_id", "amount", "currency"]
+    entry, previous = F.col("_entry"), F.col(PREVIOUS)
     window = within_seconds * MICROS
     period = max(window, MICROS) * WINDOWS_PER_PERIOD
-    gap = time - previous["_time"]
-    may_match_across = (previous.isNull() & (F.pmod(time, period) < window)) | (
-        ~F.col(FOLLOWED) & (F.pmod(time, period) >= period - window)
-    )
+    into_period = F.pmod(entry["time"], period)
+    gap = entry["time"] - previous["time"]
+    opens_period = previous.isNull() & (into_period < window)
+    closes_period = ~F.col(FOLLOWED) & (into_period >= period - window)
 
     def link(rows: DataFrame, *block: Column) -> DataFrame:
-        return link_previous(rows, [*posting, *block], [time, key], F.struct(key, time, "narrative"))
+        return link_previous(rows, [*alike, *block], [entry], entry)
 
+    in_order = F.struct(
+        epoch_micros("posted_at").alias("time"), column(feed.key).alias("key"), "narrative"
+    )
     postings = (
         current_rows(entries, feed)
-        .select(key, *posting, "narrative", epoch_micros("posted_at").alias("_time"))
-        .dropna(subset=[*posting, "_time"])
+        .dropna(subset=[*alike, "posted_at"])
+        .select(*alike, in_order.alias("_entry"))
     )
-    by_instant = link(postings, time, F.shiftright(key, SAME_INSTANT_BLOCK_BITS))
-    by_period = link(by_instant, time - F.pmod(time, period))
+    by_instant = link(postings, entry["time"], F.shiftright(entry["key"], SAME_INSTANT_BLOCK_BITS))
+    by_period = link(by_instant, entry["time"] - into_period)
     return (
-        link(by_period.where((gap <= window) | may_match_across))
+        link(by_period.where((gap <= window) | opens_period | closes_period))
         .where(gap <= window)
         .select(
-            key,
-            previous[feed.key].alias(f"previous_{feed.key}"),
+            entry["key"].alias(feed.key),
+            previous["key"].alias(f"previous_{feed.key}"),
             "account_id",
             "amount",
             (gap / MICROS).alias("gap_seconds"),
-            F.col("narrative").eqNullSafe(previous["narrative"]).alias("same_narrative"),
+            entry["narrative"].eqNullSafe(previous["narrative"]).alias("same_narrative"),
         )
     )
 

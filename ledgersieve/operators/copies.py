@@ -68,7 +68,7 @@ def classify_copies(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def changed_columns(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Each column that ever differs from the original, with the number of copies in which it does."""
+    """Each column that ever differs from the original, and in how many copies it does."""
     return (
         compare_to_original(keyed(rows, feed.key), feed)
         .select(F.explode("_changed").alias("column_name"))

@@ -115,7 +115,7 @@ def duplicates_per_date(rows: DataFrame, key: str) -> DataFrame:
 
 
 def rank_dates(per_date: DataFrame) -> DataFrame:
-    """Number the result of :func:`duplicates_per_date` from the worst date, earlier first on ties."""
+    """Rank the result of :func:`duplicates_per_date`, worst first and earlier first on ties."""
     rank = F.row_number().over(all_dates().orderBy(F.desc("duplicate_rows"), SOURCE_DATE))
     ranked = per_date.withColumn("date_rank", rank.cast("long"))
     return ranked.withColumn("most_affected", F.col("date_rank") == 1)
@@ -233,7 +233,8 @@ def review_sample(rows: DataFrame, key: str, per_date: int = 10, seed: int = 0)
     affects its chance. Each task forwards only its own first ``per_date`` keys of a date.
     """
     population = duplicate_timeline(rows, key).select(column(key), "first_seen", "appearances")
-    draw = Window.partitionBy("first_seen").orderBy(F.xxhash64(F.lit(seed), column(key)), column(key))
+    lot = F.xxhash64(F.lit(seed), column(key))
+    draw = Window.partitionBy("first_seen").orderBy(lot, column(key))
     drawn = population.withColumn("_draw", F.row_number().over(draw))
     strata = population.groupBy(F.col("first_seen").alias("_stratum")).agg(
         F.count("*").alias("stratum_ids")

@@ -10,10 +10,21 @@ from ledgersieve.functions.columns import column, fingerprint
 from ledgersieve.functions.counting import or_zero
 from ledgersieve.functions.paths import FILENAME, SOURCE_DATE, delivery_date, with_source_date
 from ledgersieve.operators.duplicates import keyed
-from ledgersieve.operators.skew import slice_rows, with_key_aggregates
+from ledgersieve.operators.skew import lookup, slice_rows, with_key_aggregates
 from ledgersieve.storage import materialize
 
 
+def mark_files(rows: DataFrame, files: DataFrame, flag: str) -> DataFrame:
+    """Add the column ``flag``, which says whether a row's ``filename`` occurs in ``files``.
+
+    The names are stored first. The join then sees how few they are, and need not shuffle the rows.
+    """
+    names = materialize(files.select(FILENAME).distinct(), "file_names")
+    spread_by = [fingerprint(rows.schema)]
+    marked = lookup(rows, names.withColumn(flag, F.lit(True)), FILENAME, spread_by)
+    return marked.fillna(False, [flag])
+
+
 def file_inventory(rows: DataFrame, footers: DataFrame, key: str) -> DataFrame:
     """Every file that has rows or a footer: the date in its path, its counts and its state."""
     counts = rows.groupBy(FILENAME).agg(

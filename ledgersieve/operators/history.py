@@ -24,19 +24,18 @@ def dated(rows: DataFrame, key: str, name: str) -> DataFrame:
     return keyed(rows, key).withColumn(name, delivery_date()).where(F.col(name).isNotNull())
 
 
-def delivery_changes(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Per delivery date, the keys that are new, changed or unchanged since their last delivery.
+def _daily_states(rows: DataFrame, feed: Feed, state: Column) -> DataFrame:
+    """The ``_state`` in each key's last row of each date. A window over these is never large."""
+    versions = dated(rows, feed.key, "delivery_date").withColumn("_state", state)
+    return first_per_group(versions, [column(feed.key), "delivery_date"], newest_first(rows, feed))
 
-    A key is first reduced to its last row of each date, so its window has a row per date at most.
-    """
-    key = column(feed.key)
-    versions = dated(rows, feed.key, "delivery_date").withColumn(
-        "_content", fingerprint(feed.payload(rows))
-    )
-    states = first_per_group(versions, [key, "delivery_date"], newest_first(rows, feed))
-    before = F.lag("_content").over(Window.partitionBy(key).orderBy("delivery_date"))
+
+def delivery_changes(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Per delivery date, the keys that are new, changed or unchanged since their last delivery."""
+    before = F.lag("_state").over(Window.partitionBy(column(feed.key)).orderBy("delivery_date"))
     return (
-        states.select("delivery_date", (F.col("_content") == before).alias("_same"))
+        _daily_states(rows, feed, fingerprint(feed.payload(rows)))
+        .select("delivery_date", (F.col("_state") == before).alias("_same"))
         .groupBy("delivery_date")
         .agg(
             F.count_if(F.col("_same").isNull()).alias("new_ids"),
@@ -47,6 +46,25 @@ def delivery_changes(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def value_transitions(rows: DataFrame, feed: Feed, name: str) -> DataFrame:
+    """How a column moves from one value to another between a key's delivery dates, and how fast."""
+    by_date = Window.partitionBy(column(feed.key)).orderBy("delivery_date")
+    steps = _daily_states(rows, feed, column(name)).select(
+        F.lag("_state").over(by_date).alias("from_value"),
+        F.col("_state").alias("to_value"),
+        F.datediff("delivery_date", F.lag("delivery_date").over(by_date)).alias("_days"),
+    )
+    return (
+        steps.where("_days IS NOT NULL AND NOT from_value <=> to_value")
+        .groupBy("from_value", "to_value")
+        .agg(
+            F.count("*").alias("changes"),
+            F.avg("_days").alias("average_days"),
+            F.max("_days").cast("long").alias("max_days"),
+        )
+    )
+
+
 def restatements(
     rows: DataFrame, feed: Feed, closing_date: date, event_time: str, shown: Sequence[str]
 ) -> DataFrame:
@@ -60,6 +78,7 @@ def restatements(
         (column(event_time).cast("date") <= close).alias("in_period"),
         F.struct(*map(column, shown)).alias("shown"),
     )
+    recency_until_close = F.when(F.col("_date") <= close, F.col("_recency"))
     records = (
         dated(rows, feed.key, "_date")
         .select(
@@ -70,7 +89,7 @@ def restatements(
         )
         .groupBy(column(feed.key))
         .agg(
-            F.max_by("_version", F.when(F.col("_date") <= close, F.col("_recency"))).alias("closed"),
+            F.max_by("_version", recency_until_close).alias("closed"),
             F.max_by("_version", "_recency").alias("current"),
             F.max("_date").alias("delivered_on"),
         )
@@ -205,5 +224,5 @@ def version_history(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def as_known_on(history: DataFrame, day: date) -> DataFrame:
     """From :func:`version_history`, each record as it stood at the end of ``day``."""
-    ends = F.col("valid_to")
-    return history.where((F.col("valid_from") <= F.lit(day)) & (ends.isNull() | (ends > F.lit(day))))
+    begins, ends = F.col("valid_from"), F.col("valid_to")
+    return history.where((begins <= day) & (ends.isNull() | (ends > day)))

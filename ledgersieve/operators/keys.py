@@ -10,11 +10,12 @@ from ledgersieve.functions.columns import column, fingerprint
 from ledgersieve.functions.counting import or_zero
 from ledgersieve.functions.text import is_ascii, nfkc, trimmed_upper
 from ledgersieve.operators.duplicates import key_counts, keyed
-from ledgersieve.operators.skew import PREVIOUS, inside_block, link_previous, lookup
+from ledgersieve.operators.skew import PREVIOUS, fits_broadcast, inside_block, link_previous, lookup
+from ledgersieve.storage import materialize
 
-# Neighbouring runs of numbers meet in blocks of 2**22 numbers, then of 2**43, then in one block.
-# No block holds more than a few million rows, however the numbers are spread over 64 bits.
-BLOCK_BITS = (22, 43)
+# Neighbouring runs meet in blocks of 2**16 numbers, then of 2**32 and 2**48, then in one.
+# No block gathers more than 2**17 rows, however the numbers are spread over 64 bits.
+BLOCK_BITS = (16, 32, 48)
 
 
 def spelling_collisions(rows: DataFrame, key: str) -> DataFrame:
@@ -44,14 +45,16 @@ def recover_null_keys(rows: DataFrame, feed: Feed) -> DataFrame:
     """
     key = column(feed.key)
     hashed = rows.select(key, *feed.locator, fingerprint(feed.payload(rows)).alias("_content"))
-    known = (
-        keyed(hashed, feed.key)
-        .groupBy("_content")
-        .agg(F.count_distinct(key).alias("_ids"), F.min(key).alias("_id"))
+    keyless = materialize(hashed.where(key.isNull()), "keyless_rows")
+    candidates, wanted = keyed(hashed, feed.key), keyless.select("_content")
+    if fits_broadcast(wanted):
+        candidates = candidates.join(wanted, "_content", "left_semi")
+    known = candidates.groupBy("_content").agg(
+        F.count_distinct(key).alias("_ids"), F.min(key).alias("_id")
     )
     ids = or_zero("_ids")
     outcome = F.when(ids == 0, "unmatched").when(ids == 1, "recovered").otherwise("ambiguous")
-    return lookup(hashed.where(key.isNull()), known, "_content", feed.locator).select(
+    return lookup(keyless, known, "_content", feed.locator).select(
         *feed.locator,
         ids.alias("candidate_ids"),
         F.when(ids == 1, F.col("_id")).alias("recovered_id"),

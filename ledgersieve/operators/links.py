@@ -61,7 +61,8 @@ def replacement_chains(rows: DataFrame, feed: Feed, link: str) -> DataFrame:
     a longer finite chain would contain a shorter one that the pass had closed.
     """
     open_chains = F.count_if(F.col("outcome").isNull())
-    chains, still_open = materialize_observing(_first_links(rows, feed, link), "chains", open_chains)
+    first_links = _first_links(rows, feed, link)
+    chains, still_open = materialize_observing(first_links, "chains", open_chains)
     open_before = None
     while still_open not in (0, open_before):
         open_before = still_open

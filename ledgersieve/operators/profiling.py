@@ -55,7 +55,7 @@ def _frequencies(nulls: str, distinct: str, top: str) -> list[Column]:
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: nulls, distinct values, rows of the commonest, and for text its emptiness and length."""
+    """Per column: nulls, distinct values, rows of the commonest, and empty and longest texts."""
     texts = [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]
     length = F.coalesce(*(F.char_length(column(name)) for name in texts), F.lit(None)).cast("long")
     empty_rows = or_zero(F.sum(F.when(length == 0, F.col("_rows"))))

@@ -5,25 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column, fingerprint
 from ledgersieve.functions.counting import TALLIED_ROWS, or_zero, summable
 from ledgersieve.functions.paths import FILENAME, SOURCE_DATE
-from ledgersieve.operators.skew import lookup
-from ledgersieve.storage import materialize
-
-
-def _mark_replaced(rows: DataFrame, drop: DataFrame) -> DataFrame:
-    """Add ``_replaced``. The names are stored first, so that the join sees how few they are."""
-    names = materialize(drop.select(FILENAME).distinct(), "dropped_files")
-    marked = lookup(
-        rows, names.withColumn("_replaced", F.lit(True)), FILENAME, [fingerprint(rows.schema)]
-    )
-    return marked.fillna(False, ["_replaced"])
+from ledgersieve.operators.files import mark_files
 
 
 def apply_drop(rows: DataFrame, drop: DataFrame) -> DataFrame:
     """The drop, together with the earlier rows of all files that it does not replace."""
-    return _mark_replaced(rows, drop).where(~F.col("_replaced")).drop("_replaced").unionByName(drop)
+    staying = mark_files(rows, drop, "_replaced").where(~F.col("_replaced"))
+    return staying.drop("_replaced").unionByName(drop)
+
+
+def file_changes(rows: DataFrame, drop: DataFrame, feed: Feed) -> DataFrame:
+    """What each file of a drop does to its earlier edition: keys added, withdrawn or corrected.
+
+    A key is corrected if the two editions do not hold the same rows for it equally often. Rows
+    without a key show in the row counts only. A file that is new has no ``rows_before``.
+    """
+    key, content = column(feed.key), fingerprint(feed.payload(drop)).alias("_content")
+    earlier = mark_files(rows, drop, "_replaced").where("_replaced")
+    before, after = F.col("before"), F.col("after")
+    has_key, in_both = key.isNotNull(), (before > 0) & (after > 0)
+    return (
+        earlier.select(FILENAME, key, content, F.lit(False).alias("_new"))
+        .union(drop.select(FILENAME, key, content, F.lit(True)))
+        .groupBy(FILENAME, key, "_content")
+        .agg(F.count_if(~F.col("_new")).alias("before"), F.count_if("_new").alias("after"))
+        .withColumn("same", before == after)
+        .groupBy(FILENAME, key)
+        .agg(
+            F.sum(before).alias("before"),
+            F.sum(after).alias("after"),
+            F.every("same").alias("same"),
+        )
+        .groupBy(FILENAME)
+        .agg(
+            F.sum(before).alias("rows_before"),
+            F.sum(after).alias("rows_after"),
+            F.count_if(has_key & (before == 0)).alias("added_ids"),
+            F.count_if(has_key & (after == 0)).alias("withdrawn_ids"),
+            F.count_if(has_key & in_both & ~F.col("same")).alias("corrected_ids"),
+            F.count_if(has_key & F.col("same")).alias("unchanged_ids"),
+        )
+    )
 
 
 def file_tally(rows: DataFrame, key: str) -> DataFrame:
@@ -34,7 +60,7 @@ def file_tally(rows: DataFrame, key: str) -> DataFrame:
 def appearances_change(stored: DataFrame, drop: DataFrame, key: str) -> DataFrame:
     """The keys per number of appearances before and after a drop, from two :func:`file_tally`."""
     count = F.col(TALLIED_ROWS)
-    earlier = _mark_replaced(stored, drop).select(
+    earlier = mark_files(stored, drop, "_replaced").select(
         column(key), count.alias("_before"), F.when(~F.col("_replaced"), count).alias("_after")
     )
     return (
@@ -67,7 +93,9 @@ def verify_export(current: DataFrame, export: DataFrame) -> DataFrame:
         side(current, True)
         .union(side(export.to(current.schema.toNullable()), False))
         .groupBy(SOURCE_DATE, "row")
-        .agg(F.count_if("is_input").alias("inputs"), F.count_if(~F.col("is_input")).alias("exports"))
+        .agg(
+            F.count_if("is_input").alias("inputs"), F.count_if(~F.col("is_input")).alias("exports")
+        )
         .groupBy(SOURCE_DATE)
         .agg(
             F.sum(inputs).alias("input_rows"),

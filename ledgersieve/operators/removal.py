@@ -51,7 +51,9 @@ def removal_summary(
     return (
         _before_and_after(rows, feed, null_keys)
         .groupBy(SOURCE_DATE)
-        .agg(F.count_if(~F.col("_kept")).alias("total_rows"), F.count_if("_kept").alias("kept_rows"))
+        .agg(
+            F.count_if(~F.col("_kept")).alias("total_rows"), F.count_if("_kept").alias("kept_rows")
+        )
         .withColumns(
             {
                 "removed_rows": total - kept,

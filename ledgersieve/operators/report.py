@@ -17,16 +17,17 @@ from ledgersieve.functions.paths import SOURCE_DATE, delivery_date
 from ledgersieve.operators.copies import compare_to_original
 from ledgersieve.operators.duplicates import TOP_IDS, TOP_LAGS, top_duplicate_ids
 
-# What the report counts: per measure, the rows that it covers and what it lists them by. A key is
-# counted by counting its original.
+# What the report counts: per measure, the rows that it covers and the items that each of them
+# counts towards. A key is counted by counting its original.
 MEASURES = {
-    "rows": ("true", SOURCE_DATE),
-    "ids": ("_is_original AND has_key", "NULL"),
-    "appearances": ("_is_original", "_sends"),
-    "repeated": ("has_key AND _sends > 1", SOURCE_DATE),
-    "lags": ("_is_original AND has_key AND _sends > 1 AND lag IS NOT NULL", "lag"),
-    "exact": ("has_key AND NOT _is_original AND size(_changed) = 0", "NULL"),
-    "changed": ("has_key AND size(_changed) > 0", "NULL"),
+    "rows": ("true", f"array({SOURCE_DATE})"),
+    "ids": ("_is_original AND has_key", "array('')"),
+    "appearances": ("_is_original", "array(string(_sends))"),
+    "repeated": ("has_key AND _sends > 1", f"array({SOURCE_DATE})"),
+    "lags": ("_is_original AND has_key AND _sends > 1 AND lag IS NOT NULL", "array(string(lag))"),
+    "exact": ("has_key AND NOT _is_original AND size(_changed) = 0", "array('')"),
+    "changed": ("has_key AND size(_changed) > 0", "array('')"),
+    "columns": ("has_key", "_changed"),
 }
 
 
@@ -51,7 +52,7 @@ def report_schema(key: str) -> StructType:
 
 
 def _measure(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The count ``n`` of each ``measure`` and ``item``, and of each changed column as ``columns``."""
+    """The count ``n`` of each ``measure`` and ``item``."""
     compared = compare_to_original(
         rows, feed, _sends=F.count("*"), _from=F.min(delivery_date()), _to=F.max(delivery_date())
     )
@@ -64,11 +65,10 @@ def _measure(rows: DataFrame, feed: Feed) -> DataFrame:
         F.datediff("_to", "_from").alias("lag"),
     ).count()
     listed = ", ".join(
-        f"'{name}', IF({covers}, array(string({item})), NULL)"
-        for name, (covers, item) in MEASURES.items()
+        f"'{name}', IF({covers}, {items}, NULL)" for name, (covers, items) in MEASURES.items()
     )
     return (
-        kinds_of_row.selectExpr("count", f"explode(map({listed}, 'columns', IF(has_key, _changed, NULL)))")
+        kinds_of_row.selectExpr("count", f"explode(map({listed}))")
         .selectExpr("count", "key AS measure", "explode(value) AS item")
         .groupBy("measure", "item")
         .agg(F.sum("count").alias("n"))

@@ -1,4 +1,4 @@
-"""Estimates from compact, mergeable summaries, for when an exact answer is not worth its shuffle."""
+"""Estimates from compact, mergeable summaries, where an exact answer is not worth its shuffle."""
 
 from __future__ import annotations
 

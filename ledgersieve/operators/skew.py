@@ -38,7 +38,7 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     """Each ``item`` that holds ``min_share`` of the rows, null included, with its ``count``.
 
     None is missed, and a count is too high by a fifth of ``min_share`` of the rows at most. No row
-    is shuffled: tasks keep sketches of fixed size, sharded by value so that merging is parallel too.
+    is shuffled: tasks keep sketches of fixed size, sharded by value to be merged in parallel.
     """
     tracked = max(math.ceil(TRACKED_PER_SHARE / min_share / SKETCH_SHARDS), MIN_TRACKED)
     return (
@@ -96,9 +96,9 @@ def with_key_aggregates(
         .groupBy(column(key).alias("_heavy_key"))
         .agg(F.struct(*(value.alias(name) for name, value in aggregates.items())).alias("_whole"))
     )
-    whole = F.col("_whole")
+    whole, same_key = F.col("_whole"), column(key).eqNullSafe(F.col("_heavy_key"))
     return (
-        windowed.join(F.broadcast(heavy_values), column(key).eqNullSafe(F.col("_heavy_key")), "left")
+        windowed.join(F.broadcast(heavy_values), same_key, "left")
         .withColumns({name: F.nvl2(whole, whole[name], F.col(name)) for name in aggregates})
         .drop("_heavy_key", "_whole")
     )
@@ -157,5 +157,5 @@ def link_previous(
         PREVIOUS: F.coalesce(PREVIOUS, F.lag(value).over(neighbours)),
         FOLLOWED: F.col(FOLLOWED) | F.lead(F.lit(True), default=False).over(neighbours),
     }
-    scattered = rows.withColumn("_scatter", F.when(inside_block(), F.struct(*order)))
+    scattered = rows.withColumn("_scatter", F.when(inside_block(), F.hash(*order)))
     return scattered.withColumns(links).drop("_scatter")

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column
 from ledgersieve.functions.paths import FILENAME, delivery_date
-from ledgersieve.operators.skew import lookup
+from ledgersieve.operators.files import mark_files
 
 # The key columns that must be filled, wherever a feed has them.
 MANDATORY_COLUMNS = ("transaction_id", "entry_id")
@@ -70,7 +69,9 @@ def _apply_rules(rows: DataFrame, rules: Sequence[Row]) -> DataFrame:
     return rows.agg(listed.alias("results")).select(F.inline("results"))
 
 
-def rule_results(rows: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN) -> DataFrame:
+def rule_results(
+    rows: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN
+) -> DataFrame:
     """Apply a table of rules, each ending up ``passed``, ``failed`` or, if unfitting, ``skipped``.
 
     A rule names a ``column_name`` and a ``rule_kind``: ``not_null``, ``in_set`` (with ``allowed``),
@@ -86,17 +87,17 @@ def rule_results(rows: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_
     return reduce(DataFrame.union, scans).withColumn("status", status)
 
 
-def with_failure_reasons(rows: DataFrame, feed: Feed, layouts: DataFrame) -> DataFrame:
+def with_failure_reasons(rows: DataFrame, key: str, schema_check: DataFrame) -> DataFrame:
     """Add ``reasons``: which of ``null_key``, ``bad_date`` and ``bad_layout`` apply, or ``''``.
 
-    ``layouts`` has a row per ``filename`` with ``names_match``; a file that it lacks fails.
+    ``schema_check`` has a row per ``filename`` with ``names_match``; a file that it lacks fails.
     """
+    regular = schema_check.where("names_match")
+    odd = rows.select(FILENAME).distinct().join(regular, FILENAME, "left_anti")
     reasons = F.concat_ws(
         ",",
-        F.when(column(feed.key).isNull(), "null_key"),
+        F.when(column(key).isNull(), "null_key"),
         F.when(delivery_date().isNull(), "bad_date"),
-        F.when(~F.col("_layout_ok").eqNullSafe(True), "bad_layout"),
+        F.when(F.col("_odd"), "bad_layout"),
     )
-    verdicts = layouts.select(FILENAME, F.col("names_match").alias("_layout_ok"))
-    checked = lookup(rows, verdicts, FILENAME, [column(feed.key), *feed.locator])
-    return checked.select(*map(column, rows.columns), reasons.alias("reasons"))
+    return mark_files(rows, odd, "_odd").withColumn("reasons", reasons).drop("_odd")

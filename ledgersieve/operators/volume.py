@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column
 from ledgersieve.functions.counting import all_dates, count_rows, or_zero
-from ledgersieve.functions.paths import SOURCE_DATE, delivery_date
+from ledgersieve.functions.paths import SOURCE_DATE, delivery_date, with_source_date
 from ledgersieve.operators.versions import original_rows
+from ledgersieve.storage import materialize
 
 # A delivery is low when it is strictly below this share of the median.
 LOW_RATIO = 0.5
@@ -44,10 +45,12 @@ def flag_low_volume(per_date: DataFrame, ratio: float = LOW_RATIO) -> DataFrame:
 
 def daily_counts(rows: DataFrame, source: str) -> DataFrame:
     """The ``row_count`` of each ``source`` and ``delivery_date``, without undated rows."""
+    # As an aggregate, the date is not computed a second time for a filter below the grouping.
     return (
-        rows.groupBy(column(source), delivery_date().alias("delivery_date"))
-        .agg(F.count("*").alias("row_count"))
+        rows.groupBy(column(source), SOURCE_DATE)
+        .agg(F.first(delivery_date()).alias("delivery_date"), F.count("*").alias("row_count"))
         .where(F.col("delivery_date").isNotNull())
+        .drop(SOURCE_DATE)
     )
 
 
@@ -59,7 +62,7 @@ def volume_anomalies(
     low_ratio: float = LOW_RATIO,
     high_ratio: float = 2.0,
 ) -> DataFrame:
-    """Judge each source's daily count against the median of its own recent deliveries."""
+    """Rate each source's daily count against the median of its own recent deliveries."""
     recent = (
         Window.partitionBy(column(source))
         .orderBy(F.unix_date("delivery_date"))
@@ -104,7 +107,7 @@ def missing_deliveries(rows: DataFrame, calendar: DataFrame, source: str) -> Dat
     """
     due = calendar.where("delivery_expected").select("calendar_date")
     first_due, last_due = calendar_span(due)
-    delivered = daily_counts(rows, source).select(
+    delivered = materialize(daily_counts(rows, source), "daily_counts").select(
         column(source), F.col("delivery_date").alias("last_delivered")
     )
     resumed = F.lead("last_delivered").over(
@@ -151,3 +154,22 @@ def arrival_delays(rows: DataFrame, feed: Feed, source: str, event_time: str) ->
             F.max("_delay").alias("max_delay"),
         )
     )
+
+
+def landing_delays(footers: DataFrame, grace_days: int = 1) -> DataFrame:
+    """Per feed, how long after the date in their path its files land; undated files are left out.
+
+    A file is late after ``grace_days``. Each late file changes a day that had looked complete.
+    """
+    delay = F.datediff(F.col("modified_at").cast("date"), delivery_date()).cast("long")
+    return (
+        with_source_date(footers)
+        .select("feed", delay.alias("_delay"))
+        .groupBy("feed")
+        .agg(
+            F.count("_delay").alias("dated_files"),
+            F.count_if(F.col("_delay") > grace_days).alias("late_files"),
+            F.percentile("_delay", 0.95).alias("p95_delay"),
+            F.max("_delay").alias("max_delay"),
+        )
+    )

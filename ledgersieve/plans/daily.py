@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +65,11 @@ class Settings:
     merge_schema: bool = False
     single_file: bool = False
 
+    def feed(self, columns: Sequence[str]) -> Feed:
+        """The roles that these settings give to the delivered ``columns``."""
+        key = resolve_key(columns, self.key, self.fallback_keys)
+        return Feed(key, self.line if self.line in columns else None, tuple(self.tie_break))
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -86,10 +91,8 @@ def _load(
 ) -> tuple[DataFrame, Feed]:
     rows = ingest(folder, output, findings, settings.schema, settings.merge_schema).rows
     delivered = rows.drop(ROW_INDEX)
-    key = resolve_key(delivered.columns, settings.key, settings.fallback_keys)
-    if settings.line in rows.columns:
-        return delivered, Feed(key, settings.line, tuple(settings.tie_break))
-    return rows, Feed(key, ROW_INDEX, tuple(settings.tie_break))
+    feed = settings.feed(delivered.columns)
+    return (delivered, feed) if feed.line else (rows, replace(feed, line=ROW_INDEX))
 
 
 def _analyse(rows: DataFrame, feed: Feed, output: Location, findings: Findings) -> RunResult:

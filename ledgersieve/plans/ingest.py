@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgersieve.functions.paths import FILENAME
+from ledgersieve.operators.files import mark_files
 from ledgersieve.operators.schemas import schema_drift
-from ledgersieve.operators.skew import lookup
 from ledgersieve.plans.findings import Findings
 from ledgersieve.sinks.export import export_parquet
 from ledgersieve.sources.combined import combine
@@ -84,7 +83,8 @@ def run_combine(
     """
     target, findings = folder.safe_output(output), Findings()
     rows, schema_check = ingest(folder, target, findings, schema, merge_schema)
-    marked = lookup(rows, schema_check.select(FILENAME, "names_match"), FILENAME, [ROW_INDEX])
-    export = export_parquet(marked.drop(ROW_INDEX), (target / EXPORT_NAME).path)
+    marked = mark_files(rows, schema_check.where("NOT names_match"), "_odd")
+    marked = marked.withColumn("names_match", ~F.col("_odd")).drop(ROW_INDEX, "_odd")
+    export = export_parquet(marked, (target / EXPORT_NAME).path)
     findings.note("exported_rows", export.row_count)
     return export.rows, findings

@@ -8,29 +8,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.feed import Feed
-from ledgersieve.functions.paths import FILENAME
 from ledgersieve.operators.schemas import schema_drift
 from ledgersieve.operators.validation import with_failure_reasons
 from ledgersieve.sinks.export import Written, export_parquet
-from ledgersieve.storage import materialize
 
 log = logging.getLogger(__name__)
 
 
-class Sorted(NamedTuple):
+class Separated(NamedTuple):
     """The two outputs; every input row is in exactly one of them."""
 
     clean: Written
     quarantine: Written
 
 
-def run_quarantine(rows: DataFrame, footers: DataFrame, feed: Feed, output: str) -> Sorted:
+def run_quarantine(rows: DataFrame, footers: DataFrame, key: str, output: str) -> Separated:
     """Write ``clean.parquet``, and ``quarantine.parquet`` with whole rows and their ``reasons``."""
-    layouts = materialize(schema_drift(footers).select(FILENAME, "names_match"), "layouts")
-    judged = with_failure_reasons(rows, feed, layouts)
+    checked = with_failure_reasons(rows, key, schema_drift(footers))
     passes = F.col("reasons") == ""
-    clean = export_parquet(judged.where(passes).drop("reasons"), f"{output}/clean.parquet")
-    held = export_parquet(judged.where(~passes), f"{output}/quarantine.parquet")
+    clean = export_parquet(checked.where(passes).drop("reasons"), f"{output}/clean.parquet")
+    held = export_parquet(checked.where(~passes), f"{output}/quarantine.parquet")
     log.info("%s rows are clean and %s are in quarantine.", clean.row_count, held.row_count)
-    return Sorted(clean, held)
+    return Separated(clean, held)

@@ -40,7 +40,7 @@ FROM payments p LEFT JOIN latest l ON p.entry_id = l.entry_id GROUP BY ALL
 """
 
 
-def account_problems(spark: SparkSession, warehouse: str) -> DataFrame:
+def account_reference_check(spark: SparkSession, warehouse: str) -> DataFrame:
     """Ledger rows whose account is missing, unknown, not yet opened or closed."""
     accounts = table(spark, warehouse, "ledger_accounts")
     return bookkeeping.account_problems(ledger(spark, warehouse), accounts, LEDGER)

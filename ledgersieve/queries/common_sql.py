@@ -15,7 +15,9 @@ PAYLOAD_COLUMNS = (
     "origin",
 )
 LEDGER_COLUMNS = f"entry_id, {', '.join(PAYLOAD_COLUMNS)}, line_no, filename"
-PAYMENT_COLUMNS = "transaction_id, entry_id, account_id, amount, currency, status, payee, updated_at"
+PAYMENT_COLUMNS = (
+    "transaction_id, entry_id, account_id, amount, currency, status, payee, updated_at"
+)
 
 DATE_COLUMNS_SQL = """
     regexp_extract(filename, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS source_date,

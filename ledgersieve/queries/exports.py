@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.paths import SOURCE_DATE
-from ledgersieve.operators.refresh import apply_drop, verify_export
+from ledgersieve.operators.refresh import apply_drop, control_totals, file_changes, verify_export
 from ledgersieve.plans.incremental import KeyCounts, replace_files
 from ledgersieve.plans.latest_table import LatestTable
 from ledgersieve.queries.common_sql import LEDGER_COLUMNS, WITH_DELIVERIES
@@ -90,3 +90,39 @@ FROM (SELECT count(*) AS appearances, true AS earlier FROM ledger GROUP BY entry
       UNION ALL SELECT count(*), false FROM refreshed GROUP BY entry_id)
 GROUP BY appearances
 """
+
+
+def refresh_file_changes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """What each file of the refresh adds, withdraws and corrects, to see before applying it."""
+    return file_changes(ledger(spark, warehouse), refresh(spark, warehouse), LEDGER)
+
+
+FILE_CHANGES_SQL = f"""{WITH_DELIVERIES}, editions AS (
+    SELECT filename, entry_id, list(payload ORDER BY payload) FILTER (NOT fresh) AS earlier,
+           list(payload ORDER BY payload) FILTER (fresh) AS later
+    FROM (SELECT *, false AS fresh FROM ledger SEMI JOIN refresh USING (filename)
+          UNION ALL SELECT *, true FROM refresh)
+    GROUP BY filename, entry_id
+)
+SELECT filename, coalesce(sum(len(earlier)), 0)::BIGINT AS rows_before,
+       sum(len(later))::BIGINT AS rows_after,
+       count(entry_id) FILTER (earlier IS NULL) AS added_ids,
+       count(entry_id) FILTER (later IS NULL) AS withdrawn_ids,
+       count(entry_id) FILTER (earlier IS DISTINCT FROM later) - added_ids - withdrawn_ids
+           AS corrected_ids,
+       count(entry_id) FILTER (earlier IS NOT DISTINCT FROM later) AS unchanged_ids
+FROM editions GROUP BY filename
+"""
+
+
+def refreshed_control_totals(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per date, the counts and the sum that any export must show once the refresh is in."""
+    current = apply_drop(ledger(spark, warehouse), refresh(spark, warehouse))
+    return control_totals(current, LEDGER.key, "amount")
+
+
+REFRESHED_CONTROL_TOTALS_SQL = f"""{WITH_DELIVERIES}
+SELECT source_date, count(DISTINCT filename) AS file_count, count(*) AS row_count,
+       count(DISTINCT entry_id) AS unique_ids, coalesce(sum(amount), 0) AS amount_total
+FROM refreshed GROUP BY source_date
+"""

@@ -12,17 +12,19 @@ from ledgersieve.storage import scratch_folder
 
 CLOSING_DATE = date(2025, 2, 28)
 
+WITH_DAILY_STATES = f"""{WITH_DELIVERIES}, states AS (
+    SELECT * FROM dated
+    QUALIFY row_number() OVER (
+        PARTITION BY entry_id, delivered ORDER BY filename DESC, line_no DESC) = 1
+)"""
+
 
 def delivery_change_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """What each delivery really added: new entries, changed ones and mere repeats."""
     return history.delivery_changes(ledger(spark, warehouse), LEDGER)
 
 
-DELIVERY_CHANGES_SQL = f"""{WITH_DELIVERIES}, states AS (
-    SELECT * FROM dated
-    QUALIFY row_number() OVER (
-        PARTITION BY entry_id, delivered ORDER BY filename DESC, line_no DESC) = 1
-), steps AS (
+DELIVERY_CHANGES_SQL = f"""{WITH_DAILY_STATES}, steps AS (
     SELECT *, lag(payload) OVER (PARTITION BY entry_id ORDER BY delivered) AS earlier FROM states
 )
 SELECT delivered AS delivery_date, count(*) - count(earlier) AS new_ids,
@@ -75,3 +77,18 @@ WHERE entry_id IS NOT NULL AND n.delivered IS NOT NULL
   AND CASE WHEN c.filename IS NULL THEN n.posted_at::DATE <= DATE '{CLOSING_DATE}'
            ELSE n.payload IS DISTINCT FROM c.payload END
 """
+
+
+def status_transitions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How re-sends change an entry's status; a step back to pending makes "latest wins" unsafe."""
+    return history.value_transitions(ledger(spark, warehouse), LEDGER, "status")
+
+
+STATUS_TRANSITIONS_SQL = f"""{WITH_DAILY_STATES}, steps AS (
+    SELECT lag(status) OVER entry AS from_value, status AS to_value,
+           delivered - lag(delivered) OVER entry AS days
+    FROM states WINDOW entry AS (PARTITION BY entry_id ORDER BY delivered)
+)
+SELECT from_value, to_value, count(*) AS changes, avg(days) AS average_days, max(days) AS max_days
+FROM steps WHERE days IS NOT NULL AND from_value IS DISTINCT FROM to_value GROUP BY ALL
+"""

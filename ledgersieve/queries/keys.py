@@ -41,7 +41,7 @@ QUALIFY gap_start <= gap_end
 
 
 def replacement_chains(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Each correcting entry, traced through any number of corrections to the entry it goes back to."""
+    """Each correcting entry, traced through any number of corrections to the first entry."""
     return links.replacement_chains(ledger(spark, warehouse), LEDGER, "replaces_id")
 
 

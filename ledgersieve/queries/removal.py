@@ -59,7 +59,7 @@ def removed_rows_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     """Write every row that removal drops to an audit folder, and list what replaced it and why."""
     removed = removal.removed_rows(ledger(spark, warehouse), LEDGER)
     audit = export_parquet(removed, scratch_folder(spark, "removal_audit")).rows
-    return audit.select("filename", "line_no", "entry_id", "kept_filename", "kept_line_no", "reason")
+    return audit.select(*LEDGER.locator, LEDGER.key, "kept_filename", "kept_line_no", "reason")
 
 
 REMOVED_ROWS_SQL = f"""{WITH_DELIVERIES}

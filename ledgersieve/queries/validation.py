@@ -91,7 +91,7 @@ FROM quality_rules LEFT JOIN counts USING (rule_id)
 def quarantine_bad_rows(spark: SparkSession, warehouse: str) -> DataFrame:
     """Export the ledger's clean rows, and list those held back with their reasons."""
     rows, output = ledger(spark, warehouse), scratch_folder(spark, "quarantine")
-    held = run_quarantine(rows, footers(spark, warehouse), LEDGER, output).quarantine
+    held = run_quarantine(rows, footers(spark, warehouse), LEDGER.key, output).quarantine
     return held.rows.select("filename", "line_no", "entry_id", "reasons")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions.paths import FILENAME, with_source_date
 from ledgersieve.operators import volume
-from ledgersieve.queries.common_sql import WITH_DELIVERIES
+from ledgersieve.queries.common_sql import DATE_COLUMNS_SQL, WITH_DELIVERIES
 from ledgersieve.sources.tables import LEDGER, calendar, footers, ledger
 
 
@@ -98,3 +98,16 @@ SELECT branch_code, count(*) AS entries, count(*) FILTER (delay < 0) AS future_e
 FROM (SELECT branch_code, delivered - posted_at::DATE AS delay FROM originals)
 WHERE delay IS NOT NULL GROUP BY branch_code
 """
+
+
+def late_files(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per feed, the files that landed over a day after their date: how far back reruns must go."""
+    return volume.landing_delays(footers(spark, warehouse))
+
+
+LANDING_DELAYS_SQL = f"""
+SELECT feed, count(delay) AS dated_files, count(*) FILTER (delay > 1) AS late_files,
+       quantile_cont(delay, 0.95) AS p95_delay, max(delay) AS max_delay
+FROM (SELECT feed, {DATE_COLUMNS_SQL}, modified_at::DATE - delivered AS delay FROM file_footers)
+GROUP BY feed
+"""

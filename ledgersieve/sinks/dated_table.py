@@ -44,6 +44,7 @@ class DatedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of whatever the table held."""
+        self._folder.check_replaceable(f"{SOURCE_DATE}=*")
         self._write(rows, "static")
         self._schema_file.write_text(rows.schema.json())
 

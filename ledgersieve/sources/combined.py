@@ -5,13 +5,14 @@ Columns are matched by name, ignoring case and position. One that a file lacks i
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -21,8 +22,15 @@ from ledgersieve.functions.types import reads_as, widened
 from ledgersieve.sources.deliveries import DeliveryFolder
 from ledgersieve.sources.footers import read_footers
 
-# A column as footers list it: its name as spelled there, and the name of its type.
-Variant = tuple[str, str]
+
+class Variant(NamedTuple):
+    """A column in one spelling and type: where it first occurs, and how many files have it."""
+
+    first_path: tuple[str, ...]
+    place: int
+    name: str
+    type_name: str
+    files: int
 
 
 @dataclass(frozen=True)
@@ -33,7 +41,7 @@ class Combined:
         dropped: Per column that the schema lacks, the number of files that have it.
         converted: Per column, the number of files in which it has an unrelated type. Its values
             are cast there, and those that cannot be become null.
-        unreadable: The number of files left out because they are not Parquet.
+        unreadable: The number of files left out because they are damaged or zero bytes long.
     """
 
     rows: DataFrame
@@ -42,59 +50,61 @@ class Combined:
     unreadable: int
 
 
-def _variants(footers: DataFrame) -> list[Row]:
-    """Each distinct column, in order of first occurrence; unreadable files make a nameless one."""
-    variants = (
-        footers.select(
-            path_order().alias("path"), F.posexplode_outer("file_columns").alias("place", "column")
-        )
-        .groupBy("column")
-        .agg(F.min(F.struct("path", "place")).alias("first"), F.count("*").alias("files"))
+def _variants(footers: DataFrame) -> tuple[list[Variant], bool]:
+    """The variants in order of first occurrence, and whether any footer is unreadable."""
+    listed = (
+        footers.select(path_order().alias("path"), F.posexplode_outer("file_columns"))
+        .groupBy("col")
+        .agg(F.min(F.struct("path", "pos")), F.count("*"))
+        .collect()
     )
-    return sorted(variants.collect(), key=lambda variant: variant.first)
+    variants = [
+        Variant(tuple(path), place, *described, files)
+        for described, (path, place), files in listed
+        if described is not None
+    ]
+    return sorted(variants), len(variants) < len(listed)
+
 
+def _files_per_name(variants: Iterable[Variant]) -> dict[str, int]:
+    spelling, files = {}, Counter()
+    for variant in variants:
+        files[spelling.setdefault(variant.name.lower(), variant.name)] += variant.files
+    return dict(files)
 
-def _convert(rows: DataFrame, name: str, target: DataType) -> DataFrame:
-    try:
-        return rows.withColumn(name, column(name).try_cast(target))
-    except AnalysisException:
-        return rows.withColumn(name, F.lit(None).cast(target))
 
+def _exceptions(footers: DataFrame, misfits: Sequence[Variant]) -> dict[tuple, list[str]]:
+    """The files that the common scan must skip, by their misfits; unreadable ones have none.
 
-def _as_literal(variants: Sequence[Variant]) -> Column:
-    pairs = [F.struct(F.lit(name), F.lit(type_name)) for name, type_name in variants]
-    return F.array(*pairs).cast("array<struct<column_name:string,data_type:string>>")
+    A scan has to be told its files by name, so the names of these few are fetched.
+    """
+    listed_as = footers.schema["file_columns"].dataType.elementType
+    sought = [F.struct(F.lit(misfit.name), F.lit(misfit.type_name)) for misfit in misfits]
+    has = [F.array_contains("file_columns", variant.cast(listed_as)) for variant in sought]
+    skipped = F.array_contains(F.array(F.isnull("file_columns"), *has), True)
+    groups = defaultdict(list)
+    for filename, *flags in footers.where(skipped).select(FILENAME, *has).toLocalIterator():
+        groups[tuple(misfit for misfit, flag in zip(misfits, flags) if flag)].append(filename)
+    return groups
 
 
-def _read_apart(
+def _read_and_cast(
     folder: DeliveryFolder,
-    footers: DataFrame,
+    filenames: Sequence[str],
     schema: StructType,
-    misfits: dict[Variant, DataType],
+    stored: Mapping[str, DataType],
     numbered: bool,
 ) -> DataFrame:
-    """One scan of the files that fit, and one more for each way in which others do not.
-
-    A scan has to be told its files by name, so the names of the exceptions are fetched.
-    """
-    exceptions = footers.select(
-        FILENAME, F.array_intersect(_as_literal(list(misfits)), "file_columns").alias("misfits")
-    ).where(F.col("misfits").isNull() | (F.size("misfits") > 0))
-    groups = defaultdict(list)
-    for filename, variants in exceptions.toLocalIterator():
-        groups[tuple(map(tuple, variants or ()))].append(filename)
-
-    set_aside = [filename for filenames in groups.values() for filename in filenames]
-    rows = folder.read(schema, numbered=numbered).where(~F.col(FILENAME).isin(set_aside))
-    groups.pop((), None)
-    for variants, filenames in groups.items():
-        stored = {name.lower(): misfits[name, type_name] for name, type_name in variants}
-        as_stored = [StructField(f.name, stored.get(f.name.lower(), f.dataType)) for f in schema]
-        part = folder.read(StructType(as_stored), filenames, numbered)
-        for field in schema:
-            if field.name.lower() in stored:
-                part = _convert(part, folder.rename.get(field.name, field.name), field.dataType)
-        rows = rows.union(part)
+    """Read files in which the ``stored`` columns, named in lower case, have unrelated types."""
+    as_stored = [StructField(f.name, stored.get(f.name.lower(), f.dataType)) for f in schema]
+    rows = folder.read(StructType(as_stored), filenames, numbered)
+    for field in schema:
+        if field.name.lower() in stored:
+            name = folder.rename.get(field.name, field.name)
+            try:
+                rows = rows.withColumn(name, column(name).try_cast(field.dataType))
+            except AnalysisException:
+                rows = rows.withColumn(name, F.lit(None).cast(field.dataType))
     return rows
 
 
@@ -108,50 +118,36 @@ def combine(
     """Read the folder in ``schema``, or else with the columns of its first file.
 
     Without a schema, types are widened to hold every file's values, and ``merge_schema`` also
-    keeps the columns that only later files have. What is fetched to decide this grows with the
-    number of distinct columns, not of files.
+    keeps the columns that only later files have. All files that fit are read in one scan, and one
+    more is added for each way in which others do not.
     """
-    listed = _variants(footers)
-    unreadable = sum(variant.files for variant in listed if variant.column is None)
-    variants = [variant for variant in listed if variant.column is not None]
+    variants, any_unreadable = _variants(footers)
     if not variants:
         raise FileNotFoundError(f"There are no readable Parquet files below {folder.root}")
 
-    if schema is None:
-        first_file = variants[0].first.path
-        names = [v.column[0] for v in variants if merge_schema or v.first.path == first_file]
-    else:
-        names = schema.names
-    spelling = {name.lower(): name for name in reversed(names)}
-
+    found = [v.name for v in variants if merge_schema or v.first_path == variants[0].first_path]
+    wanted = {name.lower() for name in (found if schema is None else schema.names)}
     schema_of = cache(folder.schema_of)
-    stored: dict[str, dict[Variant, DataType]] = {spelling[name.lower()]: {} for name in names}
-    dropped = defaultdict(int)
-    for (name, type_name), first, files in variants:
-        if name.lower() in spelling:
-            example = schema_of("/".join(first.path))[first.place]
-            stored[spelling[name.lower()]][name, type_name] = example.dataType
-        else:
-            dropped[name] += files
-    if schema is None:
-        fields = [StructField(n, reduce(widened, types.values())) for n, types in stored.items()]
-        schema = StructType(fields)
-
-    misfits = {
-        variant: data_type
-        for field in schema
-        for variant, data_type in stored[field.name].items()
-        if not reads_as(data_type, field.dataType)
+    stored = {
+        variant: schema_of("/".join(variant.first_path))[variant.place].dataType
+        for variant in variants
+        if variant.name.lower() in wanted
     }
-    converted = defaultdict(int)
-    for variant in variants:
-        if tuple(variant.column) in misfits:
-            converted[spelling[variant.column[0].lower()]] += variant.files
-    if misfits or unreadable:
-        rows = _read_apart(folder, footers, schema, misfits, numbered)
-    else:
-        rows = folder.read(schema, numbered=numbered)
-    return Combined(rows, dict(dropped), dict(converted), unreadable)
+    alone = {variant: StructType().add(variant.name, kind) for variant, kind in stored.items()}
+    schema = reduce(widened, alone.values()) if schema is None else schema
+    misfits = [variant for variant in stored if not reads_as(alone[variant], schema)]
+
+    rows = folder.read(schema, numbered=numbered)
+    # Spark lists zero-byte files but opens none, so they show only in this count.
+    unreadable = len(rows._jdf.inputFiles()) - sum(v.files for v in variants if v.place == 0)
+    if misfits or any_unreadable:
+        groups = _exceptions(footers, misfits)
+        rows = rows.where(~F.col(FILENAME).isin([n for names in groups.values() for n in names]))
+        for odd in filter(None, groups):
+            types = {variant.name.lower(): stored[variant] for variant in odd}
+            rows = rows.union(_read_and_cast(folder, groups[odd], schema, types, numbered))
+    dropped = (variant for variant in variants if variant not in stored)
+    return Combined(rows, _files_per_name(dropped), _files_per_name(misfits), unreadable)
 
 
 def read_deliveries(

@@ -103,7 +103,7 @@ class DeliveryFolder:
     def read(
         self, schema: StructType, only: Sequence[str] | None = None, numbered: bool = False
     ) -> DataFrame:
-        """The rows of all files, or of ``only`` some; ``numbered`` adds each row's place in its file."""
+        """The rows of all files, or ``only`` some; ``numbered`` adds their place in the file."""
         paths = [self.root] if only is None else [(self.location / name).path for name in only]
         reader = self.spark.read.schema(schema).options(**EVERY_PARQUET_FILE)
         return self._with_provenance(reader.parquet(*map(literal_path, paths)), numbered)

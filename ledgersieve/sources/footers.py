@@ -23,6 +23,8 @@ FOOTER_SCHEMA = (
 # A Parquet file ends with its footer, the footer's length in four bytes, and this marker.
 MAGIC = b"PAR1"
 TRAILER_BYTES = 8
+# Timestamps that Spark reads unlike the others. Parquet has no seconds, so that unit marks INT96.
+TIMESTAMP_NAMES = {"ns": "timestamp_nanos", "s": "timestamp"}
 
 
 def read_footers(folder: DeliveryFolder, feed: str | None = None) -> DataFrame:
@@ -43,6 +45,8 @@ def read_footers(folder: DeliveryFolder, feed: str | None = None) -> DataFrame:
         return MAGIC + file.read_at(length, size - length) if intact else b""
 
     def type_name(arrow_type: pa.DataType) -> str:
+        if pa.types.is_timestamp(arrow_type) and arrow_type.unit in TIMESTAMP_NAMES:
+            return TIMESTAMP_NAMES[arrow_type.unit]
         try:
             return from_arrow_type(arrow_type, prefer_timestamp_ntz=True).simpleString()
         except TypeError:
@@ -50,10 +54,10 @@ def read_footers(folder: DeliveryFolder, feed: str | None = None) -> DataFrame:
 
     def layout(footer: bytes) -> list[tuple[str, str]] | None:
         try:
-            schema = pq.read_schema(pa.BufferReader(footer))
+            parsed = pq.ParquetFile(pa.BufferReader(footer), coerce_int96_timestamp_unit="s")
         except (pa.ArrowInvalid, OSError):
             return None
-        return [(field.name, type_name(field.type)) for field in schema]
+        return [(field.name, type_name(field.type)) for field in parsed.schema_arrow]
 
     def add_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = arrow_fs.FileSystem.from_uri(root_uri)

@@ -39,6 +39,19 @@ class Location:
         mine, theirs = (f"{place.uri().rstrip('/')}/" for place in (self, other))
         return mine.startswith(theirs) or theirs.startswith(mine)
 
+    def check_replaceable(self, *own_names: str) -> None:
+        """Raise unless the folder holds only hidden files and names that match ``own_names``.
+
+        Spark's overwrite mode would otherwise wipe any folder that was named by mistake.
+        """
+        system, path = self._resolve()
+        if not system.exists(path):
+            return
+        pattern = f"{literal_path(self.path)}/{{{','.join([*own_names, '_*', '.*'])}}}"
+        own = system.globStatus(Location(self.spark, pattern)._resolve()[1]) or []
+        if len(own) != len(system.listStatus(path)):
+            raise FileExistsError(f"{self.path} is not an earlier output, and is left as it is.")
+
     def read_text(self) -> str:
         system, path = self._resolve()
         stream = system.open(path)

@@ -39,7 +39,9 @@ def _appending(rows: DataFrame, output: str) -> DataStreamWriter:
     )
 
 
-def start_export(rows: DataFrame, key: str, output: str, interval: str | None = None) -> StreamingQuery:
+def start_export(
+    rows: DataFrame, key: str, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append every arriving row to ``output/rows.parquet``; see :func:`batch_reports`."""
     counted = rows.observe(
         "batch", F.count("*").alias("rows"), F.count_if(column(key).isNull()).alias("null_keys")
@@ -71,9 +73,10 @@ def start_copy_filter(
     one copy then reaches its final task as a few rows.
     """
     content = fingerprint([rows.schema[feed.key], *feed.payload(rows)])
+    source_split = F.hash(*feed.locator, F.spark_partition_id())
     first_copies = (
         keyed(rows, feed.key)
-        .withColumns({"_content": content, "_slice": F.pmod(F.hash(*feed.locator), COPY_SLICES)})
+        .withColumns({"_content": content, "_slice": F.pmod(source_split, COPY_SLICES)})
         .dropDuplicates(["_content", "_slice"])
         .dropDuplicates(["_content"])
         .drop("_content", "_slice")

@@ -66,7 +66,8 @@ def start_delivery_health(
         written = export_parquet(flagged, f"{output}/{HEALTH_NAME}")
         log.info("After batch %s, %s dates have rows.", batch_id, written.row_count)
 
-    return start(per_file.writeStream.outputMode("complete").foreachBatch(publish), output, interval)
+    writer = per_file.writeStream.outputMode("complete").foreachBatch(publish)
+    return start(writer, output, interval)
 
 
 def start_schema_alerts(

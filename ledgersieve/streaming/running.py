@@ -29,7 +29,7 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their state in RocksDB, unless the session has chosen a store.
 
-    A re-send has no greatest delay, so per-key state is never dropped and must not live on the heap.
+    A re-send has no greatest delay, so per-key state is never dropped and would outgrow the heap.
     """
     chosen = spark.conf.get(STATE_STORE_SETTING, None) is not None
     added = [] if chosen else [name for name in ON_DISK_STATE if not spark.conf.get(name, None)]

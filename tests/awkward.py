@@ -93,7 +93,7 @@ FOLDERS = [
     "manual upload",
 ]
 HOT_ID = 7
-FAR_IDS = [-(2**63), -65, -64, -1, 0, 2**22 - 1, 2**22, 2**43 - 1, 2**43 + 1, 2**63 - 1]
+FAR_IDS = [-(2**63), -65, -64, -1, 0, 2**16 - 1, 2**16, 2**48 - 1, 2**48 + 1, 2**63 - 1]
 SIX_O_CLOCK = datetime(2025, 2, 28, 6)
 VALUES = {
     "journal_id": [None, *range(1, 30)],
@@ -218,7 +218,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     }
     for name, rows in copies.items():
         entries += _sent_again(rows, name)
-    dropped = [*rng.sample(files, 4), "ledger/2025-04-01/new.parquet", "ledger/2025-01-20/a.parquet"]
+    dropped = [*rng.sample(files, 4), "ledger/2025-04-01/a.parquet", "ledger/2025-01-20/a.parquet"]
     days = [date(2025, 2, 1) + timedelta(n) for n in range(45) if n != 12]
     limits = [None, date(1970, 1, 1), date(2025, 2, 28), date(2025, 3, 1)]
     return {

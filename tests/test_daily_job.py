@@ -179,13 +179,32 @@ def test_command_line_combines_drifted_files_and_names_the_odd_ones(folder, outp
     assert "dropped_column: note 1" in caplog.text
 
 
-def test_command_line_watches_a_folder(spark, small_folder, output):
-    watch = ["watch", "--input", small_folder.root, "--output", str(output)]
+@pytest.mark.parametrize(
+    ("keep", "result", "rows"),
+    [
+        ("all", "rows.parquet", 15),
+        ("distinct", "rows.parquet", 12),
+        ("latest", "latest", 10),
+        ("timeline", "updates/batch=0", 3),
+        ("health", "health.parquet", 4),
+    ],
+)
+def test_command_line_watches_a_folder(spark, small_folder, output, keep, result, rows):
+    watch = ["watch", "--input", small_folder.root, "--output", str(output), "--keep", keep]
     assert main(watch) == 2
-    assert main([*watch, "--schema", "entry_id string", "--files-per-batch", "3"]) == 0
-    assert spark.read.parquet(str(output / "rows.parquet")).count() == 15
+    assert main([*watch, "--schema", "entry_id string, amount decimal(18,2)"]) == 0
+    assert spark.read.parquet(str(output / result)).count() == rows
+
+
+def test_command_line_quarantines_and_merges(spark, small_folder, output):
+    given = ["--input", small_folder.root, "--output"]
+    assert main(["quarantine", *given, str(output)]) == 0
+    assert pq.read_table(output / "quarantine.parquet")["reasons"].to_pylist() == ["null_key"] * 2
+    assert main(["merge", *given, str(output / "latest"), "--name", "first"]) == 0
+    assert spark.read.parquet(str(output / "latest")).count() == 10
 
 
 def test_command_line_writes_a_query_result(spark, warehouse, output):
-    assert main(["query", "top_duplicate_ids", "--warehouse", warehouse, "--output", str(output)]) == 0
+    command = ["query", "top_duplicate_ids", "--warehouse", warehouse, "--output", str(output)]
+    assert main(command) == 0
     assert pq.read_table(output).num_rows == 10

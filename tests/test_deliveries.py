@@ -143,9 +143,27 @@ def test_unrelated_types_are_cast_and_reported(folder):
 def test_damaged_files_are_counted_and_left_out(folder):
     deliver(folder, good={"id": [1]})
     whole = Path(folder.root, "good/part.parquet").read_bytes()
-    # Damage made up for the test: no Parquet at all, a cut-off file and a scrambled footer.
-    for name, content in enumerate([b"x", whole[:-20], whole[:-60] + b"\xff" * 52 + whole[-8:]]):
+    # Damage made up for the test: no bytes, no Parquet, a cut-off file and a scrambled footer.
+    damaged = [b"", b"x", whole[:-20], whole[:-60] + b"\xff" * 52 + whole[-8:]]
+    for name, content in enumerate(damaged):
         Path(folder.root, f"{name}.parquet").write_bytes(content)
     combined = combine(folder, read_footers(folder), numbered=True)
-    assert combined.unreadable == 3
+    assert combined.unreadable == 4
     assert tuples(combined.rows) == [(1, 0, "good/part.parquet", "")]
+
+
+def test_timestamps_of_every_encoding_are_told_apart_and_read(folder):
+    moment = 1_700_000_000_123_456_789
+    deliver(folder, nanos={"nanos": pa.array([moment], pa.timestamp("ns"))})
+    micros = pa.array([moment // 1000], pa.timestamp("us"))
+    deliver(folder, micros={"micros": micros})
+    old_style = Path(folder.root, "old.parquet")
+    write_file(old_style, {"old": micros}, use_deprecated_int96_timestamps=True)
+    assert tuples(read_footers(folder).selectExpr("inline(file_columns)")) == [
+        ("micros", "timestamp_ntz"),
+        ("nanos", "timestamp_nanos"),
+        ("old", "timestamp"),
+    ]
+    rows = read_deliveries(folder, merge_schema=True)
+    values = rows.selectExpr("max(nanos)", "unix_micros(max(old))", "count(micros)")
+    assert tuples(values) == [(moment, moment // 1000, 1)]

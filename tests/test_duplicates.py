@@ -152,7 +152,9 @@ def test_survivor_of_a_full_tie_does_not_depend_on_partitioning(spark):
 def test_sample_has_ten_true_rows_of_every_first_date(spark, any_warehouse):
     sends = grouped(read_rows(any_warehouse, "ledger_entries"), lambda row: row[KEY])
     repeated = [key for key, rows in sends.items() if key is not None and len(rows) > 1]
-    strata = grouped(repeated, lambda key: min(filter(None, map(date_of, sends[key])), default=None))
+    strata = grouped(
+        repeated, lambda key: min(filter(None, map(date_of, sends[key])), default=None)
+    )
     sample = duplicate_review_sample(spark, any_warehouse).collect()
     drawn = grouped(sample, lambda row: row.first_seen)
     assert len({row.entry_id for row in sample}) == len(sample)

@@ -36,14 +36,14 @@ def test_key_sketches_stay_small_and_accurate_on_many_keys(spark):
 
 
 def test_heavy_ids(spark, any_warehouse):
-    found = grouped(estimates.approx_heavy_ids(spark, any_warehouse).collect(), lambda row: row.feed)
+    found = estimates.approx_heavy_ids(spark, any_warehouse).collect()
     for feed, table, key in [
         ("ledger", "ledger_entries", "entry_id"),
         ("payments", "payment_transactions", "transaction_id"),
     ]:
         rows = read_rows(any_warehouse, table)
         counts = Counter(str(row[key]) for row in rows if row[key] is not None)
-        listed = {row.key_value: row.appearances for row in found[feed]}
+        listed = {row.key_value: row.appearances for row in found if row.feed == feed}
         assert {key for key, n in counts.items() if n >= max(2, len(rows) / 1000)} <= listed.keys()
         for value, estimate in listed.items():
             assert counts[value] >= max(2, len(rows) / 2000)
@@ -52,7 +52,8 @@ def test_heavy_ids(spark, any_warehouse):
 
 def test_keys_at_the_threshold_are_found_among_a_million(spark):
     rows = spark.range(1_000_000, numPartitions=7).selectExpr(
-        "CASE WHEN id % 1000 < 400 THEN -(id % 1000) WHEN id % 3000 = 500 THEN -500 ELSE id END AS key"
+        "CASE WHEN id % 1000 < 400 THEN -(id % 1000) "
+        "WHEN id % 3000 = 500 THEN -500 ELSE id END AS key"
     )
     listed = dict(sketches.flooding_keys(rows, "key").collect())
     assert listed.keys() == {str(-n) for n in range(400)}
@@ -82,7 +83,8 @@ def test_key_filter_misses_nothing_and_rarely_errs(spark):
 
 
 def test_amount_quantiles(spark, any_warehouse):
-    entries = [row for row in read_rows(any_warehouse, "ledger_entries") if row["amount"] is not None]
+    rows = read_rows(any_warehouse, "ledger_entries")
+    entries = [row for row in rows if row["amount"] is not None]
     groups = grouped(entries, lambda row: (source_date_of(row), row["currency"]))
     result = estimates.approx_amount_quantiles(spark, any_warehouse).collect()
     assert Counter(row[:2] for row in result) == Counter(groups.keys())
@@ -96,6 +98,6 @@ def test_amount_quantiles(spark, any_warehouse):
 
 
 def test_quantiles_of_a_group_far_larger_than_the_sketch(spark):
-    rows = spark.range(1_000_000).selectExpr("'all' AS day", "CAST(-id AS DECIMAL(18, 2)) AS amount")
+    rows = spark.range(1_000_000).selectExpr("1 AS day", "CAST(-id AS DECIMAL(18, 2)) AS amount")
     [(_, _, *quantiles)] = sketches.size_quantiles(rows, "amount", ["day"]).collect()
     assert quantiles == pytest.approx([50_000, 500_000, 950_000], abs=5000)

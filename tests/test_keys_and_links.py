@@ -10,7 +10,7 @@ import pytest
 
 from ledgersieve import Feed
 from ledgersieve.operators.components import connected_components
-from ledgersieve.operators.keys import key_gaps
+from ledgersieve.operators.keys import BLOCK_BITS, key_gaps
 from ledgersieve.operators.links import replacement_chains
 from ledgersieve.queries.keys import key_spelling_collisions, linked_key_groups
 from tests.support import delivered, frame, grouped, read_rows, tuples
@@ -36,7 +36,8 @@ def test_spelling_collisions(spark, any_warehouse):
         trimmed = unicodedata.normalize("NFKC", key).strip(" \t\r\n")
         return re.sub("[a-z]", lambda letter: letter.group().upper(), trimmed)
 
-    rows = Counter(row["transaction_id"] for row in read_rows(any_warehouse, "payment_transactions"))
+    payments = read_rows(any_warehouse, "payment_transactions")
+    rows = Counter(row["transaction_id"] for row in payments)
     expected = [
         (key, len(raw), sum(map(rows.get, raw)), min(raw, key=lambda text: (-rows[text], text)))
         for key, raw in grouped(rows.keys() - {None}, normal).items()
@@ -47,9 +48,9 @@ def test_spelling_collisions(spark, any_warehouse):
 
 def test_linked_key_groups(spark, any_warehouse):
     edges = [
-        (row["transaction_id"], row["transaction_id"] if row["entry_id"] is None else row["entry_id"])
+        (key, key if row["entry_id"] is None else row["entry_id"])
         for row in read_rows(any_warehouse, "payment_transactions")
-        if row["transaction_id"]
+        if (key := row["transaction_id"])
     ]
     expected = []
     for members in components_by_search(edges):
@@ -89,7 +90,7 @@ def test_long_chains_end_and_loops_are_recognised(spark):
 
 def test_gaps_across_every_kind_of_block_edge(spark):
     rng = random.Random(0)
-    edges = [-(2**43), -(2**22), 0, 2**22, 2**23, 2**43, 2**62]
+    edges = sorted({sign * 2**bits for bits in (*BLOCK_BITS, 17, 62) for sign in (-1, 0, 1)})
     ids = [edge + step for edge in edges for step in range(-130, 130) if rng.random() < 0.8]
     rows = frame(spark, "id long", [(n,) for n in [*ids, *ids[::3], None]])
     expected = [(a + 1, b - 1, b - a - 1) for a, b in pairwise(ids) if b - a > 1]

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -98,11 +99,13 @@ def test_forecast_beats_each_branch_mean_from_earlier_rows_alone(spark, warehous
         for row in read_rows(warehouse, "ledger_entries")
         if row["branch_code"] is not None and date_of(row)
     )
-    due = {d["calendar_date"]: d["delivery_expected"] for d in read_rows(warehouse, "delivery_calendar")}
+    days = read_rows(warehouse, "delivery_calendar")
+    due = {day["calendar_date"]: day["delivery_expected"] for day in days}
     past = [day for day in due if day < CUTOFF]
-    means = {b: sum(counts[b, d] for d in past) / len(past) for b, day in list(counts) if day < CUTOFF}
+    branches = {branch for branch, day in counts if day < CUTOFF}
+    means = {branch: sum(counts[branch, day] for day in past) / len(past) for branch in branches}
     forecast = tuples(predictions.volume_forecast(spark, warehouse))
-    assert [row[:2] for row in forecast] == sorted((b, d) for b in means for d in due if d >= CUTOFF)
+    assert [row[:2] for row in forecast] == sorted(product(branches, due.keys() - past))
     for branch, day, actual, expected, is_low in forecast:
         assert actual == counts[branch, day] and is_low == (actual < expected / 2)
         assert expected >= 0 if due[day] else expected == 0
@@ -143,10 +146,11 @@ def test_planted_faults_are_the_unusual_files_and_are_named(spark):
 
 
 def test_every_file_is_ranked_by_its_score(spark, any_warehouse):
-    listed = [row for row in read_rows(any_warehouse, "file_footers") if row["feed"] == "ledger"]
+    footers = read_rows(any_warehouse, "file_footers")
+    listed = [row["filename"] for row in footers if row["feed"] == "ledger"]
     sizes = Counter(row["filename"] for row in read_rows(any_warehouse, "ledger_entries"))
     files = predictions.unusual_file_scores(spark, any_warehouse).collect()
-    assert sorted(row.filename for row in files) == sorted({*sizes, *(r["filename"] for r in listed)})
+    assert sorted(row.filename for row in files) == sorted({*sizes, *listed})
     for row in files:
         assert row.row_count == sizes[row.filename]
         assert row.file_rank == 1 + sum(other.score > row.score for other in files)

@@ -27,6 +27,7 @@ SQL_OF = {
     volume.missing_deliveries: volume.MISSING_DELIVERIES_SQL,
     volume.branch_volume_anomalies: volume.BRANCH_VOLUME_ANOMALIES_SQL,
     volume.late_arrivals: volume.ARRIVAL_DELAYS_SQL,
+    volume.late_files: volume.LANDING_DELAYS_SQL,
     duplicates.duplicate_summary: duplicates.DUPLICATE_SUMMARY_SQL,
     duplicates.appearances_distribution: duplicates.APPEARANCES_DISTRIBUTION_SQL,
     duplicates.top_duplicate_ids: duplicates.TOP_DUPLICATE_IDS_SQL,
@@ -52,6 +53,7 @@ SQL_OF = {
     history.delivery_change_summary: history.DELIVERY_CHANGES_SQL,
     history.entry_version_history: history.VERSION_HISTORY_SQL,
     history.restatements_since_close: history.RESTATEMENTS_SQL,
+    history.status_transitions: history.STATUS_TRANSITIONS_SQL,
     schemas.schema_drift: schemas.SCHEMA_DRIFT_SQL,
     schemas.key_resolution: schemas.KEY_RESOLUTION_SQL,
     schemas.schema_column_changes: schemas.COLUMN_CHANGES_SQL,
@@ -70,12 +72,14 @@ SQL_OF = {
     keys.replacement_chains: keys.REPLACEMENT_CHAINS_SQL,
     bookkeeping.double_posted_entries: bookkeeping.DOUBLE_POSTINGS_SQL,
     bookkeeping.payment_ledger_reconciliation: bookkeeping.PAYMENT_RECONCILIATION_SQL,
-    bookkeeping.account_problems: bookkeeping.ACCOUNT_PROBLEMS_SQL,
+    bookkeeping.account_reference_check: bookkeeping.ACCOUNT_PROBLEMS_SQL,
     exports.parquet_export: removal.ALL_LEDGER_ROWS_SQL,
     exports.export_verification: exports.EXPORT_VERIFICATION_SQL,
     exports.export_replace_dates: exports.REFRESHED_EXPORT_SQL,
     exports.ledger_upsert: exports.MERGED_LEDGER_SQL,
     exports.duplicate_stats_incremental: exports.APPEARANCES_CHANGE_SQL,
+    exports.refresh_file_changes: exports.FILE_CHANGES_SQL,
+    exports.refreshed_control_totals: exports.REFRESHED_CONTROL_TOTALS_SQL,
 }
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 

@@ -8,7 +8,8 @@ from ledgersieve.operators.duplicates import appearances_distribution
 from ledgersieve.plans.incremental import KeyCounts, replace_files
 from ledgersieve.plans.latest_table import LatestTable
 from ledgersieve.sinks.dated_table import DatedTable
-from tests.support import delivered, file_contents, tuples
+from ledgersieve.sinks.export import export_parquet
+from tests.support import delivered, file_contents, tuples, write_file
 
 FEED = Feed("entry_id", line="line_no")
 SCHEMA = "entry_id int, note string"
@@ -102,3 +103,23 @@ def test_updated_counts_equal_a_recount_also_the_second_time(spark, tmp_path, hi
 def test_reading_a_table_that_was_never_created_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         DatedTable(spark, str(tmp_path)).read()
+
+
+def test_an_export_replaces_only_an_earlier_export(tmp_path, history):
+    target = tmp_path / "odd [name], {too}"
+    for _ in range(2):
+        assert export_parquet(history, str(target)).rows.count() == 8
+    (target / "notes.txt").write_text("put here by someone else")
+    with pytest.raises(FileExistsError):
+        export_parquet(history, str(target))
+
+
+def test_a_delivery_named_as_output_is_left_alone(spark, tmp_path, history):
+    write_file(tmp_path / "part-000.parquet", {"entry_id": [1]})
+    before = file_contents(tmp_path)
+    for path in (tmp_path, tmp_path / "part-000.parquet"):
+        with pytest.raises(FileExistsError):
+            export_parquet(history, str(path))
+        with pytest.raises(FileExistsError):
+            DatedTable(spark, str(path)).create(history)
+    assert file_contents(tmp_path) == before

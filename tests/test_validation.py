@@ -36,14 +36,15 @@ def test_only_real_nulls_in_existing_columns_count(spark):
 
 
 def test_rules_give_the_same_results_in_several_scans(spark, warehouse):
-    rows, rules = table(spark, warehouse, "ledger_entries"), table(spark, warehouse, "quality_rules")
+    rows = table(spark, warehouse, "ledger_entries")
+    rules = table(spark, warehouse, "quality_rules")
     at_once = tuples(validation.rule_results(rows, rules))
     assert tuples(validation.rule_results(rows, rules, rules_per_scan=4)) == at_once
 
 
 def test_every_row_lands_whole_in_the_export_or_in_quarantine(spark, awkward_warehouse, tmp_path):
     rows = ledger(spark, awkward_warehouse)
-    clean, held = run_quarantine(rows, footers(spark, awkward_warehouse), LEDGER, str(tmp_path))
+    clean, held = run_quarantine(rows, footers(spark, awkward_warehouse), LEDGER.key, str(tmp_path))
     assert 0 < clean.row_count == rows.count() - held.row_count
     both = clean.rows.collect() + held.rows.drop("reasons").collect()
     assert sorted(both, key=repr) == sorted(rows.collect(), key=repr)
