@@ -13,16 +13,15 @@ from pyspark.sql.types import StructType
 
 from ledgersieve.functions.paths import DATE_PATTERN
 from ledgersieve.plans.daily import Settings, run_analysis, run_daily
-from ledgersieve.plans.ingest import run_combine
+from ledgersieve.plans.findings import Findings
+from ledgersieve.plans.ingest import ingest, run_combine
 from ledgersieve.plans.latest_table import LatestTable
 from ledgersieve.plans.quarantine import run_quarantine
 from ledgersieve.plans.verification import run_verification
 from ledgersieve.queries.catalog import available_queries
 from ledgersieve.session import build_session
-from ledgersieve.sources.combined import combine, read_deliveries
+from ledgersieve.sources.combined import read_deliveries
 from ledgersieve.sources.deliveries import DeliveryFolder
-from ledgersieve.sources.footers import read_footers
-from ledgersieve.storage import materialize
 from ledgersieve.streaming import exports, monitors
 
 log = logging.getLogger(__name__)
@@ -70,10 +69,9 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the rows that pass the key, date and layout checks, and hold back the others."""
     settings, folder = _settings(args), _folder(spark, args)
-    output = folder.safe_output(args.output).path
-    footers = materialize(read_footers(folder, feed=""), "footers")
-    rows = combine(folder, footers, settings.schema, settings.merge_schema).rows
-    run_quarantine(rows, footers, settings.feed(rows.columns).key, output)
+    output = folder.safe_output(args.output)
+    rows, schema_check = ingest(folder, output, Findings(), settings.schema, settings.merge_schema)
+    run_quarantine(rows, schema_check, settings.feed(rows.columns).key, output.path)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:

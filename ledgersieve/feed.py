@@ -68,4 +68,5 @@ class Feed:
 
     def seniority(self) -> Column:
         """A value whose least marks the original; here too undated rows lose."""
-        return F.struct(delivery_date().isNull(), *self.recency())
+        date, *within_date = self.recency()
+        return F.struct(date.isNull(), date.alias("_date"), *within_date)

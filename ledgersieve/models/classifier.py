@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 
 from ledgersieve.functions.columns import column
 from ledgersieve.functions.counting import or_zero
-from ledgersieve.storage import materialize_observing
+from ledgersieve.storage import materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +91,7 @@ def train(examples: DataFrame, features: Sequence[str], outcome: str) -> Classif
     distinct feature combinations and not every example.
     """
     label, count = F.col("label"), F.col("count")
-    cells, (yes, no) = materialize_observing(
+    cells, (yes, no) = materialize_measuring(
         examples.groupBy(*features, F.col(outcome).cast("int").alias("label")).count(),
         "training",
         F.array(or_zero(F.sum(count * label)), or_zero(F.sum(count * (1 - label)))),

@@ -11,7 +11,7 @@ from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column, fingerprint
 from ledgersieve.models.classifier import Scored, evaluate, train
 from ledgersieve.operators.history import dated
-from ledgersieve.storage import materialize_observing
+from ledgersieve.storage import materialize_measuring
 
 HORIZON_DAYS = 14
 
@@ -78,7 +78,7 @@ def score_resend_risk(
     since affects the model. Quality is measured on the scored keys whose horizon has ended too.
     """
     horizon, first_seen = timedelta(horizon_days), F.col("first_seen")
-    labelled, newest = materialize_observing(
+    labelled, newest = materialize_measuring(
         label_revisions(entries, feed, horizon_days), "revisions", F.max(first_seen)
     )
     training = labelled.where(first_seen < F.lit(score_from - horizon))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.operators.skew import lookup
-from ledgersieve.storage import materialize, materialize_observing
+from ledgersieve.storage import materialize, materialize_measuring
 
 EDGES_PER_PIECE = 1_000_000
 
@@ -70,7 +70,7 @@ def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIEC
         # Sorting makes a retried task cut the same pieces, and puts neighbours in one piece.
         pieces = edges.select("a", "b").distinct().sortWithinPartitions("b", "a")
         roots = _local_roots(pieces, len(passes), edges_per_piece)
-        merged, ties = materialize_observing(
+        merged, ties = materialize_measuring(
             roots.withColumn("component", leader).distinct(), "components", F.count_if(is_tie)
         )
         passes.append(merged.where(~is_tie).drop("root"))

@@ -11,7 +11,7 @@ from ledgersieve.operators.components import connected_components
 from ledgersieve.operators.duplicates import keyed
 from ledgersieve.operators.skew import fits_broadcast, lookup, with_key_aggregates
 from ledgersieve.operators.versions import current_rows
-from ledgersieve.storage import materialize, materialize_observing
+from ledgersieve.storage import materialize, materialize_measuring
 
 # While the chains can be broadcast, a jump needs no shuffle, and several fit into one pass.
 BROADCAST_JUMPS = 3
@@ -62,11 +62,11 @@ def replacement_chains(rows: DataFrame, feed: Feed, link: str) -> DataFrame:
     """
     open_chains = F.count_if(F.col("outcome").isNull())
     first_links = _first_links(rows, feed, link)
-    chains, still_open = materialize_observing(first_links, "chains", open_chains)
+    chains, still_open = materialize_measuring(first_links, "chains", open_chains)
     open_before = None
     while still_open not in (0, open_before):
         open_before = still_open
-        chains, still_open = materialize_observing(_jump(chains), "chains", open_chains)
+        chains, still_open = materialize_measuring(_jump(chains), "chains", open_chains)
     ended = F.col("outcome").isNotNull()
     return chains.select(
         F.col("node").alias(feed.key),

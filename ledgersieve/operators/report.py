@@ -53,16 +53,14 @@ def report_schema(key: str) -> StructType:
 
 def _measure(rows: DataFrame, feed: Feed) -> DataFrame:
     """The count ``n`` of each ``measure`` and ``item``."""
-    compared = compare_to_original(
-        rows, feed, _sends=F.count("*"), _from=F.min(delivery_date()), _to=F.max(delivery_date())
-    )
+    compared = compare_to_original(rows, feed, _sends=F.count("*"), _last=F.max(delivery_date()))
     kinds_of_row = compared.groupBy(
         SOURCE_DATE,
         "_sends",
         "_is_original",
         "_changed",
         column(feed.key).isNotNull().alias("has_key"),
-        F.datediff("_to", "_from").alias("lag"),
+        F.datediff("_last", "_original._date").alias("lag"),
     ).count()
     listed = ", ".join(
         f"'{name}', IF({covers}, {items}, NULL)" for name, (covers, items) in MEASURES.items()

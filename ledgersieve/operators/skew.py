@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.columns import column, quoted
 
-# A heavy key holds at least this share of the rows, so there are about a thousand at most.
-HEAVY_SHARE = 0.001
+# A key is heavy if it holds one in N of the rows, where N is the number of shuffle partitions kept
+# within these limits. There are thus about N heavy keys at most, which bounds all broadcasts here.
+MIN_PARTS, MAX_PARTS = 1000, 20_000
 SLICE_ROWS_SETTING = "spark.ledgersieve.sliceRows"
 # A frequent-items sketch that tracks M values overcounts by about 3 / M of the rows it has seen.
 TRACKED_PER_SHARE = 16
@@ -34,6 +35,10 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, "1000"))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
     """Each ``item`` that holds ``min_share`` of the rows, null included, with its ``count``.
 
@@ -68,7 +73,8 @@ class HeavyKeys:
 
 def heavy_keys(rows: DataFrame, key: str) -> HeavyKeys:
     """Find the keys with too many rows for one task."""
-    frequent = frequent_values(rows, F.xxhash64(column(key)), HEAVY_SHARE)
+    parts = min(max(_shuffle_partitions(rows.sparkSession), MIN_PARTS), MAX_PARTS)
+    frequent = frequent_values(rows, F.xxhash64(column(key)), 1 / parts)
     counts = dict(frequent.where(F.col("count") > slice_rows(rows.sparkSession)).collect())
     return HeavyKeys(tuple(sorted(counts)), max(counts.values(), default=0))
 
@@ -128,7 +134,7 @@ def lookup(
     if fits_broadcast(table) or not (heavy := heavy_keys(weighed_on, key)):
         return rows.join(table, [key], "left").selectExpr(*in_order)
     spark = rows.sparkSession
-    most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_slices = 4 * _shuffle_partitions(spark)
     wanted = math.ceil(heavy.most_rows / slice_rows(spark))
     slices = F.when(heavy.include(key), min(wanted, most_slices)).otherwise(1)
     sliced = rows.withColumn("_slice", F.pmod(F.hash(*spread_by), slices))

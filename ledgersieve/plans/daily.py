@@ -89,7 +89,10 @@ class RunResult:
 def _load(
     folder: DeliveryFolder, output: Location, settings: Settings, findings: Findings
 ) -> tuple[DataFrame, Feed]:
-    rows = ingest(folder, output, findings, settings.schema, settings.merge_schema).rows
+    """The rows and their roles. Without line numbers, a row's place in its file stands in."""
+    rows, _ = ingest(
+        folder, output, findings, settings.schema, settings.merge_schema, numbered=True
+    )
     delivered = rows.drop(ROW_INDEX)
     feed = settings.feed(delivered.columns)
     return (delivered, feed) if feed.line else (rows, replace(feed, line=ROW_INDEX))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.operators.refresh import appearances_change, apply_drop, file_tally
 from ledgersieve.sinks.dated_table import DatedTable, dates_in
 from ledgersieve.sinks.export import export_parquet
-from ledgersieve.storage import Location, literal_path, materialize
+from ledgersieve.storage import Location, literal_path, temporary_folder, write_new
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +51,10 @@ class KeyCounts:
         attempt at the same drop returns the same answer. Every drop needs a name of its own.
         """
         self._table.recover()
-        counted = materialize(file_tally(drop, self._key), "drop_counts")
         change = self._folder / "changes" / drop_name
-        if not (change / "_SUCCESS").exists():
-            export_parquet(appearances_change(self.read(), counted, self._key), change.path)
-        replace_files(self._table, counted)
+        with temporary_folder(drop.sparkSession, "drop_counts") as scratch:
+            counted = write_new(file_tally(drop, self._key), scratch)
+            if not (change / "_SUCCESS").exists():
+                export_parquet(appearances_change(self.read(), counted, self._key), change.path)
+            replace_files(self._table, counted)
         return drop.sparkSession.read.parquet(literal_path(change.path))

@@ -14,9 +14,9 @@ from ledgersieve.operators.schemas import schema_drift
 from ledgersieve.plans.findings import Findings
 from ledgersieve.sinks.export import export_parquet
 from ledgersieve.sources.combined import combine
-from ledgersieve.sources.deliveries import ROW_INDEX, DeliveryFolder
+from ledgersieve.sources.deliveries import DeliveryFolder
 from ledgersieve.sources.footers import read_footers
-from ledgersieve.storage import Location, materialize
+from ledgersieve.storage import Location, temporary_folder, write_new
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ SCHEMA_CHECK_NAME = "schema_check.parquet"
 
 
 class Ingested(NamedTuple):
-    """The delivered rows, each with its place in its file, and the schema check of every file."""
+    """The delivered rows, and the schema check of every file."""
 
     rows: DataFrame
     schema_check: DataFrame
@@ -59,11 +59,14 @@ def ingest(
     findings: Findings,
     schema: StructType | None = None,
     merge_schema: bool = False,
+    numbered: bool = False,
 ) -> Ingested:
     """Compare every file's columns with the first file's, then read all files as one table."""
-    footers = materialize(read_footers(folder, feed="").hint("rebalance"), "footers")
-    combined = combine(folder, footers, schema, merge_schema, numbered=True)
-    checked = export_parquet(schema_drift(footers).drop("feed"), (output / SCHEMA_CHECK_NAME).path)
+    with temporary_folder(folder.spark, "footers") as scratch:
+        footers = write_new(read_footers(folder, feed="").hint("rebalance"), scratch)
+        combined = combine(folder, footers, schema, merge_schema, numbered)
+        comparison = schema_drift(footers).drop("feed")
+        checked = export_parquet(comparison, (output / SCHEMA_CHECK_NAME).path)
     _report_odd_files(checked.rows, findings)
     findings.warn("unreadable_files", {"": combined.unreadable} if combined.unreadable else {})
     findings.warn("dropped_column", combined.dropped)
@@ -84,7 +87,7 @@ def run_combine(
     target, findings = folder.safe_output(output), Findings()
     rows, schema_check = ingest(folder, target, findings, schema, merge_schema)
     marked = mark_files(rows, schema_check.where("NOT names_match"), "_odd")
-    marked = marked.withColumn("names_match", ~F.col("_odd")).drop(ROW_INDEX, "_odd")
+    marked = marked.withColumn("names_match", ~F.col("_odd")).drop("_odd")
     export = export_parquet(marked, (target / EXPORT_NAME).path)
     findings.note("exported_rows", export.row_count)
     return export.rows, findings

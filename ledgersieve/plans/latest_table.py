@@ -10,7 +10,7 @@ from ledgersieve.functions.columns import column
 from ledgersieve.functions.paths import SOURCE_DATE
 from ledgersieve.operators.versions import keep_latest
 from ledgersieve.sinks.dated_table import DatedTable
-from ledgersieve.storage import materialize_observing
+from ledgersieve.storage import temporary_folder, write_measuring
 
 # Stored with each row: the drop that last wrote it, and whether it was new to the table then.
 MERGED_BY = "merged_by"
@@ -55,18 +55,20 @@ class LatestTable:
             return
         self._table.recover()
         stored = self._table.read()
-        winners, dates = materialize_observing(
-            self._winners(incoming, stored, whole_files),
-            "merge",
-            F.array_union(F.collect_set(SOURCE_DATE), F.collect_set("_vacated_date")),
-        )
-        if not dates:
-            return
+        touched = F.array_union(F.collect_set(SOURCE_DATE), F.collect_set("_vacated_date"))
+        with temporary_folder(drop.sparkSession, "merge") as scratch:
+            entering = self._winners(incoming, stored, whole_files)
+            winners, dates = write_measuring(entering, scratch, touched)
+            if dates:
+                affected = stored.where(F.col(SOURCE_DATE).isin(dates))
+                self._table.replace_dates(dates, self._displace(affected, winners))
+
+    def _displace(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
+        """``rows`` with the winners in place of those of the same key."""
         key = column(self._feed.key)
-        staying = stored.where(F.col(SOURCE_DATE).isin(dates)).join(
-            winners.select(key.alias("_key")), key.eqNullSafe(F.col("_key")), "left_anti"
-        )
-        self._table.replace_dates(dates, staying.unionByName(winners.drop("_vacated_date")))
+        won = winners.select(key.alias("_key"))
+        staying = rows.join(won, key.eqNullSafe(F.col("_key")), "left_anti")
+        return staying.unionByName(winners.drop("_vacated_date"))
 
     def _winners(self, incoming: DataFrame, table: DataFrame, whole_files: bool) -> DataFrame:
         """The incoming rows that enter the table, each with the date whose row it displaces."""

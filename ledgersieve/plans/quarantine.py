@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.operators.schemas import schema_drift
 from ledgersieve.operators.validation import with_failure_reasons
 from ledgersieve.sinks.export import Written, export_parquet
 
@@ -22,9 +21,9 @@ class Separated(NamedTuple):
     quarantine: Written
 
 
-def run_quarantine(rows: DataFrame, footers: DataFrame, key: str, output: str) -> Separated:
+def run_quarantine(rows: DataFrame, schema_check: DataFrame, key: str, output: str) -> Separated:
     """Write ``clean.parquet``, and ``quarantine.parquet`` with whole rows and their ``reasons``."""
-    checked = with_failure_reasons(rows, key, schema_drift(footers))
+    checked = with_failure_reasons(rows, key, schema_check)
     passes = F.col("reasons") == ""
     clean = export_parquet(checked.where(passes).drop("reasons"), f"{output}/clean.parquet")
     held = export_parquet(checked.where(~passes), f"{output}/quarantine.parquet")

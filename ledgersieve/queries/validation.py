@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.feed import Feed
 from ledgersieve.operators import profiling, validation
+from ledgersieve.operators.schemas import schema_drift
 from ledgersieve.plans.quarantine import run_quarantine
 from ledgersieve.queries.common_sql import (
     PAYLOAD_COLUMNS,
@@ -91,7 +92,8 @@ FROM quality_rules LEFT JOIN counts USING (rule_id)
 def quarantine_bad_rows(spark: SparkSession, warehouse: str) -> DataFrame:
     """Export the ledger's clean rows, and list those held back with their reasons."""
     rows, output = ledger(spark, warehouse), scratch_folder(spark, "quarantine")
-    held = run_quarantine(rows, footers(spark, warehouse), LEDGER.key, output).quarantine
+    schema_check = schema_drift(footers(spark, warehouse))
+    held = run_quarantine(rows, schema_check, LEDGER.key, output).quarantine
     return held.rows.select("filename", "line_no", "entry_id", "reasons")
 
 

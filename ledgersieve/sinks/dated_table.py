@@ -6,14 +6,14 @@ import json
 from collections.abc import Collection
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersieve.functions.columns import column
 from ledgersieve.functions.paths import SOURCE_DATE
 from ledgersieve.sinks.export import COMPRESSION
-from ledgersieve.storage import Location, literal_path, scratch_folder
+from ledgersieve.storage import Location, literal_path, temporary_folder, write_measuring
 
 # Spark's folder name for a partition value that is null or empty.
 UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -61,12 +61,11 @@ class DatedTable:
 
     def replace_dates(self, dates: Collection[str], rows: DataFrame) -> None:
         """Make ``rows``, which may derive from this table, the whole content of ``dates``."""
-        staged, seen = scratch_folder(self._spark, "staged_dates"), Observation()
-        filled = F.collect_set(SOURCE_DATE).alias("dates")
-        rows.to(self._schema()).observe(seen, filled).write.parquet(staged)
-        emptied = sorted(set(dates) - set(seen.get["dates"]))
-        self._pending_file.write_text(json.dumps({"staged": staged, "emptied": emptied}))
-        self.recover()
+        with temporary_folder(self._spark, "staged_dates") as staged:
+            _, filled = write_measuring(rows.to(self._schema()), staged, F.collect_set(SOURCE_DATE))
+            emptied = sorted(set(dates) - set(filled))
+            self._pending_file.write_text(json.dumps({"staged": staged, "emptied": emptied}))
+            self.recover()
 
     def recover(self) -> None:
         """Finish a replacement that was staged but not completed. Call it before an update."""

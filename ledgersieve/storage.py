@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -90,16 +92,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/ledgersieve/{purpose}_{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut the lineage with a scratch table, whose real size then guides the joins that use it."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed again if the block succeeds, and kept if it fails."""
+    folder = Location(spark, scratch_folder(spark, purpose))
+    yield folder.path
+    system, made_here = folder._resolve()
+    system.delete(made_here, True)
+
+
+def write_new(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a path that does not exist yet, and read them back."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def materialize_observing(rows: DataFrame, purpose: str, metric: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, also returning the aggregate ``metric``, taken while writing."""
+def write_measuring(rows: DataFrame, path: str, metric: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`write_new`, also returning the aggregate ``metric``, taken while writing."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, metric.alias("metric")), purpose)
+    stored = write_new(rows.observe(seen, metric.alias("metric")), path)
     return stored, seen.get["metric"]
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Cut the lineage with a scratch table, whose real size then guides the joins that use it."""
+    return write_new(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def materialize_measuring(rows: DataFrame, purpose: str, metric: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialize` by way of :func:`write_measuring`."""
+    return write_measuring(rows, scratch_folder(rows.sparkSession, purpose), metric)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.operators import skew
 from ledgersieve.queries import duplicates, removal
-from ledgersieve.storage import scratch_folder
+from ledgersieve.storage import Location, scratch_folder, temporary_folder, write_new
 from tests.support import AS_IF_LARGE, settings
 
 ROWS = 30_000
@@ -80,3 +80,13 @@ def test_cluster_needs_a_shared_scratch_folder():
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)
     assert scratch_folder(configured, "work").startswith("hdfs:///x/")
     assert scratch_folder(configured, "work") != scratch_folder(configured, "work")
+
+
+def test_temporary_folder_is_removed_only_after_success(spark):
+    with temporary_folder(spark, "work") as finished:
+        write_new(spark.range(1), finished)
+    with pytest.raises(KeyboardInterrupt), temporary_folder(spark, "work") as interrupted:
+        write_new(spark.range(1), interrupted)
+        raise KeyboardInterrupt
+    assert not Location(spark, finished).exists()
+    assert Location(spark, interrupted).exists()

@@ -11,6 +11,7 @@ from ledgersieve.operators import validation, volume
 from ledgersieve.operators.bookkeeping import double_postings
 from ledgersieve.operators.files import similar_files
 from ledgersieve.operators.history import as_known_on, version_history
+from ledgersieve.operators.schemas import schema_drift
 from ledgersieve.plans.quarantine import run_quarantine
 from ledgersieve.sources.tables import LEDGER, footers, ledger, table
 from tests.support import delivered, frame, tuples
@@ -44,7 +45,8 @@ def test_rules_give_the_same_results_in_several_scans(spark, warehouse):
 
 def test_every_row_lands_whole_in_the_export_or_in_quarantine(spark, awkward_warehouse, tmp_path):
     rows = ledger(spark, awkward_warehouse)
-    clean, held = run_quarantine(rows, footers(spark, awkward_warehouse), LEDGER.key, str(tmp_path))
+    schema_check = schema_drift(footers(spark, awkward_warehouse))
+    clean, held = run_quarantine(rows, schema_check, LEDGER.key, str(tmp_path))
     assert 0 < clean.row_count == rows.count() - held.row_count
     both = clean.rows.collect() + held.rows.drop("reasons").collect()
     assert sorted(both, key=repr) == sorted(rows.collect(), key=repr)
