@@ -1,4 +1,4 @@
-"""Connected components, by contracting whatever each task sees of the graph."""
+"""Connected components, by collapsing whatever each task sees of the graph."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def _local_roots(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFrame
                 parent = grandparent
         return parent
 
-    def contract(piece: pa.Table) -> pa.RecordBatch:
+    def collapse(piece: pa.Table) -> pa.RecordBatch:
         ends = pa.concat_arrays(piece["a"].chunks + piece["b"].chunks).dictionary_encode()
         codes = ends.indices.to_numpy()
         hashes = np.empty(len(ends.dictionary), np.int64)
@@ -41,18 +41,18 @@ def _local_roots(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFrame
         roots = nodes.take(least_connected(left, right, len(nodes)))
         return pa.record_batch({"node": nodes, "root": roots})
 
-    def contract_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= edges_per_piece:
-                yield contract(pa.Table.from_batches(held))
+                yield collapse(pa.Table.from_batches(held))
                 held = []
         if held:
-            yield contract(pa.Table.from_batches(held))
+            yield collapse(pa.Table.from_batches(held))
 
     hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    return hashed.mapInArrow(contract_pieces, "node string, root string")
+    return hashed.mapInArrow(collapse_pieces, "node string, root string")
 
 
 def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIECE) -> DataFrame:

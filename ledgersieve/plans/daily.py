@@ -114,14 +114,15 @@ def _analyse(rows: DataFrame, feed: Feed, output: Location, findings: Findings)
 def _validate(rows: DataFrame, settings: Settings, findings: Findings) -> None:
     for name, nulls, status in mandatory_nulls(rows, settings.mandatory).collect():
         if status == "missing":
-            findings.warn("missing_column", dict.fromkeys(settings.mandatory, 0))
+            findings.warn_each("missing_column", dict.fromkeys(settings.mandatory, 0))
         elif status == "warning":
-            findings.warn("null_values", {name: nulls})
+            findings.warn_each("null_values", {name: nulls})
         else:
             findings.note("null_values", nulls, name)
 
     dates = sorted(volume.flag_low_volume(volume.rows_per_date(rows), settings.low_ratio).collect())
-    findings.warn("low_volume", {day.source_date: day.row_count for day in dates if day.is_low})
+    low = {day.source_date: day.row_count for day in dates if day.is_low}
+    findings.warn_each("low_volume", low)
     if dates:
         log.info("The median date has %s rows.", dates[0].median_row_count)
     else:

@@ -21,7 +21,7 @@ def note_duplicates(
     findings.note("unique_ids", summary["unique_ids"])
     findings.note("duplicate_rows", summary["duplicate_rows"])
     log.info("Duplicates make up %.2f%% of the rows.", summary["duplicate_rate_pct"])
-    findings.warn("duplicates_on_date", per_date)
+    findings.warn_each("duplicates_on_date", per_date)
     if not per_date:
         log.info("No key was delivered more than once.")
 

@@ -25,19 +25,26 @@ class Findings(list[Finding]):
     """The findings of one run, each logged as it is added."""
 
     def note(self, finding: str, value: int, subject: str = "") -> None:
+        """Add a count that needs no attention."""
         self.append(Finding(finding, subject, value, False))
-        log.info("%s: %s", f"{finding} {subject}".strip(), f"{value:,}")
+        log.info("%s: %s", f"{finding} {subject}".strip(), value)
 
-    def warn(self, finding: str, values: Mapping[str, int]) -> None:
+    def warn(self, finding: str, count: int) -> None:
+        """Add a warning about the run as a whole, unless ``count`` is 0."""
+        if count:
+            self.append(Finding(finding, "", count, True))
+            log.warning("%s: %s", finding, count)
+
+    def warn_each(self, finding: str, values: Mapping[str, int]) -> None:
         """Add a warning for each subject in ``values``, if there is any."""
-        self.extend(Finding(finding, subject, value, True) for subject, value in values.items())
         if values:
-            listed = (f"{subject} {value:,}".strip() for subject, value in values.items())
-            log.warning("%s: %s", finding, "; ".join(listed))
+            self.extend(Finding(finding, subject, value, True) for subject, value in values.items())
+            log.warning("%s: %s", finding, dict(values))
 
     def of(self, finding: str) -> dict[str, int]:
         """The values of one kind of finding, by subject."""
         return {found.subject: found.value for found in self if found.finding == finding}
 
     def as_json_lines(self) -> str:
+        """One JSON object per finding and line, as ``FINDINGS_SCHEMA`` describes them."""
         return "".join(json.dumps(found._asdict()) + "\n" for found in self)

@@ -47,9 +47,8 @@ def _report_odd_files(schema_check: DataFrame, findings: Findings) -> None:
             file.reference_folder,
             file.expected,
         )
-    if mismatching:
-        findings.warn("mismatching_files", {"": mismatching})
-    else:
+    findings.warn("mismatching_files", mismatching)
+    if not mismatching:
         log.info("Every readable file has the columns of the first.")
 
 
@@ -68,9 +67,9 @@ def ingest(
         comparison = schema_drift(footers).drop("feed")
         checked = export_parquet(comparison, (output / SCHEMA_CHECK_NAME).path)
     _report_odd_files(checked.rows, findings)
-    findings.warn("unreadable_files", {"": combined.unreadable} if combined.unreadable else {})
-    findings.warn("dropped_column", combined.dropped)
-    findings.warn("converted_column", combined.converted)
+    findings.warn("unreadable_files", combined.unreadable)
+    findings.warn_each("dropped_column", combined.dropped)
+    findings.warn_each("converted_column", combined.converted)
     return Ingested(combined.rows, checked.rows)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from ledgersieve.operators.versions import keep_latest
 from ledgersieve.sinks.dated_table import DatedTable
 from ledgersieve.storage import temporary_folder, write_measuring
 
+log = logging.getLogger(__name__)
+
 # Stored with each row: the drop that last wrote it, and whether it was new to the table then.
 MERGED_BY = "merged_by"
 INSERTED = "merged_as_new"
@@ -55,6 +59,8 @@ class LatestTable:
             return
         self._table.recover()
         stored = self._table.read()
+        if unknown := incoming.drop(*stored.columns).columns:
+            log.warning("The table has no columns %s, so they are left out.", unknown)
         touched = F.array_union(F.collect_set(SOURCE_DATE), F.collect_set("_vacated_date"))
         with temporary_folder(drop.sparkSession, "merge") as scratch:
             entering = self._winners(incoming, stored, whole_files)
@@ -68,7 +74,7 @@ class LatestTable:
         key = column(self._feed.key)
         won = winners.select(key.alias("_key"))
         staying = rows.join(won, key.eqNullSafe(F.col("_key")), "left_anti")
-        return staying.unionByName(winners.drop("_vacated_date"))
+        return staying.unionByName(winners, allowMissingColumns=True)
 
     def _winners(self, incoming: DataFrame, table: DataFrame, whole_files: bool) -> DataFrame:
         """The incoming rows that enter the table, each with the date whose row it displaces."""

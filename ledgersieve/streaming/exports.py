@@ -15,7 +15,7 @@ from ledgersieve.functions.columns import column, fingerprint
 from ledgersieve.operators.duplicates import keyed
 from ledgersieve.plans.latest_table import LatestTable
 from ledgersieve.sinks.export import COMPRESSION
-from ledgersieve.streaming.running import start, state_on_disk
+from ledgersieve.streaming.running import start
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def start_export(
     counted = rows.observe(
         "batch", F.count("*").alias("rows"), F.count_if(column(key).isNull()).alias("null_keys")
     )
-    return start(_appending(counted, output), output, interval)
+    return start(rows.sparkSession, _appending(counted, output), output, interval)
 
 
 def batch_reports(export: StreamingQuery) -> Iterator[BatchReport]:
@@ -82,8 +82,8 @@ def start_copy_filter(
         .drop("_content", "_slice")
     )
     passed = first_copies.union(rows.where(column(feed.key).isNull()))
-    with state_on_disk(rows.sparkSession):
-        return start(_appending(passed, output), output, interval)
+    writer = _appending(passed, output)
+    return start(rows.sparkSession, writer, output, interval, state_per_key=True)
 
 
 def start_latest_table(
@@ -94,4 +94,4 @@ def start_latest_table(
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, f"batch {batch_id}", whole_files=False)
 
-    return start(rows.writeStream.foreachBatch(merge), output, interval)
+    return start(rows.sparkSession, rows.writeStream.foreachBatch(merge), output, interval)

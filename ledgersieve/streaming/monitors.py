@@ -16,7 +16,7 @@ from ledgersieve.operators.versions import first_per_group
 from ledgersieve.operators.volume import LOW_RATIO, below_median
 from ledgersieve.sinks.export import export_parquet
 from ledgersieve.storage import literal_path
-from ledgersieve.streaming.running import start, state_on_disk
+from ledgersieve.streaming.running import start
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +35,7 @@ def start_timeline(
         log.info("Batch %s touched %s repeated keys.", batch_id, written.row_count)
 
     writer = duplicate_timeline(rows, key).writeStream.outputMode("update").foreachBatch(publish)
-    with state_on_disk(rows.sparkSession):
-        return start(writer, output, interval)
+    return start(rows.sparkSession, writer, output, interval, state_per_key=True)
 
 
 def read_timeline(spark: SparkSession, key: str, output: str) -> DataFrame:
@@ -67,7 +66,7 @@ def start_delivery_health(
         log.info("After batch %s, %s dates have rows.", batch_id, written.row_count)
 
     writer = per_file.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, output, interval)
+    return start(rows.sparkSession, writer, output, interval)
 
 
 def start_schema_alerts(
@@ -84,4 +83,4 @@ def start_schema_alerts(
         log.info("After batch %s, %s feeds have files.", batch_id, written.row_count)
 
     writer = name_lists(footers).writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, output, interval)
+    return start(footers.sparkSession, writer, output, interval)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE = {
     STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -15,28 +16,36 @@ ON_DISK_STATE = {
 }
 
 
-def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
-    """Start a stream whose progress is saved beside its results, in ``output/progress``.
-
-    With an ``interval`` such as ``"5 minutes"`` it keeps running. Without one it works through what
-    has arrived and stops, which suits a scheduler.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
-
-
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB, unless the session has chosen a store.
-
-    A re-send has no greatest delay, so per-key state is never dropped and would outgrow the heap.
-    """
-    chosen = spark.conf.get(STATE_STORE_SETTING, None) is not None
-    added = [] if chosen else [name for name in ON_DISK_STATE if not spark.conf.get(name, None)]
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the ``settings`` that the session has not chosen itself, for a while."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
     for name in added:
-        spark.conf.set(name, ON_DISK_STATE[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
         for name in added:
             spark.conf.unset(name)
+
+
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    output: str,
+    interval: str | None,
+    state_per_key: bool = False,
+) -> StreamingQuery:
+    """Start a stream whose progress is saved beside its results, in ``output/progress``.
+
+    With an ``interval`` such as ``"5 minutes"`` it keeps running. Without one it works through what
+    has arrived and stops, which suits a scheduler. A re-send has no greatest delay, so
+    ``state_per_key`` is never dropped; it goes to RocksDB, since it would outgrow the heap.
+    """
+    settings = dict(ON_DISK_STATE) if state_per_key else {}
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition has a store to commit in every batch, and Spark never merges small ones.
+        settings[PARTITIONS_SETTING] = str(spark.sparkContext.defaultParallelism)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with _defaults(spark, settings):
+        return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()

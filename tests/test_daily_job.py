@@ -176,7 +176,7 @@ def test_command_line_combines_drifted_files_and_names_the_odd_ones(folder, outp
     rows = exported(output).sort_by("id").select(["id", "amount", "names_match"]).to_pydict()
     assert rows == {"id": [1, 2], "amount": [1, None], "names_match": [True, False]}
     assert "'2024-01-02' has the columns ['ID', 'note']" in caplog.text
-    assert "dropped_column: note 1" in caplog.text
+    assert "dropped_column: {'note': 1}" in caplog.text
 
 
 @pytest.mark.parametrize(

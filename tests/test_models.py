@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import numpy as np
@@ -20,7 +20,16 @@ from ledgersieve.queries.common_sql import PAYLOAD_COLUMNS
 from ledgersieve.queries.predictions import CUTOFF
 from ledgersieve.sources.footers import FOOTER_SCHEMA
 from ledgersieve.sources.tables import LEDGER, calendar, ledger, table
-from tests.support import date_of, delivered, frame, grouped, read_rows, tuples
+from tests.support import (
+    AS_IF_LARGE,
+    date_of,
+    delivered,
+    frame,
+    grouped,
+    read_rows,
+    settings,
+    tuples,
+)
 
 
 def area_under_curve(scored: list[tuple[float, bool | None]]) -> float:
@@ -64,6 +73,15 @@ def test_pair_scores_separate_held_out_labels_without_using_them(spark, warehous
     assert again.quality.auc == pytest.approx(1 - accuracy)
 
 
+def test_every_pair_is_scored_even_with_missing_or_flooding_entries(spark, awkward_warehouse):
+    pairs = read_rows(awkward_warehouse, "reviewed_pairs")
+    unseen = [p["pair_id"] for p in pairs if p["raised_on"] >= CUTOFF or p["is_duplicate"] is None]
+    with settings(spark, AS_IF_LARGE):
+        scores = tuples(predictions.duplicate_pair_model(spark, awkward_warehouse))
+    assert [pair for pair, _, _ in scores] == unseen
+    assert all(0 <= score <= 1 for _, score, _ in scores)
+
+
 def revisions(warehouse: str) -> list[tuple]:
     rows = [row for row in read_rows(warehouse, "ledger_entries") if date_of(row)]
     rows.sort(key=lambda row: (date_of(row), row["filename"], row["line_no"]))
@@ -117,6 +135,21 @@ def test_forecast_beats_each_branch_mean_from_earlier_rows_alone(spark, warehous
     assert [row[3] for row in tuples(blind)] == [row[3] for row in forecast]
 
 
+def test_forecast_follows_weekdays_and_ignores_a_doubled_and_a_missed_day(spark):
+    def usual(day: date) -> int:
+        return [40, 20, 20, 20, 20, 10, 0][day.weekday()]
+
+    days = [date(2025, 1, 6) + timedelta(n) for n in range(42)]
+    sent = {day: usual(day) for day in days} | {days[1]: 40, days[9]: 0, days[36]: 9}
+    files = {str(day): [("HQ",), (None,)] * count for day, count in sent.items()}
+    rows = delivered(spark, "branch string", files | {"undated": [("HQ",), ("other",)] * 99})
+    schema = "calendar_date date, day_kind string, delivery_expected boolean"
+    due = frame(spark, schema, [(day, "any", usual(day) > 0) for day in days])
+    assert tuples(forecast_volume(rows, due, "branch", days[35])) == [
+        ("HQ", day, sent[day], usual(day), day == days[36]) for day in days[35:]
+    ]
+
+
 def test_planted_faults_are_the_unusual_files_and_are_named(spark):
     rng = random.Random(0)
 

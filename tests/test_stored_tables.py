@@ -123,3 +123,13 @@ def test_a_delivery_named_as_output_is_left_alone(spark, tmp_path, history):
         with pytest.raises(FileExistsError):
             DatedTable(spark, str(path)).create(history)
     assert file_contents(tmp_path) == before
+
+
+def test_a_drifted_drop_is_fitted_to_the_table(spark, tmp_path, history, caplog):
+    table = LatestTable(spark, str(tmp_path), FEED)
+    table.merge(history, "history")
+    table.merge(delivered(spark, "extra int, entry_id short", {"2024-01-09": [(0, 1)]}), "drop")
+    assert table.read().dtypes == history.dtypes
+    replaced = table.read().where("entry_id = 1")
+    assert tuples(replaced, "note", "source_date") == [(None, "2024-01-09")]
+    assert "['extra']" in caplog.text
