@@ -22,6 +22,7 @@ from ledgersieve.queries.catalog import available_queries
 from ledgersieve.session import build_session
 from ledgersieve.sources.combined import read_deliveries
 from ledgersieve.sources.deliveries import DeliveryFolder
+from ledgersieve.sources.footers import stream_footers
 from ledgersieve.streaming import exports, monitors
 
 log = logging.getLogger(__name__)
@@ -106,6 +107,14 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
             log.info("%s rows were added.", added)
 
 
+def _watch_schemas(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep count of the odd and unreadable files that land below each top folder of the input."""
+    folder = DeliveryFolder(spark, args.input)
+    footers = stream_footers(folder, files_per_batch=args.files_per_batch)
+    output = folder.safe_output(args.output).path
+    monitors.start_schema_alerts(footers, output, args.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer one of the ready-made questions about a warehouse folder."""
     result = available_queries()[args.name](spark, args.warehouse)
@@ -115,7 +124,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _add_folder_options(command: argparse.ArgumentParser) -> None:
+def _add_paths(command: argparse.ArgumentParser) -> None:
     for option, variable, meaning in [
         ("--input", "LEDGER_PATH", "root of the delivery folders"),
         ("--output", "OUTPUT_PATH", "folder for the outputs"),
@@ -124,6 +133,10 @@ def _add_folder_options(command: argparse.ArgumentParser) -> None:
         command.add_argument(
             option, default=preset, required=not preset, help=f"{meaning} (default: ${variable})"
         )
+
+
+def _add_folder_options(command: argparse.ArgumentParser) -> None:
+    _add_paths(command)
     command.add_argument("--schema", help="columns to read, as in 'entry_id bigint, note string'")
     command.add_argument("--date-pattern", default=DATE_PATTERN, help="finds the date in a path")
     command.add_argument(
@@ -146,12 +159,18 @@ def _add_key_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--key", help="key column (default: transaction_id, else entry_id)")
     command.add_argument("--line", help="column of line numbers (default: line_no, if present)")
     command.add_argument("--tie-break", nargs="+", help="columns that order one day's versions")
+    command.add_argument("--ignored", nargs="+", help="columns that may differ in exact copies")
 
 
 def _add_drift_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--merge-schema", action="store_true", help="keep all files' columns")
 
 
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--interval", help="keep running, and look for files as in '5 minutes'")
+    command.add_argument("--files-per-batch", type=int, help="the most files to take at once")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgersieve", description=__doc__)
     parser.add_argument("--cores", type=int, help="run on this machine, with so many cores")
@@ -179,15 +198,14 @@ def _parser() -> argparse.ArgumentParser:
     merge = add("merge", _merge, _add_folder_options, _add_key_options)
     merge.add_argument("--name", required=True, help="recorded with the rows this drop writes")
 
-    watch = add("watch", _watch, _add_folder_options, _add_key_options)
+    watch = add("watch", _watch, _add_folder_options, _add_key_options, _add_stream_options)
     watch.add_argument(
         "--keep",
         choices=["all", "distinct", "latest", "timeline", "health"],
         default="all",
         help="all rows, all but exact copies, latest versions, repeated keys, or checks per date",
     )
-    watch.add_argument("--interval", help="keep running, and look for files as in '5 minutes'")
-    watch.add_argument("--files-per-batch", type=int, help="the most files to take at once")
+    add("watch-schemas", _watch_schemas, _add_paths, _add_stream_options)
 
     query = add("query", _query)
     listed = available_queries()

@@ -40,11 +40,13 @@ class Feed:
         key: Identifies a record. It may repeat and may be null.
         line: A row's position in its file, where known. With ``filename`` it identifies the row.
         tie_break: Payload columns that order the versions delivered on one date.
+        ignored: Columns that may differ between exact copies, such as the time of an extract.
     """
 
     key: str
     line: str | None = None
     tie_break: tuple[str, ...] = ()
+    ignored: tuple[str, ...] = ()
 
     @property
     def locator(self) -> list[Column]:
@@ -59,7 +61,7 @@ class Feed:
 
     def payload(self, rows: DataFrame) -> StructType:
         """The columns that make up a record's content, in table order."""
-        roles = {self.key, self.line, FILENAME, SOURCE_DATE}
+        roles = {self.key, self.line, FILENAME, SOURCE_DATE, *self.ignored}
         return StructType([field for field in rows.schema if field.name not in roles])
 
     def recency(self) -> list[Column]:

@@ -111,6 +111,7 @@ def removed_rows(rows: DataFrame, feed: Feed, null_keys: NullKeys = "collapse")
     versions = (rows if null_keys == "collapse" else keyed(rows, feed.key)).select(
         column(feed.key),
         SOURCE_DATE,
+        *map(column, feed.ignored),
         version.alias("_row"),
         F.struct(*feed.recency()).alias("_recency"),
     )

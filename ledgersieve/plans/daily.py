@@ -12,10 +12,11 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersieve.feed import DEFAULT_KEY, FALLBACK_KEYS, Feed, resolve_key
-from ledgersieve.functions.columns import as_json
+from ledgersieve.functions.columns import as_json, column
 from ledgersieve.functions.paths import SOURCE_DATE
 from ledgersieve.operators import volume
 from ledgersieve.operators.duplicates import NO_DATE
@@ -42,8 +43,9 @@ class Settings:
     Attributes:
         key: The key column; if the files lack it, the first of ``fallback_keys`` that they have.
         line: The column with the sender's line numbers, if the files have it. It orders the rows
-            of a file and is not payload. Otherwise a row's place in its file is used.
+            of a file and is not payload. After it, a row's place in its file decides.
         tie_break: Columns that order the versions delivered on one date.
+        ignored: Columns that are exported, but left out when copies are compared.
         remove_duplicates: Export only the latest version of each key.
         null_keys: Whether removal collapses the rows without a key into one, or keeps them all.
         mandatory: The columns checked for nulls, where they exist.
@@ -57,6 +59,7 @@ class Settings:
     fallback_keys: Sequence[str] = FALLBACK_KEYS
     line: str | None = "line_no"
     tie_break: Sequence[str] = ()
+    ignored: Sequence[str] = ()
     remove_duplicates: bool = False
     null_keys: NullKeys = "collapse"
     mandatory: Sequence[str] = MANDATORY_COLUMNS
@@ -68,7 +71,10 @@ class Settings:
     def feed(self, columns: Sequence[str]) -> Feed:
         """The roles that these settings give to the delivered ``columns``."""
         key = resolve_key(columns, self.key, self.fallback_keys)
-        return Feed(key, self.line if self.line in columns else None, tuple(self.tie_break))
+        if unknown := sorted({*self.tie_break, *self.ignored} - set(columns)):
+            raise ValueError(f"The files have no columns {unknown}")
+        line = self.line if self.line in columns else None
+        return Feed(key, line, tuple(self.tie_break), tuple(self.ignored))
 
 
 @dataclass(frozen=True)
@@ -89,13 +95,15 @@ class RunResult:
 def _load(
     folder: DeliveryFolder, output: Location, settings: Settings, findings: Findings
 ) -> tuple[DataFrame, Feed]:
-    """The rows and their roles. Without line numbers, a row's place in its file stands in."""
+    """The rows and their roles, with a line that is unique even if the sender's numbers are not."""
     rows, _ = ingest(
         folder, output, findings, settings.schema, settings.merge_schema, numbered=True
     )
-    delivered = rows.drop(ROW_INDEX)
-    feed = settings.feed(delivered.columns)
-    return (delivered, feed) if feed.line else (rows, replace(feed, line=ROW_INDEX))
+    feed = settings.feed(rows.drop(ROW_INDEX).columns)
+    if feed.line:
+        rows = rows.withColumn(ROW_INDEX, F.struct(column(feed.line), ROW_INDEX))
+        feed = replace(feed, ignored=(*feed.ignored, feed.line))
+    return rows, replace(feed, line=ROW_INDEX)
 
 
 def _analyse(rows: DataFrame, feed: Feed, output: Location, findings: Findings) -> RunResult:

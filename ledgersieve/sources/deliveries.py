@@ -9,8 +9,9 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ledgersieve.functions.columns import column
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 
 ROW_INDEX = "_row_index"
 EVERY_PARQUET_FILE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -84,18 +86,34 @@ class DeliveryFolder:
             self._filename().alias(FILENAME),
         ).withColumn(SOURCE_DATE, source_date(searched, self.date_pattern))
 
-    def files(self) -> DataFrame:
-        """The ``filename`` and ``modified_at`` of every file that is not zero bytes long."""
-        if not self.location.exists():
-            raise FileNotFoundError(f"There is no folder {self.root}")
-        listing = self.spark.read.format("binaryFile").options(**EVERY_PARQUET_FILE)
-        files = listing.load(literal_path(self.root)).select(
+    def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        listed = reader.load(literal_path(self.root), "binaryFile", BINARY_FILE_SCHEMA)
+        files = listed.select(
             self._filename().alias(FILENAME),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         )
         # Spark plans tasks by file size although no content is read; that would be a task per file.
         return files.coalesce(self.spark.sparkContext.defaultParallelism)
 
+    def _require_root(self) -> None:
+        if not self.location.exists():
+            raise FileNotFoundError(f"There is no folder {self.root}")
+
+    def _watcher(self, files_per_batch: int | None) -> DataStreamReader:
+        self._require_root()
+        # By default Spark ignores files stamped a week before the newest; late ones must count.
+        reader = self.spark.readStream.options(maxFileAge="36500d", **EVERY_PARQUET_FILE)
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+    def files(self) -> DataFrame:
+        """The ``filename`` and ``modified_at`` of every file that is not zero bytes long."""
+        self._require_root()
+        return self._listing(self.spark.read.options(**EVERY_PARQUET_FILE))
+
+    def landing_files(self, files_per_batch: int | None = None) -> DataFrame:
+        """:meth:`files` as a stream."""
+        return self._listing(self._watcher(files_per_batch))
+
     def schema_of(self, filename: str) -> StructType:
         """The schema of one file, as Spark reads it."""
         return self.spark.read.parquet(literal_path((self.location / filename).path)).schema
@@ -108,14 +126,10 @@ class DeliveryFolder:
         reader = self.spark.read.schema(schema).options(**EVERY_PARQUET_FILE)
         return self._with_provenance(reader.parquet(*map(literal_path, paths)), numbered)
 
-    def stream_files(self, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    def raw_stream(self, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
         """The rows of files as they land, just as stored."""
-        # By default Spark ignores files stamped a week before the newest; late ones must count.
-        reader = self.spark.readStream.options(maxFileAge="36500d", **EVERY_PARQUET_FILE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.schema(schema).parquet(literal_path(self.root))
+        return self._watcher(files_per_batch).schema(schema).parquet(literal_path(self.root))
 
     def stream(self, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
         """The rows of files as they land, with ``filename`` and ``source_date``."""
-        return self._with_provenance(self.stream_files(schema, files_per_batch))
+        return self._with_provenance(self.raw_stream(schema, files_per_batch))

@@ -33,6 +33,17 @@ def read_footers(folder: DeliveryFolder, feed: str | None = None) -> DataFrame:
     All files belong to ``feed``; without it, each top folder is a feed. No rows are read. Only a
     damaged file counts as unreadable: a failure of the storage fails the task, which is retried.
     """
+    return _with_columns(folder, folder.files(), feed)
+
+
+def stream_footers(
+    folder: DeliveryFolder, feed: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """:func:`read_footers` for files as they land."""
+    return _with_columns(folder, folder.landing_files(files_per_batch), feed)
+
+
+def _with_columns(folder: DeliveryFolder, files: DataFrame, feed: str | None) -> DataFrame:
     root_uri = re.sub("^s3[an]:", "s3:", folder.location.uri())
     layout_type = pa.list_(pa.struct({"column_name": pa.string(), "data_type": pa.string()}))
 
@@ -69,5 +80,5 @@ def read_footers(folder: DeliveryFolder, feed: str | None = None) -> DataFrame:
             yield batch.append_column("file_columns", pa.array(layouts, layout_type))
 
     feed_name = F.substring_index(FILENAME, "/", 1) if feed is None else F.lit(feed)
-    files = folder.files().select(FILENAME, feed_name.alias("feed"), "modified_at")
-    return files.mapInArrow(add_layouts, FOOTER_SCHEMA)
+    by_feed = files.select(FILENAME, feed_name.alias("feed"), "modified_at")
+    return by_feed.mapInArrow(add_layouts, FOOTER_SCHEMA)

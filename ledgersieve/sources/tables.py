@@ -6,14 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.feed import Feed
 from ledgersieve.functions.paths import with_source_date
+from ledgersieve.sources.footers import FOOTER_SCHEMA
 
 LEDGER = Feed("entry_id", line="line_no")
 PAYMENTS = Feed("transaction_id", tie_break=("updated_at",))
 
+LEDGER_SCHEMA = """
+    entry_id bigint, journal_id bigint, account_id bigint, branch_code string, entry_type string,
+    amount decimal(18,2), currency string, status string, posted_at timestamp_ntz,
+    replaces_id bigint, narrative string, tags array<string>,
+    origin struct<channel: string, terminal: int>, line_no bigint, filename string"""
+SCHEMAS = {
+    "ledger_entries": LEDGER_SCHEMA,
+    "ledger_refresh": LEDGER_SCHEMA,
+    "payment_transactions": """
+        transaction_id string, entry_id bigint, account_id bigint, amount decimal(18,2),
+        currency string, status string, payee string, updated_at timestamp_ntz, filename string""",
+    "file_footers": FOOTER_SCHEMA,
+    "ledger_accounts": "account_id bigint, account_type string, opened_on date, closed_on date",
+    "reviewed_pairs": """
+        pair_id bigint, entry_id_a bigint, entry_id_b bigint, raised_on date,
+        is_duplicate boolean""",
+    "delivery_calendar": "calendar_date date, day_kind string, delivery_expected boolean",
+    "quality_rules": """
+        rule_id bigint, column_name string, rule_kind string, allowed array<string>,
+        min_value bigint, max_value bigint""",
+}
+
 
 def table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """One table, as stored."""
-    return spark.read.parquet(f"{warehouse}/{name}.parquet")
+    """One table, in its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{warehouse}/{name}.parquet")
 
 
 def ledger(spark: SparkSession, warehouse: str) -> DataFrame:

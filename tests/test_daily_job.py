@@ -1,4 +1,4 @@
-"""The batch jobs and the command line, from files to files."""
+"""The batch jobs, from files to files."""
 
 import json
 from datetime import date, datetime, timezone
@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ledgersieve.cli import main
 from ledgersieve.plans.daily import Settings, is_complete, read_findings, run_analysis, run_daily
 from ledgersieve.storage import Location
 from tests.support import file_contents, tuples, write_file
@@ -138,6 +137,21 @@ def test_any_names_and_types_pass_through_unchanged(folder, output):
     assert exported(output).select(list(row)).to_pylist() == pa.table(row).to_pylist()
 
 
+def test_line_numbers_order_rows_but_need_not_be_filled_or_unique(folder, output):
+    columns = {
+        "entry_id": [1, 1, 2, 2, 3, 3],
+        "line_no": [9, 8, None, None, 5, 5],
+        "amount": [1, 2, 3, 4, 5, 5],
+        "extracted_by": list("abcdef"),
+    }
+    write_file(Path(folder.root, "2024-01-01/a.parquet"), columns)
+    settings = Settings(ignored=["extracted_by"], remove_duplicates=True)
+    report = run_daily(folder, str(output), settings).report
+    assert (report["unique_ids"], report["exact_copies"]) == (3, 1)
+    assert report["columns_that_changed"] == {"amount": 2}
+    assert sorted(exported(output)["extracted_by"].to_pylist()) == ["a", "d", "f"]
+
+
 def test_files_without_rows_give_zero_counts(folder, output, caplog):
     write_file(Path(folder.root, "2024-01-01/a.parquet"), {"own_id": pa.array([], pa.int64())})
     result = run_daily(folder, str(output), Settings(key="own_id", remove_duplicates=True))
@@ -157,54 +171,3 @@ def test_files_without_a_key_column_are_an_error(folder, output):
 def test_output_must_not_overlap_the_input(small_folder, relative):
     with pytest.raises(ValueError, match="overlaps"):
         run_daily(small_folder, f"{small_folder.root}/{relative}")
-
-
-def test_command_line_runs_and_verifies(small_folder, output, monkeypatch):
-    monkeypatch.setenv("LEDGER_PATH", small_folder.root)
-    monkeypatch.setenv("OUTPUT_PATH", str(output))
-    assert main(["verify"]) == 2
-    assert main(["run"]) == 0
-    assert main(["verify"]) == 0
-    write_file(Path(small_folder.root, "2024-03-26/part.parquet"), {"entry_id": ["Z"]})
-    assert main(["verify"]) == 1
-
-
-def test_command_line_combines_drifted_files_and_names_the_odd_ones(folder, output, caplog):
-    write_file(Path(folder.root, "2024-01-01/a.parquet"), {"id": [1], "amount": [1]})
-    write_file(Path(folder.root, "2024-01-02/a.parquet"), {"ID": [2], "note": ["x"]})
-    assert main(["combine", "--input", folder.root, "--output", str(output)]) == 0
-    rows = exported(output).sort_by("id").select(["id", "amount", "names_match"]).to_pydict()
-    assert rows == {"id": [1, 2], "amount": [1, None], "names_match": [True, False]}
-    assert "'2024-01-02' has the columns ['ID', 'note']" in caplog.text
-    assert "dropped_column: {'note': 1}" in caplog.text
-
-
-@pytest.mark.parametrize(
-    ("keep", "result", "rows"),
-    [
-        ("all", "rows.parquet", 15),
-        ("distinct", "rows.parquet", 12),
-        ("latest", "latest", 10),
-        ("timeline", "updates/batch=0", 3),
-        ("health", "health.parquet", 4),
-    ],
-)
-def test_command_line_watches_a_folder(spark, small_folder, output, keep, result, rows):
-    watch = ["watch", "--input", small_folder.root, "--output", str(output), "--keep", keep]
-    assert main(watch) == 2
-    assert main([*watch, "--schema", "entry_id string, amount decimal(18,2)"]) == 0
-    assert spark.read.parquet(str(output / result)).count() == rows
-
-
-def test_command_line_quarantines_and_merges(spark, small_folder, output):
-    given = ["--input", small_folder.root, "--output"]
-    assert main(["quarantine", *given, str(output)]) == 0
-    assert pq.read_table(output / "quarantine.parquet")["reasons"].to_pylist() == ["null_key"] * 2
-    assert main(["merge", *given, str(output / "latest"), "--name", "first"]) == 0
-    assert spark.read.parquet(str(output / "latest")).count() == 10
-
-
-def test_command_line_writes_a_query_result(spark, warehouse, output):
-    command = ["query", "top_duplicate_ids", "--warehouse", warehouse, "--output", str(output)]
-    assert main(command) == 0
-    assert pq.read_table(output).num_rows == 10

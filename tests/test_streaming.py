@@ -33,11 +33,11 @@ def feed_stream(folder, output) -> Callable:
     def run(job: Callable, *batches: DataFrame) -> None:
         for number, batch in enumerate(batches):
             batch.coalesce(1).write.parquet(folder.root, mode="append")
-            job(folder.stream_files(batch.schema)).awaitTermination()
+            job(folder.raw_stream(batch.schema)).awaitTermination()
             for commit in Path(output, "progress/commits").iterdir():
                 if commit.name.lstrip(".").split(".")[0] == str(number):
                     commit.unlink()
-            repeated = job(folder.stream_files(batch.schema))
+            repeated = job(folder.raw_stream(batch.schema))
             repeated.awaitTermination()
             assert repeated.lastProgress.batchId == number
             assert "addBatch" in repeated.lastProgress.durationMs
