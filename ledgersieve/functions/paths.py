@@ -17,8 +17,8 @@ def source_date(path: Column | str = FILENAME, pattern: str = DATE_PATTERN) -> C
 
 
 def with_source_date(rows: DataFrame) -> DataFrame:
-    """Add ``source_date`` to rows that already name their file."""
-    return rows.withColumn(SOURCE_DATE, source_date())
+    """Add ``source_date`` to rows that name their file, unless their reader has done so."""
+    return rows if SOURCE_DATE in rows.columns else rows.withColumn(SOURCE_DATE, source_date())
 
 
 def delivery_date() -> Column:

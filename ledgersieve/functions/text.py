@@ -28,3 +28,12 @@ def trimmed_upper(text: Column) -> Column:
     """The text without padding at its ends, and with a to z, but no other letter, in upper case."""
     trimmed = F.btrim(text, F.lit(PADDING))
     return F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase)
+
+
+def plain_form(text: Column) -> Column:
+    """Text reduced to what it says: one Unicode form, one case and single inner spaces.
+
+    Python is sent a null in place of each ASCII text, which is in normal form already.
+    """
+    composed = F.coalesce(nfkc(F.when(~is_ascii(text), text)), text)
+    return F.trim(F.regexp_replace(F.upper(composed), r"\s+", " "))

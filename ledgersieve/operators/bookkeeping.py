@@ -17,7 +17,8 @@ WINDOWS_PER_PERIOD = 36
 
 def epoch_micros(moment: str) -> Column:
     """Microseconds since 1970 on the sender's clock, whatever the session's time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+    seconds = (column(moment) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(19,6)")
+    return (seconds * MICROS).cast("long")
 
 
 def double_postings(entries: DataFrame, feed: Feed, within_seconds: int = 600) -> DataFrame:

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from ledgersieve.feed import Feed
-from ledgersieve.functions.columns import column, packed, same_value
+from ledgersieve.functions.columns import column, comparable, packed, same_value
 from ledgersieve.functions.paths import FILENAME, SOURCE_DATE
+from ledgersieve.functions.text import plain_form
 from ledgersieve.operators.duplicates import keyed
 from ledgersieve.operators.skew import with_key_aggregates
 
@@ -19,10 +21,11 @@ from ledgersieve.operators.skew import with_key_aggregates
 def compare_to_original(rows: DataFrame, feed: Feed, **per_key: Column) -> DataFrame:
     """Set each row beside its key's original, with null as one key, in a single shuffle.
 
-    Returns the key, ``source_date``, the row's place, the ``_original`` place, ``_is_original``,
-    the names of the ``_changed`` columns, and any further aggregates ``per_key``.
+    Besides the key, ``source_date`` and any further aggregates ``per_key``, a row has its own
+    ``_place`` and ``_payload``, the ``_original_place`` and ``_original_payload``, the flag
+    ``_is_original`` and the names of the ``_changed`` columns.
     """
-    line = feed.require_line()
+    feed.require_line()
     payload = feed.payload(rows)
     versions = rows.select(
         column(feed.key),
@@ -30,24 +33,21 @@ def compare_to_original(rows: DataFrame, feed: Feed, **per_key: Column) -> DataF
         feed.seniority().alias("_place"),
         packed(payload).alias("_payload"),
     )
-    original = {"_original": F.min("_place"), "_first": F.min_by("_payload", "_place")}
-    mine, first, place = F.col("_payload"), F.col("_first"), F.col("_place")
+    place, mine, first = F.col("_place"), F.col("_payload"), F.col("_original_payload")
+    original = {"_original_place": F.min(place), "_original_payload": F.min_by(mine, place)}
     differing = [
         F.when(~same_value(mine[field.name], first[field.name], field.dataType), field.name)
         for field in payload
     ]
+    # Unlike array_compact, array_except keeps the whole stage in generated code.
     changed = F.when(same_value(mine, first, payload), F.array()).otherwise(
         F.array_except(F.array(*differing), F.array(F.lit(None)))
     )
-    return with_key_aggregates(versions, feed.key, original | per_key, [place]).select(
-        column(feed.key),
-        SOURCE_DATE,
-        place[FILENAME].alias(FILENAME),
-        place[line].alias(line),
-        "_original",
-        (place == F.col("_original")).alias("_is_original"),
-        changed.cast("array<string>").alias("_changed"),
-        *per_key,
+    return with_key_aggregates(versions, feed.key, original | per_key, [place]).withColumns(
+        {
+            "_is_original": place == F.col("_original_place"),
+            "_changed": changed.cast("array<string>"),
+        }
     )
 
 
@@ -58,9 +58,9 @@ def classify_copies(rows: DataFrame, feed: Feed) -> DataFrame:
         compare_to_original(keyed(rows, feed.key), feed)
         .where(~F.col("_is_original"))
         .select(
-            *feed.locator,
+            *(F.col("_place")[name].alias(name) for name in places),
             column(feed.key),
-            *(F.col("_original")[name].alias(f"original_{name}") for name in places),
+            *(F.col("_original_place")[name].alias(f"original_{name}") for name in places),
             (F.size("_changed") == 0).alias("is_exact"),
             F.array_join("_changed", ",").alias("changed_columns"),
         )
@@ -75,3 +75,38 @@ def changed_columns(rows: DataFrame, feed: Feed) -> DataFrame:
         .groupBy("column_name")
         .agg(F.count("*").alias("changed_copies"))
     )
+
+
+def _same_meaning(left: Column, right: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StringType):
+        return plain_form(left) == plain_form(right)
+    if isinstance(data_type, ArrayType):
+        left, right = (F.sort_array(comparable(items, data_type)) for items in (left, right))
+        return left == right
+    return F.lit(False)
+
+
+def cosmetic_changes(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Split :func:`changed_columns` into changes of meaning and merely cosmetic ones.
+
+    A change is cosmetic if it touches only the case, white space or Unicode form of a text, or the
+    order of a list. Many of these point at the sender's formatting and not at its bookkeeping.
+    """
+    mine, first = F.col("_payload"), F.col("_original_payload")
+    verdicts = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            _same_meaning(mine[field.name], first[field.name], field.dataType).alias("cosmetic"),
+        )
+        for field in feed.payload(rows)
+    ]
+    return (
+        compare_to_original(keyed(rows, feed.key), feed)
+        .where(F.size("_changed") > 0)
+        .select("_changed", F.array(*verdicts).alias("verdicts"))
+        .select("_changed", F.inline_outer("verdicts"))
+        .where(F.array_contains("_changed", F.col("column_name")))
+        .groupBy("column_name")
+        .agg(F.count("*").alias("changed_copies"), F.count_if("cosmetic").alias("cosmetic_copies"))
+        .withColumn("material_copies", F.col("changed_copies") - F.col("cosmetic_copies"))
+    )

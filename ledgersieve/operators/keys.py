@@ -26,6 +26,8 @@ def spelling_collisions(rows: DataFrame, key: str) -> DataFrame:
     raw = column(key)
     plain = key_counts(rows.where(is_ascii(raw)), key).withColumn("_text", raw)
     other = key_counts(rows.where(~is_ascii(raw)), key).withColumn("_text", nfkc(raw))
+    # As one condition, the test for an empty key is not pushed down to call Python a second time.
+    collides = F.when(F.col("spellings") > 1, F.col("normal_key") != "")
     return (
         plain.union(other)
         .groupBy(trimmed_upper(F.col("_text")).alias("normal_key"))
@@ -34,7 +36,7 @@ def spelling_collisions(rows: DataFrame, key: str) -> DataFrame:
             F.sum("appearances").alias("row_count"),
             F.min_by(raw, F.struct(-F.col("appearances"), raw)).alias("commonest_spelling"),
         )
-        .where(F.when(F.col("spellings") > 1, F.col("normal_key") != ""))
+        .where(collides)
     )
 
 

@@ -60,7 +60,7 @@ def _measure(rows: DataFrame, feed: Feed) -> DataFrame:
         "_is_original",
         "_changed",
         column(feed.key).isNotNull().alias("has_key"),
-        F.datediff("_last", "_original._date").alias("lag"),
+        F.datediff("_last", "_original_place._date").alias("lag"),
     ).count()
     listed = ", ".join(
         f"'{name}', IF({covers}, {items}, NULL)" for name, (covers, items) in MEASURES.items()

@@ -162,6 +162,11 @@ GROUP BY column_name
 """
 
 
+def cosmetic_resends(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per column, how many changes touch only case, white space, Unicode form or list order."""
+    return copies.cosmetic_changes(ledger(spark, warehouse), LEDGER)
+
+
 def duplicate_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """The ledger's twelve-field duplicate report, as one row per number in it."""
     return report.flatten_report(report.duplicate_report(ledger(spark, warehouse), LEDGER))

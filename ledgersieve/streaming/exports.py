@@ -6,12 +6,13 @@ import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column, fingerprint
+from ledgersieve.functions.paths import with_source_date
 from ledgersieve.operators.duplicates import keyed
 from ledgersieve.plans.latest_table import LatestTable
 from ledgersieve.sinks.export import COMPRESSION
@@ -39,6 +40,11 @@ def _appending(rows: DataFrame, output: str) -> DataStreamWriter:
     )
 
 
+def read_appended(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that finished batches have appended in ``output``."""
+    return spark.read.parquet(f"{output}/{ROWS_NAME}")
+
+
 def start_export(
     rows: DataFrame, key: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -92,6 +98,6 @@ def start_latest_table(
     """Merge each batch into ``table``. A batch that is processed twice changes nothing."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, f"batch {batch_id}", whole_files=False)
+        table.merge(with_source_date(batch), f"batch {batch_id}", whole_files=False)
 
     return start(rows.sparkSession, rows.writeStream.foreachBatch(merge), output, interval)

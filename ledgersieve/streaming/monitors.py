@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersieve.functions.columns import column
-from ledgersieve.functions.paths import FILENAME, SOURCE_DATE
+from ledgersieve.functions.paths import FILENAME, SOURCE_DATE, with_source_date
 from ledgersieve.operators.duplicates import duplicate_timeline
 from ledgersieve.operators.schemas import feed_status, name_lists
 from ledgersieve.operators.versions import first_per_group
@@ -34,7 +34,8 @@ def start_timeline(
         written = export_parquet(touched, f"{output}/{UPDATES_NAME}/batch={batch_id}")
         log.info("Batch %s touched %s repeated keys.", batch_id, written.row_count)
 
-    writer = duplicate_timeline(rows, key).writeStream.outputMode("update").foreachBatch(publish)
+    timeline = duplicate_timeline(with_source_date(rows), key)
+    writer = timeline.writeStream.outputMode("update").foreachBatch(publish)
     return start(rows.sparkSession, writer, output, interval, state_per_key=True)
 
 
@@ -51,8 +52,10 @@ def start_delivery_health(
 
     The state has a row per file, so a file whose rows span batches is counted once.
     """
-    per_file = rows.groupBy(SOURCE_DATE, FILENAME).agg(
-        F.count("*").alias("rows"), F.count_if(column(key).isNull()).alias("null_keys")
+    per_file = (
+        with_source_date(rows)
+        .groupBy(SOURCE_DATE, FILENAME)
+        .agg(F.count("*").alias("rows"), F.count_if(column(key).isNull()).alias("null_keys"))
     )
 
     def publish(files: DataFrame, batch_id: int) -> None:

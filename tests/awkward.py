@@ -114,11 +114,11 @@ VALUES = {
         *(SIX_O_CLOCK + timedelta(seconds=s) for s in (-600, -0.5, 0, 0, 599, 600, 1200.000001)),
     ],
     "replaces_id": [*[None] * 40, *range(1, 150)],
-    "narrative": [None, "", "café", "café", "two\nlines", "😀😀"],
+    "narrative": [None, "", "caf\u00e9", "cafe\u0301", "two\nlines", "😀😀"],
     "tags": [None, [], [None], ["a"], ["a", None], [None, "a"], ["a", "b"], ["b", "a"], ["ab"]],
     "origin": [None, *({"channel": c, "terminal": t} for c in (None, "web") for t in (None, 1))],
 }
-TRANSACTION_IDS = [None, "", " ", "N/A", "n/a", "T1", " t1\t", "Ｔ１", " T1", "T 1", "ß", "SS"]
+TRANSACTION_IDS = [None, "", " ", "N/A", "n/a", "T1", " t1\t", "Ｔ１", "\u00a0T1", "T 1", "ß", "SS"]
 
 
 def _ledger_rows(rng: random.Random, filenames: list[str], earlier: list[dict]) -> list[dict]:

@@ -1,5 +1,7 @@
 """Duplicate analysis and removal, on ledgers small enough to check by hand."""
 
+import unicodedata
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -8,7 +10,8 @@ from ledgersieve import Feed, resolve_key
 from ledgersieve.operators import copies, duplicates, removal, volume
 from ledgersieve.operators.report import duplicate_report
 from ledgersieve.operators.versions import keep_latest
-from ledgersieve.queries.duplicates import duplicate_review_sample
+from ledgersieve.queries.common_sql import PAYLOAD_COLUMNS
+from ledgersieve.queries.duplicates import cosmetic_resends, duplicate_review_sample
 from ledgersieve.sources.tables import ledger
 from tests.support import date_of, delivered, grouped, read_rows, tuples
 
@@ -112,6 +115,29 @@ def test_maps_are_compared_whatever_their_order(spark):
     assert tuples(classified, "line_no", "changed_columns") == [(2, ""), (3, "flat,deep")]
 
 
+def test_cosmetic_changes_are_told_from_material_ones(spark, any_warehouse):
+    def meaning(value):
+        if isinstance(value, str):
+            return unicodedata.normalize("NFKC", value).upper().split()
+        return Counter(value) if isinstance(value, list) else value
+
+    rows = [row for row in read_rows(any_warehouse, "ledger_entries") if row[KEY] is not None]
+    rows.sort(key=lambda row: (date_of(row) or date.max, row["filename"], row["line_no"]))
+    changes = Counter(
+        (name, meaning(copy[name]) == meaning(original[name]))
+        for original, *later in grouped(rows, lambda row: row[KEY]).values()
+        for copy in later
+        for name in PAYLOAD_COLUMNS
+        if copy[name] != original[name]
+    )
+    assert changes["narrative", True] and changes["tags", True]
+    assert tuples(cosmetic_resends(spark, any_warehouse)) == [
+        (name, cosmetic + material, cosmetic, material)
+        for name in sorted({name for name, _ in changes})
+        for cosmetic, material in [(changes[name, True], changes[name, False])]
+    ]
+
+
 def test_removal_is_off_by_default(small_ledger):
     assert removal.handle_duplicates(small_ledger, FEED).working is small_ledger
     assert removal.handle_duplicates(small_ledger, FEED, remove=True).working.count() == 10

@@ -8,13 +8,13 @@ import pytest
 from ledgersieve import Feed
 from ledgersieve.functions.columns import fingerprint
 from ledgersieve.operators import validation, volume
-from ledgersieve.operators.bookkeeping import double_postings
+from ledgersieve.operators.bookkeeping import double_postings, epoch_micros
 from ledgersieve.operators.files import similar_files
 from ledgersieve.operators.history import as_known_on, version_history
 from ledgersieve.operators.schemas import schema_drift
 from ledgersieve.plans.quarantine import run_quarantine
 from ledgersieve.sources.tables import LEDGER, footers, ledger, table
-from tests.support import delivered, frame, tuples
+from tests.support import delivered, frame, settings, tuples
 
 
 @pytest.mark.parametrize(
@@ -76,6 +76,14 @@ def test_double_postings_are_found_across_instants_and_periods(spark):
     ]
 
 
+def test_posting_times_ignore_the_sessions_daylight_saving(spark):
+    moments = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(1, 1, 1), datetime(9999, 12, 31, 23)]
+    expected = [((moment - datetime(1970, 1, 1)) // timedelta.resolution,) for moment in moments]
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        rows = frame(spark, "posted_at timestamp_ntz", zip(moments))
+        assert tuples(rows.select(epoch_micros("posted_at"))) == sorted(expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_similar_files_are_exactly_those_at_or_over_the_threshold(spark, threshold):
