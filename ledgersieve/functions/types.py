@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     ByteType,
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     FloatType,
     IntegerType,
+    IntegralType,
     LongType,
     MapType,
     NullType,
     ShortType,
     StructField,
     StructType,
+    TimestampNTZType,
+    TimestampType,
 )
 
 # Within each family, every type holds the values of those before it.
-FAMILIES = ([ByteType(), ShortType(), IntegerType(), LongType()], [FloatType(), DoubleType()])
+FAMILIES = (
+    [ByteType(), ShortType(), IntegerType(), LongType()],
+    [ByteType(), ShortType(), IntegerType(), DoubleType()],
+    [FloatType(), DoubleType()],
+    [DateType(), TimestampNTZType()],
+)
 MAX_PRECISION = 38
+ANY_INTEGER = DecimalType(20, 0)
 
 
 def widened(first: DataType, other: DataType) -> DataType:
@@ -28,6 +40,10 @@ def widened(first: DataType, other: DataType) -> DataType:
     match first, other:
         case NullType(), _:
             return other
+        case IntegralType(), DecimalType():
+            return widened(other, ANY_INTEGER)
+        case DecimalType(), IntegralType():
+            return widened(first, ANY_INTEGER)
         case DecimalType(), DecimalType():
             scale = max(first.scale, other.scale)
             precision = scale + max(first.precision - first.scale, other.precision - other.scale)
@@ -53,6 +69,8 @@ def widened(first: DataType, other: DataType) -> DataType:
 def reads_as(stored: DataType, wanted: DataType) -> bool:
     """Whether Spark's Parquet reader turns ``stored`` into ``wanted`` by itself."""
     match stored, wanted:
+        case IntegralType(), DecimalType():
+            return reads_as(ANY_INTEGER, wanted)
         case ArrayType(), ArrayType():
             return reads_as(stored.elementType, wanted.elementType)
         case MapType(), MapType():
@@ -62,3 +80,12 @@ def reads_as(stored: DataType, wanted: DataType) -> bool:
             types = {field.name.lower(): field.dataType for field in stored}
             return all(reads_as(types.get(f.name.lower(), f.dataType), f.dataType) for f in wanted)
     return widened(stored, wanted) == wanted == widened(wanted, stored) and stored != NullType()
+
+
+def from_nanos(nanos: Column, wanted: DataType) -> Column:
+    """Nanoseconds since 1970 as a timestamp with or without a zone, cut to microseconds."""
+    instant = F.timestamp_micros(F.floor(nanos.cast(ANY_INTEGER) / 1000).cast("long"))
+    if wanted == TimestampType():
+        return instant
+    elapsed = F.make_dt_interval(secs=F.unix_micros(instant).cast(ANY_INTEGER) / 1_000_000)
+    return F.lit("1970-01-01").cast(TimestampNTZType()) + elapsed

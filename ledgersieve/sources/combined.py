@@ -18,9 +18,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from ledgersieve.functions.columns import column
 from ledgersieve.functions.paths import FILENAME, path_order
-from ledgersieve.functions.types import reads_as, widened
+from ledgersieve.functions.types import from_nanos, reads_as, widened
 from ledgersieve.sources.deliveries import DeliveryFolder
-from ledgersieve.sources.footers import read_footers
+from ledgersieve.sources.footers import NANOS, read_footers
 
 
 class Variant(NamedTuple):
@@ -32,6 +32,11 @@ class Variant(NamedTuple):
     type_name: str
     files: int
 
+    @property
+    def untyped(self) -> bool:
+        """Whether the writer saw only nulls or empty lists, and so could not name a type."""
+        return self.type_name in ("void", "array<void>")
+
 
 @dataclass(frozen=True)
 class Combined:
@@ -88,23 +93,42 @@ def _exceptions(footers: DataFrame, misfits: Sequence[Variant]) -> dict[tuple, l
     return groups
 
 
+def _common_schema(stored: Mapping[Variant, DataType]) -> StructType:
+    """The columns in order of first occurrence, each in its first type, widened for the others."""
+    per_column = defaultdict(list)
+    for variant in stored:
+        per_column[variant.name.lower()].append(variant)
+    schema = StructType()
+    for variants in per_column.values():
+        # Spark takes untyped and nanosecond columns for integers, so others are asked first.
+        typed = [variant for variant in variants if not variant.untyped] or variants
+        telling = [variant for variant in typed if variant.type_name != NANOS] or typed
+        schema.add(variants[0].name, reduce(widened, map(stored.get, telling)))
+    return schema
+
+
 def _read_and_cast(
     folder: DeliveryFolder,
     filenames: Sequence[str],
     schema: StructType,
-    stored: Mapping[str, DataType],
+    misfits: Mapping[Variant, DataType],
     numbered: bool,
 ) -> DataFrame:
-    """Read files in which the ``stored`` columns, named in lower case, have unrelated types."""
-    as_stored = [StructField(f.name, stored.get(f.name.lower(), f.dataType)) for f in schema]
+    """Read files with their ``misfits`` as stored, and then cast those to the schema's types."""
+    wanted = {field.name.lower(): field for field in schema}
+    stored = {variant.name.lower(): data_type for variant, data_type in misfits.items()}
+    as_stored = [StructField(f.name, stored.get(name, f.dataType)) for name, f in wanted.items()]
     rows = folder.read(StructType(as_stored), filenames, numbered)
-    for field in schema:
-        if field.name.lower() in stored:
-            name = folder.rename.get(field.name, field.name)
-            try:
-                rows = rows.withColumn(name, column(name).try_cast(field.dataType))
-            except AnalysisException:
-                rows = rows.withColumn(name, F.lit(None).cast(field.dataType))
+    for variant in misfits:
+        field = wanted[variant.name.lower()]
+        name = folder.rename.get(field.name, field.name)
+        value = column(name)
+        if variant.type_name == NANOS:
+            value = from_nanos(value, field.dataType)
+        try:
+            rows = rows.withColumn(name, value.try_cast(field.dataType))
+        except AnalysisException:
+            rows = rows.withColumn(name, F.lit(None).cast(field.dataType))
     return rows
 
 
@@ -133,9 +157,8 @@ def combine(
         for variant in variants
         if variant.name.lower() in wanted
     }
-    alone = {variant: StructType().add(variant.name, kind) for variant, kind in stored.items()}
-    schema = reduce(widened, alone.values()) if schema is None else schema
-    misfits = [variant for variant in stored if not reads_as(alone[variant], schema)]
+    schema = _common_schema(stored) if schema is None else schema
+    misfits = [v for v in stored if not reads_as(StructType().add(v.name, stored[v]), schema)]
 
     rows = folder.read(schema, numbered=numbered)
     # Spark lists zero-byte files but opens none, so they show only in this count.
@@ -144,10 +167,11 @@ def combine(
         groups = _exceptions(footers, misfits)
         rows = rows.where(~F.col(FILENAME).isin([n for names in groups.values() for n in names]))
         for odd in filter(None, groups):
-            types = {variant.name.lower(): stored[variant] for variant in odd}
+            types = {variant: stored[variant] for variant in odd}
             rows = rows.union(_read_and_cast(folder, groups[odd], schema, types, numbered))
     dropped = (variant for variant in variants if variant not in stored)
-    return Combined(rows, _files_per_name(dropped), _files_per_name(misfits), unreadable)
+    converted = (variant for variant in misfits if not variant.untyped)
+    return Combined(rows, _files_per_name(dropped), _files_per_name(converted), unreadable)
 
 
 def read_deliveries(

@@ -24,7 +24,8 @@ FOOTER_SCHEMA = (
 MAGIC = b"PAR1"
 TRAILER_BYTES = 8
 # Timestamps that Spark reads unlike the others. Parquet has no seconds, so that unit marks INT96.
-TIMESTAMP_NAMES = {"ns": "timestamp_nanos", "s": "timestamp"}
+NANOS = "timestamp_nanos"
+TIMESTAMP_NAMES = {"ns": NANOS, "s": "timestamp"}
 
 
 def read_footers(folder: DeliveryFolder, feed: str | None = None) -> DataFrame:

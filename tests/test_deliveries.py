@@ -1,6 +1,7 @@
 """Reading real folder trees: paths, footers and drifted columns."""
 
 from dataclasses import replace
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -128,6 +129,27 @@ def test_types_widen_to_hold_every_file(folder):
     ]
 
 
+MOMENT = datetime(1969, 1, 1, 1, 2, 3, 4)
+
+
+@pytest.mark.parametrize(
+    ("first", "second", "values"),
+    [
+        ([None], ["x"], [None, "x"]),
+        ([[]], [["x"]], [[], ["x"]]),
+        ([2**63 - 1], [Decimal("2.5")], [2**63 - 1, Decimal("2.5")]),
+        ([Decimal("2.5")], pa.array([1], pa.int8()), [Decimal("2.5"), 1]),
+        ([-1], pa.array([2**64 - 1], pa.uint64()), [-1, 2**64 - 1]),
+        (pa.array([1], pa.int16()), [2.5], [1, 2.5]),
+        ([MOMENT.date()], [MOMENT], [datetime(1969, 1, 1), MOMENT]),
+        (pa.array([MOMENT], pa.timestamp("ns")), [MOMENT], [MOMENT, MOMENT]),
+    ],
+)
+def test_a_poorer_type_in_the_first_file_loses_no_later_value(folder, first, second, values):
+    rows = read_deliveries(deliver(folder, a={"value": first}, b={"value": second}))
+    assert [value for _, value in tuples(rows, "filename", "value")] == values
+
+
 def test_unrelated_types_are_cast_and_reported(folder):
     deliver(
         folder,
