@@ -84,8 +84,7 @@ def reads_as(stored: DataType, wanted: DataType) -> bool:
 
 def from_nanos(nanos: Column, wanted: DataType) -> Column:
     """Nanoseconds since 1970 as a timestamp with or without a zone, cut to microseconds."""
-    instant = F.timestamp_micros(F.floor(nanos.cast(ANY_INTEGER) / 1000).cast("long"))
+    micros = F.call_function("div", nanos - F.pmod(nanos, 1000), F.lit(1000))
     if wanted == TimestampType():
-        return instant
-    elapsed = F.make_dt_interval(secs=F.unix_micros(instant).cast(ANY_INTEGER) / 1_000_000)
-    return F.lit("1970-01-01").cast(TimestampNTZType()) + elapsed
+        return F.timestamp_micros(micros)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * micros

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.feed import Feed
-from ledgersieve.functions.columns import column
+from ledgersieve.functions.columns import column, quoted
 from ledgersieve.operators.skew import FOLLOWED, PREVIOUS, link_previous, lookup
 from ledgersieve.operators.versions import current_rows
 
@@ -17,8 +17,8 @@ WINDOWS_PER_PERIOD = 36
 
 def epoch_micros(moment: str) -> Column:
     """Microseconds since 1970 on the sender's clock, whatever the session's time zone."""
-    seconds = (column(moment) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(19,6)")
-    return (seconds * MICROS).cast("long")
+    elapsed = f"{quoted(moment)} - TIMESTAMP_NTZ '1970-01-01'"
+    return F.expr(f"({elapsed}) div INTERVAL '0.000001' SECOND")
 
 
 def double_postings(entries: DataFrame, feed: Feed, within_seconds: int = 600) -> DataFrame:

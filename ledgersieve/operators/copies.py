@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column, comparable, packed, same_value
@@ -17,6 +17,8 @@ from ledgersieve.functions.text import plain_form
 from ledgersieve.operators.duplicates import keyed
 from ledgersieve.operators.skew import with_key_aggregates
 
+CHANGE_TYPE = "struct<column_name: string, before: string, after: string, reordered: boolean>"
+
 
 def compare_to_original(rows: DataFrame, feed: Feed, **per_key: Column) -> DataFrame:
     """Set each row beside its key's original, with null as one key, in a single shuffle.
@@ -77,13 +79,16 @@ def changed_columns(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _same_meaning(left: Column, right: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
-        return plain_form(left) == plain_form(right)
-    if isinstance(data_type, ArrayType):
-        left, right = (F.sort_array(comparable(items, data_type)) for items in (left, right))
-        return left == right
-    return F.lit(False)
+def _describe_change(field: StructField) -> Column:
+    """What it takes to assess a change: the two texts, or whether a list was only reordered."""
+    before, after = (F.col(side)[field.name] for side in ("_original_payload", "_payload"))
+    reordered = F.lit(False)
+    if isinstance(field.dataType, ArrayType):
+        was, now = (F.sort_array(comparable(items, field.dataType)) for items in (before, after))
+        reordered = was == now
+    if not isinstance(field.dataType, StringType):
+        before = after = F.lit(None)
+    return F.struct(F.lit(field.name), before, after, reordered).cast(CHANGE_TYPE)
 
 
 def cosmetic_changes(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -92,21 +97,16 @@ def cosmetic_changes(rows: DataFrame, feed: Feed) -> DataFrame:
     A change is cosmetic if it touches only the case, white space or Unicode form of a text, or the
     order of a list. Many of these point at the sender's formatting and not at its bookkeeping.
     """
-    mine, first = F.col("_payload"), F.col("_original_payload")
-    verdicts = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            _same_meaning(mine[field.name], first[field.name], field.dataType).alias("cosmetic"),
-        )
-        for field in feed.payload(rows)
-    ]
+    changes = F.array(*map(_describe_change, feed.payload(rows))).cast(f"array<{CHANGE_TYPE}>")
+    cosmetic = F.col("reordered") | (plain_form(F.col("before")) == plain_form(F.col("after")))
     return (
         compare_to_original(keyed(rows, feed.key), feed)
-        .where(F.size("_changed") > 0)
-        .select("_changed", F.array(*verdicts).alias("verdicts"))
-        .select("_changed", F.inline_outer("verdicts"))
+        .select("_changed", F.inline_outer(F.when(F.size("_changed") > 0, changes)))
         .where(F.array_contains("_changed", F.col("column_name")))
+        .groupBy("column_name", "before", "after", "reordered")
+        .count()
+        .withColumn("cosmetic", F.when(cosmetic, F.col("count")).otherwise(0))
         .groupBy("column_name")
-        .agg(F.count("*").alias("changed_copies"), F.count_if("cosmetic").alias("cosmetic_copies"))
+        .agg(F.sum("count").alias("changed_copies"), F.sum("cosmetic").alias("cosmetic_copies"))
         .withColumn("material_copies", F.col("changed_copies") - F.col("cosmetic_copies"))
     )
