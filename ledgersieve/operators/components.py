@@ -52,11 +52,12 @@ def _local_roots(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFrame
             yield collapse(pa.Table.from_batches(held))
 
     hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    return hashed.mapInArrow(collapse_pieces, "node string, root string")
+    node_type = edges.schema["a"].dataType.simpleString()
+    return hashed.mapInArrow(collapse_pieces, f"node {node_type}, root {node_type}")
 
 
 def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIECE) -> DataFrame:
-    """Label every ``node`` of the edges ``a``-``b``, both text, with a member of its ``component``.
+    """Label every ``node`` of the edges ``a``-``b`` with a member of its ``component``.
 
     In each pass, tasks collapse their own edges to one root per local component. A node seen by
     several tasks ties their roots together, and those ties are the next, smaller graph. A hub thus

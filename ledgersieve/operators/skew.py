@@ -35,7 +35,7 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, "1000"))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -73,7 +73,7 @@ class HeavyKeys:
 
 def heavy_keys(rows: DataFrame, key: str) -> HeavyKeys:
     """Find the keys with too many rows for one task."""
-    parts = min(max(_shuffle_partitions(rows.sparkSession), MIN_PARTS), MAX_PARTS)
+    parts = min(max(shuffle_partitions(rows.sparkSession), MIN_PARTS), MAX_PARTS)
     frequent = frequent_values(rows, F.xxhash64(column(key)), 1 / parts)
     counts = dict(frequent.where(F.col("count") > slice_rows(rows.sparkSession)).collect())
     return HeavyKeys(tuple(sorted(counts)), max(counts.values(), default=0))
@@ -134,7 +134,7 @@ def lookup(
     if fits_broadcast(table) or not (heavy := heavy_keys(weighed_on, key)):
         return rows.join(table, [key], "left").selectExpr(*in_order)
     spark = rows.sparkSession
-    most_slices = 4 * _shuffle_partitions(spark)
+    most_slices = 4 * shuffle_partitions(spark)
     wanted = math.ceil(heavy.most_rows / slice_rows(spark))
     slices = F.when(heavy.include(key), min(wanted, most_slices)).otherwise(1)
     sliced = rows.withColumn("_slice", F.pmod(F.hash(*spread_by), slices))

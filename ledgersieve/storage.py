@@ -62,15 +62,18 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Write a small file, replacing an earlier one."""
         system, path = self._resolve()
         stream = system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
