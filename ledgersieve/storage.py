@@ -36,6 +36,11 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def overlaps(self, other: Location) -> bool:
         """Whether the two are the same, or one lies inside the other."""
         mine, theirs = (f"{place.uri().rstrip('/')}/" for place in (self, other))
