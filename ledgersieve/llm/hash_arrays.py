@@ -51,6 +51,9 @@ class _Shard:
         self._directory, self._rests, self._codes, rows = (part.values.to_numpy() for part in stored)
         self._rows = rows.reshape(-1, width)
 
+    def all_rows(self) -> np.ndarray:
+        return self._rows.take(self._codes, axis=0)
+
     def get(self, keys: np.ndarray) -> np.ndarray:
         if not len(self._rests):
             return self._rows[np.zeros(len(keys), np.int64)]
@@ -131,6 +134,10 @@ class HashArrays:
                 self._mapped[shard] = _Shard(file.read_buffer(), self.width)
         return self._mapped[shard]
 
+    def shard_rows(self, shard: int) -> np.ndarray:
+        """The numbers of every key in one shard."""
+        return self._open(shard).all_rows()
+
     def get(self, keys: np.ndarray) -> Iterator[np.ndarray]:
         """Each column's values for the keys; 0 for keys that are not in the table."""
         order, parts = group_by_shard(keys, self.shards)

@@ -19,8 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.batches import (
@@ -34,11 +33,9 @@ from ledgersieve.llm.batches import (
 from ledgersieve.llm.gram_blocks import BLOCK_SCHEMA, Grams, deal, sum_shards
 from ledgersieve.llm.hash_arrays import HashArrays
 from ledgersieve.llm.words import hash_rows, spaced_out, split_words
-from ledgersieve.storage import Location, literal_path, scratch_folder
-from ledgersieve.workers import arrow_path
+from ledgersieve.storage import Location, scratch_folder
 
 MODEL_FILE = "model.json"
-TALLY_SCHEMA = "size long, total long, ones long, twos long, threes long, fours long, grams long"
 END_HASH = 0
 UNKNOWN_ID, START_ID, FIRST_WORD_ID = 0, 1, 2
 # For counts of 1, 2 and more, where a corpus is too small or odd for the usual estimates.
@@ -162,29 +159,21 @@ def _count_words(texts: DataFrame, vocabulary: HashArrays) -> int:
 
 
 def _store_order(
-    tables: list[HashArrays], tallies: str, shard: int, keys: np.ndarray, grams: Grams
+    tables: list[HashArrays], shard: int, keys: np.ndarray, grams: Grams
 ) -> Iterator[pa.RecordBatch]:
-    """Store a shard and its counts of counts, and pass on what it adds to the order below."""
+    """Store a shard, and tell the order below of each n-gram's suffix and of its context."""
     size, count = len(grams.words), grams.counts[0]
     tables[size - 1].write_shard(shard, keys, grams.counts)
-    tally = [size, int(count.sum()), *(int((count == k).sum()) for k in range(1, 5)), len(count)]
-    system, folder = arrow_path(tallies)
-    system.create_dir(folder)
-    draft = f"{folder}/_{uuid.uuid4().hex}"
-    names = [column.split()[0] for column in TALLY_SCHEMA.split(",")]
-    pq.write_table(pa.table([[number] for number in tally], names), draft, filesystem=system)
-    system.move(draft, f"{folder}/{size}-{shard}.parquet")
     if size > 1:
-        none, one = np.zeros(len(count), bool), np.ones(len(count), bool)
-        shards = tables[size - 2].shards
-        yield deal(Grams(grams.words[1:], [one, none, none, none, none]), shards)
-        yield deal(Grams(grams.words[:-1], [none, count, count == 1, count == 2, count > 2]), shards)
+        none, shards = np.zeros(len(count), bool), tables[size - 2].shards
+        # A run of start marks is only ever a context, and has a count of 0.
+        yield deal(Grams(grams.words[1:], [count > 0, none, none, none, none]), shards)
+        as_extension = [none, count, count == 1, count == 2, count > 2]
+        yield deal(Grams(grams.words[:-1], as_extension), shards)
 
 
-def _count_grams(
-    texts: DataFrame, vocabulary: HashArrays, tables: list[HashArrays], tallies: Location
-) -> list:
-    """Store all tables, and return each order's counts of counts."""
+def _count_grams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArrays]) -> None:
+    """Store the tables of all orders, in one job."""
 
     def grams_of(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         hashes, counts = _tokens(rows["text"])
@@ -193,13 +182,33 @@ def _count_grams(
         yield deal(grams, tables[-1].shards)
 
     blocks = map_texts(texts, grams_of, BLOCK_SCHEMA, MODEL_SLICE_BYTES)
-    store = partial(_store_order, tables, tallies.uri())
     for size, table in reversed(list(enumerate(tables, 1))):
-        blocks = sum_shards(blocks, table.shards, size, table.width, store)
+        blocks = sum_shards(blocks, table.shards, size, table.width, partial(_store_order, tables))
     blocks.write.format("noop").mode("append").save()
-    stored = texts.sparkSession.read.schema(TALLY_SCHEMA).parquet(literal_path(tallies.path))
-    sums = [F.sum(name).alias(name) for name in stored.columns[1:]]
-    return sorted(stored.groupBy("size").agg(*sums).collect())
+
+
+def _counts_of_counts(spark: SparkSession, tables: list[HashArrays]) -> list[Row]:
+    """Per order, the total count, and the n-grams with counts of 1 to 4 and with any."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (number for batch in batches for number in batch["id"].to_pylist()):
+            for size, table in enumerate(tables, 1):
+                if shard < table.shards:
+                    counts, grams = np.unique(table.shard_rows(shard)[:, 0], return_counts=True)
+                    sizes = np.full(len(counts), size)
+                    yield pa.record_batch({"size": sizes, "c": counts.astype(int), "grams": grams})
+
+    shards = spark.range(max(table.shards for table in tables))
+    count, grams = F.col("c"), F.col("grams")
+    kinds = {"ones": count == 1, "twos": count == 2, "threes": count == 3, "fours": count == 4}
+    sums = {"total": count, "grams": count > 0, **kinds}
+    found = (
+        shards.mapInArrow(tally, "size long, c long, grams long")
+        .union(spark.range(1, len(tables) + 1, numPartitions=1).selectExpr("id", "0", "0"))
+        .groupBy("size")
+        .agg(*(F.sum(grams * value.cast("long")).alias(name) for name, value in sums.items()))
+    )
+    return sorted(found.collect())
 
 
 def train_kneser_ney(
@@ -236,7 +245,8 @@ def train_kneser_ney(
         table(f"order-{size}", tokens if size > 1 else 2 * entries, 5 if size < order else 1)
         for size in range(1, order + 1)
     ]
-    tallies = _count_grams(texts, vocabulary.mappable(spark), tables, place / "tallies")
+    _count_grams(texts, vocabulary.mappable(spark), tables)
+    tallies = _counts_of_counts(spark, tables)
 
     words = tallies[0]
     described = {
