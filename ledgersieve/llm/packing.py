@@ -4,8 +4,9 @@ The rule (Csirik and others, 2006) is online. It keeps the number of open window
 level, and puts each piece where the sum of the squares of those numbers ends up least. That keeps a
 stock of gaps of all sizes, so that most later pieces can close a window exactly.
 
-Pieces are dealt by hash into lanes, which are packed independently and in a fixed order. The result
-therefore depends on neither the partitioning of the input nor on tasks being run again.
+Pieces are dealt by hash into lanes, which are packed independently. They arrive there longest first,
+since gaps that are opened near a lane's end would stay empty, and no placement is ever revised. The
+result depends on neither the partitioning of the input nor on tasks being run again.
 """
 
 from __future__ import annotations
@@ -132,7 +133,7 @@ def assign_windows(pieces: DataFrame, lanes: int, capacity: int = WINDOW_TOKENS)
         packed.withColumn("arrival", F.xxhash64("piece"))
         .withColumn("lane", F.pmod("arrival", lanes))
         .repartitionById(tasks, F.pmod("lane", tasks).cast("int"))
-        .sortWithinPartitions("lane", "arrival")
+        .sortWithinPartitions("lane", F.desc("piece.length"), "arrival")
     )
     schema = StructType(list(packed.schema)).add("sequence_id", "long").add("offset", "long")
     return in_lanes.mapInArrow(place, schema).select("piece.*", "sequence_id", "offset")
