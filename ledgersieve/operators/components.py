@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,23 +62,28 @@ def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIEC
 
     In each pass, tasks collapse their own edges to one root per local component. A node seen by
     several tasks ties their roots together, and those ties are the next, smaller graph. A hub thus
-    leaves each task as one row, and a long path shrinks by a constant factor per pass. Every pass
-    is written to shared storage, so a lost executor costs one pass at most.
+    leaves each task as one row, and a long path shrinks by a constant factor per pass. Edges are
+    counted, and get as many tasks as they fill pieces, so the last pass is the one in which they
+    fit a single piece. Every pass is written to shared storage; a lost executor costs one at most.
     """
-    passes, ties = [], None
+
+    def roots_of(edges: DataFrame, count: int) -> DataFrame:
+        tasks = max(math.ceil(count / edges_per_piece), 1)
+        pieces = (edges.distinct() if tasks > 1 else edges).coalesce(tasks)
+        # Sorting makes a retried task cut the same pieces, and puts neighbours in one piece.
+        return _local_roots(pieces.sortWithinPartitions("b", "a"), len(passes), edges_per_piece)
+
+    passes = []
     leader = F.min_by("root", F.struct(F.xxhash64("root"), "root")).over(Window.partitionBy("node"))
     is_tie = F.col("root") != F.col("component")
-    while ties != 0:
-        # Sorting makes a retried task cut the same pieces, and puts neighbours in one piece.
-        pieces = edges.select("a", "b").distinct().sortWithinPartitions("b", "a")
-        roots = _local_roots(pieces, len(passes), edges_per_piece)
-        merged, ties = materialize_measuring(
-            roots.withColumn("component", leader).distinct(), "components", F.count_if(is_tie)
-        )
+    edges, count = materialize_measuring(edges.select("a", "b"), "edges", F.count("*"))
+    while count > edges_per_piece:
+        led = roots_of(edges, count).withColumn("component", leader).distinct()
+        merged, count = materialize_measuring(led, "components", F.count_if(is_tie))
         passes.append(merged.where(~is_tie).drop("root"))
         edges = merged.where(is_tie).select(F.col("root").alias("a"), F.col("component").alias("b"))
 
-    labels = passes.pop()
+    labels = materialize(roots_of(edges, count).toDF("node", "component"), "components")
     for earlier in reversed(passes):
         joined = lookup(earlier, labels.toDF("component", "final"), "component", ["node"])
         final = F.coalesce("final", "component").alias("component")

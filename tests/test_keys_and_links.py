@@ -60,7 +60,8 @@ def test_linked_key_groups(spark, any_warehouse):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_components_of_a_long_path_a_hub_and_scattered_pairs(spark):
+@pytest.mark.parametrize("edges_per_piece", [150, 1000])
+def test_components_of_a_long_path_a_hub_and_scattered_pairs(spark, edges_per_piece):
     rng = random.Random(0)
     edges = [
         *((f"path {n}", f"path {n + 1}") for n in range(300)),
@@ -68,7 +69,8 @@ def test_components_of_a_long_path_a_hub_and_scattered_pairs(spark):
         *((str(rng.randrange(400)), str(rng.randrange(400))) for _ in range(200)),
         ("alone", "alone"),
     ]
-    labels = connected_components(frame(spark, "a string, b string", edges)).collect()
+    graph = frame(spark, "a string, b string", edges)
+    labels = connected_components(graph, edges_per_piece).collect()
     found = grouped(labels, lambda row: row.component).values()
     assert len(labels) == len({row.node for row in labels})
     assert {frozenset(row.node for row in rows) for rows in found} == components_by_search(edges)
