@@ -105,7 +105,7 @@ def _table_entries(nodes: DataFrame) -> DataFrame:
     """Each ``node`` with its ``bucket`` in every table in which it could have company.
 
     A half key that no other node has cannot be part of a shared table key, which spares most nodes
-    all their entries.
+    all their entries. ``second`` is the greater of the two half keys that make the bucket.
     """
     lonely = (
         nodes.select("node", F.explode("halves").alias("half"))
@@ -115,24 +115,24 @@ def _table_entries(nodes: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_list("half").alias("lonely"))
     )
-    shared = F.coalesce(F.array_except("halves", "lonely"), "halves").alias("halves")
+    shared = F.sort_array(F.coalesce(F.array_except("halves", "lonely"), "halves")).alias("halves")
     sociable = nodes.join(lonely, "node", "left").select("node", shared).where("size(halves) > 1")
     later = F.slice("halves", F.col("pos") + 2, F.size("halves"))
     return (
         materialize(sociable, "shared_halves")
         .select("node", "halves", F.posexplode("halves"))
-        .select("node", "col", F.explode(later).alias("other"))
-        .select("node", F.xxhash64("col", "other").alias("bucket"))
+        .select("node", "col", F.explode(later).alias("second"))
+        .select("node", "second", F.xxhash64("col", "second").alias("bucket"))
     )
 
 
 def _members(entries: DataFrame) -> DataFrame:
     """The entries of shared buckets, with their ``pivot`` and ``size``.
 
-    Of buckets with the very same members, in whichever tables, one is enough.
+    Of buckets with the very same members, in whichever tables, that of the least ``second`` will do.
     """
     buckets = (
-        entries.groupBy("bucket")
+        entries.groupBy("bucket", "second")
         .agg(
             F.min("node").alias("pivot"),
             F.count("*").alias("size"),
@@ -140,10 +140,10 @@ def _members(entries: DataFrame) -> DataFrame:
         )
         .where("size > 1")
         .groupBy("pivot", "size", "roster")
-        .agg(F.min("bucket").alias("bucket"))
+        .agg(F.min_by("bucket", "second").alias("bucket"), F.min("second").alias("second"))
         .drop("roster")
     )
-    seated = lookup(entries, materialize(buckets, "buckets"), "bucket", ["node"])
+    seated = lookup(entries.drop("second"), materialize(buckets, "buckets"), "bucket", ["node"])
     return materialize(seated.where("size IS NOT NULL"), "members")
 
 
@@ -161,7 +161,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> Da
             }
         )
 
-    wanted = materialize(wanted.select("node", "set_id", "doc_id"), "candidates")
+    wanted = materialize(wanted.select("node", "set_id", "doc_id", "halves"), "candidates")
     texts = Screen(wanted.select("doc_id")).passed(docs).select(whole_text())
     schema = "set_id binary, n_shingles long, parity binary, shingles binary"
     sets = map_texts(texts, spell_out, schema).dropDuplicates(["set_id"])
@@ -193,9 +193,9 @@ def _tiles(members: DataFrame, labels: DataFrame, sets: DataFrame, side: int) ->
 
     The blocks of a large bucket's largest group come last, and are not paired with one another.
     """
-    component = F.coalesce("component", "node")
+    component = F.coalesce("component", "node").alias("component")
     rest = members.where("size > 2 AND node != pivot").join(labels, "node", "left")
-    rest = materialize(rest.select("bucket", "node", component.alias("component")), "unsettled")
+    rest = materialize(rest.select("bucket", "second", "node", component), "unsettled")
     mixed = (
         rest.groupBy("bucket", "component")
         .count()
@@ -209,7 +209,7 @@ def _tiles(members: DataFrame, labels: DataFrame, sets: DataFrame, side: int) ->
     draw = F.xxhash64("node")
     block = F.when(in_major, minor + F.pmod(draw, major)).otherwise(F.pmod(draw, minor))
     partners = F.sequence(F.lit(0), F.when(in_major, minor).otherwise(minor + major) - 1)
-    member = F.struct("block", "node", "component", "n_shingles", "parity")
+    member = F.struct("block", "node", "component", "n_shingles", "halves", "parity")
     return (
         lookup(rest, mixed, "bucket", ["node"])
         .where("all IS NOT NULL")
@@ -218,6 +218,7 @@ def _tiles(members: DataFrame, labels: DataFrame, sets: DataFrame, side: int) ->
         .withColumn("partner", F.explode(partners))
         .groupBy(
             "bucket",
+            "second",
             F.least("block", "partner").alias("low"),
             F.greatest("block", "partner").alias("high"),
         )
@@ -225,32 +226,40 @@ def _tiles(members: DataFrame, labels: DataFrame, sets: DataFrame, side: int) ->
     )
 
 
-def _open_pairs(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs from different groups that their parity bits cannot rule out."""
-
-    def within(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        *numbers, parities = batch["members"].values.flatten()
-        block, node, component, size = (column.to_numpy() for column in numbers)
-        stretches = pairwise(batch["members"].offsets.to_pylist())
-        for low, high, (start, end) in zip(batch["low"].tolist(), batch["high"].tolist(), stretches):
-            bits = shingles.folded_parities(parities[start:end].to_pylist())
-            lows, highs = (start + np.flatnonzero(block[start:end] == at) for at in (low, high))
-            across = bits[highs - start]
-            step = max(COMPARED_WORDS_AT_ONCE // max(across.size, 1), 1)
-            for first in range(0, len(lows), step):
-                down = lows[first : first + step, None]
-                differing = np.bitwise_count(bits[down - start] ^ across).sum(2, dtype=np.int64)
-                differing = np.maximum(differing, abs(size[down] - size[highs]))
-                possible = shingles.similar_enough(size[down] + size[highs], differing, threshold)
-                rows, columns = np.nonzero(possible & (component[down] != component[highs]))
-                if len(rows):
-                    yield np.sort([node[down[rows, 0]], node[highs[columns]]], axis=0)
+def _tile_pairs(
+    members: pa.StructArray, low: int, high: int, second: int, threshold: Fraction
+) -> Iterator[np.ndarray]:
+    """The pairs from different groups that their parity bits cannot rule out.
+
+    Two sets may meet in many tables. They are a pair only in that of their two least shared halves.
+    """
+    *numbers, halves, parities = members.flatten()
+    block, node, component, size = (column.to_numpy() for column in numbers)
+    halves = halves.flatten().to_numpy().reshape(len(node), -1)
+    bits = shingles.folded_parities(parities.to_pylist())
+    lows, across = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    step = max(COMPARED_WORDS_AT_ONCE // bits.size, 1)
+    for down in np.split(lows[:, None], range(step, len(lows), step)):
+        differing = np.bitwise_count(bits[down] ^ bits[across]).sum(2, dtype=np.int64)
+        differing = np.maximum(differing, abs(size[down] - size[across]))
+        possible = shingles.similar_enough(size[down] + size[across], differing, threshold)
+        possible &= (component[down] != component[across]) & ((low < high) | (down < across))
+        rows, columns = np.nonzero(possible)
+        a, b = down[rows, 0], across[columns]
+        met_first = ((halves[a] == halves[b]) & (halves[a] < second)).sum(1) == 1
+        yield node[np.stack([a, b])[:, met_first]]
 
+
+def _open_pairs(tiles: DataFrame, threshold: Fraction) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (pa.record_batch({"a": a, "b": b}) for a, b in within(batch))
+            places = batch.select(["low", "high", "second"]).to_pylist()
+            for members, place in zip(batch["members"], places):
+                for a, b in _tile_pairs(members.values, threshold=threshold, **place):
+                    if len(a):
+                        yield pa.record_batch({"a": a, "b": b})
 
-    return tiles.mapInArrow(search, PAIR_SCHEMA).distinct()
+    return tiles.mapInArrow(search, PAIR_SCHEMA)
 
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -260,15 +269,14 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     sets = _full_sets(docs, nodes.join(members, "node", "left_semi"), similarity)
 
     to_pivots = members.where("node != pivot").selectExpr("node AS a", "pivot AS b").distinct()
-    links = materialize(_confirmed(materialize(to_pivots, "pairs"), sets, threshold), "links")
-    labels = connected_components(links)
+    labels = connected_components(_confirmed(materialize(to_pivots, "pairs"), sets, threshold))
 
     tiles = _tiles(members, labels, sets, similarity.tile_members)
     pairs, count = materialize_measuring(_open_pairs(tiles, threshold), "pairs", F.count("*"))
     if not count:
         return labels
     further = _confirmed(pairs, sets, threshold).union(labels.select("node", "component"))
-    return connected_components(materialize(further, "links"))
+    return connected_components(further)
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
