@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -20,7 +21,8 @@ from ledgersieve.storage import materialize_measuring
 
 log = logging.getLogger(__name__)
 
-MAX_CATEGORIES = 200
+# Every category is hashed to one of these, which bounds the model and leaves no category out.
+CATEGORY_SLOTS = 1 << 20
 SCORE_DECIMALS = 4
 
 
@@ -40,48 +42,44 @@ class Scored(NamedTuple):
     quality: Quality
 
 
-class Term(NamedTuple):
-    """One input of the regression: a numeric feature, or one ``category`` of another feature."""
+def _number(feature: str) -> Column:
+    return or_zero(column(feature).cast("double"))
 
-    feature: str
-    category: str | None = None
 
-    def value(self) -> Column:
-        feature = column(self.feature)
-        number = feature if self.category is None else feature.cast("string") == self.category
-        return or_zero(number.cast("double"))
+def _slots(features: Sequence[str]) -> Column:
+    """The slots of a row's categories, as text."""
+    hashes = (F.xxhash64(F.lit(name), column(name).cast("string")) for name in features)
+    slots = [
+        F.when(column(name).isNotNull(), F.pmod(hashed, CATEGORY_SLOTS))
+        for name, hashed in zip(features, hashes)
+    ]
+    return F.array_compact(F.array(*slots).cast("array<string>"))
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Log-odds as an intercept and a readable weight per term; scoring is a column expression."""
+    """Log-odds as an intercept, a weight per numeric feature and one per slot of the categories."""
 
     intercept: float
-    weights: Mapping[Term, float]
+    numeric: Mapping[str, float] = field(default_factory=dict)
+    categorical: Sequence[str] = ()
+    slots: Mapping[str, float] = field(default_factory=dict)
 
     def chance(self) -> Column:
         """The estimated chance of a positive outcome. Nulls and unseen categories add nothing."""
-        terms = F.array(*(term.value() * weight for term, weight in self.weights.items()))
-        log_odds = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
-        return F.round(1 / (1 + F.exp(-log_odds)), SCORE_DECIMALS)
+        # Spark searches a map from its start, so the weights are dealt into many small ones.
+        pages: list[dict] = [{} for _ in range(len(self.slots) // 8 + 1)]
+        for slot, weight in self.slots.items():
+            pages[int(slot) % len(pages)][slot] = weight
+        table = F.from_json(F.lit(json.dumps(pages)), "array<map<string, double>>")
 
+        def add(total: Column, slot: Column) -> Column:
+            page = F.get(table, slot.cast("int") % len(pages))
+            return total + or_zero(F.try_element_at(page, slot))
 
-def _terms(cells: DataFrame, features: Sequence[str]) -> list[Term]:
-    """The numeric features, and the commonest categories of all the others."""
-    numeric = [name for name in features if isinstance(cells.schema[name].dataType, NumericType)]
-    terms = [Term(name) for name in numeric]
-    if texts := [column(name).cast("string") for name in features if name not in numeric]:
-        commonest = (
-            cells.select("count", *texts)
-            .unpivot("count", None, "feature", "category")
-            .dropna()
-            .groupBy("feature", "category")
-            .agg(F.sum("count").alias("examples"))
-            .orderBy(F.desc("examples"), "feature", "category")
-            .take(MAX_CATEGORIES)
-        )
-        terms += [Term(row.feature, row.category) for row in commonest]
-    return terms
+        linear = (_number(name) * weight for name, weight in self.numeric.items())
+        log_odds = F.aggregate(_slots(self.categorical), sum(linear, F.lit(self.intercept)), add)
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def train(examples: DataFrame, features: Sequence[str], outcome: str) -> Classifier:
@@ -96,21 +94,30 @@ def train(examples: DataFrame, features: Sequence[str], outcome: str) -> Classif
         "training",
         F.array(or_zero(F.sum(count * label)), or_zero(F.sum(count * (1 - label)))),
     )
-    terms = _terms(cells, features) if yes and no else []
-    if not terms:
+    numeric = [name for name in features if isinstance(cells.schema[name].dataType, NumericType)]
+    categorical = [name for name in features if name not in numeric]
+    inputs = {f"number_{place}": _number(name) for place, name in enumerate(numeric)}
+    vectors, parts = cells.withColumns(inputs | {"_slots": _slots(categorical)}), list(inputs)
+    slots = sorted(vectors.select(F.explode("_slots")).distinct().toArrow()[0].to_pylist())
+    if not (yes and no and (numeric or slots)):
         log.warning("Nothing can be learnt from %s positive and %s negative examples.", yes, no)
-        return Classifier(math.log((yes + 1) / (no + 1)), {})
-    vectors = cells.withColumn("features", array_to_vector(F.array(*(t.value() for t in terms))))
+        return Classifier(math.log((yes + 1) / (no + 1)))
+    if slots:
+        vectors = CountVectorizerModel.from_vocabulary(slots, "_slots", "_flags").transform(vectors)
+        parts.append("_flags")
+    vectors = VectorAssembler(inputCols=parts, outputCol="features").transform(vectors)
     fitted = LogisticRegression(weightCol="count", regParam=0.01, maxIter=25, tol=1e-4).fit(vectors)
-    return Classifier(fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    by_slot = dict(zip(slots, weights[len(numeric) :]))
+    return Classifier(fitted.intercept, dict(zip(numeric, weights)), categorical, by_slot)
 
 
 def evaluate(scored: DataFrame, score: str, outcome: str) -> Quality:
     """Measure and log the scores of the rows whose ``outcome`` is known.
 
-    Scores have four decimals, so the exact ROC curve has 10,001 steps at most.
+    Scores are taken to four decimals, so the ROC curve has 10,001 steps at most.
     """
-    steps = scored.groupBy(F.col(score).alias("score")).agg(
+    steps = scored.groupBy(F.round(score, SCORE_DECIMALS).alias("score")).agg(
         F.count_if(outcome).alias("yes"), F.count_if(~F.col(outcome)).alias("no")
     )
     chance, yes, no = F.col("score"), F.col("yes"), F.col("no")

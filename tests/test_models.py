@@ -49,6 +49,13 @@ def test_training_on_one_outcome_gives_a_base_rate(spark):
     assert tuples(examples.select(chance)) == [(0.75,), (0.75,)]
 
 
+def test_every_category_is_learnt_however_many_there_are(spark):
+    rows = [(f"kind {number}", number % 2 == 0) for number in range(300)] * 5
+    examples = frame(spark, "kind string, outcome boolean", rows)
+    scored = examples.select("outcome", train(examples, ["kind"], "outcome").chance())
+    assert all(abs(outcome - chance) < 0.1 for outcome, chance in scored.collect())
+
+
 def test_pair_scores_separate_held_out_labels_without_using_them(spark, warehouse):
     labels = {
         row["pair_id"]: row["is_duplicate"]
