@@ -14,7 +14,8 @@ from ledgersieve.functions.paths import FILENAME, source_date
 from ledgersieve.operators.duplicates import keyed
 from ledgersieve.operators.refresh import file_tally
 from ledgersieve.operators.schemas import schema_drift
-from ledgersieve.storage import materialize
+from ledgersieve.operators.skew import with_key_aggregates
+from ledgersieve.storage import materialize, materialize_measuring
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
 QUARTILE_SPAN = 1.349
@@ -68,9 +69,9 @@ def _duplicate_measures(rows: DataFrame, feed: Feed) -> DataFrame:
         _sampled("keys repeated within the file", 1 - ids / keyed_rows, keyed_rows),
         _sampled("keys delivered before", known_ids / ids, ids),
     )
+    tally = materialize(file_tally(keyed(rows, feed.key), feed.key), "file_keys")
     return (
-        file_tally(keyed(rows, feed.key), feed.key)
-        .withColumn("_first", first_file.over(Window.partitionBy(column(feed.key))))
+        with_key_aggregates(tally, feed.key, {"_first": first_file}, [FILENAME])
         .groupBy(FILENAME)
         .agg(measures.alias("measures"))
         .select(FILENAME, F.inline("measures"))
@@ -84,14 +85,18 @@ def _mix_measures(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
         for name in categories
     ]
     size = F.sum("count").over(Window.partitionBy(FILENAME, "category"))
-    overall = F.sum("count").over(Window.partitionBy("category", "value")) / max(rows.count(), 1)
-    distance = 1 - F.sum(F.least("overall", F.col("count") / F.col("size")))
+    counts, total = materialize_measuring(
+        rows.select(FILENAME, F.explode(F.array(*values)).alias("kind"))
+        .groupBy(FILENAME, "kind")
+        .count(),
+        "file_mixes",
+        F.sum("count") / len(categories),
+    )
+    distance = 1 - F.sum(F.least(F.col("overall") / (total or 1), F.col("count") / F.col("size")))
     measure = _sampled(F.concat(F.lit("mix of "), "category"), distance, F.sum("count"))
     return (
-        rows.select(FILENAME, F.inline(F.array(*values)))
-        .groupBy(FILENAME, "category", "value")
-        .count()
-        .withColumn("overall", overall)
+        with_key_aggregates(counts, "kind", {"overall": F.sum("count")}, [FILENAME])
+        .withColumn("category", F.col("kind.category"))
         .withColumn("size", size)
         .groupBy(FILENAME, "category")
         .agg(measure.alias("measured"))

@@ -83,19 +83,14 @@ def _key_bundles(rows: DataFrame, key: str) -> DataFrame:
     A bundle has its number of ``ids`` and of files holding it (``holders``). ``size`` is the
     file's number of keys, and ``remaining`` those in this bundle and all commoner ones.
     """
-    per_key = Window.partitionBy(column(key))
     per_file = Window.partitionBy(FILENAME)
     commonest_first = per_file.orderBy(F.desc("holders"), F.desc("bundle"))
+    members = materialize(keyed(rows, key).select(FILENAME, column(key)).distinct(), "file_keys")
+    members = members.withColumn("_file", fingerprint([rows.schema[FILENAME]]))
+    per_key = {"holders": F.count("*"), **dict(zip(("_high", "_low"), _checksums("_file")))}
     return (
-        keyed(rows, key)
-        .select(FILENAME, column(key))
-        .distinct()
-        .withColumn("_file", fingerprint([rows.schema[FILENAME]]))
-        .select(
-            FILENAME,
-            F.count("*").over(per_key).alias("holders"),
-            F.struct(*(part.over(per_key) for part in _checksums("_file"))).alias("bundle"),
-        )
+        with_key_aggregates(members, key, per_key, [FILENAME])
+        .withColumn("bundle", F.struct("_high", "_low"))
         .groupBy(FILENAME, "holders", "bundle")
         .agg(F.count("*").alias("ids"))
         .withColumns(
