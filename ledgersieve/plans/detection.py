@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,13 @@ from ledgersieve.plans.findings import Findings
 log = logging.getLogger(__name__)
 
 
+class Detected(NamedTuple):
+    """The rows that the next step should get, and what was found among those that came in."""
+
+    rows: DataFrame
+    findings: Findings
+
+
 def note_duplicates(
     findings: Findings, summary: Mapping[str, float], per_date: Mapping[str, int]
 ) -> None:
@@ -26,9 +34,9 @@ def note_duplicates(
         log.info("No key was delivered more than once.")
 
 
-def detect_and_pass_on(rows: DataFrame, feed: Feed, remove: bool = False) -> DataFrame:
-    """Log the duplicates among ``rows``, and return the rows that the next step should get."""
-    handled = handle_duplicates(rows, feed, remove)
+def detect_and_pass_on(rows: DataFrame, feed: Feed, remove: bool = False) -> Detected:
+    """Count and log the duplicates among ``rows``, overall and per date, worst date first."""
+    handled, findings = handle_duplicates(rows, feed, remove), Findings()
     worst_first = sorted(handled.per_date.collect(), key=lambda day: (-day[1], day[0]))
-    note_duplicates(Findings(), handled.summary.first().asDict(), dict(worst_first))
-    return handled.working
+    note_duplicates(findings, handled.summary.first().asDict(), dict(worst_first))
+    return Detected(handled.working, findings)

@@ -13,7 +13,7 @@ from ledgersieve.storage import scratch_folder
 
 def detect_duplicates(spark: SparkSession, warehouse: str) -> DataFrame:
     """Log the ledger's duplicate counts, overall and per date, and pass every row on."""
-    return detect_and_pass_on(ledger(spark, warehouse), LEDGER)
+    return detect_and_pass_on(ledger(spark, warehouse), LEDGER).rows
 
 
 ALL_LEDGER_ROWS_SQL = f"{WITH_DELIVERIES} SELECT {LEDGER_COLUMNS}, source_date FROM ledger"
