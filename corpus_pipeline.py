@@ -25,7 +25,7 @@ from ledgersieve.storage import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. Null texts are judged as empty; without labels, all stay."""
+    """Drop what the classifier rejects. Null counts as empty, and without labels, all stay."""
     return drop_low_quality(docs, corpus.quality_model(docs, sf_dir))
 
 
