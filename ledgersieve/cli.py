@@ -7,27 +7,36 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgersieve.functions.paths import DATE_PATTERN
-from ledgersieve.plans.daily import Settings, run_analysis, run_daily
+from ledgersieve.plans.compaction import ROWS_PER_FILE, compact_dates
+from ledgersieve.plans.daily import Settings, read_findings, run_analysis, run_daily
 from ledgersieve.plans.findings import Findings
 from ledgersieve.plans.ingest import ingest, run_combine
 from ledgersieve.plans.latest_table import LatestTable
 from ledgersieve.plans.quarantine import run_quarantine
+from ledgersieve.plans.run_history import RunHistory
 from ledgersieve.plans.verification import run_verification
 from ledgersieve.queries.catalog import available_queries
 from ledgersieve.session import build_session
+from ledgersieve.sinks.dated_table import DatedTable
+from ledgersieve.sinks.export import export_parquet
 from ledgersieve.sources.combined import read_deliveries
 from ledgersieve.sources.deliveries import DeliveryFolder
-from ledgersieve.sources.footers import stream_footers
+from ledgersieve.sources.landings import Landings
 from ledgersieve.streaming import exports, monitors
 
 log = logging.getLogger(__name__)
 
 LATEST_NAME = "latest"
+CURRENT_NAME = "current"
+LANDINGS_NAME = "landings"
+HISTORY_NAME = "history"
 
 # Exit codes.
 OUT_OF_DATE = 1
@@ -48,6 +57,12 @@ def _settings(args: argparse.Namespace) -> Settings:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the deliveries, report their duplicates and write one combined export."""
     run_daily(_folder(spark, args), args.output, _settings(args))
+    if args.record_as:
+        history = RunHistory(spark, f"{args.output}/{HISTORY_NAME}")
+        history.record(args.record_as, read_findings(spark, args.output).where("warning"))
+        changes = history.changes(args.record_as).where("change != 'unchanged'")
+        for found in sorted(changes.collect()):
+            log.warning("Since the last run, %s %r went from %s to %s: %s.", *found)
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,21 +72,20 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _combine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export files whose columns have drifted, marking the rows of odd files."""
-    run_combine(_folder(spark, args), args.output, _settings(args).schema, args.merge_schema)
+    run_combine(_folder(spark, args), args.output, _settings(args).schema)
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compare the export with the deliveries as they stand now; exit with 1 if they differ."""
-    schema = _settings(args).schema
-    outdated = run_verification(_folder(spark, args), args.output, schema, args.merge_schema)
-    return OUT_OF_DATE if outdated else 0
+    verified = run_verification(_folder(spark, args), args.output, _settings(args).schema)
+    return 0 if verified.is_exact else OUT_OF_DATE
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the rows that pass the key, date and layout checks, and hold back the others."""
     settings, folder = _settings(args), _folder(spark, args)
     output = folder.safe_output(args.output)
-    rows, schema_check = ingest(folder, output, Findings(), settings.schema, settings.merge_schema)
+    rows, schema_check, *_ = ingest(folder, output, Findings(), settings.schema)
     run_quarantine(rows, schema_check, settings.feed(rows.columns).key, output.path)
 
 
@@ -83,36 +97,66 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     LatestTable(spark, output, settings.feed(drop.columns)).merge(drop, args.name)
 
 
+def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one date's delivery back out of a table of latest versions."""
+    LatestTable.open(spark, args.table).retract(args.date)
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Resolve a table of latest versions, so that it is quick to read, and optionally export it."""
+    table = LatestTable.open(spark, args.table)
+    table.compact()
+    if args.export:
+        export_parquet(table.read(), args.export)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of an export that is split by date."""
+    compact_dates(DatedTable(spark, args.table), args.rows_per_file)
+
+
+def _wait_for(query: StreamingQuery, landings: Landings, args: argparse.Namespace) -> None:
+    if args.interval:
+        landings.follow(query, args.interval)
+    query.awaitTermination()
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring an output up to date with the files that have landed since the last call."""
     settings, folder = _settings(args), _folder(spark, args)
     if settings.schema is None:
         raise ValueError("A stream needs its columns declared with --schema.")
     output = folder.safe_output(args.output).path
-    rows = folder.stream(settings.schema, args.files_per_batch)
+    landings = Landings(folder, f"{output}/{LANDINGS_NAME}", settings.schema, args.files_per_batch)
+    landings.scan()
+    rows = landings.new_rows()
     feed = settings.feed(rows.columns)
     match args.keep:
+        case "current":
+            mirror = DatedTable(spark, f"{output}/{CURRENT_NAME}")
+            query = exports.start_mirror(landings, mirror, output, args.interval)
         case "latest":
             table = LatestTable(spark, f"{output}/{LATEST_NAME}", feed)
-            exports.start_latest_table(rows, table, output, args.interval).awaitTermination()
+            query = exports.start_latest_table(rows, table, output, args.interval)
         case "distinct":
-            exports.start_copy_filter(rows, feed, output, args.interval).awaitTermination()
+            query = exports.start_copy_filter(rows, feed, output, args.interval)
         case "timeline":
-            monitors.start_timeline(rows, feed.key, output, args.interval).awaitTermination()
+            query = monitors.start_timeline(rows, feed.key, output, args.interval)
         case "health":
-            monitors.start_delivery_health(rows, feed.key, output, args.interval).awaitTermination()
-        case "all":
-            export = exports.start_export(rows, feed.key, output, args.interval)
-            added = sum(report.rows for report in exports.batch_reports(export))
-            log.info("%s rows were added.", added)
+            query = monitors.start_delivery_health(rows, feed.key, output, args.interval)
+        case _:
+            query = exports.start_export(rows, feed.key, output, args.interval)
+    _wait_for(query, landings, args)
 
 
 def _watch_schemas(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep count of the odd and unreadable files that land below each top folder of the input."""
     folder = DeliveryFolder(spark, args.input)
-    footers = stream_footers(folder, files_per_batch=args.files_per_batch)
     output = folder.safe_output(args.output).path
-    monitors.start_schema_alerts(footers, output, args.interval).awaitTermination()
+    landings = Landings(folder, f"{output}/{LANDINGS_NAME}", files_per_batch=args.files_per_batch)
+    landings.scan()
+    footers = landings.stream().where("is_new")
+    _wait_for(monitors.start_schema_alerts(footers, output, args.interval), landings, args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,8 +206,8 @@ def _add_key_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--ignored", nargs="+", help="columns that may differ in exact copies")
 
 
-def _add_drift_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--merge-schema", action="store_true", help="keep all files' columns")
+def _add_table(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--table", required=True, help="folder of the stored table")
 
 
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
@@ -183,27 +227,36 @@ def _parser() -> argparse.ArgumentParser:
             add_options(command)
         return command
 
-    run = add("run", _run, _add_folder_options, _add_drift_options, _add_key_options)
+    run = add("run", _run, _add_folder_options, _add_key_options)
     run.add_argument("--remove-duplicates", action="store_true", help="keep each key's latest row")
     run.add_argument("--null-keys", choices=["collapse", "keep"], help="rows without a key")
     run.add_argument("--mandatory", nargs="+", help="columns to check for nulls")
     run.add_argument("--low-ratio", type=float, help="warn below this share of the median volume")
     run.add_argument("--single-file", action="store_true", help="write one part; for small feeds")
+    run.add_argument("--record-as", help="keep the warnings under this name, and log what changed")
 
-    add("analyse", _analyse, _add_folder_options, _add_drift_options, _add_key_options)
-    add("combine", _combine, _add_folder_options, _add_drift_options)
-    add("verify", _verify, _add_folder_options, _add_drift_options)
-    add("quarantine", _quarantine, _add_folder_options, _add_drift_options, _add_key_options)
+    add("analyse", _analyse, _add_folder_options, _add_key_options)
+    add("combine", _combine, _add_folder_options)
+    add("verify", _verify, _add_folder_options)
+    add("quarantine", _quarantine, _add_folder_options, _add_key_options)
 
     merge = add("merge", _merge, _add_folder_options, _add_key_options)
     merge.add_argument("--name", required=True, help="recorded with the rows this drop writes")
 
+    retract = add("retract", _retract, _add_table)
+    retract.add_argument("--date", required=True, type=date.fromisoformat, help="as YYYY-MM-DD")
+    snapshot = add("snapshot", _snapshot, _add_table)
+    snapshot.add_argument("--export", help="folder for the current rows as plain Parquet")
+    compact = add("compact", _compact, _add_table)
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
     watch = add("watch", _watch, _add_folder_options, _add_key_options, _add_stream_options)
     watch.add_argument(
         "--keep",
-        choices=["all", "distinct", "latest", "timeline", "health"],
+        choices=["all", "current", "distinct", "latest", "timeline", "health"],
         default="all",
-        help="all rows, all but exact copies, latest versions, repeated keys, or checks per date",
+        help="each file's rows as first landed or as they are now, all but exact copies, "
+        "latest versions, repeated keys, or checks per date",
     )
     add("watch-schemas", _watch_schemas, _add_paths, _add_stream_options)
 

@@ -1,11 +1,15 @@
-"""Which column types can stand in for one another without loss."""
+"""Which column types can stand in for one another, and converting between them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     ByteType,
     DataType,
     DateType,
@@ -17,29 +21,38 @@ from pyspark.sql.types import (
     LongType,
     MapType,
     NullType,
+    NumericType,
     ShortType,
+    StringType,
     StructField,
     StructType,
     TimestampNTZType,
     TimestampType,
 )
 
+from ledgersieve.functions.columns import column, same_value
+
 # Within each family, every type holds the values of those before it.
 FAMILIES = (
     [ByteType(), ShortType(), IntegerType(), LongType()],
     [ByteType(), ShortType(), IntegerType(), DoubleType()],
     [FloatType(), DoubleType()],
     [DateType(), TimestampNTZType()],
+    [StringType(), BinaryType()],
 )
 MAX_PRECISION = 38
 ANY_INTEGER = DecimalType(20, 0)
+MOMENTS = (DateType, TimestampNTZType, TimestampType)
+NESTED = (ArrayType, MapType, StructType)
 
 
 def widened(first: DataType, other: DataType) -> DataType:
-    """``first``, widened at any depth to hold ``other``'s values too, where the two are related."""
+    """A type that holds every possible value of both, at any depth; text is the last resort."""
     match first, other:
         case NullType(), _:
             return other
+        case _, NullType():
+            return first
         case IntegralType(), DecimalType():
             return widened(other, ANY_INTEGER)
         case DecimalType(), IntegralType():
@@ -47,14 +60,14 @@ def widened(first: DataType, other: DataType) -> DataType:
         case DecimalType(), DecimalType():
             scale = max(first.scale, other.scale)
             precision = scale + max(first.precision - first.scale, other.precision - other.scale)
-            return DecimalType(precision, scale) if precision <= MAX_PRECISION else first
+            return DecimalType(precision, scale) if precision <= MAX_PRECISION else StringType()
         case ArrayType(), ArrayType():
             return ArrayType(widened(first.elementType, other.elementType))
         case MapType(), MapType():
             keys = widened(first.keyType, other.keyType)
             return MapType(keys, widened(first.valueType, other.valueType))
         case StructType(), StructType():
-            fields = {field.name.lower(): field for field in first}
+            fields = {f.name.lower(): StructField(f.name, f.dataType) for f in first}
             for field in other:
                 known = fields.get(field.name.lower(), field)
                 wider = widened(known.dataType, field.dataType)
@@ -63,14 +76,45 @@ def widened(first: DataType, other: DataType) -> DataType:
     for family in FAMILIES:
         if first in family and other in family:
             return max(first, other, key=family.index)
-    return first
+    return first if first == other else StringType()
+
+
+def _storable(data_type: DataType) -> DataType:
+    """Text wherever a writer saw only nulls, and so named no type."""
+    match data_type:
+        case NullType():
+            return StringType()
+        case ArrayType():
+            return ArrayType(_storable(data_type.elementType))
+        case MapType():
+            return MapType(_storable(data_type.keyType), _storable(data_type.valueType))
+        case StructType():
+            return StructType([StructField(f.name, _storable(f.dataType)) for f in data_type])
+    return data_type
+
+
+def common_types(stored: Sequence[DataType]) -> list[DataType]:
+    """Types for a column stored in all these, best first. Only the last is sure to lose nothing."""
+    sure = _storable(reduce(widened, stored))
+    typed = [data_type for data_type in stored if data_type != NullType()]
+    if typed and sure == StringType():
+        if all(isinstance(data_type, NumericType) for data_type in typed):
+            return [DoubleType(), DecimalType(MAX_PRECISION, 18), sure]
+        if all(isinstance(data_type, MOMENTS) for data_type in typed):
+            return [TimestampType(), sure]
+    return [sure]
+
+
+def holds(wanted: DataType, stored: DataType) -> bool:
+    """Whether every value of ``stored`` survives as ``wanted``."""
+    return widened(wanted, stored).simpleString() == wanted.simpleString()
 
 
 def reads_as(stored: DataType, wanted: DataType) -> bool:
     """Whether Spark's Parquet reader turns ``stored`` into ``wanted`` by itself."""
     match stored, wanted:
-        case IntegralType(), DecimalType():
-            return reads_as(ANY_INTEGER, wanted)
+        case IntegralType() | DecimalType(), DecimalType():
+            return holds(wanted, stored)
         case ArrayType(), ArrayType():
             return reads_as(stored.elementType, wanted.elementType)
         case MapType(), MapType():
@@ -79,12 +123,57 @@ def reads_as(stored: DataType, wanted: DataType) -> bool:
         case StructType(), StructType():
             types = {field.name.lower(): field.dataType for field in stored}
             return all(reads_as(types.get(f.name.lower(), f.dataType), f.dataType) for f in wanted)
-    return widened(stored, wanted) == wanted == widened(wanted, stored) and stored != NullType()
+    related = any(stored in family and wanted in family for family in FAMILIES)
+    return stored == wanted or (related and holds(wanted, stored))
+
+
+def converted(value: Column, stored: DataType, wanted: DataType) -> Column:
+    """``value`` as ``wanted``, or null where that cannot be. Members are matched by name."""
+    match stored, wanted:
+        case _ if stored == wanted:
+            return value
+        case ArrayType(), ArrayType():
+            items = stored.elementType, wanted.elementType
+            return F.transform(value, lambda item: converted(item, *items))
+        case MapType(), MapType() if holds(wanted.keyType, stored.keyType):
+            keys, items = (stored.keyType, wanted.keyType), (stored.valueType, wanted.valueType)
+            keyed = F.transform_keys(value, lambda key, _: converted(key, *keys))
+            return F.transform_values(keyed, lambda _, item: converted(item, *items))
+        case StructType(), StructType():
+            members = {f.name.lower(): (value[f.name], f.dataType) for f in stored}
+            return F.when(value.isNotNull(), F.struct(*_by_name(members, wanted)))
+        case ArrayType() | MapType() | StructType(), StringType():
+            return F.to_json(value, {"ignoreNullFields": "false"})
+    if stored == NullType() or isinstance(stored, NESTED) or isinstance(wanted, NESTED):
+        return F.lit(None).cast(wanted)
+    kinds = (NumericType, MOMENTS)
+    related = any(isinstance(stored, kind) and isinstance(wanted, kind) for kind in kinds)
+    return (value if related else value.cast("string")).try_cast(wanted)
+
+
+def _by_name(members: dict[str, tuple[Column, DataType]], wanted: StructType) -> list[Column]:
+    absent = (F.lit(None), NullType())
+    return [
+        converted(*members.get(field.name.lower(), absent), field.dataType).alias(field.name)
+        for field in wanted
+    ]
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in ``schema``, matching names without case; columns that they lack are null."""
+    columns = {field.name.lower(): (column(field.name), field.dataType) for field in rows.schema}
+    return rows.select(_by_name(columns, schema))
 
 
-def from_nanos(nanos: Column, wanted: DataType) -> Column:
-    """Nanoseconds since 1970 as a timestamp with or without a zone, cut to microseconds."""
-    micros = F.call_function("div", nanos - F.pmod(nanos, 1000), F.lit(1000))
-    if wanted == TimestampType():
-        return F.timestamp_micros(micros)
-    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * micros
+def is_changed(value: Column, stored: DataType, wanted: DataType) -> Column:
+    """Whether :func:`converted` loses or alters the value."""
+    if holds(wanted, stored):
+        return F.lit(False)
+    result = converted(value, stored, wanted)
+    if stored == StringType():
+        is_number = isinstance(wanted, NumericType)
+        kept = value.try_cast("double") == result if is_number else result.isNotNull()
+        return value.isNotNull() & ~kept.eqNullSafe(True)
+    # Going back to an integer would clamp, and so hide a change at the very end of its range.
+    exact = ANY_INTEGER if isinstance(stored, IntegralType) else _storable(stored)
+    return ~same_value(converted(result, wanted, exact), converted(value, stored, exact), exact)

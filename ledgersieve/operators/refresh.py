@@ -12,10 +12,10 @@ from ledgersieve.functions.paths import FILENAME, SOURCE_DATE
 from ledgersieve.operators.files import mark_files
 
 
-def apply_drop(rows: DataFrame, drop: DataFrame) -> DataFrame:
-    """The drop, together with the earlier rows of all files that it does not replace."""
-    staying = mark_files(rows, drop, "_replaced").where(~F.col("_replaced"))
-    return staying.drop("_replaced").unionByName(drop)
+def apply_drop(rows: DataFrame, drop: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """The drop, and the earlier rows of all files but its own, or but those listed in ``files``."""
+    marked = mark_files(rows, drop if files is None else files, "_replaced")
+    return marked.where(~F.col("_replaced")).drop("_replaced").unionByName(drop)
 
 
 def file_changes(rows: DataFrame, drop: DataFrame, feed: Feed) -> DataFrame:

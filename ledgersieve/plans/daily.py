@@ -25,7 +25,7 @@ from ledgersieve.operators.validation import MANDATORY_COLUMNS, mandatory_nulls
 from ledgersieve.operators.versions import NullKeys, keep_latest
 from ledgersieve.plans.detection import note_duplicates
 from ledgersieve.plans.findings import FINDINGS_SCHEMA, Findings
-from ledgersieve.plans.ingest import EXPORT_NAME, ingest
+from ledgersieve.plans.ingest import EXPORT_NAME, Ingested, ingest
 from ledgersieve.sinks.export import export_parquet
 from ledgersieve.sources.deliveries import ROW_INDEX, DeliveryFolder
 from ledgersieve.storage import Location, literal_path
@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 
 REPORT_NAME = "duplicate_analysis.json"
 FINDINGS_NAME = "findings.jsonl"
+MANIFEST_NAME = "manifest.parquet"
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,7 @@ class Settings:
         null_keys: Whether removal collapses the rows without a key into one, or keeps them all.
         mandatory: The columns checked for nulls, where they exist.
         low_ratio: The share of the median row count below which a date is warned of.
-        schema: The columns to read; by default those of the first file.
-        merge_schema: Also keep the columns that only later files have.
+        schema: The columns to read; by default those of all files, in types that hold them.
         single_file: Write the export as one part, which suits small feeds only.
     """
 
@@ -65,7 +65,6 @@ class Settings:
     mandatory: Sequence[str] = MANDATORY_COLUMNS
     low_ratio: float = volume.LOW_RATIO
     schema: StructType | None = None
-    merge_schema: bool = False
     single_file: bool = False
 
     def feed(self, columns: Sequence[str]) -> Feed:
@@ -92,13 +91,9 @@ class RunResult:
         return dates[0][SOURCE_DATE] if dates else NO_DATE
 
 
-def _load(
-    folder: DeliveryFolder, output: Location, settings: Settings, findings: Findings
-) -> tuple[DataFrame, Feed]:
+def _with_roles(ingested: Ingested, settings: Settings) -> tuple[DataFrame, Feed]:
     """The rows and their roles, with a line that is unique even if the sender's numbers are not."""
-    rows, _ = ingest(
-        folder, output, findings, settings.schema, settings.merge_schema, numbered=True
-    )
+    rows = ingested.rows
     feed = settings.feed(rows.drop(ROW_INDEX).columns)
     if feed.line:
         rows = rows.withColumn(ROW_INDEX, F.struct(column(feed.line), ROW_INDEX))
@@ -140,7 +135,8 @@ def _validate(rows: DataFrame, settings: Settings, findings: Findings) -> None:
 def run_analysis(folder: DeliveryFolder, output: str, settings: Settings = Settings()) -> RunResult:
     """Write the duplicate report on the deliveries, and no export."""
     target, findings = folder.safe_output(output), Findings()
-    rows, feed = _load(folder, target, settings, findings)
+    ingested = ingest(folder, target, findings, settings.schema, numbered=True)
+    rows, feed = _with_roles(ingested, settings)
     return _analyse(rows, feed, target, findings)
 
 
@@ -160,7 +156,8 @@ def run_daily(
     target, findings = folder.safe_output(output), Findings()
 
     on_step("ingest")
-    rows, feed = _load(folder, target, settings, findings)
+    ingested = ingest(folder, target, findings, settings.schema, numbered=True)
+    rows, feed = _with_roles(ingested, settings)
     (target / FINDINGS_NAME).write_text("")
 
     on_step("analyse")
@@ -177,6 +174,7 @@ def run_daily(
 
     on_step("validate")
     _validate(export.rows, settings, findings)
+    export_parquet(ingested.manifest(export.rows), (target / MANIFEST_NAME).path)
     (target / FINDINGS_NAME).write_text(findings.as_json_lines())
     if not is_complete(target):
         raise RuntimeError(f"The report or the export is missing from {output}")
@@ -198,3 +196,8 @@ def read_report(spark: SparkSession, output: str, key: str) -> DataFrame:
 def read_findings(spark: SparkSession, output: str) -> DataFrame:
     """The findings of the daily run that last finished in an output folder."""
     return spark.read.schema(FINDINGS_SCHEMA).json(literal_path(f"{output}/{FINDINGS_NAME}"))
+
+
+def read_manifest(spark: SparkSession, output: str) -> DataFrame:
+    """What became of every file in the daily run that last finished in an output folder."""
+    return spark.read.parquet(literal_path(f"{output}/{MANIFEST_NAME}"))

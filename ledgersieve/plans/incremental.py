@@ -14,16 +14,16 @@ from ledgersieve.storage import Location, literal_path, temporary_folder, write_
 log = logging.getLogger(__name__)
 
 
-def replace_files(table: DatedTable, drop: DataFrame) -> list[str]:
+def replace_files(table: DatedTable, drop: DataFrame, files: DataFrame | None = None) -> list[str]:
     """Put the drop's files in the table in place of those of the same name.
 
     Only the dates in the drop are read and rewritten, and they are returned. Applying a drop again,
-    also after a stop, gives the same rows.
+    also after a stop, gives the same rows. If some files may be empty, list them all in ``files``.
     """
     table.recover()
-    dates = dates_in(drop)
+    dates = dates_in(drop if files is None else files)
     if dates:
-        table.replace_dates(dates, apply_drop(table.read(dates), drop))
+        table.replace_dates(dates, apply_drop(table.read(dates), drop, files))
     log.info("Rewrote the dates %s.", dates)
     return dates
 

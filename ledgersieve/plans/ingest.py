@@ -5,18 +5,19 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgersieve.functions.paths import FILENAME
 from ledgersieve.operators.files import mark_files
 from ledgersieve.operators.schemas import schema_drift
 from ledgersieve.plans.findings import Findings
 from ledgersieve.sinks.export import export_parquet
 from ledgersieve.sources.combined import combine
 from ledgersieve.sources.deliveries import DeliveryFolder
-from ledgersieve.sources.footers import read_footers
-from ledgersieve.storage import Location, temporary_folder, write_new
+from ledgersieve.sources.footers import LOADED, read_footers
+from ledgersieve.storage import Location, materialize
 
 log = logging.getLogger(__name__)
 
@@ -25,30 +26,45 @@ SCHEMA_CHECK_NAME = "schema_check.parquet"
 
 
 class Ingested(NamedTuple):
-    """The delivered rows, and the schema check of every file."""
+    """The delivered rows, and what is known of the files that they come from."""
 
     rows: DataFrame
     schema_check: DataFrame
+    footers: DataFrame
+    files_checked: int
+    shared_columns: list[str]
+
+    def manifest(self, export: DataFrame) -> DataFrame:
+        """Every file's state, the rows that its footer declares and those found in ``export``."""
+        return self.footers.join(export.groupBy(FILENAME).count(), FILENAME, "left").select(
+            F.col(FILENAME).alias("path"),
+            "state",
+            "footer_rows",
+            F.zeroifnull("count").alias("exported_rows"),
+            F.lit(self.files_checked).cast("long").alias("files_checked"),
+            F.lit(",".join(self.shared_columns)).alias("shared_columns"),
+        )
+
+
+def _report_odd_layouts(readable: list[Row], findings: Findings) -> None:
+    """Warn once of each layout that is not the first file's; the schema check names its files."""
 
+    def folder_of(layout: Row) -> str:
+        return ["", *layout.first_path][-2]
 
-def _report_odd_files(schema_check: DataFrame, findings: Findings) -> None:
-    """Warn of every odd file, streaming them so that their number does not matter."""
-    mismatching = 0
-    for file in schema_check.where(~F.col("names_match").eqNullSafe(True)).toLocalIterator():
-        if file.actual is None:
-            log.warning("%s is not a readable Parquet file and is left out.", file.filename)
-            continue
-        mismatching += 1
+    first = readable[0]
+    odd = [layout for layout in readable if layout.names != first.names]
+    for layout in odd:
         log.warning(
-            "%s in folder %r has the columns %s, where folder %r has %s.",
-            file.filename,
-            file.folder,
-            file.actual,
-            file.reference_folder,
-            file.expected,
+            "Folder %r has the columns %s, as %s files do, where folder %r has %s.",
+            folder_of(layout),
+            layout.names,
+            layout.files,
+            folder_of(first),
+            first.names,
         )
-    findings.warn("mismatching_files", mismatching)
-    if not mismatching:
+    findings.warn("mismatching_files", sum(layout.files for layout in odd))
+    if not odd:
         log.info("Every readable file has the columns of the first.")
 
 
@@ -57,35 +73,39 @@ def ingest(
     output: Location,
     findings: Findings,
     schema: StructType | None = None,
-    merge_schema: bool = False,
     numbered: bool = False,
 ) -> Ingested:
     """Compare every file's columns with the first file's, then read all files as one table."""
-    with temporary_folder(folder.spark, "footers") as scratch:
-        footers = write_new(read_footers(folder, feed="").hint("rebalance"), scratch)
-        combined = combine(folder, footers, schema, merge_schema, numbered)
-        comparison = schema_drift(footers).drop("feed")
-        checked = export_parquet(comparison, (output / SCHEMA_CHECK_NAME).path)
-    _report_odd_files(checked.rows, findings)
+    footers = materialize(read_footers(folder, feed="").hint("rebalance"), "footers")
+    combined = combine(folder, footers, schema, numbered)
+    checked = export_parquet(schema_drift(footers).drop("feed"), (output / SCHEMA_CHECK_NAME).path)
+
+    readable = [layout for layout in combined.layouts if layout.state == LOADED]
+    files = sum(layout.files for layout in combined.layouts)
+    shared = sorted(set.intersection(*(set(layout.names) for layout in readable)))
+    log.info("%s files were checked. All readable ones have the columns %s.", files, shared)
+    _report_odd_layouts(readable, findings)
     findings.warn("unreadable_files", combined.unreadable)
+    findings.warn("unfinished_files", combined.unfinished)
     findings.warn_each("dropped_column", combined.dropped)
+    findings.warn_each("renamed_column", combined.renamed)
     findings.warn_each("converted_column", combined.converted)
-    return Ingested(combined.rows, checked.rows)
+    for name, data_type in combined.retyped.items():
+        findings.note("retyped_column", 1, f"{name} as {data_type}")
+    findings.warn_each("changed_values", combined.changed)
+    return Ingested(combined.rows, checked.rows, footers, files, shared)
 
 
 def run_combine(
-    folder: DeliveryFolder,
-    output: str,
-    schema: StructType | None = None,
-    merge_schema: bool = False,
+    folder: DeliveryFolder, output: str, schema: StructType | None = None
 ) -> tuple[DataFrame, Findings]:
     """Export drifted files in one schema, marking each row with its file's ``names_match``.
 
     Returns the export as read back, and the findings.
     """
     target, findings = folder.safe_output(output), Findings()
-    rows, schema_check = ingest(folder, target, findings, schema, merge_schema)
-    marked = mark_files(rows, schema_check.where("NOT names_match"), "_odd")
+    ingested = ingest(folder, target, findings, schema)
+    marked = mark_files(ingested.rows, ingested.schema_check.where("NOT names_match"), "_odd")
     marked = marked.withColumn("names_match", ~F.col("_odd")).drop("_odd")
     export = export_parquet(marked, (target / EXPORT_NAME).path)
     findings.note("exported_rows", export.row_count)

@@ -2,93 +2,150 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections import defaultdict
+from dataclasses import asdict
+from datetime import date
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column
-from ledgersieve.functions.paths import SOURCE_DATE
-from ledgersieve.operators.versions import keep_latest
-from ledgersieve.sinks.dated_table import DatedTable
-from ledgersieve.storage import temporary_folder, write_measuring
-
-log = logging.getLogger(__name__)
+from ledgersieve.functions.paths import delivery_date
+from ledgersieve.functions.types import conformed, widened
+from ledgersieve.operators.versions import first_per_group, newest_first
+from ledgersieve.sinks.batch_folders import BATCH, BatchFolders
+from ledgersieve.storage import Location
 
-# Stored with each row: the drop that last wrote it, and whether it was new to the table then.
-MERGED_BY = "merged_by"
-INSERTED = "merged_as_new"
+# Stored with each row: the name and number of its drop, and which edition of its file it is from.
+MERGED_BY, DROP_NUMBER, EDITION = "_merged_by", "_drop_number", "_edition"
+RETRACTED = "_retracted"
+BOOKKEEPING = (MERGED_BY, DROP_NUMBER, EDITION, RETRACTED)
+Notes = dict[int, dict[str, Any]]
 
 
 class LatestTable:
     """The latest version of each record, with all null keys as one record.
 
-    Rows are stored by the date of their delivery. A merge reads the keys of the whole table, but
-    reads and rewrites whole rows only for the dates that gain or lose one.
+    A merge only appends its drop, so it costs what the drop costs, and superseded rows stay
+    recoverable. The latest versions are picked on reading. :meth:`compact` stores them, after which
+    a read needs only that snapshot and the drops since. Each step happens whole or not at all.
     """
 
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
-        self._table = DatedTable(spark, path)
+        self._log = BatchFolders(Location(spark, path))
         self._feed = feed
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> LatestTable:
+        """An existing table, with the column roles that it was last written with."""
+        notes = cls(spark, path, Feed(""))._notes()
+        key, line, tie_break, ignored = notes[max(notes)]["feed"].values()
+        return cls(spark, path, Feed(key, line, tuple(tie_break), tuple(ignored)))
+
+    def merge(self, drop: DataFrame, drop_name: str, whole_files: bool = True) -> None:
+        """Insert unknown keys and replace known ones, unless the stored row was delivered later.
+
+        The first drop creates the table, and later ones may add columns or widen them. Merging a
+        drop again gives the same table. With ``whole_files``, a file in the drop is a newer edition
+        of the stored file of that name and wins whatever the line numbers; without, it may be
+        another part of the same file.
+        """
+        last = max(self._log.numbers(), default=-1)
+        edition = (self._log.note(last)["edition"] if last >= 0 else 0) + whole_files
+        marks = {MERGED_BY: drop_name, DROP_NUMBER: last + 1, EDITION: edition}
+        marked = drop.withColumns({name: F.lit(value) for name, value in marks.items()})
+        self._append(marked, kind="drop", edition=edition)
+
+    def retract(self, delivered_on: date) -> None:
+        """Take back all stored rows of one delivery date, so that those they superseded return."""
+        notes = self._notes()
+        nothing = self._versions(notes).drop(RETRACTED).limit(0)
+        edition = notes[max(notes)]["edition"]
+        self._append(nothing, kind="retraction", date=str(delivered_on), edition=edition)
+
+    def compact(self) -> None:
+        """Store the current rows as a snapshot. The drops stay, for retractions to fall back on."""
+        notes = self._notes()
+        current = self._latest(self._versions(notes)).drop(RETRACTED)
+        self._append(current, kind="snapshot", edition=notes[max(notes)]["edition"])
+
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._table.read().drop(MERGED_BY, INSERTED)
+        notes = self._notes()
+        versions = self._versions(notes)
+        is_snapshot = notes[max(notes)]["kind"] == "snapshot"
+        return (versions if is_snapshot else self._latest(versions)).drop(*BOOKKEEPING)
 
     def read_with_actions(self, drop_name: str) -> DataFrame:
         """The current rows, each ``inserted``, ``replaced`` or ``kept`` by the named drop."""
+        versions = self._versions(self._notes(all_drops=True))
+        first_drop = F.min_by(MERGED_BY, F.when(~F.col(RETRACTED), F.col(DROP_NUMBER)))
+        firsts = versions.groupBy(column(self._feed.key)).agg(first_drop)
         action = (
             F.when(F.col(MERGED_BY) != drop_name, "kept")
-            .when(F.col(INSERTED), "inserted")
+            .when(F.col("_fact") == drop_name, "inserted")
             .otherwise("replaced")
         )
-        return self._table.read().withColumn("action", action).drop(MERGED_BY, INSERTED)
-
-    def merge(self, drop: DataFrame, drop_name: str, whole_files: bool = True) -> None:
-        """Insert unknown keys and replace known ones, unless the stored row was delivered later.
+        return self._latest_with(versions, firsts, action.alias("action"))
 
-        The first drop creates the table. Nothing is ever deleted, and merging a drop again, also
-        after a stop, gives the same table. With ``whole_files``, a file in the drop is a newer
-        edition of the stored file of that name and wins whatever the line numbers; without, it
-        may be another part of the same file.
-        """
-        incoming = keep_latest(drop, self._feed).withColumn(MERGED_BY, F.lit(drop_name))
-        if not self._table.exists():
-            self._table.create(incoming.withColumn(INSERTED, F.lit(True)))
-            return
-        self._table.recover()
-        stored = self._table.read()
-        if unknown := incoming.drop(*stored.columns).columns:
-            log.warning("The table has no columns %s, so they are left out.", unknown)
-        touched = F.array_union(F.collect_set(SOURCE_DATE), F.collect_set("_vacated_date"))
-        with temporary_folder(drop.sparkSession, "merge") as scratch:
-            entering = self._winners(incoming, stored, whole_files)
-            winners, dates = write_measuring(entering, scratch, touched)
-            if dates:
-                affected = stored.where(F.col(SOURCE_DATE).isin(dates))
-                self._table.replace_dates(dates, self._displace(affected, winners))
-
-    def _displace(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
-        """``rows`` with the winners in place of those of the same key."""
+    def read_with_restored(self) -> DataFrame:
+        """The current rows, marked ``restored`` where a retracted row would else be the latest."""
+        versions = self._versions(self._notes(all_drops=True))
         key = column(self._feed.key)
-        won = winners.select(key.alias("_key"))
-        staying = rows.join(won, key.eqNullSafe(F.col("_key")), "left_anti")
-        return staying.unionByName(winners, allowMissingColumns=True)
-
-    def _winners(self, incoming: DataFrame, table: DataFrame, whole_files: bool) -> DataFrame:
-        """The incoming rows that enter the table, each with the date whose row it displaces."""
-        feed = self._feed
-        order = Feed(feed.key, None if whole_files else feed.line, feed.tie_break)
-        recency = F.struct(*order.recency())
-        key, stored = column(feed.key), F.col("_stored")
-        summary = F.struct(recency.alias("recency"), SOURCE_DATE, MERGED_BY, INSERTED)
-        index = table.select(key.alias("_key"), summary.alias("_stored"))
-        inserted_before = (stored[MERGED_BY] == F.col(MERGED_BY)) & stored[INSERTED]
-        return (
-            incoming.join(index, key.eqNullSafe(F.col("_key")), "left")
-            .where(stored.isNull() | (recency >= stored["recency"]))
-            .withColumn(INSERTED, stored.isNull() | inserted_before)
-            .withColumn("_vacated_date", stored[SOURCE_DATE])
-            .drop("_key", "_stored")
-        )
+        unretracted = first_per_group(versions, [key], self._order(versions)).select(key, RETRACTED)
+        return self._latest_with(versions, unretracted, F.col("_fact").alias("restored"))
+
+    def _append(self, rows: DataFrame, **note: Any) -> None:
+        described = {"schema": rows.schema.toNullable().json(), "feed": asdict(self._feed)}
+        self._log.append(rows, note | described)
+
+    def _notes(self, all_drops: bool = False) -> Notes:
+        """The notes back to the last snapshot that no retraction has outdated, or without any."""
+        notes = {}
+        for number in reversed(self._log.numbers()):
+            note = self._log.note(number)
+            all_drops = all_drops or note["kind"] == "retraction"
+            if note["kind"] != "snapshot":
+                notes[number] = note
+            elif not all_drops:
+                return notes | {number: note}
+        if not notes:
+            raise FileNotFoundError(f"There is no table at {self._log.location.path}")
+        return notes
+
+    def _versions(self, notes: Notes) -> DataFrame:
+        """The rows of these batches in a schema that holds them all, and which are retracted."""
+        by_schema, retracted = defaultdict(list), F.lit(False)
+        for number, note in sorted(notes.items()):
+            if note["kind"] == "retraction":
+                on_that_date = delivery_date().eqNullSafe(date.fromisoformat(note["date"]))
+                retracted = retracted | (on_that_date & (F.col(DROP_NUMBER) < number))
+            else:
+                by_schema[note["schema"]].append(number)
+        parts = [
+            self._log.read(StructType.fromJson(json.loads(schema)), numbers).drop(BATCH)
+            for schema, numbers in by_schema.items()
+        ]
+        common = reduce(widened, (part.schema for part in parts))
+        rows = reduce(DataFrame.union, (conformed(part, common) for part in parts))
+        return rows.withColumn(RETRACTED, retracted)
+
+    def _order(self, versions: DataFrame) -> list[Column]:
+        terms = newest_first(versions.drop(*BOOKKEEPING), self._feed)
+        up_to_file = len(Feed(self._feed.key, tie_break=self._feed.tie_break).recency())
+        return [*terms[:up_to_file], F.desc(EDITION), *terms[up_to_file:], F.desc(DROP_NUMBER)]
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        standing = versions.where(~F.col(RETRACTED))
+        return first_per_group(standing, [column(self._feed.key)], self._order(versions))
+
+    def _latest_with(self, versions: DataFrame, per_key: DataFrame, added: Column) -> DataFrame:
+        """The current rows with a column made from each key's ``_fact`` in ``per_key``."""
+        same_key = column(self._feed.key).eqNullSafe(F.col("_key"))
+        joined = self._latest(versions).join(per_key.toDF("_key", "_fact"), same_key)
+        return joined.select("*", added).drop("_key", "_fact", *BOOKKEEPING)

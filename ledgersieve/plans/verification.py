@@ -3,32 +3,46 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import Row
 from pyspark.sql.types import StructType
 
+from ledgersieve.functions.types import conformed, widened
 from ledgersieve.operators.refresh import verify_export
 from ledgersieve.plans.ingest import EXPORT_NAME
-from ledgersieve.sources.combined import read_deliveries
+from ledgersieve.sources.combined import combine
 from ledgersieve.sources.deliveries import DeliveryFolder
-from ledgersieve.storage import literal_path
+from ledgersieve.sources.footers import read_footers
+from ledgersieve.storage import literal_path, temporary_folder, write_new
 
 log = logging.getLogger(__name__)
 
 
+class Verified(NamedTuple):
+    """The dates that differ, and per column the delivered values that the export cannot hold."""
+
+    outdated: list[Row]
+    changed_values: dict[str, int]
+
+    @property
+    def is_exact(self) -> bool:
+        return not (self.outdated or self.changed_values)
+
+
 def run_verification(
-    folder: DeliveryFolder,
-    output: str,
-    schema: StructType | None = None,
-    merge_schema: bool = False,
-) -> list[Row]:
-    """Warn of, and return, the dates on which an export without removal differs from the input."""
+    folder: DeliveryFolder, output: str, schema: StructType | None = None
+) -> Verified:
+    """Warn of, and return, whatever an export without removal does not have as delivered."""
     export = folder.safe_output(output) / EXPORT_NAME
     if not export.exists():
         raise FileNotFoundError(f"There is no export in {output}")
-    current = read_deliveries(folder, schema, merge_schema)
-    stored = folder.spark.read.schema(current.schema).parquet(literal_path(export.path))
-    outdated = sorted(verify_export(current, stored).where("NOT up_to_date").collect())
+    stored = folder.spark.read.parquet(literal_path(export.path))
+    with temporary_folder(folder.spark, "footers") as scratch:
+        current = combine(folder, write_new(read_footers(folder), scratch), schema)
+        common = widened(current.rows.schema, stored.schema)
+        dates = verify_export(conformed(current.rows, common), conformed(stored, common))
+        outdated = sorted(dates.where("NOT up_to_date").collect())
     for day in outdated:
         log.warning(
             "For %r the export lacks %s rows and holds %s stale ones.",
@@ -36,6 +50,11 @@ def run_verification(
             day.missing_rows,
             day.stale_rows,
         )
-    if not outdated:
-        log.info("The export holds exactly the delivered rows.")
-    return outdated
+    if current.changed:
+        log.warning("The export's types alter these values per column: %s", dict(current.changed))
+    if current.unreadable:
+        log.warning("%s files are unreadable, and could not be compared.", current.unreadable)
+    verified = Verified(outdated, current.changed)
+    if verified.is_exact:
+        log.info("The export holds exactly the rows of all readable files.")
+    return verified

@@ -4,6 +4,8 @@ Each function works in a new folder under ``spark.checkpoint.dir``. To maintain
 the classes and functions that these call with paths of your own.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from ledgersieve.sinks.export import export_parquet
 from ledgersieve.sources.tables import LEDGER, ledger, refresh
 from ledgersieve.storage import scratch_folder
 
+RETRACTED_ON = date(2025, 3, 25)
+
 
 def parquet_export(spark: SparkSession, warehouse: str) -> DataFrame:
     """Write the whole ledger as Snappy Parquet, and read it back."""
@@ -76,6 +80,27 @@ QUALIFY row_number() OVER (
 """
 
 
+def delivery_retraction(
+    spark: SparkSession, warehouse: str, delivered_on: date = RETRACTED_ON
+) -> DataFrame:
+    """Store each entry's latest row, take one delivery back, and mark the rows that return."""
+    stored = LatestTable(spark, scratch_folder(spark, "latest_entries"), LEDGER)
+    stored.merge(ledger(spark, warehouse), "history")
+    stored.retract(delivered_on)
+    return stored.read_with_restored().drop(SOURCE_DATE)
+
+
+RETRACTED_LEDGER_SQL = f"""{WITH_DELIVERIES}, withdrawn AS (
+    SELECT entry_id AS id, true AS hit FROM latest WHERE delivered = DATE '{RETRACTED_ON}'
+)
+SELECT {LEDGER_COLUMNS}, hit IS NOT NULL AS restored
+FROM ledger LEFT JOIN withdrawn ON entry_id IS NOT DISTINCT FROM id
+WHERE delivered IS DISTINCT FROM DATE '{RETRACTED_ON}'
+QUALIFY row_number() OVER (
+    PARTITION BY entry_id ORDER BY delivered DESC NULLS LAST, filename DESC, line_no DESC) = 1
+"""
+
+
 def duplicate_stats_incremental(spark: SparkSession, warehouse: str) -> DataFrame:
     """How often ids appear before and after the refresh, from stored counts and the drop alone."""
     counts = KeyCounts(spark, scratch_folder(spark, "key_counts"), LEDGER.key)

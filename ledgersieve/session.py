@@ -10,8 +10,6 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Spark has no type for the nanosecond times that pandas writes; as numbers they lose nothing.
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # A run compiles a few hundred classes, and a stream needs the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls per expression.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
-from urllib.parse import quote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,12 @@ from pyspark.sql.types import StructType
 from ledgersieve.functions.columns import column
 from ledgersieve.functions.paths import SOURCE_DATE
 from ledgersieve.sinks.export import COMPRESSION
-from ledgersieve.storage import Location, literal_path, temporary_folder, write_measuring
+from ledgersieve.storage import Location, literal_path, staging_folder
 
 # Spark's folder name for a partition value that is null or empty.
 UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+SCHEMA_NAME, PENDING_NAME, EMPTIED_NAME = "_schema.json", "_pending", "_emptied.json"
 
 
 def dates_in(rows: DataFrame) -> list[str]:
@@ -24,78 +26,118 @@ def dates_in(rows: DataFrame) -> list[str]:
     return sorted(row[0] for row in rows.select(SOURCE_DATE).distinct().collect())
 
 
+def _date_folders(table: Location) -> dict[str, str]:
+    """The name of each date's folder."""
+    prefix = f"{SOURCE_DATE}="
+    return {
+        unquote(name.removeprefix(prefix).replace(UNDATED_PARTITION, "")): name
+        for name in table.children()
+        if name.startswith(prefix)
+    }
+
+
 class DatedTable:
     """Rows stored under ``path``, split by ``source_date``, for one writer at a time.
 
-    Spark swaps partition folders one by one, so a run that stops in between could lose a date.
-    New content is therefore staged in the shared scratch folder and noted in ``_pending.json``
-    first; :meth:`recover` finishes whatever is noted there.
+    New content is written below the table's own folder, and takes effect when that is renamed to
+    ``_pending``. Its dates are then moved into place, which :meth:`recover` finishes after a stop.
+    Nothing is deleted: what they displace ends up in ``_replaced``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Location(spark, path)
-        self._schema_file = self._folder / "_schema.json"
-        self._pending_file = self._folder / "_pending.json"
+        self._pending = self._folder / PENDING_NAME
 
     def exists(self) -> bool:
-        """Whether :meth:`create` has run to its end."""
-        return self._note(self._schema_file) is not None
+        """Whether there is a table. Data with a damaged or missing note is an error."""
+        return self._stored_schema() is not None
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of whatever the table held."""
         self._folder.check_replaceable(f"{SOURCE_DATE}=*")
-        self._write(rows, "static")
-        self._schema_file.write_text(rows.schema.json())
+        if self.exists():
+            self.recover()
+        self._replace(_date_folders(self._folder), rows.hint("rebalance", SOURCE_DATE))
+
+    def adopt(self, schema: StructType) -> None:
+        """Take over folders ``source_date=...`` that another writer has filled in ``schema``."""
+        self._folder.check_replaceable(f"{SOURCE_DATE}=*")
+        (self._folder / SCHEMA_NAME).write_text(schema.json())
 
-    def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The stored rows; with ``dates``, only the folders of those dates are opened."""
+    def read(self, dates: Collection[str] | None = None, located: bool = False) -> DataFrame:
+        """The stored rows; with ``dates``, only the folders of those dates are opened.
+
+        ``located`` adds the ``_file`` that a row is stored in, and its ``_place`` there.
+        """
         schema = self._schema()
-        rows = (
-            self._spark.read.schema(schema)
-            .parquet(literal_path(self._folder.path))
-            .fillna("", [SOURCE_DATE])
-            .select(*map(column, schema.names))
-        )
+        where = ["_metadata.file_path AS _file", "_metadata.row_index AS _place"] * located
+
+        def scan(folder: Location) -> DataFrame:
+            rows = self._spark.read.schema(schema).parquet(literal_path(folder.path))
+            in_order = rows.select(*map(column, schema.names), *map(F.expr, where))
+            return in_order.fillna("", [SOURCE_DATE])
+
+        rows = scan(self._folder)
+        if self._pending.exists():
+            outdated = [*_date_folders(self._pending), *(self._pending / EMPTIED_NAME).read_json()]
+            rows = rows.where(~F.col(SOURCE_DATE).isin(outdated)).union(scan(self._pending))
         return rows if dates is None else rows.where(F.col(SOURCE_DATE).isin(list(dates)))
 
-    def replace_dates(self, dates: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows``, which may derive from this table, the whole content of ``dates``."""
-        with temporary_folder(self._spark, "staged_dates") as staged:
-            _, filled = write_measuring(rows.to(self._schema()), staged, F.collect_set(SOURCE_DATE))
-            emptied = sorted(set(dates) - set(filled))
-            self._pending_file.write_text(json.dumps({"staged": staged, "emptied": emptied}))
-            self.recover()
+    def files_per_date(self) -> dict[str, int]:
+        """The number of stored data files of each date."""
+        self.recover()
+        reader = self._spark.read.schema(f"{BINARY_FILE_SCHEMA}, {SOURCE_DATE} string")
+        files = reader.load(literal_path(self._folder.path), "binaryFile")
+        return dict(files.fillna("", [SOURCE_DATE]).groupBy(SOURCE_DATE).count().collect())
+
+    def replace_dates(
+        self, dates: Collection[str], rows: DataFrame, rows_per_file: int | None = None
+    ) -> None:
+        """Make ``rows``, which may derive from this table, the whole content of ``dates``.
+
+        Small dates get one file and large ones many, unless the caller has dealt the rows out to
+        tasks for files of ``rows_per_file``.
+        """
+        rows = rows.to(self._schema())
+        dealt_out = rows if rows_per_file else rows.hint("rebalance", SOURCE_DATE)
+        self._replace(dates, dealt_out, rows_per_file)
 
     def recover(self) -> None:
         """Finish a replacement that was staged but not completed. Call it before an update."""
-        pending = self._note(self._pending_file)
-        if not pending:
+        if not self._pending.exists():
             return
-        rows = self._spark.read.schema(self._schema()).parquet(literal_path(pending["staged"]))
-        self._write(rows, "dynamic")
-        for emptied in pending["emptied"]:
-            partition = self._folder / f"{SOURCE_DATE}={quote(emptied, '') or UNDATED_PARTITION}"
-            rows.drop(SOURCE_DATE).limit(0).write.parquet(partition.path, mode="overwrite")
-        self._pending_file.write_text("{}")
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gives small dates one file each and splits large ones over many tasks.
-        writer = rows.hint("rebalance", SOURCE_DATE).write.partitionBy(SOURCE_DATE)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(
-            self._folder.path, mode="overwrite", compression=COMPRESSION
-        )
+        stored, emptied = _date_folders(self._folder), (self._pending / EMPTIED_NAME).read_json()
+        arriving = [SCHEMA_NAME, *_date_folders(self._pending).values()]
+        for name in (stored[date] for date in emptied if date in stored):
+            (self._folder / name).move_to(self._pending / "_earlier" / name)
+        for name in (name for name in arriving if (self._pending / name).exists()):
+            if (self._folder / name).exists():
+                (self._folder / name).move_to(self._pending / "_earlier" / name)
+            (self._pending / name).move_to(self._folder / name)
+        self._pending.set_aside()
+
+    def _replace(
+        self, dates: Collection[str], rows: DataFrame, rows_per_file: int | None = None
+    ) -> None:
+        with staging_folder(self._folder) as staged:
+            writer = rows.write.option("maxRecordsPerFile", rows_per_file or 0)
+            writer.parquet(staged.path, partitionBy=SOURCE_DATE, compression=COMPRESSION)
+            emptied = sorted(set(dates) - set(_date_folders(staged)))
+            (staged / EMPTIED_NAME).write_text(json.dumps(emptied))
+            (staged / SCHEMA_NAME).write_text(rows.schema.json())
+            staged.move_to(self._pending)
+        self.recover()
+
+    def _stored_schema(self) -> StructType | None:
+        for note in (self._pending / SCHEMA_NAME, self._folder / SCHEMA_NAME):
+            if note.exists():
+                return StructType.fromJson(note.read_json()).toNullable()
+        if _date_folders(self._folder):
+            raise ValueError(f"{self._folder.path} has data but no {SCHEMA_NAME}.")
+        return None
 
     def _schema(self) -> StructType:
-        stored = self._note(self._schema_file)
-        if stored is None:
+        if (schema := self._stored_schema()) is None:
             raise FileNotFoundError(f"There is no table at {self._folder.path}")
-        return StructType.fromJson(stored).toNullable()
-
-    @staticmethod
-    def _note(file: Location) -> dict | None:
-        """A note's content; one that was only partly written counts as not written."""
-        try:
-            return json.loads(file.read_text()) if file.exists() else None
-        except json.JSONDecodeError:
-            return None
+        return schema

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgersieve.storage import Location, literal_path
+from ledgersieve.storage import Location, literal_path, staging_folder
 
 COMPRESSION = "snappy"
 
@@ -22,14 +22,19 @@ class Written(NamedTuple):
 def export_parquet(rows: DataFrame, path: str, single_file: bool = False) -> Written:
     """Write all rows, unsorted and in parallel, as a folder of Snappy Parquet files.
 
-    An earlier export at ``path`` is replaced; anything else there is an error. ``single_file``
-    sends everything through one task, and so suits small feeds only.
+    The files are written beside ``path`` and swapped in once complete, so a failed write leaves an
+    earlier export as it was. After a swap that one is kept in ``_replaced``. Anything else at
+    ``path`` is an error. ``single_file`` sends everything through one task: for small feeds only.
     """
     target = Location(rows.sparkSession, path)
     # Senders name files "part-..." too, so without Spark's marker only its full pattern counts.
     target.check_replaceable("part-*" if (target / "_SUCCESS").exists() else "part-*-c[0-9]*")
     seen = Observation()
     counted = (rows.repartition(1) if single_file else rows).observe(seen, F.count("*").alias("n"))
-    counted.write.parquet(path, mode="overwrite", compression=COMPRESSION)
+    with staging_folder(target.parent()) as staged:
+        counted.write.parquet(staged.path, compression=COMPRESSION)
+        if target.exists():
+            target.set_aside()
+        staged.move_to(target)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
     return Written(stored, seen.get["n"])

@@ -1,41 +1,57 @@
-"""Reading files whose columns have drifted as one table with one schema.
+"""Reading files whose columns have drifted as one table, without losing a file, column or value.
 
 Columns are matched by name, ignoring case and position. One that a file lacks is null there.
+Spark's own scan reads the files that it can. The rest, whose names it passes over or whose types it
+refuses, are read with Arrow on the workers. Only distinct layouts are ever fetched, never files.
 """
 
 from __future__ import annotations
 
+import json
+import logging
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, NullType, StructField, StructType
 
-from ledgersieve.functions.columns import column
 from ledgersieve.functions.paths import FILENAME, path_order
-from ledgersieve.functions.types import from_nanos, reads_as, widened
-from ledgersieve.sources.deliveries import DeliveryFolder
-from ledgersieve.sources.footers import NANOS, read_footers
+from ledgersieve.functions.types import common_types, converted, holds, is_changed, reads_as
+from ledgersieve.sources.deliveries import ROW_INDEX, DeliveryFolder
+from ledgersieve.sources.footers import LOADED, READING, UNFINISHED, UNREADABLE, read_footers
+from ledgersieve.sources.parquet_files import read_files
+from ledgersieve.storage import materialize
+
+log = logging.getLogger(__name__)
+
+# The names that Spark's file listing passes over.
+HIDDEN_FROM_SPARK = r"(^|/)(\.|_[^/=]*(/|$))"
+# The scan is told which files to skip by one flag for each of this many hashes of their names.
+ROUTES = 16_384
 
 
 class Variant(NamedTuple):
-    """A column in one spelling and type: where it first occurs, and how many files have it."""
+    """A column in one spelling and stored type."""
 
-    first_path: tuple[str, ...]
-    place: int
     name: str
-    type_name: str
-    files: int
+    type_json: str
+    scannable: bool
 
     @property
-    def untyped(self) -> bool:
-        """Whether the writer saw only nulls or empty lists, and so could not name a type."""
-        return self.type_name in ("void", "array<void>")
+    def key(self) -> str:
+        return self.name.lower()
+
+    @property
+    def stored(self) -> DataType:
+        return StructField.fromJson({"name": "", "type": json.loads(self.type_json)}).dataType
+
+    def place(self) -> Column:
+        """Where a file has this variant among its columns, or null."""
+        sought = F.struct(*map(F.lit, self)).cast(READING)
+        return F.nullif(F.array_position("readings", sought), F.lit(0)) - 1
 
 
 @dataclass(frozen=True)
@@ -43,139 +59,183 @@ class Combined:
     """The rows of a delivery folder, and what it took to fit them to one schema.
 
     Attributes:
-        dropped: Per column that the schema lacks, the number of files that have it.
-        converted: Per column, the number of files in which it has an unrelated type. Its values
-            are cast there, and those that cannot be become null.
-        unreadable: The number of files left out because they are damaged or zero bytes long.
+        layouts: Per ``state`` and list of column ``names`` and types, the number of ``files`` and
+            the ``first_path``, in path order.
+        dropped: Per column that a declared schema lacks, the number of files that have it.
+        converted: Per column, the number of files in which it has an unrelated type.
+        retyped: The type given to each column that is not stored alike in all files.
+        changed: Per column, the values that did not survive. Without a declared schema these can
+            only be timestamps with a part below a microsecond.
+        renamed: Per new name of a column that clashed with another of its file, the files.
     """
 
     rows: DataFrame
+    layouts: list[Row]
     dropped: dict[str, int]
     converted: dict[str, int]
-    unreadable: int
+    retyped: dict[str, str]
+    changed: dict[str, int]
+    renamed: dict[str, int]
 
+    def _files(self, state: str) -> int:
+        return sum(layout.files for layout in self.layouts if layout.state == state)
 
-def _variants(footers: DataFrame) -> tuple[list[Variant], bool]:
-    """The variants in order of first occurrence, and whether any footer is unreadable."""
-    listed = (
-        footers.select(path_order().alias("path"), F.posexplode_outer("file_columns"))
-        .groupBy("col")
-        .agg(F.min(F.struct("path", "pos")), F.count("*"))
-        .collect()
+    @property
+    def unreadable(self) -> int:
+        """The number of files left out because they are damaged or zero bytes long."""
+        return self._files(UNREADABLE)
+
+    @property
+    def unfinished(self) -> int:
+        """The number of files left out because they lie in a writer's work folder."""
+        return self._files(UNFINISHED)
+
+
+def _layouts(footers: DataFrame) -> list[Row]:
+    listed_by_spark = F.when(~F.col(FILENAME).rlike(HIDDEN_FROM_SPARK), F.col("size"))
+    layouts = footers.groupBy("state", F.col("file_columns.column_name").alias("names"), "readings")
+    found = layouts.agg(
+        F.count("*").alias("files"),
+        F.min(path_order()).alias("first_path"),
+        F.zeroifnull(F.sum(listed_by_spark)).alias("listed_bytes"),
     )
-    variants = [
-        Variant(tuple(path), place, *described, files)
-        for described, (path, place), files in listed
-        if described is not None
-    ]
-    return sorted(variants), len(variants) < len(listed)
+    return sorted(found.collect(), key=lambda layout: layout.first_path)
 
 
-def _files_per_name(variants: Iterable[Variant]) -> dict[str, int]:
-    spelling, files = {}, Counter()
-    for variant in variants:
-        files[spelling.setdefault(variant.name.lower(), variant.name)] += variant.files
-    return dict(files)
+def _as_stored(folder: DeliveryFolder, files: DataFrame, variants: Sequence[Variant]) -> DataFrame:
+    """The files' rows with a column for each variant, which is null in files that lack it."""
+    places = F.array(*(variant.place() for variant in variants)).cast("array<int>")
+    return read_files(folder, files.withColumn("places", places), [v.stored for v in variants])
 
 
-def _exceptions(footers: DataFrame, misfits: Sequence[Variant]) -> dict[tuple, list[str]]:
-    """The files that the common scan must skip, by their misfits; unreadable ones have none.
+def _changed_values(
+    folder: DeliveryFolder,
+    footers: DataFrame,
+    variants: Sequence[Variant],
+    options: Mapping[str, list[DataType]],
+) -> Counter:
+    """Per column and number of its option, the values that would change; under None, those cut.
 
-    A scan has to be told its files by name, so the names of these few are fetched.
+    Only columns whose types leave room for doubt are read, and usually there are none.
     """
-    listed_as = footers.schema["file_columns"].dataType.elementType
-    sought = [F.struct(F.lit(misfit.name), F.lit(misfit.type_name)) for misfit in misfits]
-    has = [F.array_contains("file_columns", variant.cast(listed_as)) for variant in sought]
-    skipped = F.array_contains(F.array(F.isnull("file_columns"), *has), True)
-    groups = defaultdict(list)
-    for filename, *flags in footers.where(skipped).select(FILENAME, *has).toLocalIterator():
-        groups[tuple(misfit for misfit, flag in zip(misfits, flags) if flag)].append(filename)
-    return groups
-
-
-def _common_schema(stored: Mapping[Variant, DataType]) -> StructType:
-    """The columns in order of first occurrence, each in its first type, widened for the others."""
-    per_column = defaultdict(list)
-    for variant in stored:
-        per_column[variant.name.lower()].append(variant)
-    schema = StructType()
-    for variants in per_column.values():
-        # Spark takes untyped and nanosecond columns for integers, so others are asked first.
-        typed = [variant for variant in variants if not variant.untyped] or variants
-        telling = [variant for variant in typed if variant.type_name != NANOS] or typed
-        schema.add(variants[0].name, reduce(widened, map(stored.get, telling)))
-    return schema
-
-
-def _read_and_cast(
+
+    def is_safe(variant: Variant) -> bool:
+        return variant.scannable and all(holds(to, variant.stored) for to in options[variant.key])
+
+    doubtful = [variant for variant in variants if not is_safe(variant)]
+    if not doubtful:
+        return Counter()
+    counts = []
+    for slot, variant in enumerate(doubtful):
+        counts.append(((variant.key, None), F.zeroifnull(F.sum(f"cut{slot}"))))
+        for number, option in enumerate(options[variant.key]):
+            changed = is_changed(F.col(f"c{slot}"), variant.stored, option)
+            counts.append(((variant.key, number), F.count_if(changed)))
+    files = footers.where(F.coalesce(*(variant.place() for variant in doubtful)).isNotNull())
+    found = _as_stored(folder, files, doubtful).agg(*(count for _, count in counts)).first()
+    return sum((Counter({key: total}) for (key, _), total in zip(counts, found)), Counter())
+
+
+def _read(
     folder: DeliveryFolder,
-    filenames: Sequence[str],
+    footers: DataFrame,
+    layouts: list[Row],
+    variants: Sequence[Variant],
     schema: StructType,
-    misfits: Mapping[Variant, DataType],
     numbered: bool,
 ) -> DataFrame:
-    """Read files with their ``misfits`` as stored, and then cast those to the schema's types."""
-    wanted = {field.name.lower(): field for field in schema}
-    stored = {variant.name.lower(): data_type for variant, data_type in misfits.items()}
-    as_stored = [StructField(f.name, stored.get(name, f.dataType)) for name, f in wanted.items()]
-    rows = folder.read(StructType(as_stored), filenames, numbered)
-    for variant in misfits:
-        field = wanted[variant.name.lower()]
-        name = folder.rename.get(field.name, field.name)
-        value = column(name)
-        if variant.type_name == NANOS:
-            value = from_nanos(value, field.dataType)
-        try:
-            rows = rows.withColumn(name, value.try_cast(field.dataType))
-        except AnalysisException:
-            rows = rows.withColumn(name, F.lit(None).cast(field.dataType))
-    return rows
+    def with_arrow(files: DataFrame) -> DataFrame:
+        values = {}
+        for field in schema:
+            own = [(slot, v) for slot, v in enumerate(variants) if v.key == field.name.lower()]
+            fitted = (converted(F.col(f"c{slot}"), v.stored, field.dataType) for slot, v in own)
+            values[field.name] = F.coalesce(*fitted, F.lit(None).cast(field.dataType))
+        rows = _as_stored(folder, files.where(F.col("state") == LOADED), variants)
+        return folder.with_provenance(rows, values, F.col(FILENAME), [ROW_INDEX] * numbered)
+
+    scanned, listed_bytes = folder.scan(schema, numbered)
+    if listed_bytes != sum(layout.listed_bytes for layout in layouts):
+        log.info("Files have landed or changed since the check. Only those checked are read.")
+        return with_arrow(footers)
+
+    wanted = {field.name.lower(): field.dataType for field in schema}
+    misfits = [v for v in variants if not (v.scannable and reads_as(v.stored, wanted[v.key]))]
+    hidden = F.col(FILENAME).rlike(HIDDEN_FROM_SPARK)
+    refused = F.coalesce(*(v.place() for v in misfits), F.lit(None)).isNotNull()
+    route = F.pmod(F.xxhash64(FILENAME), ROUTES).cast("int")
+    diverted, any_hidden = footers.agg(
+        F.collect_set(F.when(~hidden & (refused | (F.col("state") != LOADED)), route)),
+        F.bool_or(hidden),
+    ).first()
+    if not diverted:
+        return scanned.union(with_arrow(footers.where(hidden))) if any_hidden else scanned
+    flags = bytearray(ROUTES)
+    for number in diverted:
+        flags[number] = 1
+    is_diverted = F.substr(F.lit(bytes(flags)), route + 1, F.lit(1)) == F.lit(b"\1")
+    return scanned.where(~is_diverted).union(with_arrow(footers.where(hidden | is_diverted)))
 
 
 def combine(
     folder: DeliveryFolder,
     footers: DataFrame,
     schema: StructType | None = None,
-    merge_schema: bool = False,
     numbered: bool = False,
 ) -> Combined:
-    """Read the folder in ``schema``, or else with the columns of its first file.
+    """Read the files that ``footers`` lists, in ``schema`` if one is declared.
 
-    Without a schema, types are widened to hold every file's values, and ``merge_schema`` also
-    keeps the columns that only later files have. All files that fit are read in one scan, and one
-    more is added for each way in which others do not.
+    Otherwise the table has every file's columns, in order of first occurrence, each in a type that
+    holds all its values. ``numbered`` adds each row's place in its file.
     """
-    variants, any_unreadable = _variants(footers)
-    if not variants:
+    layouts = _layouts(footers)
+    files, renamed = Counter(), Counter()
+    for layout in layouts:
+        for name, reading in zip(layout.names or (), layout.readings or ()):
+            files[Variant(*reading)] += layout.files
+            renamed[reading.name] += layout.files * (reading.name != name)
+    if not files:
         raise FileNotFoundError(f"There are no readable Parquet files below {folder.root}")
 
-    found = [v.name for v in variants if merge_schema or v.first_path == variants[0].first_path]
-    wanted = {name.lower() for name in (found if schema is None else schema.names)}
-    schema_of = cache(folder.schema_of)
-    stored = {
-        variant: schema_of("/".join(variant.first_path))[variant.place].dataType
-        for variant in variants
-        if variant.name.lower() in wanted
+    per_column = defaultdict(list)
+    for variant in files:
+        per_column[variant.key].append(variant)
+    names = {key: own[0].name for key, own in per_column.items()}
+    if schema is None:
+        options = {key: common_types([v.stored for v in own]) for key, own in per_column.items()}
+    else:
+        names |= {field.name.lower(): field.name for field in schema}
+        options = {field.name.lower(): [field.dataType] for field in schema.toNullable()}
+    variants = [variant for variant in files if variant.key in options]
+    losses = _changed_values(folder, footers, variants, options)
+
+    types, changed = {}, Counter()
+    for key, kinds in options.items():
+        best = min(range(len(kinds)), key=lambda number: losses[key, number])
+        types[key], changed[names[key]] = kinds[best], losses[key, best] + losses[key, None]
+    dropped, unrelated, retyped = Counter(), Counter(), {}
+    for variant, count in files.items():
+        name, wanted = names[variant.key], types.get(variant.key)
+        if wanted is None:
+            dropped[name] += count
+        elif variant.stored not in (wanted, NullType()):
+            retyped[name] = wanted.simpleString()
+            unrelated[name] += count * (not reads_as(variant.stored, wanted))
+    chosen = StructType([StructField(names[key], kind) for key, kind in types.items()])
+    rows = _read(folder, footers, layouts, variants, chosen, numbered)
+    counted = {"dropped": dropped, "converted": unrelated, "changed": changed, "renamed": renamed}
+    return Combined(rows, layouts, retyped=retyped, **{k: dict(+v) for k, v in counted.items()})
+
+
+def read_deliveries(folder: DeliveryFolder, schema: StructType | None = None) -> DataFrame:
+    """All delivered rows as one table, with a warning for whatever is left out or altered."""
+    combined = combine(folder, materialize(read_footers(folder), "footers"), schema)
+    losses = {
+        "Unreadable files": combined.unreadable,
+        "Files of unfinished writes": combined.unfinished,
+        "Files per column that the schema lacks": combined.dropped,
+        "Values per column that were altered": combined.changed,
     }
-    schema = _common_schema(stored) if schema is None else schema
-    misfits = [v for v in stored if not reads_as(StructType().add(v.name, stored[v]), schema)]
-
-    rows = folder.read(schema, numbered=numbered)
-    # Spark lists zero-byte files but opens none, so they show only in this count.
-    unreadable = len(rows._jdf.inputFiles()) - sum(v.files for v in variants if v.place == 0)
-    if misfits or any_unreadable:
-        groups = _exceptions(footers, misfits)
-        rows = rows.where(~F.col(FILENAME).isin([n for names in groups.values() for n in names]))
-        for odd in filter(None, groups):
-            types = {variant: stored[variant] for variant in odd}
-            rows = rows.union(_read_and_cast(folder, groups[odd], schema, types, numbered))
-    dropped = (variant for variant in variants if variant not in stored)
-    converted = (variant for variant in misfits if not variant.untyped)
-    return Combined(rows, _files_per_name(dropped), _files_per_name(converted), unreadable)
-
-
-def read_deliveries(
-    folder: DeliveryFolder, schema: StructType | None = None, merge_schema: bool = False
-) -> DataFrame:
-    """All delivered rows as one table; :func:`combine` also tells what did not fit."""
-    return combine(folder, read_footers(folder), schema, merge_schema).rows
+    for what, found in losses.items():
+        if found:
+            log.warning("%s: %s", what, found)
+    return combined.rows

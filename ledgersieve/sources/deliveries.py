@@ -1,4 +1,4 @@
-"""A folder tree of delivered Parquet files, read as one table or as a stream."""
+"""A folder tree of delivered Parquet files, and what their paths say about their rows."""
 
 from __future__ import annotations
 
@@ -9,9 +9,8 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ledgersieve.functions.columns import column
@@ -28,7 +27,6 @@ log = logging.getLogger(__name__)
 
 ROW_INDEX = "_row_index"
 EVERY_PARQUET_FILE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -36,7 +34,7 @@ class DeliveryFolder:
     """Every ``*.parquet`` file at any depth below ``root``.
 
     Rows come with ``filename``, their file's path below the root as plain text, and with
-    ``source_date``. As everywhere in Spark, names that start with ``_`` or ``.`` are passed over.
+    ``source_date``. ``sources.combined`` reads them as a table, ``sources.landings`` as a stream.
 
     Attributes:
         date_pattern: Its first group captures the delivery date in a path, as ``YYYY-MM-DD``.
@@ -71,8 +69,15 @@ class DeliveryFolder:
         path = decode_uri(F.col("_metadata.file_path"))
         return F.substr(path, F.instr(path, self._prefix) + len(self._prefix))
 
-    def _with_provenance(self, scan: DataFrame, numbered: bool = False) -> DataFrame:
-        names = {name: self.rename.get(name, name) for name in scan.columns}
+    def with_provenance(
+        self,
+        rows: DataFrame,
+        values: Mapping[str, Column],
+        filename: Column,
+        further: Sequence[Column | str] = (),
+    ) -> DataFrame:
+        """The delivered ``values`` by name, any ``further`` columns, and the rows' provenance."""
+        names = {name: self.rename.get(name, name) for name in values}
         taken = sorted(name for name in names.values() if name.lower() in (FILENAME, SOURCE_DATE))
         if taken:
             raise ValueError(f"The files already have columns {taken}; give them other names.")
@@ -80,56 +85,28 @@ class DeliveryFolder:
         if self.date_in_root and re.search(DATE_PATTERN, self._prefix):
             log.warning("The date in %s comes before those of the folders below it.", self.root)
             searched = F.concat(F.lit(self._prefix), searched)
-        return scan.select(
-            *(column(old).alias(new) for old, new in names.items()),
-            *([F.col("_metadata.row_index").alias(ROW_INDEX)] if numbered else []),
-            self._filename().alias(FILENAME),
-        ).withColumn(SOURCE_DATE, source_date(searched, self.date_pattern))
-
-    def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        listed = reader.load(literal_path(self.root), "binaryFile", BINARY_FILE_SCHEMA)
-        files = listed.select(
-            self._filename().alias(FILENAME),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        )
-        # Spark plans tasks by file size although no content is read; that would be a task per file.
-        return files.coalesce(self.spark.sparkContext.defaultParallelism)
-
-    def _require_root(self) -> None:
+        delivered = (values[old].alias(new) for old, new in names.items())
+        named = rows.select(*delivered, *further, filename.alias(FILENAME))
+        return named.withColumn(SOURCE_DATE, source_date(searched, self.date_pattern))
+
+    def require_root(self) -> None:
         if not self.location.exists():
             raise FileNotFoundError(f"There is no folder {self.root}")
 
-    def _watcher(self, files_per_batch: int | None) -> DataStreamReader:
-        self._require_root()
-        # By default Spark ignores files stamped a week before the newest; late ones must count.
-        reader = self.spark.readStream.options(maxFileAge="36500d", **EVERY_PARQUET_FILE)
-        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-    def files(self) -> DataFrame:
-        """The ``filename`` and ``modified_at`` of every file that is not zero bytes long."""
-        self._require_root()
-        return self._listing(self.spark.read.options(**EVERY_PARQUET_FILE))
-
-    def landing_files(self, files_per_batch: int | None = None) -> DataFrame:
-        """:meth:`files` as a stream."""
-        return self._listing(self._watcher(files_per_batch))
-
-    def schema_of(self, filename: str) -> StructType:
-        """The schema of one file, as Spark reads it."""
-        return self.spark.read.parquet(literal_path((self.location / filename).path)).schema
-
-    def read(
-        self, schema: StructType, only: Sequence[str] | None = None, numbered: bool = False
-    ) -> DataFrame:
-        """The rows of all files, or ``only`` some; ``numbered`` adds their place in the file."""
-        paths = [self.root] if only is None else [(self.location / name).path for name in only]
+    def scan(self, schema: StructType, numbered: bool = False) -> tuple[DataFrame, int]:
+        """Spark's own scan of the files that it lists, and how many bytes those have."""
         reader = self.spark.read.schema(schema).options(**EVERY_PARQUET_FILE)
-        return self._with_provenance(reader.parquet(*map(literal_path, paths)), numbered)
+        stored = reader.parquet(literal_path(self.root))
+        listed_bytes = int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())
+        values = {name: column(name) for name in schema.names}
+        place = [F.col("_metadata.row_index").alias(ROW_INDEX)] * numbered
+        return self.with_provenance(stored, values, self._filename(), place), listed_bytes
 
     def raw_stream(self, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of files as they land, just as stored."""
-        return self._watcher(files_per_batch).schema(schema).parquet(literal_path(self.root))
-
-    def stream(self, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of files as they land, with ``filename`` and ``source_date``."""
-        return self._with_provenance(self.raw_stream(schema, files_per_batch))
+        """Spark's own file stream, for folders that only Spark jobs write to."""
+        self.require_root()
+        # By default Spark ignores files stamped a week before the newest; late ones must count.
+        reader = self.spark.readStream.options(maxFileAge="36500d", **EVERY_PARQUET_FILE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.schema(schema).parquet(literal_path(self.root))

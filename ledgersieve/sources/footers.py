@@ -1,85 +1,127 @@
-"""The columns of every delivered file, read from Parquet footers on the workers."""
+"""Every delivered file with its columns. Both listing and footers are left to the workers."""
 
 from __future__ import annotations
 
-import re
+from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as arrow_fs
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgersieve.functions.paths import FILENAME
+from ledgersieve.sources import parquet_files
 from ledgersieve.sources.deliveries import DeliveryFolder
+from ledgersieve.workers import arrow_path, ship_package
 
-FOOTER_SCHEMA = (
-    "filename string, feed string, modified_at timestamp_ntz, "
-    "file_columns array<struct<column_name:string,data_type:string>>"
-)
-
-# A Parquet file ends with its footer, the footer's length in four bytes, and this marker.
-MAGIC = b"PAR1"
-TRAILER_BYTES = 8
-# Timestamps that Spark reads unlike the others. Parquet has no seconds, so that unit marks INT96.
+FILE_COLUMNS = "file_columns array<struct<column_name:string,data_type:string>>"
+FOOTER_SCHEMA = f"filename string, feed string, modified_at timestamp_ntz, {FILE_COLUMNS}"
+# How each column is read: under which name, as which type (in JSON), and whether Spark's scan can.
+READING = "struct<name: string, type: string, scannable: boolean>"
+INSPECTED = f"{FILE_COLUMNS}, footer_rows bigint, readings array<{READING}>"
 NANOS = "timestamp_nanos"
-TIMESTAMP_NAMES = {"ns": NANOS, "s": "timestamp"}
+LOADED, UNREADABLE, UNFINISHED = "loaded", "unreadable", "unfinished"
+# The folders in which Hadoop, Spark and Hive keep the files of a write that has not finished.
+WORK_FOLDERS = r"(^|/)(_temporary|\.spark-staging-[^/]*|\.hive-staging[^/]*)/"
+FOLDERS_PER_TASK = 16
+
+
+def _walk(
+    root_uri: str, hand_over_at: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace folders by their content, breadth first, until so many are waiting."""
+    system, root = arrow_path(root_uri)
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"]))
+        waiting = deque(batch.filter(batch["is_folder"]).to_pylist())
+        while 0 < len(waiting) < hand_over_at:
+            parent, files = waiting.popleft()[FILENAME], []
+            for entry in system.get_file_info(arrow_fs.FileSelector(f"{root}/{parent}")):
+                name = parent + entry.base_name
+                if entry.type == arrow_fs.FileType.Directory:
+                    waiting.append({FILENAME: f"{name}/", "is_folder": True})
+                elif entry.is_file and name.endswith(".parquet"):
+                    stamp = {"size": entry.size, "modified_ns": entry.mtime_ns}
+                    files.append({FILENAME: name, "is_folder": False, **stamp})
+            yield pa.RecordBatch.from_pylist(files, batch.schema)
+        yield pa.RecordBatch.from_pylist(list(waiting), batch.schema)
+
+
+def list_files(folder: DeliveryFolder) -> DataFrame:
+    """The ``filename``, ``size`` and ``modified_ns`` of every ``*.parquet``, under any name.
+
+    One task opens the top of the tree until there are folders enough for all, and deals them out.
+    """
+    folder.require_root()
+    ship_package(folder.spark)
+    tasks = folder.spark.sparkContext.defaultParallelism
+    entries = folder.spark.range(1, numPartitions=1).selectExpr(
+        f"'' AS {FILENAME}", "true AS is_folder", "bigint(NULL) size", "bigint(NULL) modified_ns"
+    )
+    for hand_over_at in (FOLDERS_PER_TASK * tasks, float("inf")):
+        walk = partial(_walk, folder.location.uri(), hand_over_at)
+        entries = entries.mapInArrow(walk, entries.schema).repartition(tasks, FILENAME)
+    return entries.where("NOT is_folder").drop("is_folder")
+
+
+@lru_cache(maxsize=256)
+def _described(names: tuple[str, ...], kinds: tuple[pa.DataType, ...]) -> dict:
+    listed, readings = [], []
+    clashing = len({name.lower() for name in names}) < len(names)
+    for name, distinct, kind in zip(names, parquet_files.distinct_names(names), kinds):
+        read_as = parquet_files.spark_type(kind)
+        listed.append((name, NANOS if parquet_files.is_nanos(kind) else read_as.simpleString()))
+        scannable = parquet_files.is_scannable(kind) and not clashing
+        readings.append((distinct, read_as.json(), scannable))
+    return {"file_columns": listed, "readings": readings}
+
+
+def inspect(folder: DeliveryFolder, files: DataFrame, feed: str | None = None) -> DataFrame:
+    """Add to listed files what their footers say, and their ``state``. No rows are read.
+
+    Only a damaged file counts as unreadable: a failure of the storage fails the task, which is
+    retried. Files in a writer's work folder are not opened, and count as unfinished.
+    """
+    root_uri, added = folder.location.uri(), StructType.fromDDL(INSPECTED)
+    added_in_arrow = to_arrow_schema(added)
+
+    def describe(system: arrow_fs.FileSystem, path: str) -> dict:
+        with system.open_input_file(path) as file:
+            footer = parquet_files.parse_footer(file)
+        if footer is None:
+            return {}
+        stored = footer.schema_arrow
+        described = _described(tuple(stored.names), tuple(stored.types))
+        return described | {"footer_rows": footer.metadata.num_rows}
+
+    def add_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = arrow_path(root_uri)
+        for batch in batches:
+            listed = zip(batch[FILENAME].to_pylist(), batch["state"].to_pylist())
+            found = [{} if state else describe(system, f"{root}/{name}") for name, state in listed]
+            columns = pa.RecordBatch.from_pylist(found, added_in_arrow).columns
+            yield pa.record_batch(batch.columns + columns, batch.schema.names + added.names)
+
+    named = files.withColumns(
+        {
+            "feed": F.substring_index(FILENAME, "/", 1) if feed is None else F.lit(feed),
+            "modified_at": F.expr("CAST(timestamp_micros(modified_ns div 1000) AS timestamp_ntz)"),
+            "state": F.when(F.col(FILENAME).rlike(WORK_FOLDERS), UNFINISHED),
+        }
+    )
+    state = F.coalesce("state", F.nvl2("file_columns", F.lit(LOADED), F.lit(UNREADABLE)))
+    inspected = named.mapInArrow(add_footers, StructType([*named.schema, *added]))
+    return inspected.withColumn("state", state)
 
 
 def read_footers(folder: DeliveryFolder, feed: str | None = None) -> DataFrame:
-    """One row per file with its top-level columns in order, or null for an unreadable footer.
+    """One row per file, with its top-level columns in order or null if it cannot be read.
 
-    All files belong to ``feed``; without it, each top folder is a feed. No rows are read. Only a
-    damaged file counts as unreadable: a failure of the storage fails the task, which is retried.
+    All files belong to ``feed``; without it, each top folder is a feed.
     """
-    return _with_columns(folder, folder.files(), feed)
-
-
-def stream_footers(
-    folder: DeliveryFolder, feed: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """:func:`read_footers` for files as they land."""
-    return _with_columns(folder, folder.landing_files(files_per_batch), feed)
-
-
-def _with_columns(folder: DeliveryFolder, files: DataFrame, feed: str | None) -> DataFrame:
-    root_uri = re.sub("^s3[an]:", "s3:", folder.location.uri())
-    layout_type = pa.list_(pa.struct({"column_name": pa.string(), "data_type": pa.string()}))
-
-    # The helpers are nested because they travel to the workers by value.
-    def footer_bytes(file: pa.NativeFile) -> bytes:
-        size = file.size()
-        trailer = file.read_at(TRAILER_BYTES, max(size - TRAILER_BYTES, 0))
-        length = int.from_bytes(trailer[:4], "little") + TRAILER_BYTES
-        intact = trailer[4:] == MAGIC and length < size
-        return MAGIC + file.read_at(length, size - length) if intact else b""
-
-    def type_name(arrow_type: pa.DataType) -> str:
-        if pa.types.is_timestamp(arrow_type) and arrow_type.unit in TIMESTAMP_NAMES:
-            return TIMESTAMP_NAMES[arrow_type.unit]
-        try:
-            return from_arrow_type(arrow_type, prefer_timestamp_ntz=True).simpleString()
-        except TypeError:
-            return str(arrow_type)
-
-    def layout(footer: bytes) -> list[tuple[str, str]] | None:
-        try:
-            parsed = pq.ParquetFile(pa.BufferReader(footer), coerce_int96_timestamp_unit="s")
-        except (pa.ArrowInvalid, OSError):
-            return None
-        return [(field.name, type_name(field.type)) for field in parsed.schema_arrow]
-
-    def add_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = arrow_fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            layouts = []
-            for filename in batch[FILENAME].to_pylist():
-                with system.open_input_file(f"{root}/{filename}") as file:
-                    layouts.append(layout(footer_bytes(file)))
-            yield batch.append_column("file_columns", pa.array(layouts, layout_type))
-
-    feed_name = F.substring_index(FILENAME, "/", 1) if feed is None else F.lit(feed)
-    by_feed = files.select(FILENAME, feed_name.alias("feed"), "modified_at")
-    return by_feed.mapInArrow(add_layouts, FOOTER_SCHEMA)
+    return inspect(folder, list_files(folder), feed)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +13,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+REPLACED_NAME = "_replaced"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -36,6 +40,33 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def parent(self) -> Location:
+        return Location(self.spark, self._resolve()[1].getParent().toString())
+
+    def children(self) -> list[str]:
+        """The names directly inside the folder; none if it does not exist."""
+        system, path = self._resolve()
+        listed = system.listStatus(path) if system.exists(path) else []
+        return [entry.getPath().getName() for entry in listed]
+
+    def make_folder(self) -> None:
+        system, path = self._resolve()
+        system.mkdirs(path)
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that does not exist yet."""
+        (system, source), (_, destination) = self._resolve(), target._resolve()
+        if system.exists(destination):
+            raise FileExistsError(f"{target.path} exists already, and is left as it is.")
+        system.mkdirs(destination.getParent())
+        if not system.rename(source, destination):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+
+    def set_aside(self) -> None:
+        """Move into the folder ``_replaced`` beside it, which no job ever clears."""
+        stamp = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        self.move_to(self.parent() / REPLACED_NAME / stamp / self._resolve()[1].getName())
+
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
         system, path = self._resolve()
@@ -49,7 +80,7 @@ class Location:
     def check_replaceable(self, *own_names: str) -> None:
         """Raise unless the folder holds only hidden files and names that match ``own_names``.
 
-        Spark's overwrite mode would otherwise wipe any folder that was named by mistake.
+        A job would otherwise take over any folder that was named by mistake.
         """
         system, path = self._resolve()
         if not system.exists(path):
@@ -67,6 +98,13 @@ class Location:
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        """A note's content. One that is missing or damaged is an error, never an empty note."""
+        try:
+            return json.loads(self.read_text() if self.exists() else "")
+        except ValueError as problem:
+            raise ValueError(f"{self.path} is missing or damaged; nothing is changed.") from problem
+
     def write_bytes(self, content: bytes) -> None:
         """Write a small file, replacing an earlier one."""
         system, path = self._resolve()
@@ -109,6 +147,17 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     system.delete(made_here, True)
 
 
+@contextmanager
+def staging_folder(parent: Location) -> Iterator[Location]:
+    """A new hidden folder to fill and then move into place. It is removed if that fails."""
+    folder = parent / f"_staging-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        system, made_here = folder._resolve()
+        system.delete(made_here, True)
+
+
 def write_new(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a path that does not exist yet, and read them back."""
     rows.write.parquet(path)

@@ -1,28 +1,30 @@
-"""Streams that pass rows on: all of them, all but the copies, or the latest of each key."""
+"""Streams that pass rows on: all, all but the copies, or the latest of each file or each key."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column, fingerprint
 from ledgersieve.functions.paths import with_source_date
 from ledgersieve.operators.duplicates import keyed
+from ledgersieve.plans.incremental import replace_files
 from ledgersieve.plans.latest_table import LatestTable
+from ledgersieve.sinks.batch_folders import BATCH, BatchFolders
+from ledgersieve.sinks.dated_table import DatedTable
 from ledgersieve.sinks.export import COMPRESSION
-from ledgersieve.streaming.running import start
+from ledgersieve.sources.landings import Landings
+from ledgersieve.storage import Location
+from ledgersieve.streaming.running import first_of_each, start
 
 log = logging.getLogger(__name__)
 
 ROWS_NAME = "rows.parquet"
-COPY_SLICES = 64
-POLL_SECONDS = 5
 
 
 class BatchReport(NamedTuple):
@@ -33,40 +35,56 @@ class BatchReport(NamedTuple):
     null_keys: int
 
 
-def _appending(rows: DataFrame, output: str) -> DataStreamWriter:
-    """Spark's file sink logs each batch's files, so readers see every row exactly once."""
-    return rows.writeStream.format("parquet").options(
-        path=f"{output}/{ROWS_NAME}", compression=COMPRESSION
-    )
-
-
 def read_appended(spark: SparkSession, output: str) -> DataFrame:
     """The rows that finished batches have appended in ``output``."""
-    return spark.read.parquet(f"{output}/{ROWS_NAME}")
+    return spark.read.parquet(f"{output}/{ROWS_NAME}").drop(BATCH)
 
 
 def start_export(
     rows: DataFrame, key: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append every arriving row to ``output/rows.parquet``; see :func:`batch_reports`."""
-    counted = rows.observe(
-        "batch", F.count("*").alias("rows"), F.count_if(column(key).isNull()).alias("null_keys")
-    )
-    return start(rows.sparkSession, _appending(counted, output), output, interval)
+    """Append every arriving row to ``output/rows.parquet``, exactly once.
 
+    A batch is stored under its number together with its counts; see :func:`batch_reports`.
+    """
+    batches = BatchFolders(Location(rows.sparkSession, output) / ROWS_NAME)
+
+    def append(batch: DataFrame, number: int) -> None:
+        if batches.has(number):
+            # A stateful step before this one saves its state only if the batch is read through.
+            batch.write.save(format="noop", mode="append")
+            return
+        null_keys = {"null_keys": F.count_if(column(key).isNull())}
+        report = BatchReport(number, **batches.append(batch, {}, null_keys, number=number))
+        log.info("Batch %s added %s rows, %s of them without a key.", *report)
+
+    return start(rows.sparkSession, rows.writeStream.foreachBatch(append), output, interval)
 
-def batch_reports(export: StreamingQuery) -> Iterator[BatchReport]:
-    """Log and yield the counts of each batch of :func:`start_export`, until the stream ends."""
-    reported, ended = -1, False
-    while not ended:
-        ended = export.awaitTermination(POLL_SECONDS)
-        for progress in export.recentProgress:
-            if progress.batchId > reported and "batch" in progress.observedMetrics:
-                reported = progress.batchId
-                counts = progress.observedMetrics["batch"]
-                report = BatchReport(reported, counts.rows, counts.null_keys)
-                log.info("Batch %s added %s rows, %s of them without a key.", *report)
-                yield report
+
+def batch_reports(spark: SparkSession, output: str) -> list[BatchReport]:
+    """The counts of every batch that :func:`start_export` has ever added in ``output``."""
+    batches = BatchFolders(Location(spark, output) / ROWS_NAME)
+    return [BatchReport(number, **batches.note(number)) for number in batches.numbers()]
+
+
+def start_mirror(
+    landings: Landings, table: DatedTable, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep in ``table`` the rows of each file's latest readable edition, with ``file_version``.
+
+    Only files that have landed are read, and only their dates are rewritten. A batch that is
+    processed twice changes nothing. A file that is deleted keeps its rows.
+    """
+
+    def apply(batch: DataFrame, _: int) -> None:
+        files = landings.latest_editions(batch)
+        if table.exists():
+            replace_files(table, landings.rows(files), files)
+        else:
+            table.create(landings.rows(files))
+
+    stream = landings.stream()
+    return start(stream.sparkSession, stream.writeStream.foreachBatch(apply), output, interval)
 
 
 def start_copy_filter(
@@ -74,21 +92,16 @@ def start_copy_filter(
 ) -> StreamingQuery:
     """Append each keyed row to ``output/rows.parquet`` unless an equal one came before.
 
-    Rows without a key always pass. The state holds fingerprints, not rows. Spark does not combine
-    a stream's duplicates before shuffling them, so they are first dropped within slices: a flood of
-    one copy then reaches its final task as a few rows.
+    Rows without a key always pass. The state holds one fingerprint per distinct row. Spark's file
+    sink logs each batch's files, so readers see every row exactly once.
     """
     content = fingerprint([rows.schema[feed.key], *feed.payload(rows)])
-    source_split = F.hash(*feed.locator, F.spark_partition_id())
-    first_copies = (
-        keyed(rows, feed.key)
-        .withColumns({"_content": content, "_slice": F.pmod(source_split, COPY_SLICES)})
-        .dropDuplicates(["_content", "_slice"])
-        .dropDuplicates(["_content"])
-        .drop("_content", "_slice")
-    )
+    halves = (F.lpad(F.hex(content[half]), 16, "0") for half in ("high", "low"))
+    first_copies = first_of_each(keyed(rows, feed.key), F.unhex(F.concat(*halves)))
     passed = first_copies.union(rows.where(column(feed.key).isNull()))
-    writer = _appending(passed, output)
+    writer = passed.writeStream.format("parquet").options(
+        path=f"{output}/{ROWS_NAME}", compression=COMPRESSION
+    )
     return start(rows.sparkSession, writer, output, interval, state_per_key=True)
 
 

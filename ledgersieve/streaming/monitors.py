@@ -16,7 +16,7 @@ from ledgersieve.operators.versions import first_per_group
 from ledgersieve.operators.volume import LOW_RATIO, below_median
 from ledgersieve.sinks.export import export_parquet
 from ledgersieve.storage import literal_path
-from ledgersieve.streaming.running import start
+from ledgersieve.streaming.running import first_of_each, start
 
 log = logging.getLogger(__name__)
 
@@ -50,26 +50,29 @@ def start_delivery_health(
 ) -> StreamingQuery:
     """Keep files, rows, null keys and the low-volume flag per date in ``output/health.parquet``.
 
-    The state has a row per file, so a file whose rows span batches is counted once.
+    The names seen are remembered on disk, so a file whose rows span batches is counted once. A
+    batch looks up only its own files, and passes on a row per date, all of which the median needs.
     """
-    per_file = (
-        with_source_date(rows)
-        .groupBy(SOURCE_DATE, FILENAME)
-        .agg(F.count("*").alias("rows"), F.count_if(column(key).isNull()).alias("null_keys"))
+    dated = with_source_date(rows)
+    files = first_of_each(dated.select(SOURCE_DATE, FILENAME), F.col(FILENAME))
+    per_date = (
+        dated.select(SOURCE_DATE, column(key).isNull().alias("null_key"))
+        .unionByName(files, allowMissingColumns=True)
+        .groupBy(SOURCE_DATE)
+        .agg(
+            F.count(FILENAME).alias("file_count"),
+            F.count("null_key").alias("row_count"),
+            F.count_if("null_key").alias("null_key_rows"),
+        )
     )
 
-    def publish(files: DataFrame, batch_id: int) -> None:
-        health = files.groupBy(SOURCE_DATE).agg(
-            F.count("*").alias("file_count"),
-            F.sum("rows").alias("row_count"),
-            F.sum("null_keys").alias("null_key_rows"),
-        )
+    def publish(health: DataFrame, batch_id: int) -> None:
         flagged = health.withColumn("is_low", below_median(F.col("row_count"), ratio))
         written = export_parquet(flagged, f"{output}/{HEALTH_NAME}")
         log.info("After batch %s, %s dates have rows.", batch_id, written.row_count)
 
-    writer = per_file.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(rows.sparkSession, writer, output, interval)
+    writer = per_date.writeStream.outputMode("complete").foreachBatch(publish)
+    return start(rows.sparkSession, writer, output, interval, state_per_key=True)
 
 
 def start_schema_alerts(

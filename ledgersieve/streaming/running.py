@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -29,6 +31,23 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(name)
 
 
+def first_of_each(rows: DataFrame, identity: Column) -> DataFrame:
+    """A stream's first row for each value of ``identity``, a text or binary that is never null.
+
+    Spark does not combine a stream's duplicates before shuffling them. They are therefore first
+    dropped within each Arrow batch, which needs no state, and a flood of one value thins out.
+    """
+
+    def within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch["_identity"].dictionary_encode().indices.to_numpy()
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    marked = rows.withColumn("_identity", identity)
+    thinned = marked.mapInArrow(within_batches, marked.schema)
+    return thinned.dropDuplicates(["_identity"]).drop("_identity")
+
+
 def start(
     spark: SparkSession,
     writer: DataStreamWriter,

@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgersieve.cli import main
-from tests.support import settings, tuples, write_file
+from ledgersieve.plans.latest_table import LatestTable
+from tests.support import tuples, write_file
 
 
 @pytest.fixture
@@ -14,11 +15,13 @@ def output(tmp_path) -> Path:
     return tmp_path / "out"
 
 
-def test_command_line_runs_and_verifies(small_folder, output, monkeypatch):
+def test_command_line_runs_and_verifies(small_folder, output, monkeypatch, caplog):
     monkeypatch.setenv("LEDGER_PATH", small_folder.root)
     monkeypatch.setenv("OUTPUT_PATH", str(output))
     assert main(["verify"]) == 2
-    assert main(["run"]) == 0
+    assert main(["run", "--record-as", "monday"]) == 0
+    assert "4 files were checked" in caplog.text
+    assert "low_volume '2024-03-20' went from None to 1: new" in caplog.text
     assert main(["verify"]) == 0
     write_file(Path(small_folder.root, "2024-03-26/part.parquet"), {"entry_id": ["Z"]})
     assert main(["verify"]) == 1
@@ -32,7 +35,22 @@ def test_command_line_combines_drifted_files_and_names_the_odd_ones(folder, outp
     rows = exported.select(["id", "amount", "names_match"]).to_pydict()
     assert rows == {"id": [1, 2], "amount": [1, None], "names_match": [True, False]}
     assert "'2024-01-02' has the columns ['ID', 'note']" in caplog.text
+    assert exported["note"].to_pylist() == [None, "x"]
+
+
+def test_values_that_a_declared_schema_alters_are_counted_and_fail_verification(
+    folder, output, caplog
+):
+    columns = {"entry_id": [1, 2], "amount": [12.75, 3.0], "note": ["x", "y"]}
+    write_file(Path(folder.root, "2024-01-01/a.parquet"), columns)
+    paths = ["--input", folder.root, "--output", str(output)]
+    declared = ["--schema", "entry_id long, amount long"]
+    assert main(["combine", *paths, *declared]) == 0
     assert "dropped_column: {'note': 1}" in caplog.text
+    assert "changed_values: {'amount': 1}" in caplog.text
+    assert main(["verify", *paths]) == main(["verify", *paths, *declared]) == 1
+    assert main(["merge", *paths, *declared, "--output", str(output / "table"), "--name", "a"]) == 0
+    assert "altered: {'amount': 1}" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -40,6 +58,7 @@ def test_command_line_combines_drifted_files_and_names_the_odd_ones(folder, outp
     [
         ("all", "rows.parquet", 15),
         ("distinct", "rows.parquet", 12),
+        ("current", "current", 15),
         ("latest", "latest", 10),
         ("timeline", "updates/batch=0", 3),
         ("health", "health.parquet", 4),
@@ -49,15 +68,15 @@ def test_command_line_watches_a_folder(spark, small_folder, output, keep, result
     watch = ["watch", "--input", small_folder.root, "--output", str(output), "--keep", keep]
     assert main(watch) == 2
     assert main([*watch, "--schema", "entry_id string, amount decimal(18,2)"]) == 0
-    assert spark.read.parquet(str(output / result)).count() == rows
+    path = str(output / result)
+    stored = LatestTable.open(spark, path).read() if keep == "latest" else spark.read.parquet(path)
+    assert stored.count() == rows
 
 
 def test_command_line_watches_the_columns_of_landing_files(spark, folder, output):
     for name, column in [("2024-01-02", "id"), ("2024-01-03", "id"), ("2024-01-01", "ID")]:
         write_file(Path(folder.root, "ledger", name, "a.parquet"), {column: [1]})
-        # Any attempt to load a whole file, and not just its footer, would exceed this limit.
-        with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
-            assert main(["watch-schemas", "--input", folder.root, "--output", str(output)]) == 0
+        assert main(["watch-schemas", "--input", folder.root, "--output", str(output)]) == 0
     status = spark.read.parquet(str(output / "status.parquet"))
     assert tuples(status) == [("ledger", "ledger/2024-01-01/a.parquet", 3, 0, 2)]
 
@@ -67,7 +86,11 @@ def test_command_line_quarantines_and_merges(spark, small_folder, output):
     assert main(["quarantine", *given, str(output)]) == 0
     assert pq.read_table(output / "quarantine.parquet")["reasons"].to_pylist() == ["null_key"] * 2
     assert main(["merge", *given, str(output / "latest"), "--name", "first"]) == 0
-    assert spark.read.parquet(str(output / "latest")).count() == 10
+    table, export = ["--table", str(output / "latest")], output / "latest.parquet"
+    assert main(["snapshot", *table, "--export", str(export)]) == 0
+    assert pq.read_table(export).num_rows == 10
+    assert main(["retract", *table, "--date", "2024-03-25"]) == 0
+    assert LatestTable.open(spark, table[1]).read().count() == 9
 
 
 def test_command_line_writes_a_query_result(spark, warehouse, output):

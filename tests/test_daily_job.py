@@ -9,7 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ledgersieve.plans.daily import Settings, is_complete, read_findings, run_analysis, run_daily
+from ledgersieve.plans.daily import (
+    Settings,
+    is_complete,
+    read_findings,
+    read_manifest,
+    run_analysis,
+    run_daily,
+)
 from ledgersieve.storage import Location
 from tests.support import file_contents, tuples, write_file
 
@@ -75,6 +82,9 @@ def test_daily_run_reports_warns_and_exports_everything(spark, small_folder, out
     for part in (output / "combined.parquet").glob("*.parquet"):
         assert pq.read_metadata(part).row_group(0).column(0).compression == "SNAPPY"
     assert file_contents(small_folder.root) == before
+    assert [row[1:] for row in tuples(read_manifest(spark, str(output)))] == [
+        ("loaded", rows, rows, 4, "amount,entry_id") for rows in (6, 4, 1, 4)
+    ]
 
 
 def test_with_removal_the_report_sees_raw_rows_and_the_checks_kept_rows(small_folder, output):

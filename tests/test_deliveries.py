@@ -13,6 +13,7 @@ from ledgersieve.operators.schemas import schema_drift
 from ledgersieve.sources.combined import combine, read_deliveries
 from ledgersieve.sources.deliveries import DeliveryFolder
 from ledgersieve.sources.footers import read_footers
+from ledgersieve.storage import materialize
 from tests.support import tuples, write_file
 
 
@@ -94,7 +95,7 @@ def test_each_top_folder_is_a_feed_by_default(folder):
     ]
 
 
-def test_columns_are_matched_by_name_and_extras_dropped_or_merged(folder):
+def test_columns_are_matched_by_name_and_dropped_only_by_a_declared_schema(folder):
     deliver(
         folder,
         a={"id": [1], "amount": [10]},
@@ -102,11 +103,12 @@ def test_columns_are_matched_by_name_and_extras_dropped_or_merged(folder):
         c={"id": [3]},
     )
     combined = combine(folder, read_footers(folder))
-    assert tuples(combined.rows.drop("filename", "source_date")) == [(1, 10), (2, 20), (3, None)]
-    assert (combined.dropped, combined.converted) == ({"note": 1}, {})
-    merged = read_deliveries(folder, merge_schema=True)
-    assert tuples(merged, "id", "note") == [(1, None), (2, "x"), (3, None)]
-    declared = read_deliveries(folder, StructType.fromDDL("Note string, absent date"))
+    expected = [(1, 10, None), (2, 20, "x"), (3, None, None)]
+    assert tuples(combined.rows.drop("filename", "source_date")) == expected
+    assert (combined.dropped, combined.converted) == ({}, {})
+    narrowed = combine(folder, read_footers(folder), StructType.fromDDL("Note string, absent date"))
+    assert narrowed.dropped == {"id": 3, "amount": 2}
+    declared = narrowed.rows
     assert declared.columns[:2] == ["Note", "absent"]
     assert tuples(declared, "Note", "absent") == [("x", None), (None, None), (None, None)]
 
@@ -143,6 +145,17 @@ MOMENT = datetime(1969, 1, 1, 1, 2, 3, 4)
         (pa.array([1], pa.int16()), [2.5], [1, 2.5]),
         ([MOMENT.date()], [MOMENT], [datetime(1969, 1, 1), MOMENT]),
         (pa.array([MOMENT], pa.timestamp("ns")), [MOMENT], [MOMENT, MOMENT]),
+        ([12], [12.75], [12, 12.75]),
+        ([12.75], [12], [12.75, 12]),
+        ([Decimal("1.24")], [123456.509], [1.24, 123456.509]),
+        ([2**63 - 1], [0.5], [2**63 - 1, Decimal("0.5")]),
+        ([2**63 - 1], [1e300], [str(2**63 - 1), "1.0E300"]),
+        ([1], ["A1"], ["1", "A1"]),
+        (["A1"], [1], ["A1", "1"]),
+        ([Decimal(10**37 + 1)], [Decimal("0.25")], [str(10**37 + 1), "0.25"]),
+        ([{"n": [1]}], [{"N": ["x"]}], [(["1"],), (["x"],)]),
+        ([{"m": 1, "n": None}], [True], ['{"m":1,"n":null}', "true"]),
+        ([MOMENT.time()], [Decimal(10**40)], ["01:02:03.000004", str(10**40)]),
     ],
 )
 def test_a_poorer_type_in_the_first_file_loses_no_later_value(folder, first, second, values):
@@ -156,10 +169,12 @@ def test_unrelated_types_are_cast_and_reported(folder):
         a={"id": [1], "amount": [10]},
         b={"id": [2, 3], "amount": ["20", "n/a"]},
         c={"id": [4], "Amount": [[40]]},
+        d={"id": [5, 6, 7], "amount": [12.75, 13.0, None]},
     )
     combined = combine(folder, read_footers(folder), StructType.fromDDL("id long, amount long"))
-    assert combined.converted == {"amount": 2}
-    assert tuples(combined.rows, "id", "amount") == [(1, 10), (2, 20), (3, None), (4, None)]
+    assert (combined.converted, combined.changed) == ({"amount": 3}, {"amount": 3})
+    amounts = [amount for _, amount in tuples(combined.rows, "id", "amount")]
+    assert amounts == [10, 20, None, None, 12, 13, None]
 
 
 def test_damaged_files_are_counted_and_left_out(folder):
@@ -186,6 +201,49 @@ def test_timestamps_of_every_encoding_are_told_apart_and_read(folder):
         ("nanos", "timestamp_nanos"),
         ("old", "timestamp"),
     ]
-    rows = read_deliveries(folder, merge_schema=True)
-    values = rows.selectExpr("max(nanos)", "unix_micros(max(old))", "count(micros)")
-    assert tuples(values) == [(moment, moment // 1000, 1)]
+    combined = combine(folder, read_footers(folder))
+    values = combined.rows.selectExpr("max(nanos)", "unix_micros(max(old))", "count(micros)")
+    assert tuples(values) == [(micros[0].as_py(), moment // 1000, 1)]
+    assert combined.changed == {"nanos": 1}
+
+
+def test_nanoseconds_keep_their_zone_and_are_rounded_down_at_any_depth(folder):
+    zoned, listed = pa.timestamp("ns", "Asia/Tokyo"), pa.list_(pa.timestamp("ns"))
+    deliver(folder, a={"at": pa.array([-1], zoned), "seen": pa.array([[1000, 2001, None]], listed)})
+    combined = combine(folder, read_footers(folder))
+    assert combined.rows.dtypes[:2] == [("at", "timestamp"), ("seen", "array<timestamp_ntz>")]
+    assert tuples(combined.rows.selectExpr("unix_micros(at)")) == [(-1,)]
+    assert combined.changed == {"at": 1, "seen": 1}
+
+
+def test_files_are_read_under_any_name_but_not_from_work_folders(folder):
+    names = [".held/a.parquet", "2025-01-01/a.parquet", "2025-01-02/_late.parquet"]
+    names += ["_day=2025-01-04/a.parquet", "_resent/2025-01-03/a.parquet"]
+    for name in [*names, "out/_temporary/0/part.parquet"]:
+        write_file(Path(folder.root, name), {"id": [1, 2, 3]}, row_group_size=2)
+    combined = combine(folder, read_footers(folder), numbered=True)
+    expected = [(name, place, place + 1) for name in names for place in range(3)]
+    assert tuples(combined.rows, "filename", "_row_index", "id") == expected
+    assert (combined.unfinished, combined.unreadable) == (1, 0)
+
+
+def test_columns_that_differ_only_in_case_are_both_kept(folder):
+    deliver(folder, a={"amount": [1]}, b={"Amount": [20], "amount": [2]})
+    combined = combine(folder, read_footers(folder))
+    assert tuples(combined.rows, "amount", "Amount_2") == [(1, None), (2, 20)]
+    assert combined.renamed == {"Amount_2": 1}
+
+
+def test_a_file_that_lands_after_the_check_is_not_read_unchecked(folder):
+    footers = materialize(read_footers(deliver(folder, a={"id": [1]})), "footers")
+    assert tuples(combine(deliver(folder, b={"id": ["x"]}), footers).rows, "id") == [(1,)]
+
+
+def test_what_is_fetched_and_planned_grows_with_layouts_and_not_with_files(folder):
+    deliver(folder, **{f"f{n % 90}/{n}": {"id": [n if n % 2 else str(n)]} for n in range(2000)})
+    footers = materialize(read_footers(deliver(folder, a={"odd": [1]})), "footers")
+    combined = combine(folder, footers)
+    assert len(combined.layouts) == 3
+    assert tuples(combined.rows.selectExpr("count(*)", "count(DISTINCT id)")) == [(2001, 2000)]
+    plan = combined.rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "part.parquet" not in plan and plan.count("MapInArrow") == 1 and "Union" in plan

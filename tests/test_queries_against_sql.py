@@ -12,6 +12,7 @@ from ledgersieve.queries import (
     history,
     keys,
     removal,
+    runs,
     schemas,
     validation,
     volume,
@@ -77,6 +78,8 @@ SQL_OF = {
     exports.export_verification: exports.EXPORT_VERIFICATION_SQL,
     exports.export_replace_dates: exports.REFRESHED_EXPORT_SQL,
     exports.ledger_upsert: exports.MERGED_LEDGER_SQL,
+    exports.delivery_retraction: exports.RETRACTED_LEDGER_SQL,
+    runs.findings_since_last_run: runs.WARNING_CHANGES_SQL,
     exports.duplicate_stats_incremental: exports.APPEARANCES_CHANGE_SQL,
     exports.refresh_file_changes: exports.FILE_CHANGES_SQL,
     exports.refreshed_control_totals: exports.REFRESHED_CONTROL_TOTALS_SQL,

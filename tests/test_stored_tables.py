@@ -1,15 +1,26 @@
 """Tables that are kept current drop by drop, also when an update is repeated or interrupted."""
 
+from datetime import date
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgersieve import Feed
 from ledgersieve.operators.duplicates import appearances_distribution
+from ledgersieve.plans.compaction import compact_dates
 from ledgersieve.plans.incremental import KeyCounts, replace_files
 from ledgersieve.plans.latest_table import LatestTable
+from ledgersieve.plans.run_history import WARNING_SCHEMA, RunHistory
 from ledgersieve.sinks.dated_table import DatedTable
 from ledgersieve.sinks.export import export_parquet
-from tests.support import delivered, file_contents, tuples, write_file
+from ledgersieve.storage import Location
+from tests.support import delivered, file_contents, frame, tuples, write_file
 
 FEED = Feed("entry_id", line="line_no")
 SCHEMA = "entry_id int, note string"
@@ -70,26 +81,122 @@ def test_undated_rows_can_be_replaced_too(spark, tmp_path, history):
 def test_later_deliveries_win_and_merging_again_changes_nothing(spark, tmp_path, history, drop):
     table = LatestTable(spark, str(tmp_path), FEED)
     table.merge(history, "history")
-    untouched = file_contents(tmp_path / "source_date=2024-02-30")
+    untouched = file_contents(tmp_path / "batch_no=0")
     for _ in range(2):
         table.merge(drop, "drop")
         assert tuples(table.read_with_actions("drop"), "entry_id", "note", "action") == MERGED
-    assert untouched and file_contents(tmp_path / "source_date=2024-02-30") == untouched
+    assert untouched and file_contents(tmp_path / "batch_no=0") == untouched
+
 
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows of which one makes its task fail while they are being written."""
+    return rows.withColumn("note", F.expr("IF(entry_id = 7, raise_error('lost'), note)"))
 
-def test_merge_stopped_while_swapping_folders_loses_nothing(spark, tmp_path, history, drop):
-    def lose_a_date_and_stop(*_):
-        for path in (tmp_path / "source_date=2024-01-05").iterdir():
-            path.unlink()
-        raise KeyboardInterrupt
 
+def test_a_merge_writes_just_its_drop_and_a_failed_one_nothing(spark, tmp_path, history, drop):
     table = LatestTable(spark, str(tmp_path), FEED)
     table.merge(history, "history")
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(DatedTable, "_write", lose_a_date_and_stop)
-        table.merge(drop, "drop")
+    before = file_contents(tmp_path)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        table.merge(failing(drop.repartition(2)), "drop")
+    assert file_contents(tmp_path).items() >= before.items() and table.read().count() == 7
     table.merge(drop, "drop")
     assert tuples(table.read_with_actions("drop"), "entry_id", "note", "action") == MERGED
+    written = set(tmp_path.glob("batch_no=*/*.parquet")) - set(before)
+    assert sum(pq.read_metadata(path).num_rows for path in written) == drop.count()
+
+
+def test_retraction_restores_what_was_superseded_also_across_snapshots(
+    spark, tmp_path, history, drop
+):
+    table = LatestTable(spark, str(tmp_path), FEED)
+    for rows, name in ((history, "history"), (drop, "drop")):
+        table.merge(rows, name)
+        table.compact()
+    assert tuples(table.read(), "entry_id", "note") == [row[:2] for row in MERGED]
+    assert all("batch_no=3" in name for name in table.read().inputFiles())
+    for day in (9, 9, 20):
+        table.retract(date(2024, 1, day))
+    left = [(key, note.replace("new", "old"), note == "new") for key, note, _ in MERGED if key != 7]
+    assert tuples(table.read_with_restored(), "entry_id", "note", "restored") == left
+    table.compact()
+    table.merge(drop, "sent again")
+    assert tuples(table.read(), "entry_id", "note") == [row[:2] for row in MERGED]
+
+
+@pytest.mark.parametrize("moves", [0, 2, 4, 5])
+def test_replacement_stopped_between_moves_reads_whole_and_recovers_elsewhere(
+    spark, tmp_path, history, drop, moves
+):
+    allowed, move_to = iter(range(moves)), Location.move_to
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move_to(source, target)
+
+    table = DatedTable(spark, str(tmp_path / "table"))
+    table.create(history)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "move_to", move_or_stop)
+        replace_files(table, drop)
+    expected = tuples(history.where("filename != '2024-01-05/a/part.parquet'").union(drop))
+    assert tuples(table.read()) == (expected if moves else tuples(history))
+    replace_files(DatedTable(spark, str((tmp_path / "table").rename(tmp_path / "moved"))), drop)
+    assert tuples(DatedTable(spark, str(tmp_path / "moved")).read()) == expected
+
+
+def test_a_damaged_note_is_an_error_and_costs_no_row(spark, tmp_path, history, drop):
+    dated = DatedTable(spark, str(tmp_path / "dated"))
+    latest = LatestTable(spark, str(tmp_path / "latest"), FEED)
+    dated.create(history)
+    latest.merge(history, "history")
+    for note in tmp_path.rglob("_*.json"):
+        # Damage made up for the test.
+        Location(spark, str(note)).write_text('{"cut off')
+    before = file_contents(tmp_path)
+    for update in (dated.create, lambda rows: latest.merge(rows, "drop")):
+        with pytest.raises(ValueError, match="damaged"):
+            update(drop)
+    assert file_contents(tmp_path) == before
+    (tmp_path / "dated/_schema.json").unlink()
+    with pytest.raises(ValueError, match="has data but no"):
+        dated.create(drop)
+
+
+def test_a_failed_export_leaves_the_earlier_one_readable(spark, tmp_path, history, drop):
+    export_parquet(history, str(tmp_path / "export"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        export_parquet(failing(drop.repartition(2)), str(tmp_path / "export"))
+    assert tuples(spark.read.parquet(str(tmp_path / "export"))) == tuples(history)
+
+
+def test_compaction_gives_each_date_the_fewest_files_and_then_rests(spark, tmp_path, as_if_large):
+    sizes = {f"2024-01-0{n}": rows for n, rows in enumerate([[1] * 7, [3, 1], [4, 1], [0, 2]], 1)}
+    for day, files in sizes.items():
+        for part, size in enumerate(files):
+            ids = {"id": pa.array(range(10 * part, 10 * part + size), pa.int64())}
+            write_file(tmp_path / f"source_date={day}/part-{part}.parquet", ids)
+    table = DatedTable(spark, str(tmp_path))
+    table.adopt(StructType.fromDDL("id long, source_date string"))
+    rows, untouched = tuples(table.read()), file_contents(tmp_path / "source_date=2024-01-02")
+    assert compact_dates(table, rows_per_file=3) == ["2024-01-01", "2024-01-03", "2024-01-04"]
+    assert table.files_per_date() == dict(zip(sizes, [3, 2, 2, 1]))
+    assert compact_dates(table, rows_per_file=3) == [] and tuples(table.read()) == rows
+    assert file_contents(tmp_path / "source_date=2024-01-02") == untouched
+
+
+def test_history_compares_a_run_with_the_one_before_however_often_it_is_recorded(spark, tmp_path):
+    runs = RunHistory(spark, str(tmp_path))
+    recorded = {"monday": {"a": 1, "b": 2, "c": 3}, "tuesday": {"b": 2, "c": 4, "d": 5}}
+    for name in ("monday", "tuesday", "tuesday"):
+        runs.record(name, frame(spark, WARNING_SCHEMA, [("w", *w) for w in recorded[name].items()]))
+    assert tuples(runs.changes("tuesday").drop("finding")) == [
+        ("a", 1, None, "resolved"),
+        ("b", 2, 2, "unchanged"),
+        ("c", 3, 4, "changed"),
+        ("d", None, 5, "new"),
+    ]
 
 
 def test_updated_counts_equal_a_recount_also_the_second_time(spark, tmp_path, history, drop):
@@ -125,11 +232,14 @@ def test_a_delivery_named_as_output_is_left_alone(spark, tmp_path, history):
     assert file_contents(tmp_path) == before
 
 
-def test_a_drifted_drop_is_fitted_to_the_table(spark, tmp_path, history, caplog):
+def test_a_drifted_drop_widens_the_table(spark, tmp_path, history):
     table = LatestTable(spark, str(tmp_path), FEED)
     table.merge(history, "history")
-    table.merge(delivered(spark, "extra int, entry_id short", {"2024-01-09": [(0, 1)]}), "drop")
-    assert table.read().dtypes == history.dtypes
-    replaced = table.read().where("entry_id = 1")
-    assert tuples(replaced, "note", "source_date") == [(None, "2024-01-09")]
-    assert "['extra']" in caplog.text
+    files = {"2024-01-09": [(0, 1.0), (9, 1.5)]}
+    table.merge(delivered(spark, "extra int, entry_id double", files), "drop")
+    replaced = table.read().where("entry_id < 3")
+    assert tuples(replaced, "entry_id", "note", "extra", "source_date") == [
+        (1, None, 0, "2024-01-09"),
+        (1.5, None, 9, "2024-01-09"),
+        (2, "old", None, "2024-01-05"),
+    ]

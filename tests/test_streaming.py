@@ -5,16 +5,19 @@ from collections.abc import Callable
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ledgersieve import Feed
 from ledgersieve.plans.latest_table import LatestTable
+from ledgersieve.sinks.dated_table import DatedTable
 from ledgersieve.sources.footers import FOOTER_SCHEMA
+from ledgersieve.sources.landings import Landings
 from ledgersieve.streaming import exports, monitors
 from ledgersieve.streaming.running import STATE_STORE_SETTING
-from tests.support import delivered, frame, tuples, write_file
+from tests.support import delivered, frame, settings, tuples, write_file
 
 KEY = "entry_id"
 FEED = Feed(KEY, line="line_no")
@@ -45,25 +48,75 @@ def feed_stream(folder, output) -> Callable:
     return run
 
 
-def test_each_file_is_exported_once_however_late(spark, folder, output):
+@pytest.fixture
+def landings(folder, output) -> Landings:
+    return Landings(folder, f"{output}/landings", StructType.fromDDL("entry_id long"), 1)
+
+
+@pytest.fixture
+def run_export(spark, landings, output) -> Callable:
+    """Export what has landed, and give the reports of all batches so far."""
+
     def run() -> list:
-        rows = folder.stream(StructType.fromDDL("entry_id long"), files_per_batch=1)
-        return list(exports.batch_reports(exports.start_export(rows, KEY, output)))
+        landings.scan()
+        exports.start_export(landings.new_rows(), KEY, output).awaitTermination()
+        return exports.batch_reports(spark, output)
 
+    return run
+
+
+def test_each_file_is_exported_once_however_late(spark, folder, output, run_export):
     write_file(Path(folder.root, "day=2024-01-09/a.parquet"), {KEY: [1, None]})
-    assert run() == [(0, 2, 1)]
+    assert run_export() == [(0, 2, 1)]
     late = Path(folder.root, "old/2024-01-01+late/a b.parquet")
     write_file(late, {KEY: [1]})
     os.utime(late, (86400, 86400))
-    assert run() == [(1, 1, 0)]
-    assert run() == []
-    assert tuples(spark.read.parquet(f"{output}/rows.parquet")) == [
+    assert run_export() == run_export() == [(0, 2, 1), (1, 1, 0)]
+    assert tuples(exports.read_appended(spark, output)) == [
         (1, "day=2024-01-09/a.parquet", "2024-01-09"),
         (1, "old/2024-01-01+late/a b.parquet", "2024-01-01"),
         (None, "day=2024-01-09/a.parquet", "2024-01-09"),
     ]
 
 
+def test_hidden_files_count_bad_ones_are_set_aside_and_every_batch_is_reported(
+    spark, folder, landings, run_export, caplog
+):
+    for name in ["a", "b", "c", "d", "e", "2025-01-02/_late", "_resent/a", ".held/a"]:
+        write_file(Path(folder.root, f"{name}.parquet"), {"ENTRY_ID": pa.array([1], pa.int8())})
+    write_file(Path(folder.root, "text.parquet"), {KEY: ["A1"]})
+    Path(folder.root, "cut.parquet").write_bytes(b"PAR1 damage made up for the test")
+    with settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"}):
+        reports = run_export()
+    assert [report.batch for report in reports] == list(range(10))
+    assert sorted(report.rows for report in reports) == [0] * 2 + [1] * 8
+    set_aside = tuples(landings.history().where("state != 'loaded'"), "filename", "state")
+    assert set_aside == [("cut.parquet", "unreadable"), ("text.parquet", "unfit")]
+    assert "2 files are set aside" in caplog.text
+    write_file(Path(folder.root, "cut.parquet"), {KEY: [2, 3]})
+    assert run_export()[10:] == [(10, 2, 0)]
+
+
+def test_a_repeated_batch_is_appended_once(spark, output, feed_stream):
+    rows = delivered(spark, SCHEMA, {"2024-01-01": [(1, "x"), (None, "x")]})
+    feed_stream(lambda stream: exports.start_export(stream, KEY, output), rows)
+    assert tuples(exports.read_appended(spark, output)) == tuples(rows)
+
+
+def test_a_replaced_file_replaces_its_rows_once_across_restarts(spark, folder, landings, output):
+    def run(**files: list) -> list:
+        for name, keys in files.items():
+            write_file(Path(folder.root, f"2024-01-01/{name}.parquet"), {KEY: keys})
+        assert landings.scan() == len(files)
+        exports.start_mirror(landings, table, output).awaitTermination()
+        return tuples(table.read(), KEY, "file_version")
+
+    table = DatedTable(spark, f"{output}/current")
+    assert run(a=[1], b=[2]) == [(1, 1), (2, 1)]
+    assert run(a=[3]) == run() == [(2, 1), (3, 2)]
+    assert run(a=[], b=[]) == []
+
+
 def test_older_rows_arriving_later_never_replace_newer_ones(spark, tmp_path, output, feed_stream):
     files = {
         "2024-01-01": [(1, "older"), (2, "older"), (None, "older")],
