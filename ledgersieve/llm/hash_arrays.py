@@ -9,7 +9,7 @@ a machine's workers and drops them when memory is short.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -23,8 +23,8 @@ from ledgersieve.llm.words import hash_rows
 from ledgersieve.storage import Location
 from ledgersieve.workers import arrow_path
 
-# The largest table that is copied to every executor from storage that cannot be mapped.
-SHIPPED_BYTES = 16 << 30
+# The most that every machine is expected to keep mapped, or to hold a copy of.
+MAPPED_BYTES = 16 << 30
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:
@@ -45,10 +45,13 @@ def _split(keys: np.ndarray, bucket_bits: int, kept_bits: int) -> tuple[np.ndarr
     return buckets, (keys << bucket_bits >> (64 - kept_bits)).astype(f"uint{kept_bits}")
 
 
-class _Shard:
+class MappedShard:
+    """The arrays in one shard's file, not copied."""
+
     def __init__(self, content: pa.Buffer, width: int) -> None:
         stored = pa.ipc.open_file(content).get_batch(0)
-        self._directory, self._rests, self._codes, rows = (part.values.to_numpy() for part in stored)
+        arrays = (part.values.to_numpy() for part in stored)
+        self._directory, self._rests, self._codes, rows = arrays
         self._rows = rows.reshape(-1, width)
 
     def all_rows(self) -> np.ndarray:
@@ -83,7 +86,7 @@ class HashArrays:
     width: int
     kept_bits: int = 32
     shipped_as: str | None = None
-    _mapped: dict[int, _Shard] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _mapped: dict[int, MappedShard] = field(default_factory=dict, init=False, compare=False)
 
     def write_shard(self, shard: int, keys: np.ndarray, columns: Sequence[np.ndarray]) -> None:
         """Store sorted, distinct keys. A task that is run twice writes the same file twice."""
@@ -111,7 +114,7 @@ class HashArrays:
             out.write(stored)
         system.move(draft, f"{folder}/{shard}.arrow")
 
-    def mappable(self, spark: SparkSession, shipped_bytes: int = SHIPPED_BYTES) -> HashArrays:
+    def mappable(self, spark: SparkSession, shipped_bytes: int = MAPPED_BYTES) -> HashArrays:
         """Prepare the finished table for lookups.
 
         On a mounted file system it is mapped where it lies. From other storage Spark copies it to
@@ -123,26 +126,22 @@ class HashArrays:
         spark.sparkContext.addFile(self.uri, recursive=True)
         return replace(self, shipped_as=self.uri.rpartition("/")[2])
 
-    def _open(self, shard: int) -> _Shard:
+    def open(self, shard: int) -> MappedShard:
         if shard not in self._mapped:
             where = SparkFiles.get(self.shipped_as) if self.shipped_as else self.uri
             system, folder = arrow_path(where)
             if not isinstance(system, arrow_fs.LocalFileSystem):
                 with system.open_input_file(f"{folder}/{shard}.arrow") as file:
-                    return _Shard(file.read_buffer(), self.width)
+                    return MappedShard(file.read_buffer(), self.width)
             with pa.memory_map(f"{folder}/{shard}.arrow") as file:
-                self._mapped[shard] = _Shard(file.read_buffer(), self.width)
+                self._mapped[shard] = MappedShard(file.read_buffer(), self.width)
         return self._mapped[shard]
 
-    def shard_rows(self, shard: int) -> np.ndarray:
-        """The numbers of every key in one shard."""
-        return self._open(shard).all_rows()
-
-    def get(self, keys: np.ndarray) -> Iterator[np.ndarray]:
+    def get(self, keys: np.ndarray) -> np.ndarray:
         """Each column's values for the keys; 0 for keys that are not in the table."""
         order, parts = group_by_shard(keys, self.shards)
         gathered = keys[order]
-        rows = np.concatenate([self._open(shard).get(gathered[part]) for shard, part in parts])
+        rows = np.concatenate([self.open(shard).get(gathered[part]) for shard, part in parts])
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return iter(rows.take(places, axis=0).T)
+        return rows.take(places, axis=0).T

@@ -5,7 +5,8 @@ Tokens are the words of a text, with A-Z in lower case, and then an end token. N
 Training counts the words and numbers them, frequent ones first. It then counts the longest n-grams,
 and derives each shorter order from the distinct n-grams of the order above: one shuffle per order.
 An n-gram's record holds its own count and what follows it as a context, so no table is joined to
-another. Scoring maps the stored tables into the workers and shuffles nothing.
+another. Scoring maps the stored tables into every worker and shuffles nothing, as long as the model
+is small enough for that. Beyond, each worker maps some shards and the n-grams are sent to it.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,11 +32,13 @@ from ledgersieve.llm.batches import (
     whole_text,
 )
 from ledgersieve.llm.gram_blocks import BLOCK_SCHEMA, Grams, deal, sum_shards
-from ledgersieve.llm.hash_arrays import HashArrays
+from ledgersieve.llm.hash_arrays import MAPPED_BYTES, HashArrays
+from ledgersieve.llm.routed_lookups import answered, map_slices, store_slices, with_answers
 from ledgersieve.llm.words import hash_rows, spaced_out, split_words
 from ledgersieve.storage import Location, scratch_folder
 
 MODEL_FILE = "model.json"
+SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 END_HASH = 0
 UNKNOWN_ID, START_ID, FIRST_WORD_ID = 0, 1, 2
 # For counts of 1, 2 and more, where a corpus is too small or odd for the usual estimates.
@@ -102,8 +105,7 @@ class KneserNeyModel:
         place = Location(spark, folder)
         described = json.loads((place / MODEL_FILE).read_text())
         vocabulary, *tables = (
-            HashArrays((place / name).uri(), *shape).mappable(spark)
-            for name, *shape in described.pop("tables")
+            HashArrays((place / name).uri(), *shape) for name, *shape in described.pop("tables")
         )
         return cls(vocabulary, tables, **described)
 
@@ -112,29 +114,32 @@ class KneserNeyModel:
         """The distinct training tokens, and one more that stands for all unknown words."""
         return sum(self.root[1:]) + 1
 
-    def _probabilities(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        windows, firsts = _windows(ids, counts, len(self.tables)), bounds_of(counts)[:-1]
-        probabilities, context = np.full(len(ids), 1 / self.outcomes), self.root
-        for size, (table, discounts) in enumerate(zip(self.tables, self.discounts), 1):
-            opening = hash_rows([np.array([START_ID])] * size)
-            count, *as_context = table.get(np.append(opening, hash_rows(windows[-size:])))
+    def gram_keys(self, ids: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        """Per order, the key of a run of start marks and then of the n-gram up to each token."""
+        windows = [np.insert(w, 0, START_ID) for w in _windows(ids, counts, len(self.tables))]
+        return [hash_rows(windows[-size:]) for size in range(1, len(windows) + 1)]
+
+    def probabilities(self, counts: np.ndarray, records: Iterable[np.ndarray]) -> np.ndarray:
+        """Each token's probability, from what the tables hold for its :meth:`gram_keys`."""
+        bounds = bounds_of(counts)
+        probabilities, context = np.full(bounds[-1], 1 / self.outcomes), self.root
+        for (count, *as_context), discounts in zip(records, self.discounts):
             probabilities = _interpolate(probabilities, count[1:], context, discounts)
             # The n-gram that ends with one token is the context of the next.
             context = [column[:-1].copy() for column in as_context]
             for column in context:
-                column[firsts] = column[0]
+                column[bounds[:-1]] = column[0]
         return probabilities
 
-    def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        hashes, counts = _tokens(texts)
+    def scores(self, counts: np.ndarray, seen: np.ndarray, records: Iterable[np.ndarray]) -> dict:
+        """The sums per text, given also how often each token was ``seen`` in training."""
         bounds = bounds_of(counts)
-        ids, seen = self.vocabulary.get(hash_rows([hashes]))
         unigram = (seen + 0.5) / (self.tokens + 0.5 * self.outcomes)
         return {
             "n_tokens": counts,
             "n_known": sums_between(seen > 0, bounds),
             "base_score": np.add.reduceat(np.log10(unigram), bounds[:-1]),
-            "score": np.add.reduceat(np.log10(self._probabilities(ids, counts)), bounds[:-1]),
+            "score": np.add.reduceat(np.log10(self.probabilities(counts, records)), bounds[:-1]),
         }
 
 
@@ -194,7 +199,8 @@ def _counts_of_counts(spark: SparkSession, tables: list[HashArrays]) -> list[Row
         for shard in (number for batch in batches for number in batch["id"].to_pylist()):
             for size, table in enumerate(tables, 1):
                 if shard < table.shards:
-                    counts, grams = np.unique(table.shard_rows(shard)[:, 0], return_counts=True)
+                    stored = table.open(shard).all_rows()
+                    counts, grams = np.unique(stored[:, 0], return_counts=True)
                     sizes = np.full(len(counts), size)
                     yield pa.record_batch({"size": sizes, "c": counts.astype(int), "grams": grams})
 
@@ -262,18 +268,69 @@ def train_kneser_ney(
     return KneserNeyModel.load(spark, place.path)
 
 
-def score_texts(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
+def _scored_in_place(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
+    stored = (model.vocabulary, *model.tables)
+    vocabulary, *tables = (table.mappable(texts.sparkSession) for table in stored)
+
+    def score(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        hashes, counts = _tokens(rows["text"])
+        ids, seen = vocabulary.get(hash_rows([hashes]))
+        records = map(HashArrays.get, tables, model.gram_keys(ids, counts))
+        yield pa.record_batch({"doc_id": rows["doc_id"], **model.scores(counts, seen, records)})
+
+    return map_texts(texts, score, SCORE_SCHEMA, MODEL_SLICE_BYTES)
+
+
+def _scored_by_routing(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
+    """Two round trips for each slice of texts: for the ids of its words, then for its n-grams."""
+
+    def as_slice(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        lists = (pa.ListArray.from_arrays([0, len(rows)], column) for column in rows.columns)
+        yield pa.record_batch(list(lists), ["doc_ids", "texts"])
+
+    def word_keys(row: dict) -> list[np.ndarray]:
+        return [hash_rows(_tokens(pa.array(row["texts"]))[:1])]
+
+    def number_words(row: dict) -> Iterator[dict]:
+        hashes, counts = _tokens(pa.array(row["texts"]))
+        ((ids, seen),) = answered(row, [model.vocabulary], [hash_rows([hashes])])
+        yield {
+            "slice": [row["slice"]],
+            "doc_ids": pa.array([row["doc_ids"]], pa.list_(pa.int64())),
+            "counts": [counts],
+            "ids": [ids.tobytes()],
+            "seen": [seen.tobytes()],
+        }
+
+    def gram_keys(row: dict) -> list[np.ndarray]:
+        return model.gram_keys(np.frombuffer(row["ids"], np.uint64), np.array(row["counts"]))
+
+    def score(row: dict) -> Iterator[dict]:
+        counts, seen = np.array(row["counts"]), np.frombuffer(row["seen"], np.uint64)
+        scores = model.scores(counts, seen, answered(row, model.tables, gram_keys(row)))
+        yield {"doc_id": pa.array(row["doc_ids"], pa.int64()), **scores}
+
+    slices = map_texts(texts, as_slice, "doc_ids array<long>, texts array<string>")
+    slices = store_slices(slices.withColumn("slice", F.monotonically_increasing_id()))
+    schema = "slice long, doc_ids array<long>, counts array<long>, ids binary, seen binary"
+    numbered = map_slices(with_answers(slices, [model.vocabulary], word_keys), number_words, schema)
+    numbered = store_slices(numbered)
+    return map_slices(with_answers(numbered, model.tables, gram_keys), score, SCORE_SCHEMA)
+
+
+def score_texts(
+    docs: DataFrame, model: KneserNeyModel, mapped_bytes: int = MAPPED_BYTES
+) -> DataFrame:
     """For every row, ``doc_id`` and how likely the model finds its whole text.
 
     ``score`` is the log10 probability, and ``perplexity`` its inverse per token. ``base_score`` is
     the log10 probability under word counts with a half added to each. ``n_known`` of the
     ``n_tokens`` were seen in training. A null or empty text is scored as an end token alone. Ids
-    may be null or repeated.
+    may be null or repeated. A model of up to ``mapped_bytes`` is mapped whole by every worker, and
+    a larger one shard by shard; the scores are the same.
     """
-
-    def score(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"doc_id": rows["doc_id"], **model.score(rows["text"])})
-
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    scored = map_texts(docs.select(doc_id(), whole_text()), score, schema, MODEL_SLICE_BYTES)
+    stored = (model.vocabulary, *model.tables)
+    fits = sum(Location(docs.sparkSession, table.uri).size() for table in stored) <= mapped_bytes
+    texts = docs.select(doc_id(), whole_text())
+    scored = _scored_in_place(texts, model) if fits else _scored_by_routing(texts, model)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

@@ -54,13 +54,14 @@ class Textbook:
         return len(grams), sum(map(bool, counts)), base, score
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_equal_the_textbook_model(spark, order):
+@pytest.mark.parametrize(("order", "mapped_bytes"), [(1, 1e9), (2, 1e9), (4, 1e9), (3, 0)])
+def test_scores_equal_the_textbook_model(spark, order, mapped_bytes):
     training = [(n, prose(n % 30, n)) for n in range(40)] + [(None, None), (1, "the"), (1, "the")]
     model = train_kneser_ney(documents(spark, training), order, tokens_per_shard=300)
     rows = ODD_ROWS + training[::5]
     textbook = Textbook([text for _, text in training], order)
-    found = tuples(score_texts(documents(spark, rows), model).drop("doc_id", "perplexity"))
+    scored = score_texts(documents(spark, rows), model, mapped_bytes)
+    found = tuples(scored.drop("doc_id", "perplexity"))
     assert np.allclose(found, sorted(textbook.scores(text) for _, text in rows), rtol=1e-9)
 
 
@@ -75,7 +76,9 @@ def test_stored_model_gives_distributions_that_sum_to_one(spark, tmp_path):
     outcomes = [kneser_ney.UNKNOWN_ID, *np.unique(ids)]
     for context in ([], ids[:1], ids[:2], [kneser_ney.UNKNOWN_ID, ids[3]]):
         continued = np.array([[*context, outcome] for outcome in outcomes])
-        chances = model._probabilities(continued.ravel(), np.full(*continued.shape))
+        counts = np.full(*continued.shape)
+        keys = model.gram_keys(continued.ravel(), counts)
+        chances = model.probabilities(counts, map(HashArrays.get, model.tables, keys))
         assert chances.reshape(continued.shape)[:, -1].sum() == pytest.approx(1)
 
 
@@ -87,7 +90,8 @@ def test_discounts_follow_the_counts_of_counts():
 def test_model_of_nothing_knows_no_token(spark):
     model = train_kneser_ney(documents(spark, []))
     assert tuples(score_texts(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0, 0, 1)]
-    assert score_texts(documents(spark, []), model).count() == 0
+    for mapped_bytes in (0, 1e9):
+        assert score_texts(documents(spark, []), model, mapped_bytes).count() == 0
 
 
 @pytest.mark.parametrize("kept_bits", [32, 64])
