@@ -65,7 +65,8 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of each stretch of ``values`` as one binary value."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:

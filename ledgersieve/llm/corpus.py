@@ -20,7 +20,7 @@ def table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
 
 
 def in_fold(fold: int) -> Column:
-    """Whether the CRC-32 of a row's ``doc_id``, as text, puts it into this fold; null is in none."""
+    """Whether the CRC-32 of ``doc_id`` as text puts a row into this fold; null is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
 
 

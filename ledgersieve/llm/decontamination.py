@@ -131,7 +131,7 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ours, theirs = (raw_bytes(batch[side])[0].view(np.uint64) for side in ("ours", "theirs"))
+            ours, theirs = (raw_bytes(batch[side])[0].view("u8") for side in ("ours", "theirs"))
             equal = (ours == theirs).reshape(-1, width)
             needed = np.minimum(batch["item_words"].to_numpy(), seeds.window - seeds.substitutions)
             good = equal.astype(np.int16) @ covers.T >= needed[:, None]
@@ -144,7 +144,8 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
             )
             yield spans.filter(good.any(1))
 
-    return hits.mapInArrow(verify, "doc_id long, text_hash long, item_id long, start long, end long")
+    schema = "doc_id long, text_hash long, item_id long, start long, end long"
+    return hits.mapInArrow(verify, schema)
 
 
 def find_overlaps(
@@ -153,9 +154,10 @@ def find_overlaps(
     """Each stretch of a document that overlaps an item of ``benchmark`` (``item_id``, ``text``).
 
     A row has ``doc_id``, ``text_hash``, ``item_id``, and the words from ``start`` up to ``end``. By
-    default 11 of 13 words must be equal. A shorter item must occur whole, and one shorter than every
-    mask, that is under 8 words, cannot be told from ordinary prose and matches nothing. Neither do
-    null or empty texts. Ids on both sides may be null or repeated, and repeated rows add nothing.
+    default 11 of 13 words must be equal. A shorter item must occur whole, and one shorter than all
+    masks, that is under 8 words, cannot be told from ordinary prose and matches nothing. Neither do
+    null or empty texts, and either table may be empty. Ids on both sides may be null or repeated,
+    and repeated rows add nothing. Texts are searched whole, and other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     tests, count = materialize_measuring(

@@ -68,9 +68,9 @@ def exact_groups(
 
     digests = materialize(suspects.passed(docs).select(doc_id(), _digest(), *details), "digests")
     totals = {"keep_id": F.min("doc_id"), "group_size": F.count("*")}
-    first_repeat = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("doc_id")) == 1
+    repeat = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("doc_id"))
     compared = with_key_aggregates(digests, "digest", totals, ["doc_id"]).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & first_repeat
+        "kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (repeat == 1)
     )
     alone = suspects.stopped(outlines).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}

@@ -326,8 +326,10 @@ def score_texts(
     ``score`` is the log10 probability, and ``perplexity`` its inverse per token. ``base_score`` is
     the log10 probability under word counts with a half added to each. ``n_known`` of the
     ``n_tokens`` were seen in training. A null or empty text is scored as an end token alone. Ids
-    may be null or repeated. A model of up to ``mapped_bytes`` is mapped whole by every worker, and
-    a larger one shard by shard; the scores are the same.
+    may be null or repeated, other columns are ignored, and an empty table gives no rows.
+
+    A model of up to ``mapped_bytes`` is mapped whole by every worker, and a larger one shard by
+    shard. The scores are the same.
     """
     stored = (model.vocabulary, *model.tables)
     fits = sum(Location(docs.sparkSession, table.uri).size() for table in stored) <= mapped_bytes

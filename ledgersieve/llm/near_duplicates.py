@@ -129,7 +129,7 @@ def _table_entries(nodes: DataFrame) -> DataFrame:
 def _members(entries: DataFrame) -> DataFrame:
     """The entries of shared buckets, with their ``pivot`` and ``size``.
 
-    Of buckets with the very same members, in whichever tables, that of the least ``second`` will do.
+    Of buckets with the same members, in whichever tables, that of the least ``second`` will do.
     """
     buckets = (
         entries.groupBy("bucket", "second")
@@ -303,6 +303,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A text with fewer words than a shingle has one shingle. One that is null or has no words has
     none, and is linked with nothing. Rows are linked by their texts alone, so rows of one group
     that repeat its least id are all kept, and a null id is kept only if the group has no other.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     return _grouped_rows(docs, similarity).select("doc_id", "n_shingles", "component_id", "kept")
 

@@ -4,7 +4,7 @@ The rule (Csirik and others, 2006) is online. It keeps the number of open window
 level, and puts each piece where the sum of the squares of those numbers ends up least. That keeps a
 stock of gaps of all sizes, so that most later pieces can close a window exactly.
 
-Pieces are dealt by hash into lanes, which are packed independently. They arrive there longest first,
+Pieces are dealt by hash into lanes, which are packed independently. They arrive longest first,
 since gaps that are opened near a lane's end would stay empty, and no placement is ever revised. The
 result depends on neither the partitioning of the input nor on tasks being run again.
 """
@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgersieve.llm.batches import binaries, bounds_of, doc_id, map_texts, places_within, valid_text
+from ledgersieve.llm.batches import (
+    binaries,
+    bounds_of,
+    doc_id,
+    map_texts,
+    places_within,
+    valid_text,
+)
 from ledgersieve.llm.tokenization import TOKENIZER_SLICE_BYTES, load_vocabulary, shared_encoder
 from ledgersieve.operators.skew import shuffle_partitions
 from ledgersieve.workers import ship_package
@@ -76,7 +83,8 @@ def cut_into_pieces(
 
     A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
     ``token_ids``, as little-endian unsigned 32-bit numbers. A null or empty text is the end id
-    alone. Every row is cut on its own, whether its id is null or repeated.
+    alone. Every row is cut on its own, whether its id is null or repeated. Other columns are
+    ignored, and an empty table gives no pieces.
     """
     vocabulary = load_vocabulary(tokenizer)
 
@@ -105,7 +113,7 @@ def lanes_for(docs: DataFrame, documents_per_lane: int = DOCUMENTS_PER_LANE) ->
 
 
 def assign_windows(pieces: DataFrame, lanes: int, capacity: int = WINDOW_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows that have a ``length``, replacing any such columns.
+    """Add ``sequence_id`` and ``offset`` to rows with a ``length``, replacing any such columns.
 
     Offsets run without gaps from 0. A task streams its lanes and holds only the open windows.
     """

@@ -251,7 +251,8 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score``, the chance of being good, for every row; nothing is shuffled.
 
-    Null and empty texts get the score of all-zero statistics. Ids may be null or repeated.
+    Null and empty texts get the score of all-zero statistics. Long ones are measured whole. Ids may
+    be null or repeated, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select(doc_id(), _score(docs, model).alias("score"))
 

@@ -93,7 +93,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
 
     A span has ``kind``, ``start`` and ``end`` (code points, end excluded). Spans are ordered by
     start and then as the rules are, and those of different kinds may overlap. Null and empty texts
-    have none. Ids may be null or repeated. In patterns, case and classes such as ``\\w`` are ASCII.
+    have none, and long ones are searched whole. Ids may be null or repeated, other columns are
+    ignored, and an empty table gives no rows.
+
+    In patterns, case and classes such as ``\\w`` are ASCII.
     """
     scanner = _Scanner(rules)
 

@@ -17,7 +17,7 @@ MAX_PARITY_BITS = 1 << 17
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted hashes; fewer than ``size`` words make one shingle."""
+    """Each text's distinct shingles as sorted hashes; fewer than ``size`` words make just one."""
     words = split_words(texts)
     spaced, starts = spaced_out(words.hashes, words.counts, size - 1, 0)
     hashes = hash_windows(spaced, range(size))

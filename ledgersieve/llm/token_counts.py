@@ -18,7 +18,8 @@ def count_tokens(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
 
     The count is the one that the library of the ``tokenizer`` file gives for the whole text,
     without begin or end tokens, truncation or padding. Special strings inside a text are treated as
-    that library does by default. Null and empty texts count 0. Ids may be null or repeated.
+    that library does by default. Null and empty texts count 0. Ids may be null or repeated,
+    other columns are ignored, and an empty table gives no rows.
     """
     vocabulary = load_vocabulary(tokenizer)
 

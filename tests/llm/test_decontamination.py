@@ -96,4 +96,5 @@ def test_query_equals_brute_force_on_the_corpus(spark, warehouse):
     texts = {row["doc_id"]: row["text"] for row in read_rows(warehouse, "documents")}
     items = {row["item_id"]: row["text"] for row in read_rows(warehouse, "benchmark")}
     flagged = queries.contaminated_documents(spark, warehouse).where("contaminated")
-    assert set(tuples(flagged, "doc_id")) == {pair[:1] for pair in overlapping(texts, items)} != set()
+    expected = {pair[:1] for pair in overlapping(texts, items)}
+    assert expected and set(tuples(flagged, "doc_id")) == expected

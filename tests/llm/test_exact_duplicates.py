@@ -10,7 +10,7 @@ from tests.support import assert_matches_sql, grouped, tuples
 
 ROWS = [
     *ODD_ROWS,
-    *enumerate(["a b", "a\tb", "a \r\n\x0b\x0c b", " a b", "a b ", "A b", "a b", "a c"]),
+    *enumerate(["a b", "a\tb", "a \r\n\x0b\x0c b", " a b", "a b ", "A b", "a\u00a0b", "a c"]),
     (10, LONG_TEXT),
     (11, LONG_TEXT[:-1] + "#"),
     (None, "a b"),
@@ -36,7 +36,8 @@ def test_filter_keeps_one_whole_row_of_each_group(spark):
     docs = documents(spark, ROWS)
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert Counter(tuples(kept, "doc_id")) == Counter(row[:1] for row in expected_groups() if row[3])
+    expected = [(key,) for key, *_, stays in expected_groups() if stays]
+    assert Counter(tuples(kept, "doc_id")) == Counter(expected)
 
 
 def test_only_texts_that_share_length_and_prefix_are_hashed_whole(spark):

@@ -75,7 +75,8 @@ def test_empty_table_has_no_groups(spark):
 
 
 def test_half_keys_agree_as_often_as_theory_says():
-    texts = [" ".join(f"{pair}w{n}" for n in range(k, k + 90)) for pair in range(999) for k in (0, 10)]
+    sides = (range(90), range(10, 100))
+    texts = [" ".join(f"{pair}w{n}" for n in side) for pair in range(999) for side in sides]
     keys = shingles.half_keys(shingles.shingle_sets(pa.array(texts), 1), Similarity().halves, 4)
     agreeing = (keys[::2] == keys[1::2]).sum(1)
     assert agreeing.mean() == pytest.approx(keys.shape[1] * 0.8**4, rel=0.03)

@@ -35,8 +35,9 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 
 
 def test_windows_hold_every_id_of_every_odd_row_once(spark):
-    rows = [*ODD_ROWS, (1, " the" * 63), (2, " the" * 64), *((n, prose(n, n)) for n in range(3, 40))]
-    packed = packing.pack_documents(documents(spark, rows), tokenizer_path(PACKING_TOKENIZER), 7, 64)
+    rows = [*ODD_ROWS, *enumerate([" the" * 63, " the" * 64, *(prose(n, n) for n in range(40))])]
+    tokenizer = tokenizer_path(PACKING_TOKENIZER)
+    packed = packing.pack_documents(documents(spark, rows), tokenizer, end_id=7, capacity=64)
     found = Counter()
     for window in packing.assemble_windows(packed, pad_id=9, capacity=64).collect():
         ids = np.frombuffer(window.token_ids, "<u4").tolist()
@@ -44,7 +45,7 @@ def test_windows_hold_every_id_of_every_odd_row_once(spark):
         for offset, length, key, start in window.pieces:
             found[key, start, *ids[offset : offset + length]] += 1
     encoded = [(key, [*library(PACKING_TOKENIZER)(text or ""), 7]) for key, text in rows]
-    pieces = [(key, at, *ids[at : at + 64]) for key, ids in encoded for at in range(0, len(ids), 64)]
+    pieces = [(key, n, *ids[n : n + 64]) for key, ids in encoded for n in range(0, len(ids), 64)]
     assert found == Counter(pieces)
 
 

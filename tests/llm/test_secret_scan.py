@@ -26,7 +26,7 @@ MADE_UP = {
     "bearer": "Authorization: Bearer " + "x" * 16,
     "url_password": "ftp://nobody:made-up@example.com",
 }
-ATOMS = st.sampled_from(["a", "B", "abc", "cab", "é", ".", "[ab]", "[^a]", "[a-c]", r"\w", r"(?:\b)"])
+ATOMS = st.sampled_from([*"aBé.", "abc", "cab", "[ab]", "[^a]", "[a-c]", r"\w", r"(?:\b)"])
 SHAPES = ["{}{}", "{}{}", "({}|{})", "(?:{})?{}", "{}(?:{})+", "(?:{})*{}", "(?i:{}){}", "(?!{}){}"]
 PATTERNS = st.recursive(
     ATOMS, lambda part: st.builds(str.format, st.sampled_from(SHAPES), part, part), max_leaves=6
@@ -75,9 +75,10 @@ def test_query_on_cases_worked_by_hand(spark, tmp_path):
         "é token=0123456789abcdef": "assign:8:24,hex:8:24",
         "token=secret: swallowed-by-the-short-match": "",
         "passwd:elevenchars AKIA0123456789012 0123456789abcde": "",
-        "toKen=a-kelvin-sign-is-no-k": "",
+        "to\u212aen=a-kelvin-sign-is-no-k": "",
     }
     write_file(tmp_path / "documents.parquet", {"doc_id": range(4), "text": list(listed)})
     found = tuples(queries.secret_spans(spark, str(tmp_path)))
     assert found[0][:4] == (0, 1, 0, 1)
-    assert [row[4:] for row in found] == [(sha256(s.encode()).hexdigest(), s) for s in listed.values()]
+    for row, spans in zip(found, listed.values(), strict=True):
+        assert row[4:] == (sha256(spans.encode()).hexdigest(), spans)

@@ -20,7 +20,7 @@ from tests.llm.texts import ODD_ROWS, documents
 from tests.support import read_rows, tuples
 
 UNCUTTABLE_TOKENIZER = "word_bpe_49k.json"
-AWKWARD = [*" \n\r\t\x1c\x00 \u0085 　▁'.;!1aéß字😀", " " * 17, "'s", "'ll", " the"]
+AWKWARD = [*" \n\r\t\x1c\x00\u00a0\u0085\u2003\u3000▁'.;!1aéß字😀", " " * 17, "'s", "'ll", " the"]
 SPECIAL = ["<s>", "</s>", "<unk>", "<0x0A>", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(AWKWARD + SPECIAL) | st.text(max_size=3), max_size=20).map("".join)
 
@@ -59,12 +59,13 @@ def test_whole_tokens_are_counted_without_merging(name):
 
 def test_odd_rows_are_counted_whole(spark):
     path, encode = tokenizer_path(COUNTING_TOKENIZER), library(COUNTING_TOKENIZER)
-    expected = [(key, len((text or "").encode()), len(encode(text or ""))) for key, text in ODD_ROWS]
+    filled = [(key, text or "") for key, text in ODD_ROWS]
+    expected = [(key, len(text.encode()), len(encode(text))) for key, text in filled]
     assert Counter(tuples(count_tokens(documents(spark, ODD_ROWS), path))) == Counter(expected)
     assert count_tokens(documents(spark, []), path).count() == 0
     # A byte that is no UTF-8, made up for the test.
     broken = spark.sql("SELECT 1 AS doc_id, string(x'61ff') AS text")
-    assert tuples(count_tokens(broken, path)) == [(1, 2, len(encode("a�")))]
+    assert tuples(count_tokens(broken, path)) == [(1, 2, len(encode("a\ufffd")))]
 
 
 def test_query_equals_the_library_on_the_corpus(spark, warehouse):

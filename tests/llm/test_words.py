@@ -10,7 +10,7 @@ from ledgersieve.llm.words import split_words
 from tests.llm.texts import documents, words_of
 from tests.support import frame, tuples
 
-PARTS = st.sampled_from([*"aAé\x00 \n\x0b\x1c ", "aaaaaaaa", "bbbbbbbb"])
+PARTS = st.sampled_from([*"aAé\x00 \n\x0b\x1c\u00a0", "aaaaaaaa", "bbbbbbbb"])
 
 
 @settings(deadline=None, max_examples=300)

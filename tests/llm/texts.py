@@ -49,7 +49,7 @@ ODD_ROWS = [
     (-2, ""),
     (-3, " \t\r\n"),
     (-4, "one"),
-    (-5, "ÄÖ   字字 😀\x00 ▁  \u0085 end "),
+    (-5, "ÄÖ \u00a0 字字 😀\x00 ▁ \u2003\u0085 end "),
     (-6, "y" * 20_000),
     (-7, LONG_TEXT),
     (-8, "the very same row twice"),
