@@ -28,7 +28,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    shared = Location(spark, scratch_folder(spark, "code")) / "ledgersieve_tasks.zip"
+    shared = Location(spark, scratch_folder(spark, "package") + ".zip")
     shared.write_bytes(content.getvalue())
     context.addPyFile(shared.uri())
     _supplied.add(context)
