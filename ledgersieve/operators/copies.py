@@ -1,17 +1,17 @@
 """Whether a re-sent row repeats its original or changes it.
 
 A key's original is its first row by date, tie-break, file and line, with undated rows last. Every
-other row of that key is a copy. Payloads are compared exactly, and null equals null.
+other row of that key is a copy. Payloads are compared column by column, and null equals null.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from ledgersieve.feed import Feed
-from ledgersieve.functions.columns import column, comparable, packed, same_value
+from ledgersieve.functions.columns import column, comparable, fingerprint, packed, same_value
 from ledgersieve.functions.paths import FILENAME, SOURCE_DATE
 from ledgersieve.functions.text import plain_form
 from ledgersieve.operators.duplicates import keyed
@@ -20,6 +20,21 @@ from ledgersieve.operators.skew import with_key_aggregates
 CHANGE_TYPE = "struct<column_name: string, before: string, after: string, reordered: boolean>"
 
 
+def slimmed(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The rows with 64 bits in place of each payload value that can be of any length.
+
+    That is enough to tell which columns changed, and makes the shuffle independent of row width.
+    """
+    wide = (StringType, BinaryType, ArrayType, MapType, StructType)
+    return rows.withColumns(
+        {
+            field.name: fingerprint([field])["low"]
+            for field in feed.payload(rows)
+            if isinstance(field.dataType, wide) and field.name not in feed.tie_break
+        }
+    )
+
+
 def compare_to_original(rows: DataFrame, feed: Feed, **per_key: Column) -> DataFrame:
     """Set each row beside its key's original, with null as one key, in a single shuffle.
 
@@ -57,7 +72,7 @@ def classify_copies(rows: DataFrame, feed: Feed) -> DataFrame:
     """One row per copy: where it and its original lie, and which columns differ."""
     places = (FILENAME, feed.require_line())
     return (
-        compare_to_original(keyed(rows, feed.key), feed)
+        compare_to_original(slimmed(keyed(rows, feed.key), feed), feed)
         .where(~F.col("_is_original"))
         .select(
             *(F.col("_place")[name].alias(name) for name in places),
@@ -72,7 +87,7 @@ def classify_copies(rows: DataFrame, feed: Feed) -> DataFrame:
 def changed_columns(rows: DataFrame, feed: Feed) -> DataFrame:
     """Each column that ever differs from the original, and in how many copies it does."""
     return (
-        compare_to_original(keyed(rows, feed.key), feed)
+        compare_to_original(slimmed(keyed(rows, feed.key), feed), feed)
         .select(F.explode("_changed").alias("column_name"))
         .groupBy("column_name")
         .agg(F.count("*").alias("changed_copies"))

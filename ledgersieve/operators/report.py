@@ -14,7 +14,7 @@ from ledgersieve.feed import Feed
 from ledgersieve.functions.columns import column, quoted
 from ledgersieve.functions.counting import or_zero
 from ledgersieve.functions.paths import SOURCE_DATE, delivery_date
-from ledgersieve.operators.copies import compare_to_original
+from ledgersieve.operators.copies import compare_to_original, slimmed
 from ledgersieve.operators.duplicates import TOP_IDS, TOP_LAGS, top_duplicate_ids
 
 # What the report counts: per measure, the rows that it covers and the items that each of them
@@ -119,7 +119,7 @@ def analyse_duplicates(
         "columns_that_changed": F.map_from_entries(_listing("columns", "-n", "struct(item, n)")),
     }
     return (
-        _measure(rows, feed)
+        _measure(slimmed(rows, feed), feed)
         .unionByName(commonest, allowMissingColumns=True)
         .agg(
             F.struct(*(value.alias(name) for name, value in fields.items())).alias("report"),
