@@ -13,6 +13,10 @@ from ledgersieve.operators.duplicates import keyed
 from ledgersieve.operators.skew import lookup, slice_rows, with_key_aggregates
 from ledgersieve.storage import materialize
 
+SIGNATURE_SIZE = 1024
+# Over six standard errors of a similarity near 0.8 that is estimated from so many keys.
+ESTIMATE_MARGIN = 0.1
+
 
 def mark_files(rows: DataFrame, files: DataFrame, flag: str) -> DataFrame:
     """Add the column ``flag``, which says whether a row's ``filename`` occurs in ``files``.
@@ -129,22 +133,44 @@ def _jaccard(overlap: Column) -> Column:
     return overlap / (F.col("ids_a") + F.col("ids_b") - overlap)
 
 
-def similar_files(rows: DataFrame, key: str, threshold: float = 0.8) -> DataFrame:
+def _signatures(bundles: DataFrame, most: int) -> DataFrame:
+    """At most so many bundles per file, each with the number of the file's keys it stands for.
+
+    A file with more bundles gets those that hold ``most`` of its keys at even steps.
+    """
+    per_step = F.col("size") / most
+    steps = F.expr(f"remaining * {most} div size - (remaining - ids) * {most} div size")
+    estimated = F.count("*").over(Window.partitionBy(FILENAME)) > most
+    return bundles.select(
+        F.col(FILENAME).alias("filename_a"),
+        "bundle",
+        F.when(estimated, steps * per_step).otherwise(F.col("ids")).alias("ids"),
+        F.when(estimated, ESTIMATE_MARGIN).otherwise(0).alias("margin"),
+    ).where("ids > 0")
+
+
+def similar_files(
+    rows: DataFrame, key: str, threshold: float = 0.8, signature_size: int = SIGNATURE_SIZE
+) -> DataFrame:
     """Every pair of files whose sets of keys have a Jaccard similarity of at least ``threshold``.
 
-    The result is exact. Candidates come from prefix filtering (Xiao et al., "Efficient Similarity
-    Joins for Near Duplicate Detection", 2008): two similar files must share one of their rarest
-    keys, so a key found in every file pairs none of them. Keys are bundled first, which makes the
-    joins grow with the ways in which files overlap and not with their rows.
+    Candidates come from prefix filtering (Xiao et al., "Efficient Similarity Joins for Near
+    Duplicate Detection", 2008): two similar files must share one of their rarest keys, so a key
+    found in every file pairs none of them. Keys are bundled first, which makes the joins grow with
+    the ways in which files overlap and not with their rows.
+
+    A candidate costs ``signature_size`` rows at most. The result is exact unless a file overlaps
+    with others in more ways than that; its similarities are then estimates, and pairs that fall
+    short by less than :data:`ESTIMATE_MARGIN` are listed too.
     """
     bundles = materialize(_key_bundles(rows, key), "key_bundles")
     pairs = _candidate_pairs(bundles, threshold)
-    in_a = bundles.select(F.col(FILENAME).alias("filename_a"), "bundle", "ids")
     in_b = bundles.select(F.col(FILENAME).alias("filename_b"), "bundle")
     return (
-        pairs.join(in_a, "filename_a")
+        pairs.join(_signatures(bundles, signature_size), "filename_a")
         .join(in_b, ["filename_b", "bundle"])
-        .groupBy(*pairs.columns)
-        .agg(_jaccard(F.sum("ids")).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+        .groupBy(*pairs.columns, "margin")
+        .agg(_jaccard(F.least(F.sum("ids"), "ids_a", "ids_b")).alias("similarity"))
+        .where(F.col("similarity") >= threshold - F.col("margin"))
+        .drop("margin")
     )

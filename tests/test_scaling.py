@@ -1,15 +1,19 @@
 """What keeps operators workable on a cluster: balanced tasks, narrow scans and shared scratch."""
 
+import random
+from itertools import combinations
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.operators import skew
+from ledgersieve import Feed
+from ledgersieve.models import unusual_files
+from ledgersieve.operators import files, skew
 from ledgersieve.queries import duplicates, removal
 from ledgersieve.storage import Location, scratch_folder, temporary_folder, write_new
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, frame, settings
 
 ROWS = 30_000
 
@@ -59,6 +63,35 @@ def test_lag_by_blocks_gathers_only_the_ends_of_blocks(skewed):
     assert linked.where(F.col(skew.PREVIOUS) == F.col("id") - 1).count() == ROWS - 1
 
 
+def test_a_key_in_every_file_is_not_gathered_in_one_task(spark, sixteen_tasks, monkeypatch):
+    shares = []
+
+    def measured(*arguments) -> DataFrame:
+        result = skew.with_key_aggregates(*arguments)
+        shares.append(largest_task_share(result))
+        return result
+
+    for module in (files, unusual_files):
+        monkeypatch.setattr(module, "with_key_aggregates", measured)
+    rows = spark.range(4000).selectExpr(
+        "id % 2 * id AS key", "'EUR' AS currency", "string(id div 2) AS filename", "'' source_date"
+    )
+    files.similar_files(rows, "key")
+    unusual_files._duplicate_measures(rows, Feed("key"))
+    unusual_files._mix_measures(rows, ["currency"])
+    assert len(shares) == 3 and max(shares) < 0.1
+
+
+def test_files_that_overlap_in_many_ways_are_scored_from_signatures(spark):
+    chance = random.Random(0)
+    sets = {f"{n:02}": set(chance.sample(range(4000), 3900 - 30 * n)) for n in range(40)}
+    rows = frame(spark, "filename string, key int", [(n, k) for n in sets for k in sets[n]])
+    found = {row[:2]: row.similarity for row in files.similar_files(rows, "key").collect()}
+    for a, b in combinations(sets, 2):
+        true = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        assert abs(found[a, b] - true) < 0.1 if (a, b) in found else true < 0.8
+
+
 def test_removal_forwards_one_row_per_key_and_task(spark, warehouse):
     plan = plan_of(removal.latest_entries(spark, warehouse))
     assert plan.count("Exchange") == 1
