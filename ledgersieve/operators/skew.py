@@ -23,8 +23,8 @@ MIN_PARTS, MAX_PARTS = 1000, 20_000
 SLICE_ROWS_SETTING = "spark.ledgersieve.sliceRows"
 # A frequent-items sketch that tracks M values overcounts by about 3 / M of the rows it has seen.
 TRACKED_PER_SHARE = 16
-SKETCH_SHARDS = 32
-MIN_TRACKED = 100
+MIN_SKETCH_SHARDS = 32
+MIN_TRACKED, MAX_TRACKED = 100, 500
 
 PREVIOUS = "_previous"
 FOLLOWED = "_followed"
@@ -45,10 +45,11 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     None is missed, and a count is too high by a fifth of ``min_share`` of the rows at most. No row
     is shuffled: tasks keep sketches of fixed size, sharded by value to be merged in parallel.
     """
-    tracked = max(math.ceil(TRACKED_PER_SHARE / min_share / SKETCH_SHARDS), MIN_TRACKED)
+    shards = max(math.ceil(TRACKED_PER_SHARE / min_share / MAX_TRACKED), MIN_SKETCH_SHARDS)
+    tracked = max(math.ceil(TRACKED_PER_SHARE / min_share / shards), MIN_TRACKED)
     return (
         rows.select(value.alias("item"))
-        .groupBy(F.expr(f"pmod(xxhash64(item), {SKETCH_SHARDS})"))
+        .groupBy(F.expr(f"pmod(xxhash64(item), {shards})"))
         .agg(F.expr("count(*) AS rows"), F.expr(f"approx_top_k(item, {tracked}, {tracked}) AS top"))
         .selectExpr("sum(rows) AS rows", "flatten(collect_list(top)) AS top")
         .selectExpr(f"inline(filter(top, found -> found.count / rows >= {min_share}))")
