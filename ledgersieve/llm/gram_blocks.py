@@ -3,16 +3,23 @@
 A row per n-gram would be many times the size of the text. Here a task first sums what it holds,
 then sends each shard one block. N-grams go to shards by a hash of all their words, so no frequent
 word or context makes a shard large, and a frequent n-gram is a single record in each block.
+
+With very many shards the blocks would shrink to single records. They are then relayed in steps, as
+in a radix sort: each step settles one more digit of the shard's number, and sums again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +30,23 @@ from ledgersieve.llm.words import hash_rows
 # A block has a list of byte planes for each column. The first column is stored as differences.
 BLOCK_SCHEMA = "shard int, records int, planes array<array<binary>>"
 PLANES_TYPE = pa.list_(pa.list_(pa.binary()))
+MAX_FAN_OUT = 512
+
+
+class Route(NamedTuple):
+    """The way to ``fan_out ** steps`` shards."""
+
+    fan_out: int
+    steps: int
+
+    @classmethod
+    def to_at_least(cls, shards: float, max_fan_out: int = MAX_FAN_OUT) -> Route:
+        steps = max(math.ceil(math.log(max(shards, 1), max_fan_out)), 1)
+        return cls(max(math.ceil(shards ** (1 / steps)), 1), steps)
+
+    @property
+    def shards(self) -> int:
+        return self.fan_out**self.steps
 
 
 class Grams(NamedTuple):
@@ -41,29 +65,33 @@ class Grams(NamedTuple):
         return keys[starts], Grams(words, list(map(narrowed, sums)))
 
 
-def deal(grams: Grams, shards: int) -> pa.RecordBatch:
-    """Sum equal n-grams and pack them into one block per shard."""
+def deal(grams: Grams, route: Route, step: int = 1) -> pa.RecordBatch:
+    """Sum equal n-grams and pack them into one block for each task that this one sends to."""
+    settled = route.fan_out**step
+    # Many tasks serve the same settled digits. Senders take turns among them.
+    lane = TaskContext.get().partitionId() // (settled // route.fan_out) % (route.shards // settled)
     keys = hash_rows(grams.words)
     leading = grams.words[0].astype(np.uint64)
     spare_bits = 64 - max(int(leading.max(initial=0)).bit_length(), 1)
     by_first_word = np.argsort(leading << spare_bits | keys >> 1 >> (63 - spare_bits))
     keys, grams = grams.summed(keys, by_first_word)
-    order, parts = group_by_shard(keys, shards)
+    order, digits, bounds = group_by_shard(keys, settled)
+    parts = list(starmap(slice, pairwise(bounds.tolist())))
     compress = zstandard.ZstdCompressor(level=1).compress
     blocks: list[list[list[bytes]]] = [[] for _ in parts]
     for place, column in enumerate([*grams.words, *grams.counts]):
         values = column[order].astype(f"<u{column.itemsize}", copy=False)
         if place == 0:
-            for _, part in parts:
+            for part in parts:
                 values[part][1:] = np.diff(values[part])
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
         planes = values.view(np.uint8).reshape(-1, values.itemsize).T[:width].copy()
-        for block, (_, part) in zip(blocks, parts):
+        for block, part in zip(blocks, parts):
             block.append([compress(plane[part]) for plane in planes])
     return pa.record_batch(
         {
-            "shard": pa.array([shard for shard, _ in parts], pa.int32()),
-            "records": pa.array([part.stop - part.start for _, part in parts], pa.int32()),
+            "shard": pa.array(lane * settled + digits, pa.int32()),
+            "records": pa.array(np.diff(bounds), pa.int32()),
             "planes": pa.array(blocks, PLANES_TYPE),
         }
     )
@@ -84,7 +112,7 @@ def _unpack(sizes: list[int], blocks: list[list[list[bytes]]], place: int) -> np
 
 def sum_shards(
     blocks: DataFrame,
-    shards: int,
+    route: Route,
     words: int,
     counts: int,
     then: Callable[[int, np.ndarray, Grams], Iterable[pa.RecordBatch]],
@@ -92,14 +120,21 @@ def sum_shards(
 ) -> DataFrame:
     """What ``then`` yields for each shard, empty or not, given its sorted keys and their sums."""
 
-    def reduce_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def receive(step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.Table.from_batches(batches).to_pydict()
         columns = [_unpack(held["records"], held["planes"], at) for at in range(words + counts)]
         keys = hash_rows(columns[:words])
         keys, grams = Grams(columns[:words], columns[words:]).summed(keys, np.argsort(keys))
-        yield from then(held["shard"][0], keys, grams)
+        if step < route.steps:
+            yield deal(grams, route, step + 1)
+        else:
+            yield from then(held["shard"][0], keys, grams)
 
-    empty = blocks.sparkSession.range(shards, numPartitions=1).select(
+    empty = blocks.sparkSession.range(route.shards, numPartitions=1).select(
         F.col("id").cast("int"), F.lit(0), F.lit(None)
     )
-    return blocks.union(empty).repartitionById(shards, "shard").mapInArrow(reduce_shard, schema)
+    for step in range(1, route.steps + 1):
+        sent = blocks.union(empty).repartitionById(route.shards, "shard")
+        yields = BLOCK_SCHEMA if step < route.steps else schema
+        blocks = sent.mapInArrow(partial(receive, step), yields)
+    return blocks

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -18,26 +19,25 @@ import pyarrow.fs as arrow_fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from ledgersieve.llm.batches import bounds_of
+from ledgersieve.llm.batches import bounds_of, run_starts
 from ledgersieve.llm.words import hash_rows
 from ledgersieve.storage import Location
 from ledgersieve.workers import arrow_path
 
 # The most that every machine is expected to keep mapped, or to hold a copy of.
-MAPPED_BYTES = 16 << 30
+MAPPED_BYTES, MAPPED_SHARDS = 16 << 30, 8192
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
 
 
-def group_by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
-    """A stable order that gathers each shard's keys, and each such shard with its part of it."""
+def group_by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A stable order that gathers each shard's keys, the shards that have any, and their bounds."""
     numbers = narrowed(keys - keys // shards * shards)
-    sizes = np.bincount(numbers, minlength=shards)
-    bounds = bounds_of(sizes).tolist()
-    parts = [(shard, slice(*bounds[shard : shard + 2])) for shard in np.flatnonzero(sizes).tolist()]
-    return np.argsort(numbers, kind="stable"), parts
+    order = np.argsort(numbers, kind="stable")
+    starts = run_starts(numbers[order])
+    return order, numbers[order[starts]].astype(np.int64), np.append(starts, len(keys))
 
 
 def _split(keys: np.ndarray, bucket_bits: int, kept_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,19 +114,21 @@ class HashArrays:
             out.write(stored)
         system.move(draft, f"{folder}/{shard}.arrow")
 
-    def mappable(self, spark: SparkSession, shipped_bytes: int = MAPPED_BYTES) -> HashArrays:
-        """Prepare the finished table for lookups.
+    def mappable(self, spark: SparkSession) -> HashArrays:
+        """Prepare a finished table that :func:`fit_a_machine` for lookups by every worker.
 
         On a mounted file system it is mapped where it lies. From other storage Spark copies it to
-        each executor if it has at most ``shipped_bytes``. Beyond that, tasks fetch one shard at a
-        time, which needs no disk but is slow.
+        each executor.
         """
-        if self.uri.startswith("file:") or Location(spark, self.uri).size() > shipped_bytes:
+        if self.uri.startswith("file:"):
             return self
         spark.sparkContext.addFile(self.uri, recursive=True)
         return replace(self, shipped_as=self.uri.rpartition("/")[2])
 
     def open(self, shard: int) -> MappedShard:
+        """Map a shard, or fetch it if it lies in storage that cannot be mapped."""
+        if len(self._mapped) > MAPPED_SHARDS:
+            self._mapped.clear()
         if shard not in self._mapped:
             where = SparkFiles.get(self.shipped_as) if self.shipped_as else self.uri
             system, folder = arrow_path(where)
@@ -139,9 +141,15 @@ class HashArrays:
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """Each column's values for the keys; 0 for keys that are not in the table."""
-        order, parts = group_by_shard(keys, self.shards)
-        gathered = keys[order]
-        rows = np.concatenate([self.open(shard).get(gathered[part]) for shard, part in parts])
+        order, shards, bounds = group_by_shard(keys, self.shards)
+        parts = zip(shards.tolist(), np.split(keys[order], bounds[1:-1]))
+        rows = np.concatenate([self.open(shard).get(part) for shard, part in parts])
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         return rows.take(places, axis=0).T
+
+
+def fit_a_machine(spark: SparkSession, tables: Sequence[HashArrays], mapped_bytes: int) -> bool:
+    """Whether every worker can map all shards of these tables."""
+    size = sum(Location(spark, unquote(table.uri)).size() for table in tables)
+    return size <= mapped_bytes and sum(table.shards for table in tables) <= MAPPED_SHARDS

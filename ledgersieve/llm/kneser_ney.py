@@ -12,7 +12,6 @@ is small enough for that. Beyond, each worker maps some shards and the n-grams a
 from __future__ import annotations
 
 import json
-import math
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -31,8 +30,8 @@ from ledgersieve.llm.batches import (
     sums_between,
     whole_text,
 )
-from ledgersieve.llm.gram_blocks import BLOCK_SCHEMA, Grams, deal, sum_shards
-from ledgersieve.llm.hash_arrays import MAPPED_BYTES, HashArrays
+from ledgersieve.llm.gram_blocks import BLOCK_SCHEMA, MAX_FAN_OUT, Grams, Route, deal, sum_shards
+from ledgersieve.llm.hash_arrays import MAPPED_BYTES, HashArrays, fit_a_machine
 from ledgersieve.llm.routed_lookups import answered, map_slices, store_slices, with_answers
 from ledgersieve.llm.words import hash_rows, spaced_out, split_words
 from ledgersieve.storage import Location, scratch_folder
@@ -43,12 +42,30 @@ END_HASH = 0
 UNKNOWN_ID, START_ID, FIRST_WORD_ID = 0, 1, 2
 # For counts of 1, 2 and more, where a corpus is too small or odd for the usual estimates.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-TOKENS_PER_SHARD = 1 << 20
 # Words repeat far more than n-grams do, so a shard of the vocabulary covers more text.
 TEXT_BYTES_PER_VOCABULARY_ENTRY = 32
 MODEL_SLICE_BYTES = 5 << 20
 
 
+@dataclass(frozen=True)
+class Sizing:
+    """How the work is cut up. None of this changes a score.
+
+    Attributes:
+        tokens_per_shard: About how many records a task holds at a time.
+        fan_out: The most tasks to which one task sends blocks.
+        mapped_bytes: Tables up to this size are mapped whole by every worker. Larger ones are
+            looked up shard by shard, which takes a shuffle.
+    """
+
+    tokens_per_shard: int = 1 << 20
+    fan_out: int = MAX_FAN_OUT
+    mapped_bytes: int = MAPPED_BYTES
+
+    def route(self, records: float) -> Route:
+        return Route.to_at_least(records / self.tokens_per_shard, self.fan_out)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and how many each text has."""
     words = split_words(texts)
@@ -143,12 +160,43 @@ class KneserNeyModel:
         }
 
 
-def _count_words(texts: DataFrame, vocabulary: HashArrays) -> int:
+def _numbered_slices(texts: DataFrame, vocabulary: HashArrays) -> DataFrame:
+    """A row for each slice of texts, with the ``ids`` of its tokens fetched from their shards."""
+
+    def as_slice(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        lists = (pa.ListArray.from_arrays([0, len(rows)], column) for column in rows.columns)
+        yield pa.record_batch(list(lists), ["doc_ids", "texts"])
+
+    def word_keys(row: dict) -> list[np.ndarray]:
+        return [hash_rows(_tokens(pa.array(row["texts"]))[:1])]
+
+    def number_words(row: dict) -> Iterator[dict]:
+        hashes, counts = _tokens(pa.array(row["texts"]))
+        ((ids, seen),) = answered(row, [vocabulary], [hash_rows([hashes])])
+        yield {
+            "slice": [row["slice"]],
+            "doc_ids": pa.array([row["doc_ids"]], pa.list_(pa.int64())),
+            "counts": [counts],
+            "ids": [ids.tobytes()],
+            "seen": [seen.tobytes()],
+        }
+
+    slices = map_texts(texts, as_slice, "doc_ids array<long>, texts array<string>")
+    slices = store_slices(slices.withColumn("slice", F.monotonically_increasing_id()))
+    schema = "slice long, doc_ids array<long>, counts array<long>, ids binary, seen binary"
+    return map_slices(with_answers(slices, [vocabulary], word_keys), number_words, schema)
+
+
+def _ids_in(numbered: dict) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(numbered["ids"], np.uint64), np.array(numbered["counts"])
+
+
+def _count_words(texts: DataFrame, vocabulary: HashArrays, route: Route) -> int:
     """Store the vocabulary, and return the number of tokens."""
 
     def words_of(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         hashes, counts = np.unique(_tokens(rows["text"])[0], return_counts=True)
-        yield deal(Grams([hashes], [counts]), vocabulary.shards)
+        yield deal(Grams([hashes], [counts]), route)
 
     def store(shard: int, keys: np.ndarray, grams: Grams) -> Iterator[pa.RecordBatch]:
         (counts,) = grams.counts
@@ -159,37 +207,39 @@ def _count_words(texts: DataFrame, vocabulary: HashArrays) -> int:
         yield pa.record_batch({"tokens": [int(counts.sum())]})
 
     blocks = map_texts(texts, words_of, BLOCK_SCHEMA, MODEL_SLICE_BYTES)
-    totals = sum_shards(blocks, vocabulary.shards, 1, 1, store, "tokens long")
+    totals = sum_shards(blocks, route, 1, 1, store, "tokens long")
     return totals.agg(F.sum("tokens")).first()[0]
 
 
 def _store_order(
-    tables: list[HashArrays], shard: int, keys: np.ndarray, grams: Grams
+    table: HashArrays, onward: Route | None, shard: int, keys: np.ndarray, grams: Grams
 ) -> Iterator[pa.RecordBatch]:
     """Store a shard, and tell the order below of each n-gram's suffix and of its context."""
-    size, count = len(grams.words), grams.counts[0]
-    tables[size - 1].write_shard(shard, keys, grams.counts)
-    if size > 1:
-        none, shards = np.zeros(len(count), bool), tables[size - 2].shards
+    table.write_shard(shard, keys, grams.counts)
+    if onward:
+        count, none = grams.counts[0], np.zeros(len(keys), bool)
         # A run of start marks is only ever a context, and has a count of 0.
-        yield deal(Grams(grams.words[1:], [count > 0, none, none, none, none]), shards)
+        yield deal(Grams(grams.words[1:], [count > 0, none, none, none, none]), onward)
         as_extension = [none, count, count == 1, count == 2, count > 2]
-        yield deal(Grams(grams.words[:-1], as_extension), shards)
+        yield deal(Grams(grams.words[:-1], as_extension), onward)
+
 
+def _longest_grams(
+    texts: DataFrame, vocabulary: HashArrays, order: int, route: Route, sizing: Sizing
+) -> DataFrame:
+    def blocks_of(ids: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield deal(Grams(_windows(ids, counts, order), [np.ones(len(ids), bool)]), route)
 
-def _count_grams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArrays]) -> None:
-    """Store the tables of all orders, in one job."""
+    if not fit_a_machine(texts.sparkSession, [vocabulary], sizing.mapped_bytes):
+        numbered = _numbered_slices(texts, vocabulary)
+        return map_slices(numbered, lambda row: blocks_of(*_ids_in(row)), BLOCK_SCHEMA)
+    mapped = vocabulary.mappable(texts.sparkSession)
 
     def grams_of(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         hashes, counts = _tokens(rows["text"])
-        ids, _ = vocabulary.get(hash_rows([hashes]))
-        grams = Grams(_windows(ids, counts, len(tables)), [np.ones(len(ids), bool)])
-        yield deal(grams, tables[-1].shards)
+        return blocks_of(mapped.get(hash_rows([hashes]))[0], counts)
 
-    blocks = map_texts(texts, grams_of, BLOCK_SCHEMA, MODEL_SLICE_BYTES)
-    for size, table in reversed(list(enumerate(tables, 1))):
-        blocks = sum_shards(blocks, table.shards, size, table.width, partial(_store_order, tables))
-    blocks.write.format("noop").mode("append").save()
+    return map_texts(texts, grams_of, BLOCK_SCHEMA, MODEL_SLICE_BYTES)
 
 
 def _counts_of_counts(spark: SparkSession, tables: list[HashArrays]) -> list[Row]:
@@ -218,16 +268,13 @@ def _counts_of_counts(spark: SparkSession, tables: list[HashArrays]) -> list[Row
 
 
 def train_kneser_ney(
-    docs: DataFrame,
-    order: int = 3,
-    folder: str | None = None,
-    tokens_per_shard: int = TOKENS_PER_SHARD,
+    docs: DataFrame, order: int = 3, folder: str | None = None, sizing: Sizing = Sizing()
 ) -> KneserNeyModel:
     """Count every text of ``docs`` and store the model in a new ``folder`` that workers share.
 
     A null or empty text is an end token alone, and a repeated row counts each time. Without any
-    text, every token is unknown and has probability 1. A task holds about ``tokens_per_shard``
-    records at a time. The folder defaults to one under ``spark.checkpoint.dir``.
+    text, every token is unknown and has probability 1. The folder defaults to one under
+    ``spark.checkpoint.dir``.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
@@ -238,20 +285,23 @@ def train_kneser_ney(
     # Spark ships folders by their last name, which must therefore differ between models.
     tag = uuid.uuid4().hex[:12]
 
-    def table(name: str, records: float, width: int, kept_bits: int = 32) -> HashArrays:
-        shards = max(math.ceil(records / tokens_per_shard), 1)
-        return HashArrays((place / f"{name}-{tag}").uri(), shards, width, kept_bits)
+    def table(name: str, route: Route, width: int, kept_bits: int = 32) -> HashArrays:
+        return HashArrays((place / f"{name}-{tag}").uri(), route.shards, width, kept_bits)
 
-    texts = docs.select(whole_text())
+    texts = docs.select(doc_id(), whole_text())
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     entries = text_bytes / TEXT_BYTES_PER_VOCABULARY_ENTRY
-    vocabulary = table("vocabulary", entries, width=2, kept_bits=64)
-    tokens = _count_words(texts, vocabulary)
-    tables = [
-        table(f"order-{size}", tokens if size > 1 else 2 * entries, 5 if size < order else 1)
-        for size in range(1, order + 1)
-    ]
-    _count_grams(texts, vocabulary.mappable(spark), tables)
+    vocabulary = table("vocabulary", sizing.route(entries), width=2, kept_bits=64)
+    tokens = _count_words(texts, vocabulary, sizing.route(entries))
+
+    routes = [None, sizing.route(2 * entries), *[sizing.route(tokens)] * (order - 1)]
+    blocks, tables = _longest_grams(texts, vocabulary, order, routes[order], sizing), []
+    for size in range(order, 0, -1):
+        stored = table(f"order-{size}", routes[size], width=5 if size < order else 1)
+        store = partial(_store_order, stored, routes[size - 1])
+        blocks = sum_shards(blocks, routes[size], size, stored.width, store)
+        tables.insert(0, stored)
+    blocks.write.save(format="noop", mode="append")
     tallies = _counts_of_counts(spark, tables)
 
     words = tallies[0]
@@ -282,57 +332,27 @@ def _scored_in_place(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
 
 
 def _scored_by_routing(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
-    """Two round trips for each slice of texts: for the ids of its words, then for its n-grams."""
-
-    def as_slice(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        lists = (pa.ListArray.from_arrays([0, len(rows)], column) for column in rows.columns)
-        yield pa.record_batch(list(lists), ["doc_ids", "texts"])
-
-    def word_keys(row: dict) -> list[np.ndarray]:
-        return [hash_rows(_tokens(pa.array(row["texts"]))[:1])]
-
-    def number_words(row: dict) -> Iterator[dict]:
-        hashes, counts = _tokens(pa.array(row["texts"]))
-        ((ids, seen),) = answered(row, [model.vocabulary], [hash_rows([hashes])])
-        yield {
-            "slice": [row["slice"]],
-            "doc_ids": pa.array([row["doc_ids"]], pa.list_(pa.int64())),
-            "counts": [counts],
-            "ids": [ids.tobytes()],
-            "seen": [seen.tobytes()],
-        }
-
     def gram_keys(row: dict) -> list[np.ndarray]:
-        return model.gram_keys(np.frombuffer(row["ids"], np.uint64), np.array(row["counts"]))
+        return model.gram_keys(*_ids_in(row))
 
     def score(row: dict) -> Iterator[dict]:
         counts, seen = np.array(row["counts"]), np.frombuffer(row["seen"], np.uint64)
         scores = model.scores(counts, seen, answered(row, model.tables, gram_keys(row)))
         yield {"doc_id": pa.array(row["doc_ids"], pa.int64()), **scores}
 
-    slices = map_texts(texts, as_slice, "doc_ids array<long>, texts array<string>")
-    slices = store_slices(slices.withColumn("slice", F.monotonically_increasing_id()))
-    schema = "slice long, doc_ids array<long>, counts array<long>, ids binary, seen binary"
-    numbered = map_slices(with_answers(slices, [model.vocabulary], word_keys), number_words, schema)
-    numbered = store_slices(numbered)
+    numbered = store_slices(_numbered_slices(texts, model.vocabulary))
     return map_slices(with_answers(numbered, model.tables, gram_keys), score, SCORE_SCHEMA)
 
 
-def score_texts(
-    docs: DataFrame, model: KneserNeyModel, mapped_bytes: int = MAPPED_BYTES
-) -> DataFrame:
+def score_texts(docs: DataFrame, model: KneserNeyModel, sizing: Sizing = Sizing()) -> DataFrame:
     """For every row, ``doc_id`` and how likely the model finds its whole text.
 
     ``score`` is the log10 probability, and ``perplexity`` its inverse per token. ``base_score`` is
     the log10 probability under word counts with a half added to each. ``n_known`` of the
     ``n_tokens`` were seen in training. A null or empty text is scored as an end token alone. Ids
     may be null or repeated, other columns are ignored, and an empty table gives no rows.
-
-    A model of up to ``mapped_bytes`` is mapped whole by every worker, and a larger one shard by
-    shard. The scores are the same.
     """
-    stored = (model.vocabulary, *model.tables)
-    fits = sum(Location(docs.sparkSession, table.uri).size() for table in stored) <= mapped_bytes
+    fits = fit_a_machine(docs.sparkSession, [model.vocabulary, *model.tables], sizing.mapped_bytes)
     texts = docs.select(doc_id(), whole_text())
     scored = _scored_in_place(texts, model) if fits else _scored_by_routing(texts, model)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

@@ -7,13 +7,13 @@ shard, and a key that a slice holds many times is asked for once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.llm.batches import binaries, raw_bytes, run_starts
 from ledgersieve.llm.hash_arrays import HashArrays, group_by_shard
 from ledgersieve.storage import literal_path, scratch_folder
 
@@ -47,43 +47,43 @@ def with_answers(
     def ask(row: dict) -> Iterator[dict]:
         for number, (table, keys) in enumerate(zip(tables, keys_of(row))):
             distinct = np.unique(keys)
-            order, parts = group_by_shard(distinct, table.shards)
+            order, shards, bounds = group_by_shard(distinct, table.shards)
             yield {
-                "slice": [row["slice"]] * len(parts),
-                "table": [number] * len(parts),
-                "shard": [shard for shard, _ in parts],
-                "numbers": [distinct[order[part]].tobytes() for _, part in parts],
+                "slice": np.full(len(shards), row["slice"]),
+                "table": np.full(len(shards), number),
+                "shard": shards,
+                "numbers": binaries(distinct[order], bounds),
             }
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            by_shard = groupby(batch.to_pylist(), lambda block: (block["table"], block["shard"]))
-            for (number, shard), blocks in by_shard:
-                stored = tables[number].open(shard)
-                asked = (np.frombuffer(block["numbers"], np.uint64) for block in blocks)
-                found += [stored.get(keys).tobytes() for keys in asked]
-            yield batch.drop_columns("numbers").append_column("numbers", pa.array(found))
-
-    questions = map_slices(slices, ask, MESSAGE_SCHEMA)
+            numbers, shards = batch["table"].to_numpy(), batch["shard"].to_numpy()
+            starts = run_starts(shards * len(tables) + numbers).tolist()
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                table, asked = tables[numbers[start]], batch[start:end]
+                keys, bounds = raw_bytes(asked["numbers"])
+                rows = table.open(int(shards[start])).get(keys.view(np.uint64))
+                found = binaries(rows.astype(np.uint64).ravel(), bounds // 8 * table.width)
+                yield asked.drop_columns("numbers").append_column("numbers", found)
+
+    in_order = F.sort_array(F.collect_list(F.struct("table", "shard", "numbers")))["numbers"]
     answers = (
-        questions.repartition("table", "shard")
+        map_slices(slices, ask, MESSAGE_SCHEMA)
+        .repartition("table", "shard")
         .sortWithinPartitions("table", "shard")
         .mapInArrow(answer, MESSAGE_SCHEMA)
         .groupBy("slice")
-        .agg(F.collect_list(F.struct("table", "shard", "numbers")).alias("answers"))
+        .agg(in_order.alias("answers"))
     )
     return slices.join(answers.hint("merge"), "slice")
 
 
 def answered(row: dict, tables: Sequence[HashArrays], asked: list[np.ndarray]) -> Iterator:
     """What :meth:`HashArrays.get` would give for each table, from a row's ``answers``."""
-    blocks = {(block["table"], block["shard"]): block["numbers"] for block in row["answers"]}
-    for number, (table, keys) in enumerate(zip(tables, asked)):
+    numbers = np.frombuffer(b"".join(row["answers"]), np.uint64)
+    for table, keys in zip(tables, asked):
         distinct, places = np.unique(keys, return_inverse=True)
-        order, parts = group_by_shard(distinct, table.shards)
         rows = np.empty((len(distinct), table.width), np.uint64)
-        for shard, part in parts:
-            block, shape = blocks[number, shard], (part.stop - part.start, table.width)
-            rows[order[part]] = np.ndarray(shape, f"u{len(block) // np.prod(shape)}", block)
+        own, numbers = np.split(numbers, [rows.size])
+        rows[group_by_shard(distinct, table.shards)[0]] = own.reshape(rows.shape)
         yield rows[places].T

@@ -10,7 +10,7 @@ import pytest
 
 from ledgersieve.llm import kneser_ney, queries
 from ledgersieve.llm.hash_arrays import HashArrays
-from ledgersieve.llm.kneser_ney import KneserNeyModel, score_texts, train_kneser_ney
+from ledgersieve.llm.kneser_ney import KneserNeyModel, Sizing, score_texts, train_kneser_ney
 from ledgersieve.llm.words import hash_rows
 from tests.llm.texts import ODD_ROWS, documents, prose, words_of
 from tests.support import read_rows, tuples
@@ -54,13 +54,16 @@ class Textbook:
         return len(grams), sum(map(bool, counts)), base, score
 
 
-@pytest.mark.parametrize(("order", "mapped_bytes"), [(1, 1e9), (2, 1e9), (4, 1e9), (3, 0)])
-def test_scores_equal_the_textbook_model(spark, order, mapped_bytes):
+@pytest.mark.parametrize(
+    ("order", "sizing"),
+    [(1, Sizing()), (2, Sizing(150, fan_out=2)), (3, Sizing(100, 4, 0)), (4, Sizing(300))],
+)
+def test_scores_equal_the_textbook_model_however_the_work_is_cut(spark, order, sizing):
     training = [(n, prose(n % 30, n)) for n in range(40)] + [(None, None), (1, "the"), (1, "the")]
-    model = train_kneser_ney(documents(spark, training), order, tokens_per_shard=300)
+    model = train_kneser_ney(documents(spark, training), order, sizing=sizing)
     rows = ODD_ROWS + training[::5]
     textbook = Textbook([text for _, text in training], order)
-    scored = score_texts(documents(spark, rows), model, mapped_bytes)
+    scored = score_texts(documents(spark, rows), model, sizing)
     found = tuples(scored.drop("doc_id", "perplexity"))
     assert np.allclose(found, sorted(textbook.scores(text) for _, text in rows), rtol=1e-9)
 
@@ -82,6 +85,15 @@ def test_stored_model_gives_distributions_that_sum_to_one(spark, tmp_path):
         assert chances.reshape(continued.shape)[:, -1].sum() == pytest.approx(1)
 
 
+def test_model_in_storage_that_cannot_be_mapped_is_shipped_to_the_workers(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 30)) for n in range(5)])
+    local = train_kneser_ney(docs, order=2, folder=str(tmp_path / "model"))
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
+    remote = KneserNeyModel.load(spark, "viewfs://models/all/model")
+    assert tuples(score_texts(docs, remote)) == tuples(score_texts(docs, local))
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert kneser_ney.estimate_discounts(100, 50, 20, 10) == pytest.approx((0.5, 1.4, 2.0))
     assert kneser_ney.estimate_discounts(100, 1, 90, 10) == kneser_ney.FALLBACK_DISCOUNTS
@@ -90,8 +102,8 @@ def test_discounts_follow_the_counts_of_counts():
 def test_model_of_nothing_knows_no_token(spark):
     model = train_kneser_ney(documents(spark, []))
     assert tuples(score_texts(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0, 0, 1)]
-    for mapped_bytes in (0, 1e9):
-        assert score_texts(documents(spark, []), model, mapped_bytes).count() == 0
+    for sizing in (Sizing(), Sizing(mapped_bytes=0)):
+        assert score_texts(documents(spark, []), model, sizing).count() == 0
 
 
 @pytest.mark.parametrize("kept_bits", [32, 64])
