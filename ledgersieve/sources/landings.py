@@ -89,8 +89,10 @@ class Landings:
                 .select(StructType.fromDDL(LOG_SCHEMA).names)
             )
             refused = F.when(~loaded, F.col(FILENAME))
-            aside = {"aside": F.count(refused), "example": F.min(refused)}
-            note = self._log.append(entries.hint("rebalance"), {}, aside, self._files_per_batch)
+            again = F.count_if(F.col(FILE_VERSION) > 1)
+            counts = {"aside": F.count(refused), "example": F.min(refused), "replaced": again}
+            note = self._log.append(entries.hint("rebalance"), {}, counts, self._files_per_batch)
+        log.info("%s files have landed, %s of them over an earlier one.", count, note["replaced"])
         if note["aside"]:
             log.warning("%s files are set aside, such as %s.", note["aside"], note["example"])
         return count

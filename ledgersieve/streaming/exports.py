@@ -106,11 +106,17 @@ def start_copy_filter(
 
 
 def start_latest_table(
-    rows: DataFrame, table: LatestTable, output: str, interval: str | None = None
+    rows: DataFrame,
+    table: LatestTable,
+    output: str,
+    interval: str | None = None,
+    batches_per_snapshot: int = 100,
 ) -> StreamingQuery:
     """Merge each batch into ``table``. A batch that is processed twice changes nothing."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(with_source_date(batch), f"batch {batch_id}", whole_files=False)
+        if (batch_id + 1) % batches_per_snapshot == 0:
+            table.compact()
 
     return start(rows.sparkSession, rows.writeStream.foreachBatch(merge), output, interval)

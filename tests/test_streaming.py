@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -97,6 +98,16 @@ def test_hidden_files_count_bad_ones_are_set_aside_and_every_batch_is_reported(
     assert run_export()[10:] == [(10, 2, 0)]
 
 
+def test_a_running_stream_is_fed_by_further_scans(folder, landings):
+    def stop_at_first_row(batch: DataFrame, _: int) -> None:
+        raise ValueError(f"saw {batch.first().entry_id}")
+
+    query = landings.new_rows().writeStream.foreachBatch(stop_at_first_row).start()
+    write_file(Path(folder.root, "a.parquet"), {KEY: [7]})
+    with pytest.raises(StreamingQueryException, match="saw 7"):
+        landings.follow(query, "1 second")
+
+
 def test_a_repeated_batch_is_appended_once(spark, output, feed_stream):
     rows = delivered(spark, SCHEMA, {"2024-01-01": [(1, "x"), (None, "x")]})
     feed_stream(lambda stream: exports.start_export(stream, KEY, output), rows)
@@ -117,7 +128,10 @@ def test_a_replaced_file_replaces_its_rows_once_across_restarts(spark, folder, l
     assert run(a=[], b=[]) == []
 
 
-def test_older_rows_arriving_later_never_replace_newer_ones(spark, tmp_path, output, feed_stream):
+@pytest.mark.parametrize("batches_per_snapshot", [1, 100])
+def test_older_rows_arriving_later_never_replace_newer_ones(
+    spark, tmp_path, output, feed_stream, batches_per_snapshot
+):
     files = {
         "2024-01-01": [(1, "older"), (2, "older"), (None, "older")],
         "2024-01-02": [(3, "older"), (1, "newer"), (3, "newer"), (None, "newer"), (2, "newer")],
@@ -126,7 +140,9 @@ def test_older_rows_arriving_later_never_replace_newer_ones(spark, tmp_path, out
     first = "(note = 'newer') != (entry_id <=> 2)"
     table = LatestTable(spark, str(tmp_path / "table"), FEED)
     feed_stream(
-        lambda stream: exports.start_latest_table(stream, table, output),
+        lambda stream: exports.start_latest_table(
+            stream, table, output, batches_per_snapshot=batches_per_snapshot
+        ),
         rows.where(first),
         rows.where(f"NOT ({first})"),
     )
