@@ -15,6 +15,8 @@ from ledgersieve.workers import ship_package
 
 # The working arrays of a slice this large stay in a core's cache. A longer text is its own slice.
 SLICE_BYTES = 1 << 20
+# Spark sizes its batches for narrow rows, and both sides keep several copies of each off the heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def doc_id() -> Column:
@@ -76,6 +78,18 @@ def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(np.unique(cuts).tolist()))
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, since a worker outlives its task and would else keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
@@ -83,12 +97,13 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Whatever ``work`` yields for each slice of ``rows``, whose ``text`` is never null."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch["text"], slice_bytes):
                 yield from work(batch[part])
+            _release_memory()
 
     return rows.mapInArrow(over_slices, schema)
 
@@ -100,9 +115,11 @@ def text_function(
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column], Column]:
     """A column function from ``work``, which gives one value for each text of a slice."""
-    ship_package(spark)
+    _prepare(spark)
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[part]) for part in _slices(texts, slice_bytes)])
+        results = [work(texts[part]) for part in _slices(texts, slice_bytes)]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(over_slices, result_type)

@@ -29,8 +29,8 @@ from ledgersieve.llm.batches import binaries, bounds_of, raw_bytes, sums_between
 from ledgersieve.llm.words import SPACE, WHITE_SPACE
 
 # Each slice is matched against all that is remembered, which pays off only for large slices.
-TOKENIZER_SLICE_BYTES = 6 << 20
-REMEMBERED_BYTES = 12 << 20
+TOKENIZER_SLICE_BYTES = 3 << 20
+REMEMBERED_BYTES = 8 << 20
 STRINGS_PER_CALL = 2048
 ID_LISTS = pa.list_(pa.uint32())
 # The character with which SentencePiece writes a space.
