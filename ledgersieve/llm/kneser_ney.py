@@ -44,7 +44,8 @@ UNKNOWN_ID, START_ID, FIRST_WORD_ID = 0, 1, 2
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Words repeat far more than n-grams do, so a shard of the vocabulary covers more text.
 TEXT_BYTES_PER_VOCABULARY_ENTRY = 32
-MODEL_SLICE_BYTES = 5 << 20
+# The more text is counted at once, the less is sent, so a batch of the usual size stays whole.
+MODEL_SLICE_BYTES = 9 << 20
 
 
 @dataclass(frozen=True)
