@@ -10,8 +10,9 @@ No bucket is capped, and none is expanded into all its pairs:
 1. Equal sets become one node, however many copies there are.
 2. Each member of a bucket is compared with one pivot. That connects nearly all that belongs
    together, at a cost in proportion to the bucket.
-3. Where a bucket still holds several groups, it is cut into tiles of bounded size. A bound that
-   loses no link rules out pairs from different groups, and the few that remain are compared.
+3. All nodes that met the same pivot, in any table, are its circle. One that still holds several
+   groups is cut into tiles of bounded size. There a bound that loses no link rules out pairs from
+   different groups, and the few that remain are compared.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.llm import shingles
@@ -46,7 +47,7 @@ class Similarity:
         half_rows: The minhashes in a half key; a table's key has twice as many.
         miss_chance: How likely two sets right at the threshold may be to share no bucket. It sets
             the number of half keys, and falls steeply for more similar sets.
-        tile_members: About how many members of a bucket lie along each side of a tile.
+        tile_members: About how many members of a circle lie along each side of a tile.
     """
 
     shingle_words: int = 5
@@ -104,7 +105,7 @@ def _table_entries(nodes: DataFrame) -> DataFrame:
     """Each ``node`` with its ``bucket`` in every table in which it could have company.
 
     A half key that no other node has cannot be part of a shared table key, which spares most nodes
-    all their entries. ``second`` is the greater of the two half keys that make the bucket.
+    all their entries.
     """
     lonely = (
         nodes.select("node", F.explode("halves").alias("half"))
@@ -114,36 +115,27 @@ def _table_entries(nodes: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_list("half").alias("lonely"))
     )
-    shared = F.sort_array(F.coalesce(F.array_except("halves", "lonely"), "halves")).alias("halves")
+    shared = F.coalesce(F.array_except("halves", "lonely"), "halves").alias("halves")
     sociable = nodes.join(lonely, "node", "left").select("node", shared).where("size(halves) > 1")
     later = F.slice("halves", F.col("pos") + 2, F.size("halves"))
     return (
         materialize(sociable, "shared_halves")
         .select("node", "halves", F.posexplode("halves"))
-        .select("node", "col", F.explode(later).alias("second"))
-        .select("node", "second", F.xxhash64("col", "second").alias("bucket"))
+        .select("node", "col", F.explode(later).alias("other"))
+        .select("node", F.xxhash64("col", "other").alias("bucket"))
     )
 
 
-def _members(entries: DataFrame) -> DataFrame:
-    """The entries of shared buckets, with their ``pivot`` and ``size``.
-
-    Of buckets with the same members, in whichever tables, that of the least ``second`` will do.
-    """
-    buckets = (
-        entries.groupBy("bucket", "second")
-        .agg(
-            F.min("node").alias("pivot"),
-            F.count("*").alias("size"),
-            F.bit_xor(F.xxhash64("node")).alias("roster"),
-        )
+def _circles(entries: DataFrame) -> DataFrame:
+    """Each ``node`` once with each ``pivot``, the least node, of the buckets that it is in."""
+    pivots = (
+        entries.groupBy("bucket")
+        .agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
         .where("size > 1")
-        .groupBy("pivot", "size", "roster")
-        .agg(F.min_by("bucket", "second").alias("bucket"), F.min("second").alias("second"))
-        .drop("roster")
+        .drop("size")
     )
-    seated = lookup(entries.drop("second"), materialize(buckets, "buckets"), "bucket", ["node"])
-    return materialize(seated.where("size IS NOT NULL"), "members")
+    met = lookup(entries, materialize(pivots, "pivots"), "bucket", ["node"]).where("node != pivot")
+    return materialize(met.select("node", "pivot").distinct(), "circles")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -160,7 +152,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> Da
             }
         )
 
-    wanted = materialize(wanted.select("node", "set_id", "doc_id", "halves"), "candidates")
+    wanted = materialize(wanted.select("node", "set_id", "doc_id"), "candidates")
     texts = Screen(wanted.select("doc_id")).passed(docs).select(whole_text())
     schema = "set_id binary, n_shingles long, parity binary, shingles binary"
     sets = map_texts(texts, spell_out, schema).dropDuplicates(["set_id"])
@@ -187,18 +179,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     return joined.mapInArrow(confirm, PAIR_SCHEMA)
 
 
-def _tiles(members: DataFrame, labels: DataFrame, sets: DataFrame, side: int) -> DataFrame:
-    """Pairs of blocks that together cover every two members of a bucket from different groups.
+def _tiles(circles: DataFrame, labels: DataFrame, sets: DataFrame, side: int) -> DataFrame:
+    """Pairs of blocks that together cover every two members of a circle from different groups.
 
-    The blocks of a large bucket's largest group come last, and are not paired with one another.
+    The blocks of a large circle's largest group come last, and are not paired with one another.
     """
-    component = F.coalesce("component", "node").alias("component")
-    rest = members.where("size > 2 AND node != pivot").join(labels, "node", "left")
-    rest = materialize(rest.select("bucket", "second", "node", component), "unsettled")
+    own = Window.partitionBy("node").orderBy("pivot").rowsBetween(Window.unboundedPreceding, -1)
+    members = materialize(
+        circles.join(labels, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("lesser_pivots", F.collect_list("pivot").over(own)),
+        "members",
+    )
     mixed = (
-        rest.groupBy("bucket", "component")
+        members.groupBy("pivot", "component")
         .count()
-        .groupBy("bucket")
+        .groupBy("pivot")
         .agg(F.sum("count").alias("all"), F.max(F.struct("count", "component")).alias("largest"))
         .where("all > largest.count")
     )
@@ -208,16 +204,15 @@ def _tiles(members: DataFrame, labels: DataFrame, sets: DataFrame, side: int) ->
     draw = F.xxhash64("node")
     block = F.when(in_major, minor + F.pmod(draw, major)).otherwise(F.pmod(draw, minor))
     partners = F.sequence(F.lit(0), F.when(in_major, minor).otherwise(minor + major) - 1)
-    member = F.struct("block", "node", "component", "n_shingles", "halves", "parity")
+    member = F.struct("block", "node", "component", "n_shingles", "lesser_pivots", "parity")
     return (
-        lookup(rest, mixed, "bucket", ["node"])
+        lookup(members, mixed, "pivot", ["node"])
         .where("all IS NOT NULL")
         .join(sets.drop("shingles"), "node")
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .groupBy(
-            "bucket",
-            "second",
+            "pivot",
             F.least("block", "partner").alias("low"),
             F.greatest("block", "partner").alias("high"),
         )
@@ -225,16 +220,25 @@ def _tiles(members: DataFrame, labels: DataFrame, sets: DataFrame, side: int) ->
     )
 
 
+def _as_bit_sets(lists: pa.ListArray) -> np.ndarray:
+    """A row of bits for each list, with one bit for each value that any of them has."""
+    values, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    bits = np.zeros((len(lists), len(values) // 64 + 1), np.int64)
+    np.bitwise_or.at(bits, (owners, codes >> 6), 1 << (codes & 63))
+    return bits
+
+
 def _tile_pairs(
-    members: pa.StructArray, low: int, high: int, second: int, threshold: Fraction
+    members: pa.StructArray, low: int, high: int, threshold: Fraction
 ) -> Iterator[np.ndarray]:
     """The pairs from different groups that their parity bits cannot rule out.
 
-    Two sets may meet in many tables. They are a pair only in that of their two least shared halves.
+    Two sets may share several circles. They are a pair only in that of the least pivot.
     """
-    *numbers, halves, parities = members.flatten()
+    *numbers, lesser_pivots, parities = members.flatten()
     block, node, component, size = (column.to_numpy() for column in numbers)
-    halves = halves.flatten().to_numpy().reshape(len(node), -1)
+    earlier = _as_bit_sets(lesser_pivots)
     bits = shingles.folded_parities(parities.to_pylist())
     lows, across = np.flatnonzero(block == low), np.flatnonzero(block == high)
     step = max(COMPARED_WORDS_AT_ONCE // bits.size, 1)
@@ -245,14 +249,14 @@ def _tile_pairs(
         possible &= (component[down] != component[across]) & ((low < high) | (down < across))
         rows, columns = np.nonzero(possible)
         a, b = down[rows, 0], across[columns]
-        met_first = ((halves[a] == halves[b]) & (halves[a] < second)).sum(1) == 1
+        met_first = ~(earlier[a] & earlier[b]).any(1)
         yield node[np.stack([a, b])[:, met_first]]
 
 
 def _open_pairs(tiles: DataFrame, threshold: Fraction) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = batch.select(["low", "high", "second"]).to_pylist()
+            places = batch.select(["low", "high"]).to_pylist()
             for members, place in zip(batch["members"], places):
                 for a, b in _tile_pairs(members.values, threshold=threshold, **place):
                     if len(a):
@@ -264,13 +268,12 @@ def _open_pairs(tiles: DataFrame, threshold: Fraction) -> DataFrame:
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     threshold = similarity.fraction
-    members = _members(_table_entries(nodes))
-    sets = _full_sets(docs, nodes.join(members, "node", "left_semi"), similarity)
-
-    to_pivots = members.where("node != pivot").selectExpr("node AS a", "pivot AS b").distinct()
-    labels = connected_components(_confirmed(materialize(to_pivots, "pairs"), sets, threshold))
+    circles = _circles(_table_entries(nodes))
+    in_circles = circles.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    sets = _full_sets(docs, nodes.join(in_circles, "node", "left_semi"), similarity)
+    labels = connected_components(_confirmed(circles.toDF("a", "b"), sets, threshold))
 
-    tiles = _tiles(members, labels, sets, similarity.tile_members)
+    tiles = _tiles(circles, labels, sets, similarity.tile_members)
     pairs, count = materialize_measuring(_open_pairs(tiles, threshold), "pairs", F.count("*"))
     if not count:
         return labels
