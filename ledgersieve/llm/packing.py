@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgersieve.llm.batches import (
     binaries,
@@ -32,6 +31,7 @@ from ledgersieve.llm.batches import (
 )
 from ledgersieve.llm.tokenization import TOKENIZER_SLICE_BYTES, load_vocabulary, shared_encoder
 from ledgersieve.operators.skew import shuffle_partitions
+from ledgersieve.storage import materialize
 from ledgersieve.workers import ship_package
 
 WINDOW_TOKENS = 1024
@@ -115,7 +115,8 @@ def lanes_for(docs: DataFrame, documents_per_lane: int = DOCUMENTS_PER_LANE) ->
 def assign_windows(pieces: DataFrame, lanes: int, capacity: int = WINDOW_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, replacing any such columns.
 
-    Offsets run without gaps from 0. A task streams its lanes and holds only the open windows.
+    Offsets run without gaps from 0. A task streams its lanes and holds only the open windows. It
+    sees just the lengths, and the places are joined to the stored pieces afterwards.
     """
     spark = pieces.sparkSession
     ship_package(spark)
@@ -124,27 +125,27 @@ def assign_windows(pieces: DataFrame, lanes: int, capacity: int = WINDOW_TOKENS)
         current, windows = None, SumOfSquares(capacity)
         for batch in batches:
             sequences, offsets = [], []
-            lengths = batch["piece"].field("length").to_pylist()
-            for lane, length in zip(batch["lane"].to_pylist(), lengths):
+            for lane, length in zip(batch["lane"].to_pylist(), batch["length"].to_pylist()):
                 if lane != current:
                     current, windows = lane, SumOfSquares(capacity)
                 window, offset = windows.place(length)
                 sequences.append(window * lanes + lane)
                 offsets.append(offset)
             yield pa.record_batch(
-                {"piece": batch["piece"], "sequence_id": sequences, "offset": offsets}
+                {"number": batch["number"], "sequence_id": sequences, "offset": offsets}
             )
 
     packed = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    labels = {"arrival": F.xxhash64("piece"), "number": F.monotonically_increasing_id()}
+    stored = materialize(packed.withColumns(labels), "pieces")
     tasks = min(lanes, shuffle_partitions(spark))
-    in_lanes = (
-        packed.withColumn("arrival", F.xxhash64("piece"))
-        .withColumn("lane", F.pmod("arrival", lanes))
+    places = (
+        stored.select("number", "arrival", "piece.length", F.pmod("arrival", lanes).alias("lane"))
         .repartitionById(tasks, F.pmod("lane", tasks).cast("int"))
-        .sortWithinPartitions("lane", F.desc("piece.length"), "arrival")
+        .sortWithinPartitions("lane", F.desc("length"), "arrival", "number")
+        .mapInArrow(place, "number long, sequence_id long, offset long")
     )
-    schema = StructType(list(packed.schema)).add("sequence_id", "long").add("offset", "long")
-    return in_lanes.mapInArrow(place, schema).select("piece.*", "sequence_id", "offset")
+    return stored.join(places, "number").select("piece.*", "sequence_id", "offset")
 
 
 def pack_documents(
