@@ -59,8 +59,8 @@ class Combined:
     """The rows of a delivery folder, and what it took to fit them to one schema.
 
     Attributes:
-        layouts: Per ``state`` and list of column ``names`` and types, the number of ``files`` and
-            the ``first_path``, in path order.
+        layouts: Per ``state`` and list of column ``names`` and types, the number of ``files``, how
+            many of them are ``hidden`` from Spark's scan and the ``first_path``, in path order.
         dropped: Per column that a declared schema lacks, the number of files that have it.
         converted: Per column, the number of files in which it has an unrelated type.
         retyped: The type given to each column that is not stored alike in all files.
@@ -96,6 +96,7 @@ def _layouts(footers: DataFrame) -> list[Row]:
     layouts = footers.groupBy("state", F.col("file_columns.column_name").alias("names"), "readings")
     found = layouts.agg(
         F.count("*").alias("files"),
+        F.count_if(listed_by_spark.isNull()).alias("hidden"),
         F.min(path_order()).alias("first_path"),
         F.zeroifnull(F.sum(listed_by_spark)).alias("listed_bytes"),
     )
@@ -163,11 +164,12 @@ def _read(
     hidden = F.col(FILENAME).rlike(HIDDEN_FROM_SPARK)
     refused = F.coalesce(*(v.place() for v in misfits), F.lit(None)).isNotNull()
     route = F.pmod(F.xxhash64(FILENAME), ROUTES).cast("int")
-    diverted, any_hidden = footers.agg(
-        F.collect_set(F.when(~hidden & (refused | (F.col("state") != LOADED)), route)),
-        F.bool_or(hidden),
-    ).first()
+    diverted = []
+    if misfits or any(layout.state != LOADED for layout in layouts):
+        unscannable = footers.where(~hidden & (refused | (F.col("state") != LOADED)))
+        diverted = unscannable.agg(F.collect_set(route)).first()[0]
     if not diverted:
+        any_hidden = any(layout.hidden for layout in layouts)
         return scanned.union(with_arrow(footers.where(hidden))) if any_hidden else scanned
     flags = bytearray(ROUTES)
     for number in diverted:
