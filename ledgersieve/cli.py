@@ -44,8 +44,9 @@ UNUSABLE_INPUT = 2
 
 
 def _folder(spark: SparkSession, args: argparse.Namespace) -> DeliveryFolder:
-    rename = dict(args.rename)
-    return DeliveryFolder(spark, args.input, args.date_pattern, args.date_in_root, rename)
+    return DeliveryFolder(
+        spark, args.input, args.date_pattern, args.date_in_root, dict(args.rename), args.check_pages
+    )
 
 
 def _settings(args: argparse.Namespace) -> Settings:
@@ -197,6 +198,11 @@ def _add_folder_options(command: argparse.ArgumentParser) -> None:
         metavar=("OLD", "NEW"),
         help="give a delivered column another name",
     )
+    command.add_argument(
+        "--check-pages",
+        action="store_true",
+        help="decode every file first, and leave out those damaged behind an intact footer",
+    )
 
 
 def _add_key_options(command: argparse.ArgumentParser) -> None:

@@ -27,7 +27,7 @@ from ledgersieve.plans.detection import note_duplicates
 from ledgersieve.plans.findings import FINDINGS_SCHEMA, Findings
 from ledgersieve.plans.ingest import EXPORT_NAME, Ingested, ingest
 from ledgersieve.sinks.export import export_parquet
-from ledgersieve.sources.deliveries import ROW_INDEX, DeliveryFolder
+from ledgersieve.sources.deliveries import ROW_INDEX, DeliveryFolder, outliving_damage
 from ledgersieve.storage import Location, literal_path
 
 log = logging.getLogger(__name__)
@@ -132,6 +132,7 @@ def _validate(rows: DataFrame, settings: Settings, findings: Findings) -> None:
         log.warning("There are no rows whose volume could be checked.")
 
 
+@outliving_damage
 def run_analysis(folder: DeliveryFolder, output: str, settings: Settings = Settings()) -> RunResult:
     """Write the duplicate report on the deliveries, and no export."""
     target, findings = folder.safe_output(output), Findings()
@@ -140,6 +141,7 @@ def run_analysis(folder: DeliveryFolder, output: str, settings: Settings = Setti
     return _analyse(rows, feed, target, findings)
 
 
+@outliving_damage
 def run_daily(
     folder: DeliveryFolder,
     output: str,

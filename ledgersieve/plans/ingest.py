@@ -15,7 +15,7 @@ from ledgersieve.operators.schemas import schema_drift
 from ledgersieve.plans.findings import Findings
 from ledgersieve.sinks.export import export_parquet
 from ledgersieve.sources.combined import combine
-from ledgersieve.sources.deliveries import DeliveryFolder
+from ledgersieve.sources.deliveries import DeliveryFolder, outliving_damage
 from ledgersieve.sources.footers import LOADED, read_footers
 from ledgersieve.storage import Location, materialize
 
@@ -96,6 +96,7 @@ def ingest(
     return Ingested(combined.rows, checked.rows, footers, files, shared)
 
 
+@outliving_damage
 def run_combine(
     folder: DeliveryFolder, output: str, schema: StructType | None = None
 ) -> tuple[DataFrame, Findings]:

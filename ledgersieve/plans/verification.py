@@ -12,7 +12,7 @@ from ledgersieve.functions.types import conformed, widened
 from ledgersieve.operators.refresh import verify_export
 from ledgersieve.plans.ingest import EXPORT_NAME
 from ledgersieve.sources.combined import combine
-from ledgersieve.sources.deliveries import DeliveryFolder
+from ledgersieve.sources.deliveries import DeliveryFolder, outliving_damage
 from ledgersieve.sources.footers import read_footers
 from ledgersieve.storage import literal_path, temporary_folder, write_new
 
@@ -30,6 +30,7 @@ class Verified(NamedTuple):
         return not (self.outdated or self.changed_values)
 
 
+@outliving_damage
 def run_verification(
     folder: DeliveryFolder, output: str, schema: StructType | None = None
 ) -> Verified:

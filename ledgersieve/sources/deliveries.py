@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cached_property
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property, wraps
+from typing import TypeVar
 from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +30,10 @@ log = logging.getLogger(__name__)
 
 ROW_INDEX = "_row_index"
 EVERY_PARQUET_FILE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+# Spark's name for the error of a task that could not read one of its files.
+READ_FAILURE = "FAILED_READ_FILE"
+
+Result = TypeVar("Result")
 
 
 @dataclass(frozen=True)
@@ -40,6 +47,8 @@ class DeliveryFolder:
         date_pattern: Its first group captures the delivery date in a path, as ``YYYY-MM-DD``.
         date_in_root: Whether the root's own path is searched for the date too, and so comes first.
         rename: New names for delivered columns, such as one that is itself called ``filename``.
+        check_pages: Whether a file has to decode to its end to count as readable, which takes a
+            further pass over the data. Otherwise its footer decides.
     """
 
     spark: SparkSession
@@ -47,6 +56,7 @@ class DeliveryFolder:
     date_pattern: str = DATE_PATTERN
     date_in_root: bool = True
     rename: Mapping[str, str] = field(default_factory=dict)
+    check_pages: bool = False
 
     @property
     def location(self) -> Location:
@@ -110,3 +120,22 @@ class DeliveryFolder:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.schema(schema).parquet(literal_path(self.root))
+
+
+def outliving_damage(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Make a repeatable job start again with ``check_pages`` if it fails to read a file.
+
+    Damage behind an intact footer is rare, so only the runs that meet it pay for finding it.
+    """
+
+    @wraps(job)
+    def run(folder: DeliveryFolder, *args, **options) -> Result:
+        try:
+            return job(folder, *args, **options)
+        except (Py4JJavaError, PySparkException) as failure:
+            if folder.check_pages or READ_FAILURE not in str(failure):
+                raise
+        log.warning("A file could not be read. Starting again, with every page checked first.")
+        return job(replace(folder, check_pages=True), *args, **options)
+
+    return run

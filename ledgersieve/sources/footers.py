@@ -82,19 +82,20 @@ def _described(names: tuple[str, ...], kinds: tuple[pa.DataType, ...]) -> dict:
 
 
 def inspect(folder: DeliveryFolder, files: DataFrame, feed: str | None = None) -> DataFrame:
-    """Add to listed files what their footers say, and their ``state``. No rows are read.
+    """Add to listed files what their footers say, and their ``state``.
 
     Only a damaged file counts as unreadable: a failure of the storage fails the task, which is
-    retried. Files in a writer's work folder are not opened, and count as unfinished.
+    retried. Files in a writer's work folder are not opened, and count as unfinished. No rows are
+    read unless the folder asks to ``check_pages``.
     """
     root_uri, added = folder.location.uri(), StructType.fromDDL(INSPECTED)
-    added_in_arrow = to_arrow_schema(added)
+    added_in_arrow, check_pages = to_arrow_schema(added), folder.check_pages
 
     def describe(system: arrow_fs.FileSystem, path: str) -> dict:
         with system.open_input_file(path) as file:
             footer = parquet_files.parse_footer(file)
-        if footer is None:
-            return {}
+            if footer is None or (check_pages and not parquet_files.pages_are_intact(file)):
+                return {}
         stored = footer.schema_arrow
         described = _described(tuple(stored.names), tuple(stored.types))
         return described | {"footer_rows": footer.metadata.num_rows}

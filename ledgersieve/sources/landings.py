@@ -8,6 +8,7 @@ the log that is streamed.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,9 @@ class Landings:
     A landing that is damaged, or has a column which ``schema`` cannot hold, is reported and set
     aside. The others are numbered per file in ``file_version``. A stream's batches have
     ``files_per_batch`` landings at most.
+
+    A stream can never get past a batch that it cannot read. So if there is a ``schema`` to read
+    rows in, a landing's pages are checked before it is logged.
     """
 
     def __init__(
@@ -48,7 +52,7 @@ class Landings:
         schema: StructType | None = None,
         files_per_batch: int | None = None,
     ):
-        self._folder = folder
+        self._folder = replace(folder, check_pages=True) if schema else folder
         self._log = BatchFolders(folder.safe_output(path))
         self._schema = (schema or StructType()).toNullable()
         self._files_per_batch = files_per_batch

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from ledgersieve.functions.paths import FILENAME
 from ledgersieve.operators.skew import shuffle_partitions
-from ledgersieve.sources.deliveries import ROW_INDEX, DeliveryFolder
+from ledgersieve.sources.deliveries import READ_FAILURE, ROW_INDEX, DeliveryFolder
 from ledgersieve.workers import arrow_path, ship_package
 
 # A Parquet file ends with its footer, the footer's length in four bytes, and this marker.
@@ -51,6 +52,34 @@ def parse_footer(file: pa.NativeFile) -> pq.ParquetFile | None:
         return None
 
 
+class _StoredBytes(io.RawIOBase):
+    """A file whose storage fails with another error than the one Arrow raises for bad content."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file = file
+        self.readable, self.seek, self.tell = file.readable, file.seek, file.tell
+
+    def read(self, size: int) -> bytes:
+        try:
+            return self._file.read(size)
+        except OSError as problem:
+            raise RuntimeError("The storage failed while a file was checked.") from problem
+
+
+def pages_are_intact(file: pa.NativeFile) -> bool:
+    """Whether all rows decode and any checksums agree. A failure of the storage is raised."""
+    try:
+        opened = pq.ParquetFile(_StoredBytes(file), page_checksum_verification=True)
+        decoded = sum(
+            len(batch)
+            for group in range(opened.num_row_groups)
+            for batch in opened.iter_batches(BATCH_ROWS, [group], use_threads=False)
+        )
+    except (pa.ArrowInvalid, OSError):
+        return False
+    return decoded == opened.metadata.num_rows
+
+
 def _plain(kind: pa.DataType) -> pa.DataType:
     if isinstance(kind, pa.BaseExtensionType):
         return _plain(kind.storage_type)
@@ -171,8 +200,12 @@ def read_files(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = arrow_path(root_uri)
         for split in (split for batch in batches for split in batch.to_pylist()):
-            with system.open_input_file(f"{root}/{split[FILENAME]}") as file:
-                yield from rows_of(pq.ParquetFile(file, coerce_int96_timestamp_unit="us"), split)
+            try:
+                with system.open_input_file(f"{root}/{split[FILENAME]}") as file:
+                    opened = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+                    yield from rows_of(opened, split)
+            except (pa.ArrowInvalid, OSError) as problem:
+                raise OSError(f"[{READ_FAILURE}] {split[FILENAME]}: {problem}") from problem
 
     splits = (
         files.select(*labels.names, "places", F.ceil(F.col("size") / SPLIT_BYTES).alias("parts"))
