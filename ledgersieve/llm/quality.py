@@ -8,13 +8,14 @@ are used, and what leaves the cluster depends only on the number of features.
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.batches import (
@@ -27,8 +28,9 @@ from ledgersieve.llm.batches import (
 )
 from ledgersieve.llm.selection import Screen
 from ledgersieve.llm.words import hash_windows, split_words
-from ledgersieve.storage import temporary_folder, write_new
+from ledgersieve.storage import Location, staging_folder, temporary_folder, write_new
 
+MODEL_FILE = "quality.json"
 THRESHOLD = 0.3
 # Kinds of bytes whose share of a text is measured.
 BYTE_CLASSES = {
@@ -123,6 +125,23 @@ class QualityModel:
     ridge_scores: np.ndarray
     probabilities: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, so that later corpora are judged alike."""
+        target, described = Location(spark, folder), {"statistics": STATISTICS, **asdict(self)}
+        with staging_folder(target.parent()) as staged:
+            (staged / MODEL_FILE).write_text(json.dumps(described, default=np.ndarray.tolist))
+            staged.move_to(target)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        described = (Location(spark, folder) / MODEL_FILE).read_json()
+        if tuple(described.pop("statistics")) != STATISTICS:
+            raise ValueError(f"The model in {folder} was fitted on other statistics; fit it again.")
+        waves = {name: np.array(values) for name, values in described.pop("features").items()}
+        prior = described.pop("prior")
+        fitted = {name: np.array(values) for name, values in described.items()}
+        return cls(FourierFeatures(**waves), prior, **fitted)
+
     def probability(self, texts: pa.Array) -> pa.Array:
         ridge = self.prior + self.features(document_statistics(texts)) @ self.weights
         return pa.array(np.interp(ridge, self.ridge_scores, self.probabilities))

@@ -67,6 +67,19 @@ def test_every_odd_row_gets_a_probability(spark, model):
     assert quality.score_quality(documents(spark, []), model).count() == 0
 
 
+def test_a_stored_model_scores_the_same_while_the_statistics_do(
+    spark, model, tmp_path, monkeypatch
+):
+    folder, texts = str(tmp_path / "model"), pa.array(map(example, range(100, 130)))
+    model.save(spark, folder)
+    assert quality.QualityModel.load(spark, folder).probability(texts) == model.probability(texts)
+    with pytest.raises(FileExistsError):
+        model.save(spark, folder)
+    monkeypatch.setattr(quality, "STATISTICS", quality.STATISTICS[::-1])
+    with pytest.raises(ValueError, match="other statistics"):
+        quality.QualityModel.load(spark, folder)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1), (2, 1)], 1.0)])
 def test_without_both_classes_all_scores_are_the_same(spark, labels, score):
     docs = documents(spark, [(1, "a"), (2, None), (3, "b c")])
