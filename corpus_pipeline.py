@@ -4,12 +4,15 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels
 and the benchmark. Each result is written to shared storage and read back for the next stage, so a
-lost executor never repeats an earlier one.
+lost executor never repeats an earlier one. With ``--work FOLDER`` the results are kept there, and a
+run that was stopped goes on after its last finished stage when it is started again.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +22,10 @@ from ledgersieve.llm.exact_duplicates import drop_exact_copies
 from ledgersieve.llm.near_duplicates import drop_near_duplicates
 from ledgersieve.llm.packing import assemble_windows, pack_documents
 from ledgersieve.llm.quality import drop_low_quality
+from ledgersieve.llm.stages import new_location, run_stages, write_whole
 from ledgersieve.llm.tokenization import tokenizer_path
 from ledgersieve.session import build_session
-from ledgersieve.storage import materialize
+from ledgersieve.storage import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,19 +64,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents. An empty table gives no pieces."""
-    docs = corpus.table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "stages"))
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn a corpus into padded training windows.")
     parser.add_argument("corpus", help="folder with documents, labels and benchmark tables")
     parser.add_argument("output", help="new folder for the windows")
-    given = parser.parse_args()
-    pieces = run(build_session(), given.corpus)
-    assemble_windows(pieces, pad_id=corpus.END_OF_DOCUMENT).write.parquet(given.output)
+    parser.add_argument("--work", help="folder that keeps each stage's result, to resume from")
+    given = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
+    logging.getLogger("ledgersieve").setLevel(logging.INFO)
+
+    spark = build_session()
+    output = new_location(spark, given.output)
+    pieces = run_stages(spark, STAGES, given.corpus, given.work or scratch_folder(spark, "stages"))
+    write_whole(assemble_windows(pieces, pad_id=corpus.END_OF_DOCUMENT), output)
 
 
 if __name__ == "__main__":
