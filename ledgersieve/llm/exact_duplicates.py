@@ -66,11 +66,14 @@ def exact_groups(
     outlines = _outlines(docs, prefix_chars, *details)
     suspects = _suspects(outlines)
 
-    digests = materialize(suspects.passed(docs).select(doc_id(), _digest(), *details), "digests")
-    totals = {"keep_id": F.min("doc_id"), "group_size": F.count("*")}
-    repeat = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("doc_id"))
-    compared = with_key_aggregates(digests, "digest", totals, ["doc_id"]).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (repeat == 1)
+    # The numbers tell repeated rows apart. They depend on the run, and are only used once stored.
+    number = F.monotonically_increasing_id().alias("number")
+    hashed = suspects.passed(docs).select(doc_id(), _digest(), number, *details)
+    digests = materialize(hashed, "digests")
+    seniority = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "number")
+    totals = {"first": F.min(seniority), "group_size": F.count("*")}
+    compared = with_key_aggregates(digests, "digest", totals, ["number"]).withColumns(
+        {"keep_id": F.col("first.doc_id"), "kept": F.col("number") == F.col("first.number")}
     )
     alone = suspects.stopped(outlines).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}

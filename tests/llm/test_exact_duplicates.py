@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from ledgersieve.llm import exact_duplicates, queries
 from ledgersieve.llm.exact_duplicates import drop_exact_copies, exact_groups
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, plan_of
@@ -32,6 +34,13 @@ def test_groups_are_those_of_the_normalised_texts(spark, as_if_large):
     assert not re.search("Python|Pandas|Arrow", plan_of(groups))
 
 
+def test_a_flood_of_one_repeated_row_is_spread_over_tasks_and_kept_once(spark, as_if_large):
+    groups = exact_groups(spark.range(4000).selectExpr("7 AS doc_id", "'again' AS text"))
+    rows = groups.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:4] for row in rows) == {(7, 7, 4000, True): 1, (7, 7, 4000, False): 3999}
+    assert max(Counter(row.task for row in rows).values()) < 2000
+
+
 def test_filter_keeps_one_whole_row_of_each_group(spark):
     docs = documents(spark, ROWS)
     kept = drop_exact_copies(docs)
