@@ -10,6 +10,7 @@ from ledgersieve.storage import materialize_measuring
 
 # The most rows, of two numbers each, that are ever broadcast here.
 BROADCAST_ROWS = 1 << 20
+WORD_BITS = 64
 
 
 class Screen:
@@ -52,17 +53,26 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), text_hash(), whole_text())
 
 
+def _unlisted(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    keyed = docs.select(doc_id(), text_hash(), F.struct("*").alias("row"))
+    same = keyed.doc_id.eqNullSafe(listed.doc_id) & (keyed.text_hash == listed.text_hash)
+    return keyed.join(listed, same, "left_anti").select("row.*")
+
+
 def without(
     docs: DataFrame, unwanted: DataFrame, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """The documents but for those that ``unwanted`` names by ``doc_id`` and ``text_hash``.
 
-    The list is counted first. Up to ``broadcast_rows`` it goes to the texts; beyond, both shuffle.
+    The list is counted first. Up to ``broadcast_rows`` it goes to the texts. A longer one goes as a
+    :class:`Screen`, and only the texts that pass are shuffled. All are once it would fill that too.
     """
     listed, count = materialize_measuring(
         unwanted.select("doc_id", "text_hash").distinct(), "unwanted", F.count("*")
     )
-    listed = F.broadcast(listed) if count <= broadcast_rows else listed
-    keyed = docs.select(doc_id(), text_hash(), F.struct("*").alias("row"))
-    same = keyed.doc_id.eqNullSafe(listed.doc_id) & (keyed.text_hash == listed.text_hash)
-    return keyed.join(listed, same, "left_anti").select("row.*")
+    if count <= broadcast_rows:
+        return _unlisted(docs, F.broadcast(listed))
+    if count > WORD_BITS * broadcast_rows:
+        return _unlisted(docs, listed)
+    screen = Screen(listed.select("doc_id"), broadcast_rows)
+    return screen.stopped(docs).union(_unlisted(screen.passed(docs), listed))
