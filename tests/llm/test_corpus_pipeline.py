@@ -7,7 +7,7 @@ import corpus_pipeline
 from ledgersieve.storage import materialize
 from tests.llm.test_quality import example
 from tests.llm.texts import ODD_ROWS, documents, edited, prose
-from tests.support import tuples, write_file
+from tests.support import file_contents, tuples, write_file
 
 NO_IDS, NO_TEXTS = pa.array([], pa.int64()), pa.array([], pa.string())
 QUESTION = prose(700, 25)
@@ -50,3 +50,13 @@ def test_odd_rows_pass_through_every_stage(spark, corpus):
 
 def test_empty_corpus_gives_no_pieces(spark, corpus):
     assert corpus_pipeline.run(spark, str(corpus)).count() == 0
+
+
+def test_command_writes_windows_and_reuses_its_stages(spark, corpus):
+    write_file(corpus / "documents.parquet", {"doc_id": [1, 2, 3], "text": ["a", "a", QUESTION]})
+    stored = []
+    for output in (corpus / "first", corpus / "second"):
+        corpus_pipeline.main([str(corpus), str(output), "--work", str(corpus / "work")])
+        assert tuples(spark.read.parquet(str(output)), "pieces.doc_id", "n_tokens") == [([1], 2)]
+        stored.append(file_contents(corpus / "work"))
+    assert stored[0] == stored[1]
