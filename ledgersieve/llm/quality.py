@@ -82,7 +82,7 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     repeated_words, top_word = _repeats(words.hashes, owners, len(texts))
     whole = owners[2:] == owners[:-2]
     trigrams = hash_windows(words.hashes, range(3))[whole]
-    found = {name: shares[:, list(members)].sum(1) for name, members in BYTE_CLASSES.items()}
+    found = {name: shares.take(list(members), 1).sum(1) for name, members in BYTE_CLASSES.items()}
     found |= {
         "byte_entropy": -(shares * np.log(np.where(shares > 0, shares, 1))).sum(1),
         "log_words": np.log1p(words.counts),
@@ -111,7 +111,8 @@ class FourierFeatures:
         return 2 * self.frequencies.shape[1]
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        angles = (statistics - self.centre) @ self.frequencies
+        # A matrix product rounds a row by its place in the batch, so equal texts would not tie.
+        angles = sum(map(np.outer, (statistics - self.centre).T, self.frequencies))
         return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
 
 
@@ -143,7 +144,7 @@ class QualityModel:
         return cls(FourierFeatures(**waves), prior, **fitted)
 
     def probability(self, texts: pa.Array) -> pa.Array:
-        ridge = self.prior + self.features(document_statistics(texts)) @ self.weights
+        ridge = self.prior + (self.features(document_statistics(texts)) * self.weights).sum(1)
         return pa.array(np.interp(ridge, self.ridge_scores, self.probabilities))
 
 

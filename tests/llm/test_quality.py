@@ -67,6 +67,12 @@ def test_every_odd_row_gets_a_probability(spark, model):
     assert quality.score_quality(documents(spark, []), model).count() == 0
 
 
+def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
+    texts = [f"{example(n)} {example(n + 1)}" for n in range(41)]
+    alone = [model.probability(pa.array([text]))[0].as_py() for text in texts]
+    assert model.probability(pa.array(texts)).to_pylist() == alone
+
+
 def test_a_stored_model_scores_the_same_while_the_statistics_do(
     spark, model, tmp_path, monkeypatch
 ):
