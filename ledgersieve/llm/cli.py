@@ -154,7 +154,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("index-trigrams", _index_trigrams)
     scan = add("scan-secrets", _scan_secrets)
-    scan.add_argument("--rules", help="JSON list of kind, pattern and maybe group and min_length")
+    scan.add_argument(
+        "--rules", help="JSON list of kind, pattern and maybe group, min_length and length_group"
+    )
     scan.add_argument("--indexed", action="store_true", help="the input is from index-trigrams")
 
     add("format-chat", _format_chat).add_argument("--role", default="assistant", help="who replies")

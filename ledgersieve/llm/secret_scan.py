@@ -31,21 +31,25 @@ SEGMENT_SCHEMA = """doc_ids array<long>, texts array<string>,
 
 @dataclass(frozen=True)
 class Rule:
-    """The secret is ``group`` of each leftmost, non-overlapping match, if it is long enough."""
+    """The span is ``group`` of each leftmost, non-overlapping match that is long enough.
+
+    ``min_length`` applies to ``length_group``, or to the span itself if none is named.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    length_group: int | None = None
 
 
-# A value assigned to a telling name, a cloud access key id, and a long hexadecimal number.
+# A telling name with the value assigned to it, a cloud access key id, and a long hex number.
 BASE_RULES = (
     Rule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
         min_length=12,
+        length_group=2,
     ),
     Rule("access", "AKIA[A-Z0-9]+", min_length=18),
     Rule("hex", "[0-9a-f]{16,}"),
@@ -79,11 +83,11 @@ class _Scanner:
         decoded = texts.to_pylist()
         spans: list[list[tuple[str, int, int]]] = [[] for _ in decoded]
         for rule, pattern, query in zip(self._rules, self._patterns, self._queries):
+            measured = rule.group if rule.length_group is None else rule.length_group
             for text in index.candidates(query).tolist():
                 for match in pattern.finditer(decoded[text]):
-                    start, end = match.span(rule.group)
-                    if end - start >= rule.min_length:
-                        spans[text].append((rule.kind, start, end))
+                    if match.end(measured) - match.start(measured) >= rule.min_length:
+                        spans[text].append((rule.kind, *match.span(rule.group)))
         by_start = [sorted(found, key=lambda span: span[1]) for found in spans]
         return pa.record_batch({"doc_id": ids, "spans": pa.array(by_start, SPANS_TYPE)})
 

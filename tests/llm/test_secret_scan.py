@@ -39,7 +39,7 @@ def scanned_fully(text: str | None) -> tuple:
         (rule.kind, *match.span(rule.group))
         for rule in DEFAULT_RULES
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
-        if len(match.group(rule.group)) >= rule.min_length
+        if len(match.group(rule.length_group or rule.group)) >= rule.min_length
     ]
     return tuple(sorted(spans, key=lambda span: span[1]))
 
@@ -72,7 +72,7 @@ def test_direct_and_stored_index_find_what_a_full_scan_finds(spark):
 
 def test_query_on_cases_worked_by_hand(spark, tmp_path):
     listed = {
-        "é token=0123456789abcdef": "assign:8:24,hex:8:24",
+        "é token=0123456789abcdef": "assign:2:24,hex:8:24",
         "token=secret: swallowed-by-the-short-match": "",
         "passwd:elevenchars AKIA0123456789012 0123456789abcde": "",
         "to\u212aen=a-kelvin-sign-is-no-k": "",
@@ -82,3 +82,17 @@ def test_query_on_cases_worked_by_hand(spark, tmp_path):
     assert found[0][:4] == (0, 1, 0, 1)
     for row, spans in zip(found, listed.values(), strict=True):
         assert row[4:] == (sha256(spans.encode()).hexdigest(), spans)
+
+
+def test_an_assignment_spans_from_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    listed = {
+        "😀 Api_Key' = \"twelve-chars\"": "assign:2:26",
+        "😀 Api_Key' = \"elevenchars\"": "",
+        "0123456789abcdefapikey=twelve-chars": "hex:0:17,assign:16:35",
+        f"secret: {MADE_UP['access']} PASSWD=twelve-chars": "assign:0:26,access:8:26,assign:27:46",
+    }
+    write_file(tmp_path / "documents.parquet", {"doc_id": range(4), "text": list(listed)})
+    found = tuples(queries.secret_spans(spark, str(tmp_path)))
+    assert [row[1:4] for row in found] == [(1, 0, 0), (0, 0, 0), (1, 0, 1), (2, 1, 0)]
+    for row, spans in zip(found, listed.values(), strict=True):
+        assert row[4:] == (sha256(spans.encode()).hexdigest(), spans)
