@@ -15,9 +15,12 @@ from ledgersieve.functions.columns import column, fingerprint, packed, same_valu
 from ledgersieve.functions.counting import all_dates
 from ledgersieve.functions.paths import FILENAME, delivery_date
 from ledgersieve.operators.duplicates import keyed
-from ledgersieve.operators.skew import heavy_keys, slice_rows
+from ledgersieve.operators.skew import HeavyKeys, heavy_keys, slice_rows
 from ledgersieve.operators.versions import first_per_group, newest_first
 
+# A task sorts about this many slices of the heavy keys' rows, however many of those there are.
+SLICES_PER_TASK = 100
+
 
 def dated(rows: DataFrame, key: str, name: str) -> DataFrame:
     """The rows with both a key and a calendar date, which is added under ``name``."""
@@ -167,15 +170,19 @@ def _seams(runs: DataFrame, payload: StructType) -> DataFrame:
     )
 
 
-def _chunked_runs(sends: DataFrame, payload: StructType, most_rows: int) -> DataFrame:
+def _chunked_runs(sends: DataFrame, payload: StructType, heavy: HeavyKeys) -> DataFrame:
     """:func:`_runs` for heavy keys: found within chunks of a file's lines, then stitched together.
 
     A chunk spans about the square root of the heaviest key's rows, which bounds the rows in a
-    chunk and the number of chunks alike.
+    chunk and the number of chunks alike. The number of tasks is set by rows: Spark would go by
+    compressed size, and re-sends compress so well that it would gather the chunks again.
     """
-    width = max(math.isqrt(most_rows), slice_rows(sends.sparkSession))
+    per_slice = slice_rows(sends.sparkSession)
+    width = max(math.isqrt(heavy.most_rows), per_slice)
+    tasks = math.ceil(heavy.total_rows / max(SLICES_PER_TASK * per_slice, width))
     chunk = F.struct("valid_from", FILENAME, F.floor(F.col("_line") / width).alias("part"))
-    runs = _runs(sends.withColumn("_chunk", chunk), ["_key", "_chunk"], payload)
+    spread = sends.withColumn("_chunk", chunk).repartition(tasks, "_key", "_chunk")
+    runs = _runs(spread, ["_key", "_chunk"], payload)
     is_last = F.col("version_no") == F.col("_runs")
     stitched = {
         "version_no": F.col("version_no") + F.col("_offset"),
@@ -209,7 +216,7 @@ def version_history(rows: DataFrame, feed: Feed) -> DataFrame:
     versions = _runs(sends.where(~heavy.include("_key")), ["_key"], payload)
     if heavy:
         flood = sends.where(heavy.include("_key"))
-        versions = versions.unionByName(_chunked_runs(flood, payload, heavy.most_rows))
+        versions = versions.unionByName(_chunked_runs(flood, payload, heavy))
     return versions.select(
         F.col("_key").alias(feed.key),
         "version_no",

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgersieve import Feed
 from ledgersieve.models import unusual_files
-from ledgersieve.operators import files, skew
+from ledgersieve.operators import files, history, skew
 from ledgersieve.queries import duplicates, removal
-from ledgersieve.storage import Location, scratch_folder, temporary_folder, write_new
-from tests.support import AS_IF_LARGE, frame, settings
+from ledgersieve.storage import Location, materialize, scratch_folder, temporary_folder, write_new
+from tests.support import AS_IF_LARGE, frame, settings, tuples
 
 ROWS = 30_000
 
@@ -82,6 +82,23 @@ def test_a_key_in_every_file_is_not_gathered_in_one_task(spark, sixteen_tasks, m
     assert len(shares) == 3 and max(shares) < 0.1
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_history_of_a_heavy_key_stays_spread_though_it_compresses_well(spark, broadcast_limit):
+    rows = spark.range(ROWS).selectExpr(
+        "0 key", "id div 3 % 2 amount", "id line", "'a' filename", "'2024-01-01' source_date"
+    )
+    tuned = {
+        skew.SLICE_ROWS_SETTING: "20",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with settings(spark, tuned):
+        versions = history.version_history(materialize(rows, "sends"), Feed("key", line="line"))
+        assert largest_task_share(versions) < 0.2
+        found = tuples(versions, "version_no", "line", "sends")
+    assert found == [(number + 1, 3 * number, 3) for number in range(ROWS // 3)]
+
+
 def test_files_that_overlap_in_many_ways_are_scored_from_signatures(spark):
     chance = random.Random(0)
     sets = {f"{n:02}": set(chance.sample(range(4000), 3900 - 30 * n)) for n in range(40)}
